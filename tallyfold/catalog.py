@@ -29,7 +29,7 @@ class Query:
         return parameter in inspect.signature(self.run).parameters
 
     def plain_sql(self) -> str | None:
-        """The same result, at the default parameters, in DuckDB's SQL; None if it is an estimate."""
+        """The result at the default parameters in DuckDB's SQL, if SQL can state it."""
         path = resources.files(self.package) / "sql" / f"{self.name}.sql"
         return path.read_text(encoding="utf-8") if path.is_file() else None
 

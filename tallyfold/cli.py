@@ -9,10 +9,8 @@ from contextlib import suppress
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import SparkSession
-
 from tallyfold.catalog import named_queries
-from tallyfold.functions.dates import instant
+from tallyfold.functions.dates import read_clock
 from tallyfold.session import build_session
 from tallyfold.sources.ledger import SchemaError
 from tallyfold.sources.store import StoredTable
@@ -78,7 +76,7 @@ def _run(arguments: argparse.Namespace) -> None:
     spark = build_session()
     query, options = named_queries()[arguments.name], dict(arguments.set)
     if query.accepts("as_of"):
-        options["as_of"] = arguments.as_of or _clock(spark)
+        options["as_of"] = arguments.as_of or read_clock(spark)
         print(f"as of {options['as_of'].isoformat()}")
     if query.accepts("output_dir"):
         options["output_dir"] = arguments.output
@@ -97,7 +95,3 @@ def _folders(arguments: argparse.Namespace) -> None:
     table = StoredTable(build_session(), arguments.table)
     for folder in table.stale_folders() if arguments.stale else table.live_folders():
         print(folder)
-
-
-def _clock(spark: SparkSession) -> datetime:
-    return spark.range(1).select(instant(None)).first()[0].replace(microsecond=0)

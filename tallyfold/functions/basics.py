@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column
@@ -32,11 +34,21 @@ def sort_key(*names: str) -> Column:
     return F.struct(*(field for pair in fields for field in pair))
 
 
+def all_present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this reaches a Parquet scan."""
+    return reduce(and_, (F.col(name).isNotNull() for name in names))
+
+
 def null_default(value: ColumnOrName, fallback: Any) -> Column:
     """``value``, or the constant ``fallback`` where it is null."""
     return F.coalesce(column(value), F.lit(fallback))
 
 
+def whole_quotient(dividend: Column, divisor: Column) -> Column:
+    """Exact integer division, towards zero."""
+    return F.call_function("div", dividend, divisor)
+
+
 def evaluate_once(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing a costly ``value`` once however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.functions.basics import ColumnOrName, column
+from tallyfold.functions.basics import ColumnOrName, column, whole_quotient
 from tallyfold.sources.schemas import TIME
 
 EPOCH = datetime(1970, 1, 1)
@@ -27,6 +27,11 @@ def instant(value: date | datetime | None) -> Column:
     return F.lit(value.isoformat()).cast(TIME)
 
 
+def read_clock(spark: SparkSession) -> datetime:
+    """The session's clock, to the second, for a job whose steps must all use the same time."""
+    return spark.range(1).select(instant(None)).first()[0].replace(microsecond=0)
+
+
 def look_back(as_of: datetime | None, *, years: int = 0, months: int = 0, days: int = 0) -> Column:
     """The time that long before ``as_of``. It keeps the time of day and stops at a month's end."""
     return instant(as_of) - F.make_interval(F.lit(years), F.lit(months), days=F.lit(days))
@@ -71,14 +76,13 @@ def month_start(number: ColumnOrName) -> Column:
     return F.add_months(F.lit(EPOCH.date()), number).cast(TIME)
 
 
-def epoch_microseconds(time: ColumnOrName) -> Column:
-    """The exact number of microseconds from 1970-01-01 00:00 to ``time``."""
-    seconds = (column(time) - instant(EPOCH)).cast("decimal(19,6)")
-    return (seconds * 1_000_000).cast("bigint")
+def microseconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The exact time from ``start`` to ``end``."""
+    return whole_quotient(column(end) - column(start), F.lit(MICROSECOND))
 
 
 def period_number(time: ColumnOrName, length: timedelta, origin: datetime = EPOCH) -> Column:
     """The period that holds ``time``, where period 0 starts at ``origin`` and lasts ``length``."""
-    micros = epoch_microseconds(time) - (origin - EPOCH) // MICROSECOND
+    micros = microseconds_between(instant(origin), time)
     width = F.lit(max(length // MICROSECOND, 1))
-    return F.call_function("div", micros - F.pmod(micros, width), width)
+    return whole_quotient(micros - F.pmod(micros, width), width)

@@ -46,17 +46,21 @@ def exceeds_ratio(value: ColumnOrName, base: ColumnOrName, ratio: float | Decima
     return column(value) > column(base) * F.lit(Decimal(str(ratio)))
 
 
-def safe_divide(dividend: ColumnOrName, divisor: ColumnOrName, places: int) -> Column:
-    """The decimal quotient at ``places``, halves away from zero, or null for a zero divisor.
+def safe_divide(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
+    """The quotient, or null for a zero divisor whether or not the session is in ANSI mode."""
+    return column(dividend) / F.nullif(column(divisor), F.lit(0))
 
-    Spark rounds a quotient to its own scale first, which can tip 0.00499... over the half. So the
-    dividend is first trimmed to a value that divides exactly at one more place.
-    """
-    dividend, divisor = column(dividend), F.nullif(column(divisor), F.lit(0))
-    last_place = divisor * F.lit(Decimal(1).scaleb(-places - 1))
-    return F.round((dividend - dividend % last_place) / divisor, places)
+
+def per_unit(amount: ColumnOrName, quantity: ColumnOrName) -> Column:
+    """An amount divided by a 32-bit quantity, to six places with halves away from zero."""
+    # A quotient is first rounded to its own scale, which could tip ...4999 over the half. With
+    # these extra places that scale is 19, finer than any such quotient comes to a half.
+    return safe_divide(column(amount).cast("decimal(24,8)"), quantity).cast("decimal(22,6)")
 
 
 def percent_change(current: ColumnOrName, previous: ColumnOrName) -> Column:
-    """The change from ``previous`` in percent, to two places; null if ``previous`` is 0."""
-    return as_total(safe_divide((column(current) - column(previous)) * 100, previous, places=2))
+    """The change in percent, to two places with halves away from zero; null from a base of 0."""
+    rise, base = (column(current) - column(previous)) * 100, column(previous)
+    # Totals leave no room for extra places, so the rise is trimmed to divide exactly at three.
+    trimmed = rise - F.try_mod(rise, base * F.lit(Decimal("0.001")))
+    return as_total(safe_divide(trimmed, base))

@@ -17,7 +17,9 @@ from tallyfold.sources.scratch import job_folder
 from tallyfold.sources.store import KeyedTable
 
 BATCH_ENDS = (datetime(2026, 2, 1), datetime(2026, 3, 1))
-_SCHEMA = schema_of(account_id=TEXT, balance=MONEY_TOTAL, txn_count=BIGINT, last_transaction_at=TIME)
+_SCHEMA = schema_of(
+    account_id=TEXT, balance=MONEY_TOTAL, txn_count=BIGINT, last_transaction_at=TIME
+)
 
 
 def balance_table(spark: SparkSession, folder: str) -> KeyedTable:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.dates import EPOCH, MICROSECOND, epoch_microseconds, instant
+from tallyfold.functions.dates import EPOCH, MICROSECOND, instant
 
 START = (datetime.min - EPOCH) // MICROSECOND
 
@@ -33,5 +33,5 @@ def next_batch(
         transactions = transactions.where(recorded_at >= instant(EPOCH + reached * MICROSECOND))
     if before is not None:
         transactions = transactions.where(recorded_at < instant(before))
-    newest = transactions.agg(epoch_microseconds(F.max(recorded_at))).first()[0]
-    return None if newest is None else Batch(transactions, newest + 1)
+    newest = transactions.agg(F.max(recorded_at)).first()[0]
+    return None if newest is None else Batch(transactions, (newest - EPOCH) // MICROSECOND + 1)

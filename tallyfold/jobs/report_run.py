@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.functions.dates import instant
+from tallyfold.functions.dates import instant, read_clock
 from tallyfold.plans import activity, balances, duplicates, rankings, receivables, risk, trends
 from tallyfold.sources.ledger import Ledger
 from tallyfold.sources.schemas import EXPORT_TIME
@@ -73,8 +73,8 @@ def ledger_report_run_query(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    as_of: datetime = EXPORT_TIME,
+    as_of: datetime | None = EXPORT_TIME,
     **options,
 ) -> DataFrame:
     folder = job_folder(spark, output_dir, "reports")
-    return ledger_report_run(Ledger(spark, data_dir), folder, as_of, **options)
+    return ledger_report_run(Ledger(spark, data_dir), folder, as_of or read_clock(spark), **options)

@@ -28,7 +28,9 @@ def predict_account_inactivity(
     periods = (
         with_period(transactions, cutoff, days)
         .groupBy("account_id", "period")
-        .agg(F.count("*").alias("uses"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+        .agg(
+            F.count("*").alias("uses"), F.min(day).alias("first_day"), F.max(day).alias("last_day")
+        )
         .join(accounts.select(F.col("id").alias("account_id")), "account_id", "left_semi")
     )
     is_past, snapshot_day = F.col("age") > 0, -F.col("snapshot") * days

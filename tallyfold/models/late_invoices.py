@@ -83,7 +83,8 @@ def _with_track_record(outcomes: DataFrame, days: int) -> DataFrame:
         )
         .withColumns({name: F.sum(name).over(so_far) for name in ("past_due", "past_late")})
     )
-    return lookup(outcomes, records, ["user_id", "day"], "left").fillna(0, ["past_due", "past_late"])
+    described = lookup(outcomes, records, ["user_id", "day"], "left")
+    return described.fillna(0, ["past_due", "past_late"])
 
 
 def predict_late_invoices_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -38,12 +38,12 @@ def customer_spend_segments(
     logs = [F.log1p(name) for name in _MEASURES]
     customers = materialize(customer_measures(transactions, as_of))
     spreads = customers.agg(*(F.stddev_pop(log) for log in logs)).first()
-    if spreads[0] is None:
+    if not any(spreads):
         return customers.withColumn("segment", F.lit(1).cast("bigint"))
 
     scaled = F.array(*(log / (spread or 1.0) for log, spread in zip(logs, spreads)))
     points = customers.withColumn("features", array_to_vector(scaled))
-    model = KMeans(k=k, seed=seed, maxIter=40, tol=0.01).fit(points)
+    model = KMeans(k=k, seed=seed, maxIter=40, tol=0.01, solver="row").fit(points)
     centres = model.clusterCenters()
     by_volume = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))
     segment = F.array_position(F.lit(by_volume), F.col("prediction"))

@@ -46,8 +46,8 @@ def unusual_transaction_scores(transactions: DataFrame) -> DataFrame:
     }
     return (
         lookup(rows, profiles, ["account_id", "channel"], match_nulls=True)
-        .select("id", *shown, *(F.round(null_default(p, 0), 4).alias(n) for n, p in parts.items()))
-        .withColumn("score", F.round(sum(F.col(name) for name in parts), 4))
+        .select("id", *shown, *(null_default(part, 0).alias(name) for name, part in parts.items()))
+        .withColumn("score", sum(F.col(name) for name in parts))
     )
 
 

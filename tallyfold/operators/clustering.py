@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.basics import ColumnOrName
-from tallyfold.operators.sizing import piece_count
+from tallyfold.operators.sizing import estimated_bytes
 
 FILE_BYTES = 256 << 20
 _MIN_FILES = 8
@@ -20,7 +20,7 @@ def cluster(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     The ranges are cut on the whole ``order``, so a hot leading key fills several neighbouring
     files. Even identical rows are divided, by the input partition that they came from.
     """
-    files = piece_count(rows, FILE_BYTES, _MIN_FILES, _MAX_FILES)
+    files = max(_MIN_FILES, min(_MAX_FILES, estimated_bytes(rows) // FILE_BYTES + 1))
     return (
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(files, *order, "_origin")

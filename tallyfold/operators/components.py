@@ -17,7 +17,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest lower neighbour, and the resulting trees collapse into their tops. The number of nodes
     with an edge at least halves every two phases, whatever the length of the chains.
     """
-    labels = edges.select(F.col("a").alias("id"), F.col("b").alias("top")).limit(0)
     phases = []
     while True:
         ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -27,6 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hooks = edges.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("parent_id"))
         phases.append(climb(materialize(hooks)).tops())
         edges = _relabel(_relabel(edges, "a", phases[-1]), "b", phases[-1])
+    # Each phase is smaller than the one before, so labels are handed back from the last.
+    labels = phases.pop() if phases else edges.toDF("id", "top")
     for tops in reversed(phases):
         labels = materialize(labels.unionByName(_relabel(tops, "top", labels)))
     return labels

@@ -102,7 +102,7 @@ class Forest:
 
 
 def climb(nodes: DataFrame) -> Forest:
-    """Follow the links of ``nodes``: a unique ``id``, and a ``parent_id`` that is null at a root."""
+    """Follow the links of ``nodes``: a unique ``id`` and a ``parent_id``, null at a root."""
     is_root = F.col("parent_id").isNull()
     passes = [
         nodes.select(
@@ -146,4 +146,5 @@ def _has_circled(landed: DataFrame) -> bool:
 
     Then these nodes are exactly those on loops, and each has seen the smallest id of its loop.
     """
-    return landed.select("id", "lowest").subtract(landed.select("ancestor", "lowest").distinct()).isEmpty()
+    jumped_to = landed.select("ancestor", "lowest").distinct()
+    return landed.select("id", "lowest").subtract(jumped_to).isEmpty()

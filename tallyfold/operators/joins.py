@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.functions.basics import all_present
 from tallyfold.operators.sizing import fits_broadcast, shuffle_width
 
 _SALT = "_salt"
@@ -35,8 +36,7 @@ def lookup(
         raise ValueError(f"a lookup cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
     if how in ("inner", "left_semi") and not match_nulls:
-        for key in keys:
-            facts = facts.where(F.col(key).isNotNull())
+        facts = facts.where(all_present(*keys))
     small = fits_broadcast(dimension) or fits_broadcast(facts)
     salts = {} if small else _salts_per_hot_key(facts, keys)
     if not salts:

@@ -5,58 +5,52 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.functions.basics import null_default
+from tallyfold.functions.basics import all_present
 from tallyfold.functions.dates import period_number
-from tallyfold.operators.joins import lookup
 from tallyfold.operators.sizing import shuffle_width
 from tallyfold.sources.scratch import materialize
 
-_SAMPLE_FRACTION = 0.02
-
 
 def pairs_within(
     rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, block_rows: int = 1000
 ) -> DataFrame:
     """Every pair of rows with equal, non-null ``keys`` whose times are at most ``gap`` apart.
 
-    ``rows`` has a unique ``id`` and is read several times. The result has the ``keys`` and two
-    structs of ``time`` and ``id``, ``earlier`` and ``later``; the id decides between equal times.
+    ``rows`` has a unique ``id``. The result has the ``keys`` and two structs of ``time`` and
+    ``id``, ``earlier`` and ``later``; the id decides between equal times.
 
-    Time is cut into periods of one ``gap``, and a row is compared only with its own period and
-    the one before. All rows of a period do pair up, so the work stays proportional to the result.
-    A period with more than ``block_rows`` rows is joined block by block, in separate tasks.
+    Time is cut into periods of one ``gap``, and a row meets only its own period and the one
+    before. All rows of a period do pair up, so the work stays proportional to the result. Rows
+    that meet nobody are left out of the join, and a crowded period is joined in blocks of
+    ``block_rows``, each pair of blocks on its own.
     """
-    cell = [*keys, "_period"]
-    earlier = rows.dropna(subset=[*keys, time]).select(
-        *keys, period_number(time, gap).alias("_period"), F.struct(time, "id").alias("earlier")
-    )
-    later = earlier.select(
-        *keys,
-        F.explode(F.array(F.col("_period") - 1, F.col("_period"))).alias("_period"),
-        F.col("earlier").alias("later"),
+    own_period = period_number(time, gap)
+    visits = rows.where(all_present(*keys, time)).select(
+        *keys, time, "id", F.explode(F.array(own_period - 1, own_period)).alias("_period")
     )
-    blocks = F.ceil(F.count("*") / _SAMPLE_FRACTION / block_rows).alias("_blocks")
-    sizes = later.sample(_SAMPLE_FRACTION, seed=0).groupBy(*cell).agg(blocks)
-    crowded = materialize(sizes.where(F.col("_blocks") > 1))
-    if not crowded.isEmpty():
-        earlier = _into_blocks(lookup(earlier, crowded, cell, "left"), "earlier", "later")
-        later = _into_blocks(lookup(later, crowded, cell, "left"), "later", "earlier")
-        cell = [*cell, "_earlier_block", "_later_block"]
+    # A hash sorts much faster than the keys, and a collision only lets a lone row into the join.
+    crowd = F.count("*").over(Window.partitionBy(F.xxhash64(*keys, "_period")))
+    meetings = materialize(visits.withColumn("_crowd", crowd).where(F.col("_crowd") > 1))
+
+    blocks = F.ceil(F.col("_crowd") / block_rows)
+    cell = [*keys, "_period", "_earlier_block", "_later_block"]
+
+    def in_blocks(members: DataFrame, side: str, other_side: str) -> DataFrame:
+        blocked = members.select(
+            *keys,
+            "_period",
+            F.struct(time, "id").alias(side),
+            F.pmod(F.xxhash64("id"), blocks).alias(f"_{side}_block"),
+            F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"_{other_side}_block"),
+        )
         # Blocks are small to read but large to pair, so Spark must not merge their tasks.
-        earlier, later = (side.repartition(shuffle_width(rows), *cell) for side in (earlier, later))
+        return blocked.repartition(shuffle_width(rows), *cell)
+
+    earlier = in_blocks(meetings.where(F.col("_period") == own_period), "earlier", "later")
+    later = in_blocks(meetings, "later", "earlier")
     close = F.col("later")[time] <= F.col("earlier")[time] + gap
-    matched = earlier.join(later, cell).where((F.col("earlier") < F.col("later")) & close)
-    return matched.select(*keys, "earlier", "later")
-
-
-def _into_blocks(rows: DataFrame, side: str, other_side: str) -> DataFrame:
-    """Put each row into one block of its own side, and copy it for each block of the other."""
-    blocks = null_default("_blocks", 1)
-    return rows.select(
-        "*",
-        F.pmod(F.xxhash64(side), blocks).alias(f"_{side}_block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"_{other_side}_block"),
-    ).drop("_blocks")
+    in_order = earlier.hint("merge").join(later, cell).where(F.col("earlier") < F.col("later"))
+    return in_order.where(close).select(*keys, "earlier", "later")

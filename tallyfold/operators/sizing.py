@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of ``rows``. It is close for scans and far too high for joins."""
+    """Spark's estimate of the size of ``rows``: close for scans, far too high for joins."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -19,8 +19,3 @@ def shuffle_width(rows: DataFrame) -> int:
     """How many tasks a shuffle can keep busy in the session of ``rows``."""
     spark = rows.sparkSession
     return max(spark._jconf.numShufflePartitions(), spark.sparkContext.defaultParallelism)
-
-
-def piece_count(rows: DataFrame, piece_bytes: int, least: int, most: int) -> int:
-    """How many pieces of about ``piece_bytes`` hold ``rows``, within the given limits."""
-    return max(least, min(most, estimated_bytes(rows) // piece_bytes + 1))

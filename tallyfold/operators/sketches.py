@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.joins import equi_join
 
+_MERGE_TASKS = 64
 # 2**15 registers give a standard error of about 0.6%.
 _DISTINCT_SKETCH_BITS = 15
 _DOUBLE_DIGITS = 15
@@ -22,24 +24,28 @@ def quantiles(
     rank_error: float,
     group_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Estimated quantiles of a non-null decimal ``value``, for a modest number of groups.
+    """Estimated quantiles of a non-null decimal ``value``.
 
     One row per group and probability, with the ``index`` of the probability, the group's
     ``row_count`` and the ``estimate``: a value of the group whose rank is off by at most
     ``rank_error`` times the row count.
     """
-    exact_type = rows.schema[value].dataType
-    rows = rows.select(*group_by, value, F.col(value).cast("double").alias("_double"))
-    sketch = F.percentile_approx("_double", list(probabilities), math.ceil(4 / rank_error))
-    estimates = (
-        rows.groupBy(*group_by)
-        .agg(F.count("*").alias("row_count"), sketch.alias("_estimates"))
-        .select(*group_by, "row_count", F.posexplode("_estimates").alias("index", "_double"))
-    )
+    # A KLL sketch of size k errs by about 1 / k, so this leaves a margin of some ten deviations.
+    size = math.ceil(12 / rank_error)
+    exact_type, as_double = rows.schema[value].dataType, F.col(value).cast("double")
+    found = F.kll_sketch_get_quantile_double("_sketch", F.lit(list(probabilities)))
+    estimates = _sketch_groups(
+        rows,
+        group_by,
+        build=F.kll_sketch_agg_double(as_double, size),
+        merge=lambda sketches: F.kll_merge_agg_double(sketches, size),
+    ).select(*group_by, "row_count", F.posexplode(found).alias("index", "_double"))
+
     # The sketch holds doubles, so a value with more digits than they keep is looked up again.
+    limit = 10 ** (_DOUBLE_DIGITS - exact_type.scale)
     long_values = (
-        rows.where(F.abs(value) >= 10 ** (_DOUBLE_DIGITS - exact_type.scale))
-        .groupBy(*group_by, "_double")
+        rows.where(~F.col(value).between(*(F.lit(n).try_cast(exact_type) for n in (-limit, limit))))
+        .groupBy(*group_by, as_double.alias("_double"))
         .agg(F.min(value).alias("_exact"))
     )
     restored = equi_join(estimates, long_values, [*group_by, "_double"], "left", match_nulls=True)
@@ -49,13 +55,12 @@ def quantiles(
 
 def trailing_distinct(rows: DataFrame, value: str, day: str, days: int) -> DataFrame:
     """Distinct values ``on_day`` and in the ``trailing`` ``days``, for each day that has rows."""
-    daily = rows.groupBy(day).agg(
-        # The sketch would skip an empty string, but not its hash.
-        F.hll_sketch_agg(F.xxhash64(value), _DISTINCT_SKETCH_BITS).alias("_sketch")
-    )
+    # The sketch would skip an empty string, but not its hash.
+    build = F.hll_sketch_agg(F.xxhash64(value), _DISTINCT_SKETCH_BITS)
     served_days = F.posexplode(F.sequence(day, F.date_add(day, days - 1))).alias("_age", day)
     return (
-        daily.select("_sketch", served_days)
+        _sketch_groups(rows, [day], build, merge=F.hll_union_agg)
+        .select("_sketch", served_days)
         .groupBy(day)
         .agg(
             F.max(F.when(F.col("_age") == 0, F.hll_sketch_estimate("_sketch"))).alias("on_day"),
@@ -74,12 +79,31 @@ def frequent_values(rows: DataFrame, value: str, share: float, error: float) ->
     if not 0 < error < share:
         raise ValueError("error must lie between 0 and share")
     most_reported = math.ceil(1 / (share - error))
-    counters = max(most_reported, math.ceil(4 / error))
-    sketch = F.call_function("approx_top_k", F.col(value), F.lit(most_reported), F.lit(counters))
+    # The sketch hides counts within twice its error of zero, so that error is kept to a half.
+    counters = F.lit(max(most_reported, math.ceil(6 / error)))
+    commonest = F.call_function("approx_top_k_estimate", F.col("_sketch"), F.lit(most_reported))
+    sketched = _sketch_groups(
+        rows.where(F.col(value).isNotNull()),
+        group_by=[],
+        build=F.call_function("approx_top_k_accumulate", F.col(value), counters),
+        merge=lambda sketches: F.call_function("approx_top_k_combine", sketches, counters),
+    )
+    counted = sketched.select("row_count", F.inline(commonest).alias(value, "estimated_count"))
+    is_frequent = F.col("estimated_count") > F.col("row_count") * F.lit(Decimal(str(share)))
+    return counted.where(is_frequent).drop("row_count")
+
+
+def _sketch_groups(
+    rows: DataFrame, group_by: Sequence[str], build: Column, merge: Callable[[Column], Column]
+) -> DataFrame:
+    """The ``_sketch`` and ``row_count`` of each non-empty group.
+
+    Merging takes two steps, or one task would receive a sketch from every task that read a row.
+    """
     return (
-        rows.where(F.col(value).isNotNull())
-        .agg(F.count("*").alias("_rows"), sketch.alias("_commonest"))
-        .select("_rows", F.inline("_commonest").alias(value, "estimated_count"))
-        .where(F.col("estimated_count") >= F.floor(F.col("_rows") * share) + 1)
-        .drop("_rows")
+        rows.withColumn("_merger", F.spark_partition_id() % _MERGE_TASKS)
+        .groupBy(*group_by, "_merger")
+        .agg(build.alias("_sketch"), F.count("*").alias("row_count"))
+        .groupBy(*group_by, F.lit(True).alias("_has_rows"))
+        .agg(merge(F.col("_sketch")).alias("_sketch"), F.sum("row_count").alias("row_count"))
     )

@@ -8,23 +8,24 @@ each slice, and a summary of at most two rows per slice supplies what the other
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_, le, lt
+from operator import le, lt
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyfold.functions.basics import ascending, descending, evaluate_once, null_default, sort_key
+from tallyfold.functions.basics import ascending, descending, sort_key
 from tallyfold.operators.joins import equi_join
 from tallyfold.sources.scratch import materialize
 
 SLICE = "_slice"
 TASK = "_task"
+_KEY = "_key"
 
-ROWS_PER_SLICE = 4_000_000
+ROWS_PER_SLICE = 2_000_000
 # Bounds the boundary list and every summary. Past it, slices grow and their sorts spill to disk.
 MAX_SLICES = 50_000
 _SAMPLED_ROWS_PER_SLICE = 100
@@ -44,44 +45,43 @@ class Slices:
     rows: DataFrame
     key: Sequence[str]
     reverse: bool
-    boundaries: Column
-    task_count: int
+    boundaries: Sequence[Row]
 
     def order(self, names: Sequence[str], backwards: bool = False) -> list[Column]:
         """Sort expressions for ``names`` in the direction of the slices, or against it."""
-        return [descending(name) if self.reverse != backwards else ascending(name) for name in names]
+        direction = descending if self.reverse != backwards else ascending
+        return [direction(name) for name in names]
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Shuffle labelled rows so that partition n holds exactly the rows of task n."""
-        return rows.repartitionById(self.task_count, TASK)
+        return rows.repartitionById(len(self.boundaries) + 1, TASK)
 
     def within(self, partition_by: Sequence[str]) -> WindowSpec:
-        """A window over the rows of one group in one slice."""
+        """A window over the rows of one group in one task."""
         remaining = self.key[len(partition_by) :]
-        return Window.partitionBy(TASK, *partition_by).orderBy(*self.order(remaining))
+        return Window.partitionBy(*partition_by, TASK).orderBy(*self.order(remaining))
 
     def across(self, partition_by: Sequence[str]) -> WindowSpec:
         """A window over the summary rows of one group, slice after slice."""
         return Window.partitionBy(*partition_by).orderBy(*self.order([SLICE]))
 
     def summarize(self, partition_by: Sequence[str], *aggregates: Column) -> DataFrame:
-        """Aggregate the first and last group of each slice: no other can reach beyond it."""
+        """Aggregate, per slice, the groups that a boundary runs through. No others are split."""
         rows = self.rows
-        if partition_by:
-            opens, closes = F.col(SLICE) - 1, F.col(SLICE)
-            rows = rows.where(self._touches(opens, partition_by) | self._touches(closes, partition_by))
+        if not self.boundaries:
+            rows = rows.limit(0)
+        elif partition_by:
+            split = {boundary.prefix_hashes[len(partition_by) - 1] for boundary in self.boundaries}
+            # As text, a long list is one call into the JVM rather than one per value.
+            is_split = f"_group IN ({', '.join(map(str, split))})"
+            rows = rows.withColumn("_group", F.xxhash64(sort_key(*partition_by))).where(is_split)
         return rows.groupBy(SLICE, *partition_by).agg(*aggregates)
 
     def attach(self, rows: DataFrame, summary: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        """Give ``rows`` the columns of a summary, which has at most 2 * ``MAX_SLICES`` rows."""
+        """Give ``rows`` the columns of a summary. ``MAX_SLICES`` bounds this broadcast."""
         keys = [SLICE, *partition_by]
         return equi_join(rows, F.broadcast(summary), keys, "left", match_nulls=True)
 
-    def _touches(self, index: Column, partition_by: Sequence[str]) -> Column:
-        boundary = F.get(self.boundaries, index)
-        same_group = (boundary[name].eqNullSafe(F.col(name)) for name in partition_by)
-        return reduce(and_, same_group, boundary.isNotNull())
-
 
 def cut(
     rows: DataFrame, key: Sequence[str], *, reverse: bool = False, keep_ties_together: bool = False
@@ -94,64 +94,84 @@ def cut(
     Rows that tie on the whole key and outgrow one task get several tasks to themselves. These are
     separate slices, or one slice if ``keep_ties_together``.
     """
-    row_key = sort_key(*key)
-    keys = rows.select(row_key.alias("key"))
-    texts = _sample_boundaries(keys)
-    array_type = ArrayType(keys.schema["key"].dataType)
-    boundaries = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), array_type, _EXACT_TIMES))
-
-    rows = rows.withColumn(SLICE, _count_boundaries(boundaries, len(texts), le, row_key))
-    if len(set(texts)) == len(texts):
-        rows = rows.withColumn(TASK, F.col(SLICE))
+    rows = rows.withColumn(_KEY, sort_key(*key))
+    # Boundaries have nullable fields. Matching that once saves a cast in every comparison.
+    rows = rows.withColumn(_KEY, F.col(_KEY).cast(rows.schema[_KEY].dataType.toNullable()))
+    repeats = Counter(_sample_boundaries(rows, key))
+    # A tie that n boundaries fall into fills up to n + 1 tasks, which takes n + 2 boundaries.
+    large_ties = {boundary: 2 for boundary, count in repeats.items() if count > 1}
+    repeats.update(large_ties)
+    boundaries = list(repeats.elements())
+
+    rows = _count_boundaries(rows, SLICE, boundaries, le)
+    if large_ties:
+        rows = _count_boundaries(rows, "_below", boundaries, lt)
+        rows = _spread_ties(rows.drop(_KEY), keep_ties_together)
     else:
-        below = _count_boundaries(boundaries, len(texts), lt, row_key)
-        rows = _spread_ties(rows, below, keep_ties_together)
-    return Slices(rows, key, reverse, boundaries, len(texts) + 1)
+        rows = rows.drop(_KEY).withColumn(TASK, F.col(SLICE))
+    return Slices(rows, key, reverse, boundaries)
+
 
+def _sample_boundaries(rows: DataFrame, key: Sequence[str]) -> list[Row]:
+    """Evenly spaced keys from a sample of bounded size: their ``json`` and ``prefix_hashes``.
 
-def _sample_boundaries(keys: DataFrame) -> list[str]:
-    """Evenly spaced keys from a sample of bounded size, as JSON and in ascending order."""
-    row_count = keys.count()
+    As JSON, many boundaries can return to the plan as one constant, whatever their types.
+    """
+    row_count = rows.count()
     if row_count == 0:
         return []
-    cores = keys.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     slice_count = min(MAX_SLICES, max(cores, math.ceil(row_count / ROWS_PER_SLICE)))
     sample_size = min(row_count, slice_count * _SAMPLED_ROWS_PER_SLICE)
     spacing = math.ceil(sample_size / slice_count)
-    spaced = (
-        keys.sample(sample_size / row_count, seed=0)
+    prefix_hashes = (F.xxhash64(sort_key(*key[: last + 1])) for last in range(len(key)))
+    return (
+        rows.select(_KEY)
+        .sample(sample_size / row_count, seed=0)
         .repartition(1)
-        .sortWithinPartitions("key")
+        .sortWithinPartitions(_KEY)
         .where((F.monotonically_increasing_id() + 1) % spacing == 0)
-        .select(F.to_json("key", _EXACT_TIMES))
+        .select(F.to_json(_KEY, _EXACT_TIMES).alias("json"))
+        .withColumn(_KEY, F.from_json("json", rows.schema[_KEY].dataType, _EXACT_TIMES))
+        .select("json", f"{_KEY}.*")
+        .select("json", F.struct(*prefix_hashes).alias("prefix_hashes"))
+        .take(slice_count - 1)
     )
-    return [text for (text,) in spaced.take(slice_count - 1)]
 
 
 def _count_boundaries(
-    boundaries: Column, size: int, compare: Callable[[Column, Column], Column], row_key: Column
-) -> Column:
-    """Binary search for the number of boundaries for which ``compare(boundary, key)`` holds."""
-    strides = F.lit([1 << power for power in reversed(range(max(size, 1).bit_length()))])
-
-    def search(key: Column) -> Column:
-        def advance(passed: Column, stride: Column) -> Column:
-            boundary = F.get(boundaries, passed + stride - 1)
-            return F.when(compare(boundary, key), passed + stride).otherwise(passed)
+    rows: DataFrame,
+    name: str,
+    boundaries: Sequence[Row],
+    compare: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Add the number of boundaries for which ``compare(boundary, key)`` holds.
+
+    This binary search finds one digit per projection, which keeps it in generated code. Each step
+    carries only the boundaries that it can land on.
+    """
+    array_type = ArrayType(rows.schema[_KEY].dataType)
+    digits = F.lit(0)
+    for power in reversed(range(max(len(boundaries), 1).bit_length())):
+        candidates = ",".join(each.json for each in boundaries[2**power - 1 :: 2 ** (power + 1)])
+        boundary = F.get(F.from_json(F.lit(f"[{candidates}]"), array_type, _EXACT_TIMES), digits)
+        digit = F.when(compare(boundary, F.col(_KEY)), 1).otherwise(0)
+        rows, digits = rows.withColumn(name, digits * 2 + digit), F.col(name)
+    return rows
 
-        return F.aggregate(strides, F.lit(0), advance)
 
-    return null_default(evaluate_once(row_key, search), 0)
+def _spread_ties(rows: DataFrame, keep_together: bool) -> DataFrame:
+    """Deal the rows that equal a repeated boundary over the empty slices between its repeats."""
+    first_empty = F.col("_below") + 1
+    empty_slices = F.col(SLICE) - first_empty
 
+    def deal(turn: Column) -> DataFrame:
+        dealt = (first_empty + F.pmod(turn, empty_slices)).cast("int")
+        return rows.withColumn(TASK, F.when(empty_slices > 0, dealt).otherwise(F.col(SLICE)))
 
-def _spread_ties(rows: DataFrame, boundaries_below: Column, keep_together: bool) -> DataFrame:
-    """Deal the rows that equal a repeated boundary over the empty slices between its repeats."""
-    first_empty, empty_slices = F.col("_first_empty"), F.col(SLICE) - F.col("_first_empty")
-    turn = F.spark_partition_id()
-    turn = F.xxhash64(*rows.columns, turn) if keep_together else F.monotonically_increasing_id()
-    task = F.when(empty_slices > 0, first_empty + F.pmod(turn, empty_slices)).otherwise(F.col(SLICE))
-    dealt = rows.withColumn("_first_empty", boundaries_below + 1).withColumn(TASK, task.cast("int"))
     if keep_together:
-        return dealt.withColumn(SLICE, F.least(SLICE, first_empty)).drop("_first_empty")
-    # Row numbers can differ from one read to the next, so the deal is fixed in storage.
-    return materialize(dealt.withColumn(SLICE, F.col(TASK)).drop("_first_empty"))
+        rows = deal(F.xxhash64(*rows.columns, F.spark_partition_id()))
+        return rows.withColumn(SLICE, F.least(SLICE, first_empty)).drop("_below")
+    # Row numbers can differ from one read to the next, so this deal is fixed in storage.
+    rows = deal(F.monotonically_increasing_id())
+    return materialize(rows.withColumn(SLICE, F.col(TASK)).drop("_below"))

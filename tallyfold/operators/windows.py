@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyfold.functions.basics import ColumnOrName, column, null_default
+from tallyfold.functions.basics import ColumnOrName, null_default, whole_quotient
 from tallyfold.operators.slices import SLICE, TASK, Slices, cut
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -25,21 +25,21 @@ _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 class Measure:
     """An aggregate that skips nulls and can be put together from its results on parts."""
 
-    value: Column
-    aggregate: Callable[[Column], Column]
+    value: ColumnOrName
+    aggregate: Callable[[ColumnOrName], Column]
     merge: Callable[[Column, Column], Column]
 
     @staticmethod
     def sum(value: ColumnOrName) -> Measure:
-        return Measure(column(value), F.sum, lambda a, b: F.coalesce(a + b, a, b))
+        return Measure(value, F.sum, lambda a, b: F.coalesce(a + b, a, b))
 
     @staticmethod
     def min(value: ColumnOrName) -> Measure:
-        return Measure(column(value), F.min, F.least)
+        return Measure(value, F.min, F.least)
 
     @staticmethod
     def max(value: ColumnOrName) -> Measure:
-        return Measure(column(value), F.max, F.greatest)
+        return Measure(value, F.max, F.greatest)
 
 
 def with_running(
@@ -163,7 +163,7 @@ def with_trailing(
     """
     slices = cut(rows, [*partition_by, *order_by], reverse=reverse)
     padded = slices.rows.unionByName(_borrowed_rows(slices, reach)) if reach else slices.rows
-    window = Window.partitionBy(TASK, *partition_by).orderBy(*slices.order([SLICE, *order_by]))
+    window = Window.partitionBy(*partition_by, TASK).orderBy(*slices.order([SLICE, *order_by]))
     computed = slices.distribute(padded).withColumns(dict(columns(window)))
     return computed.where(F.col(SLICE) == F.col(TASK)).drop(SLICE, TASK)
 
@@ -180,7 +180,7 @@ def _merge_earlier_slices(
     per_slice, before_slice, merged = [], {}, {}
     for name, measure in measures.items():
         per_slice.append(measure.aggregate(measure.value).alias(carried[name]))
-        before_slice[carried[name]] = measure.aggregate(F.col(carried[name])).over(earlier_slices)
+        before_slice[carried[name]] = measure.aggregate(carried[name]).over(earlier_slices)
         merged[name] = measure.merge(F.col(name), F.col(carried[name]))
     summary = slices.summarize(partition_by, *per_slice).withColumns(before_slice)
     computed = slices.distribute(slices.rows).withColumns(dict(local))
@@ -215,10 +215,10 @@ def _tile(position: Column, tiles: int) -> Column:
     """The tile of a position, where the first ``_group_size % tiles`` tiles get one extra row."""
     if tiles < 1:
         raise ValueError("there must be at least one tile")
-    small_size = F.call_function("div", F.col("_group_size"), F.lit(tiles))
+    small_size = whole_quotient(F.col("_group_size"), F.lit(tiles))
     large_tiles = F.col("_group_size") % tiles
-    in_large_tile = F.call_function("div", position - 1, small_size + 1)
-    in_small_tile = F.call_function("div", position - 1 - large_tiles, small_size)
+    in_large_tile = whole_quotient(position - 1, small_size + 1)
+    in_small_tile = whole_quotient(position - 1 - large_tiles, small_size)
     is_large = position <= large_tiles * (small_size + 1)
     return F.when(is_large, in_large_tile).otherwise(in_small_tile) + 1
 

@@ -24,7 +24,9 @@ def approx_spend_percentile_bounds(transactions: DataFrame, rank_error: float =
     )
 
 
-def approx_monthly_amount_quantiles(transactions: DataFrame, rank_error: float = 0.002) -> DataFrame:
+def approx_monthly_amount_quantiles(
+    transactions: DataFrame, rank_error: float = 0.002
+) -> DataFrame:
     """The median and the upper tail of the credit and of the debit amounts in each month."""
     amounts = (
         transactions.where(F.col("type").isin(*TRANSACTION_TYPES))
@@ -58,7 +60,9 @@ def approx_busiest_accounts(
     return frequent_values(transactions, "account_id", share, error)
 
 
-def approx_spend_percentile_bounds_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def approx_spend_percentile_bounds_query(
+    spark: SparkSession, data_dir: str, **options
+) -> DataFrame:
     return approx_spend_percentile_bounds(Ledger(spark, data_dir).transactions, **options)
 
 

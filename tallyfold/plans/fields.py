@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions import documents, text
 from tallyfold.functions.basics import null_default
 from tallyfold.functions.dates import date_of, extract, truncate
-from tallyfold.functions.money import safe_divide
+from tallyfold.functions.money import per_unit
 from tallyfold.sources.ledger import Ledger
 
 # The ledger's own wording for a nameless account and for an extended memo.
@@ -37,7 +37,7 @@ def transaction_unit_amounts(transactions: DataFrame) -> DataFrame:
     return transactions.select(
         "id",
         null_default("amount", 0).alias("amount_or_zero"),
-        safe_divide("amount", "quantity", places=6).cast("decimal(22,6)").alias("unit_amount"),
+        per_unit("amount", "quantity").alias("unit_amount"),
     )
 
 

@@ -21,7 +21,7 @@ from tallyfold.sources.scratch import materialize
 def overdue_by_user(
     users: DataFrame, invoices: DataFrame, as_of: datetime | None, days: int
 ) -> DataFrame:
-    """The known users with invoices pending for over ``days``. Only the status says what is paid."""
+    """The known users with invoices pending for over ``days``. Payments play no role."""
     is_overdue = (F.col("status") == PENDING) & (F.col("created_at") < look_back(as_of, days=days))
     overdue = (
         invoices.where(is_overdue)

@@ -1,6 +1,7 @@
 WITH recent AS (
     SELECT account_id,
-           sum(if(type = 'credit', amount, 0)) AS credits, sum(if(type = 'debit', amount, 0)) AS debits
+           sum(if(type = 'credit', amount, 0)) AS credits,
+           sum(if(type = 'debit', amount, 0)) AS debits
     FROM account_transactions
     WHERE created_at >= TIMESTAMP '2026-03-31' - INTERVAL 30 DAYS
     GROUP BY ALL

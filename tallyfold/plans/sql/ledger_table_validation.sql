@@ -19,7 +19,8 @@ SELECT table_name, 'id', 'repeated', total_rows - ids, total_rows
 FROM counts WHERE table_name <> 'invoices'
 UNION ALL
 SELECT 'accounts', 'status', 'unlisted',
-       count(*) FILTER (status IS NULL OR status NOT IN ('active', 'inactive', 'suspended')), count(*)
+       count(*) FILTER (status IS NULL OR status NOT IN ('active', 'inactive', 'suspended')),
+       count(*)
 FROM accounts
 UNION ALL
 SELECT 'account_transactions', 'type', 'unlisted',

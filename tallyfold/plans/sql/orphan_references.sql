@@ -1,6 +1,7 @@
 SELECT *, count(*) AS row_count
 FROM (
-    SELECT 'account_transactions' AS table_name, 'account_id' AS column_name, account_id AS missing_id
+    SELECT 'account_transactions' AS table_name, 'account_id' AS column_name,
+           account_id AS missing_id
     FROM account_transactions ANTI JOIN accounts target ON target.id = account_id
     UNION ALL
     SELECT 'account_transactions', 'customer_id', customer_id

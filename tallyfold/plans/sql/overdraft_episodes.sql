@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT account_id, created_at::DATE AS day, sum(if(type = 'credit', amount, -amount)) AS movement
+    SELECT account_id, created_at::DATE AS day,
+           sum(if(type = 'credit', amount, -amount)) AS movement
     FROM account_transactions
     WHERE account_id IS NOT NULL AND created_at IS NOT NULL AND amount IS NOT NULL
     GROUP BY ALL

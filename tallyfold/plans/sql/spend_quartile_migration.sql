@@ -10,7 +10,8 @@ WITH yearly AS (
            coalesce(earlier.quartile, 0) AS from_quartile,
            coalesce(later.quartile, 0) AS to_quartile
     FROM tiled earlier
-    FULL JOIN tiled later ON later.customer_id = earlier.customer_id AND later.year = earlier.year + 1
+    FULL JOIN tiled later
+      ON later.customer_id = earlier.customer_id AND later.year = earlier.year + 1
 )
 SELECT *, count(*) AS customer_count
 FROM moves

@@ -73,7 +73,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        return self._scan().drop(_WRITE)
+        return self._scan(self.live_folders()).drop(_WRITE)
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table, oldest first, for readers outside this library."""
@@ -109,9 +109,8 @@ class StoredTable:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self._partition_by).parquet(f"{self.folder}/{name}")
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
         """The stored rows, each with the name of its write. Later writes have greater names."""
-        folders = self.live_folders()
         if folders:
             return self.spark.read.load(folders, "parquet", self._schema, basePath=self.folder)
         if self._schema is None:
@@ -126,11 +125,13 @@ class KeyedTable(StoredTable):
         self,
         spark: SparkSession,
         folder: str,
-        schema: StructType,
+        schema: StructType | None = None,
+        *,
         key: Sequence[str],
         compact_after: int = 16,
     ) -> None:
-        super().__init__(spark, folder, StructType([*schema, StructField(_KEPT, BooleanType())]))
+        stored_schema = schema and StructType([*schema, StructField(_KEPT, BooleanType())])
+        super().__init__(spark, folder, stored_schema)
         self.key = list(key)
         self._compact_after = compact_after
 
@@ -142,39 +143,40 @@ class KeyedTable(StoredTable):
         """
         if self.has_reached(position):
             return
-        changes = rows.withColumn(_KEPT, F.lit(True) if keep is None else keep.eqNullSafe(True))
-        if len(self._live_writes()) < self._compact_after:
-            self._write(changes, "part", position)
+        changes = rows.withColumn(_KEPT, F.lit(True) if keep is None else keep)
+        folders = self.live_folders()
+        if not folders:
+            self.replace(changes.where(_KEPT), position)
+        elif len(folders) < self._compact_after:
+            self.append(changes, position)
         else:
-            newest = changes.withColumn(_WRITE, F.lit("newest"))
-            self._write(self._latest(self._scan().unionByName(newest)), "full", position)
-
-    def read(self) -> DataFrame:
-        """The current rows of every key."""
-        return self._current(self._scan())
+            everything = self._scan(folders).unionByName(changes.withColumn(_WRITE, F.lit("new")))
+            self.replace(self._latest(everything).where(_KEPT).drop(_WRITE), position)
 
-    def read_keys(self, rows: DataFrame) -> DataFrame:
-        """The current rows of just the keys in ``rows``, so that only those are merged."""
-        stored, wanted = self._scan(), rows.select(*self.key)
-        same_key = [stored[name].eqNullSafe(wanted[name]) for name in self.key]
-        return self._current(stored.join(wanted, same_key, "left_semi"))
+    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current rows of every key, or only of those that occur in ``keys_of``."""
+        folders = self.live_folders()
+        stored = self._scan(folders)
+        if keys_of is not None:
+            same_key = [stored[name].eqNullSafe(keys_of[name]) for name in self.key]
+            stored = stored.join(keys_of, same_key, "left_semi")
+        if len(folders) > 1:
+            stored = self._latest(stored)
+        return stored.where(_KEPT).drop(_KEPT, _WRITE)
 
     def combined_with(self, changes: DataFrame, **aggregates: Callable[[str], Column]) -> DataFrame:
         """``changes`` folded into the stored rows of their keys, with an aggregate per column."""
-        both = changes.unionByName(self.read_keys(changes))
+        both = changes.unionByName(self.read(keys_of=changes))
         folded = (aggregate(name).alias(name) for name, aggregate in aggregates.items())
         return both.groupBy(*self.key).agg(*folded)
 
-    def _current(self, stored: DataFrame) -> DataFrame:
-        return self._latest(stored) if len(self._live_writes()) > 1 else self._kept(stored)
+    def _write(self, rows: DataFrame, kind: str, position: int) -> None:
+        marked = rows if _KEPT in rows.columns else rows.withColumn(_KEPT, F.lit(True))
+        super()._write(marked, kind, position)
 
     def _latest(self, stored: DataFrame) -> DataFrame:
         is_latest = F.col(_WRITE) == F.max(_WRITE).over(Window.partitionBy(*self.key))
-        return self._kept(stored.withColumn("_latest", is_latest).where("_latest").drop("_latest"))
-
-    @staticmethod
-    def _kept(stored: DataFrame) -> DataFrame:
-        return stored.where(~F.col(_KEPT).eqNullSafe(False)).drop(_KEPT, _WRITE)
+        return stored.withColumn("_latest", is_latest).where("_latest").drop("_latest")
 
 
 class MonthlyTable(StoredTable):

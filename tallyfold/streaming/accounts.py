@@ -48,11 +48,11 @@ def stream_account_activity_spells(
     def fragments(rows: DataFrame) -> DataFrame:
         return spell_fragments(rows, "account_id", "created_at", pause)
 
-    spells = KeyedTable(uses.sparkSession, folder, fragments(uses).schema, ["account_id"])
+    spells = KeyedTable(uses.sparkSession, folder, fragments(uses).schema, key=["account_id"])
 
     def merge(batch: DataFrame, number: int) -> None:
         arrived = fragments(batch)
-        both = arrived.unionByName(spells.read_keys(arrived))
+        both = arrived.unionByName(spells.read(keys_of=arrived))
         spells.upsert(merge_spells(both, "account_id", pause), number)
 
     return StreamJob([for_each_new_batch(uses, merge, spells, every)], spells)

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.functions.dates import read_clock
 from tallyfold.functions.money import exceeds_ratio, total_or_zero
 from tallyfold.operators.joins import equi_join
 from tallyfold.plans.duplicates import same_day_groups
@@ -15,7 +16,7 @@ from tallyfold.sources.ledger import Ledger
 from tallyfold.sources.schemas import EXPORT_TIME, MONEY_TOTAL, TEXT, schema_of
 from tallyfold.sources.scratch import folder_stamp, job_folder
 from tallyfold.sources.store import KeyedTable, MonthlyTable
-from tallyfold.streaming.runner import StreamJob, for_each_new_batch
+from tallyfold.streaming.runner import StreamJob, cached, for_each_new_batch
 
 
 def stream_duplicate_alerts(
@@ -25,13 +26,12 @@ def stream_duplicate_alerts(
     key = ["account_id", "amount", "day"]
     charges = transactions.select("account_id", "amount", "created_at")
     spark, schema = charges.sparkSession, same_day_groups(charges).schema
-    alerts = KeyedTable(spark, f"{folder}/alerts", schema, key)
+    alerts = KeyedTable(spark, f"{folder}/alerts", schema, key=key)
     tallies = MonthlyTable(spark, f"{folder}/tallies", schema, time="day")
 
-    def count(batch: DataFrame, number: int) -> None:
-        arrived = same_day_groups(batch)
+    def with_history(arrived: DataFrame) -> DataFrame:
         stored = tallies.read_around(arrived)
-        groups = (
+        return (
             arrived.unionByName(equi_join(stored, arrived, key, "left_semi", match_nulls=True))
             .groupBy(*key)
             .agg(
@@ -40,8 +40,11 @@ def stream_duplicate_alerts(
                 F.max("last_at").alias("last_at"),
             )
         )
-        alerts.upsert(groups.where(F.col("repeats") > 1), number)
-        tallies.append(arrived, number)
+
+    def count(batch: DataFrame, number: int) -> None:
+        with cached(same_day_groups(batch)) as arrived:
+            alerts.upsert(with_history(arrived).where(F.col("repeats") > 1), number)
+            tallies.append(arrived, number)
 
     return StreamJob([for_each_new_batch(charges, count, tallies, every)], alerts)
 
@@ -64,23 +67,20 @@ def stream_company_debit_alerts(
     spark = transactions.sparkSession
     sides = {"total_credits": MONEY_TOTAL, "total_debits": MONEY_TOTAL}
     key = ["company_id"]
-    totals = KeyedTable(spark, f"{folder}/totals", schema_of(company_id=TEXT, **sides), key)
+    totals = KeyedTable(spark, f"{folder}/totals", schema_of(company_id=TEXT, **sides), key=key)
     alerts = KeyedTable(
-        spark, f"{folder}/alerts", schema_of(company_id=TEXT, name=TEXT, **sides), key
+        spark, f"{folder}/alerts", schema_of(company_id=TEXT, name=TEXT, **sides), key=key
     )
     names = companies.select(F.col("id").alias("company_id"), "name")
     high_debits = exceeds_ratio("total_debits", "total_credits", ratio)
 
     def reassess(batch: DataFrame, number: int) -> None:
-        changed = totals.combined_with(
-            recent_company_totals(accounts, batch, as_of, days),
-            total_credits=total_or_zero,
-            total_debits=total_or_zero,
-        ).persist()
-        named = changed.join(names, key).select(*key, "name", *sides)
-        alerts.upsert(named, number, keep=high_debits)
-        totals.upsert(changed, number)
-        changed.unpersist()
+        arrived = recent_company_totals(accounts, batch, as_of, days)
+        changed = totals.combined_with(arrived, **dict.fromkeys(sides, total_or_zero))
+        with cached(changed):
+            named = changed.join(names, key).select(*key, "name", *sides)
+            alerts.upsert(named, number, keep=high_debits)
+            totals.upsert(changed, number)
 
     movements = transactions.select("account_id", "amount", "type", "created_at")
     return StreamJob([for_each_new_batch(movements, reassess, totals, every)], alerts)
@@ -98,10 +98,10 @@ def stream_company_debit_alerts_query(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    as_of: datetime = EXPORT_TIME,
+    as_of: datetime | None = EXPORT_TIME,
     **options,
 ) -> DataFrame:
-    ledger = Ledger(spark, data_dir)
+    ledger, as_of = Ledger(spark, data_dir), as_of or read_clock(spark)
     arrivals = ledger.stream("account_transactions")
     folder = job_folder(spark, output_dir, f"company_debit_alerts/{folder_stamp(as_of)}")
     return stream_company_debit_alerts(

@@ -13,7 +13,7 @@ from tallyfold.sources.ledger import Ledger
 from tallyfold.sources.schemas import MONEY, TEXT, TIME, schema_of
 from tallyfold.sources.scratch import job_folder
 from tallyfold.sources.store import MonthlyTable, StoredTable
-from tallyfold.streaming.runner import StreamJob, for_each_new_batch
+from tallyfold.streaming.runner import StreamJob, cached, for_each_new_batch
 
 _MATCH = schema_of(
     payment_id=TEXT, invoice_id=TEXT, user_id=TEXT, amount=MONEY, invoiced_at=TIME, paid_at=TIME
@@ -26,7 +26,10 @@ def payments_within_term(invoices: DataFrame, payments: DataFrame, days: int) ->
         F.col("id").alias("invoice_id"), "user_id", F.col("created_at").alias("invoiced_at")
     )
     paid = payments.select(
-        F.col("id").alias("payment_id"), "invoice_id", "amount", F.col("created_at").alias("paid_at")
+        F.col("id").alias("payment_id"),
+        "invoice_id",
+        "amount",
+        F.col("created_at").alias("paid_at"),
     )
     start = F.col("invoiced_at")
     in_term = F.col("paid_at").between(start, start + timedelta(days=days))
@@ -53,14 +56,15 @@ def stream_invoice_payment_matches(
     seen = MonthlyTable(spark, f"{folder}/seen", arrivals.schema, "created_at")
 
     def match(batch: DataFrame, number: int) -> None:
-        earlier = seen.read_around(batch, days)
-        old_invoices, old_payments = earlier.where(is_invoice), earlier.where(~is_invoice)
-        new_invoices = batch.where(is_invoice)
-        new_payments = not_yet_stored(drop_copies(batch.where(~is_invoice)), old_payments)
-        just_paid = payments_within_term(new_invoices.unionByName(old_invoices), new_payments, days)
-        just_billed = payments_within_term(new_invoices, old_payments, days)
-        matches.append(just_paid.unionByName(just_billed), number)
-        seen.append(new_invoices.unionByName(new_payments), number)
+        old = seen.read_around(batch, days)
+        old_payments = old.where(~is_invoice)
+        unseen_payments = not_yet_stored(drop_copies(batch.where(~is_invoice)), old_payments)
+        with cached(batch.where(is_invoice).unionByName(unseen_payments)) as new:
+            all_invoices = new.unionByName(old).where(is_invoice)
+            just_paid = payments_within_term(all_invoices, new.where(~is_invoice), days)
+            just_billed = payments_within_term(new.where(is_invoice), old_payments, days)
+            matches.append(just_paid.unionByName(just_billed), number)
+            seen.append(new, number)
 
     return StreamJob([for_each_new_batch(arrivals, match, seen, every)], matches)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,15 @@ class StreamJob:
             query.stop()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keeps ``rows`` for the several writes of one batch. Lost blocks are simply recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def resumable(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     """A writer that runs a batch ``every`` so often, or else drains what is there and stops."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
@@ -73,7 +83,7 @@ def keep_current(
     keep: Column | None = None,
 ) -> StreamJob:
     """Mirror a streaming ``aggregate`` in a stored table, with only the rows that meet ``keep``."""
-    table = KeyedTable(aggregate.sparkSession, folder, aggregate.schema, key)
+    table = KeyedTable(aggregate.sparkSession, folder, aggregate.schema, key=key)
 
     def upsert(changes: DataFrame, number: int) -> None:
         table.upsert(changes, number, keep)

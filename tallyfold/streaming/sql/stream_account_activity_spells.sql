@@ -6,7 +6,8 @@ WITH uses AS (
     WINDOW in_order AS (PARTITION BY account_id ORDER BY created_at)
 ), numbered AS (
     SELECT *,
-           count(*) FILTER (follows_pause) OVER (PARTITION BY account_id ORDER BY created_at) AS spell
+           count(*) FILTER (follows_pause) OVER (PARTITION BY account_id ORDER BY created_at)
+               AS spell
     FROM uses
 )
 SELECT account_id, min(created_at) AS first_at, max(created_at) AS last_at, count(*) AS txn_count
