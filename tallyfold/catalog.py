@@ -41,7 +41,8 @@ def named_queries() -> dict[str, Query]:
     for package in _PACKAGES:
         for listed in pkgutil.iter_modules(import_module(package).__path__):
             members = vars(import_module(f"{package}.{listed.name}"))
-            for name in (key.removesuffix(_SUFFIX) for key in members if key.endswith(_SUFFIX)):
-                purpose = inspect.getdoc(members[name]).splitlines()[0].replace("``", "")
-                found[name] = Query(name, package, members[name + _SUFFIX], purpose)
+            for function_name, function in members.items():
+                if function_name.endswith(_SUFFIX):
+                    name = function_name.removesuffix(_SUFFIX)
+                    found[name] = Query(name, package, function, inspect.getdoc(function))
     return found

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.money import signed_amount, total, total_or_zero
-from tallyfold.jobs.progress import next_batch
+from tallyfold.jobs.progress import position_after, recorded_since
 from tallyfold.operators.copies import drop_copies
 from tallyfold.sources.ledger import Ledger
 from tallyfold.sources.schemas import BIGINT, MONEY_TOTAL, TEXT, TIME, schema_of
-from tallyfold.sources.scratch import job_folder
+from tallyfold.sources.scratch import cached, job_folder
 from tallyfold.sources.store import KeyedTable
 
 BATCH_ENDS = (datetime(2026, 2, 1), datetime(2026, 3, 1))
@@ -35,21 +35,23 @@ def apply_new_transactions(
     Only the accounts in the batch are written. Copies share their ``recorded_at``, so they fall
     into one batch and count once.
     """
-    batch = next_batch(transactions, table.position(), before)
-    if batch is None:
-        return
+    batch = recorded_since(transactions, table.position(), before)
     changes = (
-        drop_copies(batch.rows, "account_id", "amount", "type", "created_at")
+        drop_copies(batch, "account_id", "amount", "type", "created_at", "recorded_at")
         .dropna(subset=["account_id"])
         .groupBy("account_id")
         .agg(
             total_or_zero(signed_amount()).alias("balance"),
             F.count("*").alias("txn_count"),
             F.max("created_at").alias("last_transaction_at"),
+            F.max("recorded_at").alias("recorded_at"),
         )
     )
-    merged = table.combined_with(changes, balance=total, txn_count=F.sum, last_transaction_at=F.max)
-    table.upsert(merged, batch.position)
+    merged = table.combined_with(
+        changes.drop("recorded_at"), balance=total, txn_count=F.sum, last_transaction_at=F.max
+    )
+    with cached(changes):
+        table.upsert(merged, position_after(changes))
 
 
 def upsert_account_balances(
@@ -65,5 +67,6 @@ def upsert_account_balances(
 def upsert_account_balances_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
+    """Brings the stored balances up to date without summing the whole ledger again."""
     folder = job_folder(spark, output_dir, "account_balances")
     return upsert_account_balances(Ledger(spark, data_dir).transactions, folder, **options)

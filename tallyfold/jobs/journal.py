@@ -27,5 +27,6 @@ def sorted_journal_export(transactions: DataFrame, folder: str) -> DataFrame:
 def sorted_journal_export_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
+    """Produces the numbered journal that an audit asks for."""
     folder = job_folder(spark, output_dir, "journal")
     return sorted_journal_export(Ledger(spark, data_dir).transactions, folder)

@@ -72,6 +72,7 @@ def load_transactions(accounts: DataFrame, transactions: DataFrame, folder: str)
 def load_transactions_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
+    """Separates the usable transactions from those that need attention."""
     ledger = Ledger(spark, data_dir)
     folder = job_folder(spark, output_dir, "loaded_transactions")
     return load_transactions(ledger.accounts, ledger.transactions, folder)

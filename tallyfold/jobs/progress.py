@@ -7,7 +7,6 @@ re-sent copy has that of its original. A table's position is the first microseco
 from __future__ import annotations
 
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,21 +16,17 @@ from tallyfold.functions.dates import EPOCH, MICROSECOND, instant
 START = (datetime.min - EPOCH) // MICROSECOND
 
 
-class Batch(NamedTuple):
-    """Newly recorded rows, and the position that storing them leads to."""
-
-    rows: DataFrame
-    position: int
+def recorded_since(
+    transactions: DataFrame, position: int | None, before: datetime | None = None
+) -> DataFrame:
+    """The rows recorded from ``position`` on and ``before`` a time. None leaves that end open."""
+    recorded_at = F.col("recorded_at")
+    if position is not None:
+        transactions = transactions.where(recorded_at >= instant(EPOCH) + position * MICROSECOND)
+    return transactions if before is None else transactions.where(recorded_at < instant(before))
 
 
-def next_batch(
-    transactions: DataFrame, reached: int | None = None, before: datetime | None = None
-) -> Batch | None:
-    """The rows recorded from position ``reached`` on and ``before`` a time, if there are any."""
-    recorded_at = F.col("recorded_at")
-    if reached is not None:
-        transactions = transactions.where(recorded_at >= instant(EPOCH + reached * MICROSECOND))
-    if before is not None:
-        transactions = transactions.where(recorded_at < instant(before))
-    newest = transactions.agg(F.max(recorded_at)).first()[0]
-    return None if newest is None else Batch(transactions, (newest - EPOCH) // MICROSECOND + 1)
+def position_after(rows: DataFrame) -> int:
+    """The position just past the last recorded of ``rows``, or ``START`` if there are none."""
+    newest = rows.agg(F.max("recorded_at")).first()[0]
+    return START if newest is None else (newest - EPOCH) // MICROSECOND + 1

@@ -76,5 +76,6 @@ def ledger_report_run_query(
     as_of: datetime | None = EXPORT_TIME,
     **options,
 ) -> DataFrame:
+    """Runs the regular reporting: all ten standard reports, stored and restartable."""
     folder = job_folder(spark, output_dir, "reports")
     return ledger_report_run(Ledger(spark, data_dir), folder, as_of or read_clock(spark), **options)

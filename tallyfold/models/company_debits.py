@@ -87,6 +87,7 @@ def _features(ratio: float) -> list[Column]:
 
 
 def predict_company_high_debits_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Gives early warning of the companies that will be flagged for high debits."""
     ledger = Ledger(spark, data_dir)
     return predict_company_high_debits(
         ledger.companies, ledger.accounts, ledger.transactions, **options

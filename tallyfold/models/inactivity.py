@@ -59,5 +59,6 @@ def predict_account_inactivity(
 
 
 def predict_account_inactivity_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Gives early warning of the accounts that will lapse."""
     ledger = Ledger(spark, data_dir)
     return predict_account_inactivity(ledger.accounts, ledger.transactions, **options)

@@ -28,8 +28,9 @@ def invoice_outcomes(invoices: DataFrame, payments: DataFrame, days: int) -> Dat
     )
     deadline = F.col("created_at") + timedelta(days=days)
     received = drop_copies(payments, "invoice_id", "amount", "created_at")
+    deadlines = due.select("invoice_id", deadline.alias("deadline"))
     paid_in_time = (
-        lookup(received, due.select("invoice_id", deadline.alias("deadline")), "invoice_id")
+        lookup(received, deadlines, "invoice_id", skewed_like=payments)
         .where(F.col("created_at") <= F.col("deadline"))
         .groupBy("invoice_id")
         .agg(total_or_zero("amount").alias("paid"))
@@ -88,5 +89,6 @@ def _with_track_record(outcomes: DataFrame, days: int) -> DataFrame:
 
 
 def predict_late_invoices_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Says which new invoices deserve an early reminder."""
     ledger = Ledger(spark, data_dir)
     return predict_late_invoices(ledger.invoices, ledger.payments, **options)

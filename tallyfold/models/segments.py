@@ -53,4 +53,5 @@ def customer_spend_segments(
 def customer_spend_segments_query(
     spark: SparkSession, data_dir: str, as_of: datetime | None = EXPORT_TIME, **options
 ) -> DataFrame:
+    """Finds the kinds of customer, so that each can be treated in its own way."""
     return customer_spend_segments(Ledger(spark, data_dir).transactions, as_of, **options)

@@ -100,4 +100,5 @@ def _rarity(alike: Column, rows: Column, overall_share: Column) -> Column:
 
 
 def unusual_transaction_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders the transactions by how much they deserve a second look."""
     return unusual_transaction_scores(Ledger(spark, data_dir).transactions)

@@ -93,6 +93,7 @@ def _with_usual_volume(calendar: DataFrame, past: DataFrame) -> DataFrame:
 def forecast_industry_daily_volume_query(
     spark: SparkSession, data_dir: str, **options
 ) -> DataFrame:
+    """Tells capacity planning how many transactions to expect."""
     ledger = Ledger(spark, data_dir)
     return forecast_industry_daily_volume(
         ledger.companies, ledger.accounts, ledger.transactions, **options

@@ -25,12 +25,16 @@ def lookup(
     how: str = "inner",
     *,
     match_nulls: bool = False,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` with few rows per key, on columns that both sides name.
 
     If either side passes Spark's broadcast size check, this is a plain join. Otherwise the hot
     keys of ``facts`` are salted, and only their rows of ``dimension`` are copied to each salt.
     ``how`` is inner, left, left_semi or left_anti. With ``match_nulls``, null equals null.
+
+    Finding the hot keys reads ``facts`` once more. If they are costly to compute, pass the table
+    that they come from as ``skewed_like``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
@@ -38,7 +42,7 @@ def lookup(
     if how in ("inner", "left_semi") and not match_nulls:
         facts = facts.where(all_present(*keys))
     small = fits_broadcast(dimension) or fits_broadcast(facts)
-    salts = {} if small else _salts_per_hot_key(facts, keys)
+    salts = {} if small else _salts_per_hot_key(skewed_like or facts, keys)
     if not salts:
         return equi_join(facts, dimension, keys, how, match_nulls=match_nulls)
 

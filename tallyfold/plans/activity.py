@@ -98,32 +98,39 @@ def account_lookback_totals(transactions: DataFrame, as_of: datetime | None = No
 
 
 def active_accounts_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Lists the accounts that are open for business."""
     return active_accounts(Ledger(spark, data_dir).accounts, **options)
 
 
 def account_history_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Answers an enquiry about one account without any prepared copy of the ledger."""
     return account_history(Ledger(spark, data_dir).transactions, **options)
 
 
 def account_activity_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gives an overview of how much and for how long each account has been used."""
     return account_activity_summary(Ledger(spark, data_dir).transactions)
 
 
 def high_volume_accounts_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Picks out the accounts through which a lot of money moves."""
     return high_volume_accounts(Ledger(spark, data_dir).transactions, **options)
 
 
 def busy_high_volume_accounts_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Picks out the accounts that move a lot of money in many transactions."""
     return busy_high_volume_accounts(Ledger(spark, data_dir).transactions, **options)
 
 
 def latest_transaction_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows the last thing that happened on every account."""
     return latest_transaction(Ledger(spark, data_dir).transactions)
 
 
 def inactive_accounts_query(
     spark: SparkSession, data_dir: str, as_of: datetime | None = EXPORT_TIME, **options
 ) -> DataFrame:
+    """Finds dormant and never-used accounts, to follow up or close."""
     ledger = Ledger(spark, data_dir)
     return inactive_accounts(ledger.accounts, ledger.transactions, as_of, **options)
 
@@ -131,4 +138,5 @@ def inactive_accounts_query(
 def account_lookback_totals_query(
     spark: SparkSession, data_dir: str, as_of: datetime | None = EXPORT_TIME
 ) -> DataFrame:
+    """Compares each account's short-term volume with its long-term volume."""
     return account_lookback_totals(Ledger(spark, data_dir).transactions, as_of)

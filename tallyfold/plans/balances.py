@@ -83,31 +83,38 @@ def account_balance_reconciliation(accounts: DataFrame, transactions: DataFrame)
 
 
 def signed_amounts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Puts a sign on every amount, so that plain sums give balances."""
     return signed_amounts(Ledger(spark, data_dir).transactions)
 
 
 def account_credit_debit_pivot_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets each account's money in against its money out."""
     return account_credit_debit_pivot(Ledger(spark, data_dir).transactions)
 
 
 def account_filtered_sums_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tells the accounts that never had a credit or a debit from those that net to zero."""
     return account_filtered_sums(Ledger(spark, data_dir).transactions)
 
 
 def top_accounts_by_balance_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Names the richest active accounts."""
     ledger = Ledger(spark, data_dir)
     return top_accounts_by_balance(ledger.accounts, ledger.transactions, **options)
 
 
 def negative_balances_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finds every account id that has paid out more than it took in."""
     return negative_balances(Ledger(spark, data_dir).transactions)
 
 
 def overdrawn_active_accounts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gives a work list of the open accounts that are in the red, worst first."""
     ledger = Ledger(spark, data_dir)
     return overdrawn_active_accounts(ledger.accounts, ledger.transactions)
 
 
 def account_balance_reconciliation_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows where the stored balance disagrees with the transactions."""
     ledger = Ledger(spark, data_dir)
     return account_balance_reconciliation(ledger.accounts, ledger.transactions)

@@ -78,25 +78,31 @@ def unreachable_categories(categories: DataFrame) -> DataFrame:
 
 
 def root_categories_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists the tops of the category trees."""
     return root_categories(Ledger(spark, data_dir).categories)
 
 
 def top_level_categories_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists the two highest levels of categories, as headings for reports."""
     return top_level_categories(Ledger(spark, data_dir).categories)
 
 
 def category_hierarchy_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Says how deep in its tree each category sits."""
     return category_hierarchy(Ledger(spark, data_dir).categories)
 
 
 def category_ancestors_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the table that turns "everything under this category" into a plain join."""
     return category_ancestors(Ledger(spark, data_dir).categories)
 
 
 def category_spend_rollup_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows the spend at every level of the category trees."""
     ledger = Ledger(spark, data_dir)
     return category_spend_rollup(ledger.categories, ledger.customers, ledger.transactions)
 
 
 def unreachable_categories_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points to the parent links that need repair for categories to be counted."""
     return unreachable_categories(Ledger(spark, data_dir).categories)

@@ -46,8 +46,10 @@ def repeated_charge_pairs(transactions: DataFrame, hours: float = 24) -> DataFra
 
 
 def duplicate_transactions_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flags the amounts that were booked more than once on an account in one day."""
     return duplicate_transactions(Ledger(spark, data_dir).transactions)
 
 
 def repeated_charge_pairs_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Names the two transactions of each possible double charge, even across midnight."""
     return repeated_charge_pairs(Ledger(spark, data_dir).transactions, **options)

@@ -63,20 +63,24 @@ def approx_busiest_accounts(
 def approx_spend_percentile_bounds_query(
     spark: SparkSession, data_dir: str, **options
 ) -> DataFrame:
+    """Gives cheap thresholds for placing any customer in a spend percentile."""
     return approx_spend_percentile_bounds(Ledger(spark, data_dir).transactions, **options)
 
 
 def approx_monthly_amount_quantiles_query(
     spark: SparkSession, data_dir: str, **options
 ) -> DataFrame:
+    """Tracks how typical and how extreme amounts develop month by month."""
     return approx_monthly_amount_quantiles(Ledger(spark, data_dir).transactions, **options)
 
 
 def approx_trailing_active_accounts_query(
     spark: SparkSession, data_dir: str, **options
 ) -> DataFrame:
+    """Tracks the daily and monthly active accounts."""
     return approx_trailing_active_accounts(Ledger(spark, data_dir).transactions, **options)
 
 
 def approx_busiest_accounts_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Spots the accounts that dominate the ledger, without counting all the others."""
     return approx_busiest_accounts(Ledger(spark, data_dir).transactions, **options)

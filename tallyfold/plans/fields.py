@@ -96,32 +96,40 @@ def metadata_contains(transactions: DataFrame, pattern: Any = RECURRING_CARD_CHA
 
 
 def transaction_calendar_fields_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplies the time columns that dashboards group by."""
     return transaction_calendar_fields(Ledger(spark, data_dir).transactions)
 
 
 def transaction_unit_amounts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Works out what each transaction paid per unit."""
     return transaction_unit_amounts(Ledger(spark, data_dir).transactions)
 
 
 def user_contact_fields_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplies the spellings of names and addresses that mailings need."""
     return user_contact_fields(Ledger(spark, data_dir).users)
 
 
 def account_display_fields_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Supplies the account labels for statements and screens."""
     return account_display_fields(Ledger(spark, data_dir).accounts, **options)
 
 
 def memo_text_fields_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Supplies tidied and shortened forms of the memos."""
     return memo_text_fields(Ledger(spark, data_dir).transactions, **options)
 
 
 def transaction_codes_as_integers_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Makes posting codes usable as numbers, and shows those that are not."""
     return transaction_codes_as_integers(Ledger(spark, data_dir).transactions, **options)
 
 
 def metadata_fields_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brings the commonly used metadata out into columns."""
     return metadata_fields(Ledger(spark, data_dir).transactions)
 
 
 def metadata_contains_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Marks the transactions whose metadata fits a pattern, such as recurring card charges."""
     return metadata_contains(Ledger(spark, data_dir).transactions, **options)

@@ -52,20 +52,24 @@ def _names(accounts: DataFrame) -> DataFrame:
 
 
 def transactions_with_account_name_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Makes the transactions readable by naming their accounts."""
     ledger = Ledger(spark, data_dir)
     return transactions_with_account_name(ledger.accounts, ledger.transactions)
 
 
 def transaction_counts_by_account_name_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows how heavily the accounts of each name are used."""
     ledger = Ledger(spark, data_dir)
     return transaction_counts_by_account_name(ledger.accounts, ledger.transactions)
 
 
 def accounts_and_transactions_full_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lets an auditor see every account and every transaction, matched or not."""
     ledger = Ledger(spark, data_dir)
     return accounts_and_transactions_full(ledger.accounts, ledger.transactions)
 
 
 def user_transactions_since_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Shows whose accounts the recent transactions went through."""
     ledger = Ledger(spark, data_dir)
     return user_transactions_since(ledger.users, ledger.accounts, ledger.transactions, **options)

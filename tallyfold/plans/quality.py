@@ -85,11 +85,13 @@ def _count_failures(table: str, name: str, rule: str) -> Column:
 
 
 def ledger_table_validation_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures the quality of an export before it is reported on."""
     ledger = Ledger(spark, data_dir)
     return ledger_table_validation({name: ledger.read(name) for name in CHECKS})
 
 
 def orphan_references_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finds the dangling ids that make rows vanish from joined reports."""
     ledger = Ledger(spark, data_dir)
     names = {name for table, _, target in FOREIGN_KEYS for name in (table, target)}
     return orphan_references({name: ledger.read(name) for name in names})

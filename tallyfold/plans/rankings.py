@@ -67,11 +67,10 @@ def top_customers_by_category(
 
     A transaction takes its category from the customer whose id is in its ``match_on`` column.
     """
-    spend = transactions.groupBy(F.col(match_on).alias("id"), "customer_id").agg(
-        total("amount").alias("total")
-    )
+    keyed = transactions.select(F.col(match_on).alias("id"), "customer_id", "amount")
+    spend = keyed.groupBy("id", "customer_id").agg(total("amount").alias("total"))
     totals = (
-        lookup(spend, customers.select("id", "category"), "id")
+        lookup(spend, customers.select("id", "category"), "id", skewed_like=keyed)
         .groupBy("category", "customer_id")
         .agg(total("total").alias("total"))
     )
@@ -89,29 +88,36 @@ def seller_dense_rank(seller_sales: DataFrame) -> DataFrame:
 
 
 def customer_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Says how much each customer has transacted in all."""
     return customer_totals(Ledger(spark, data_dir).transactions)
 
 
 def spend_percentiles_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places each customer on a scale from the lowest spender to the highest."""
     return spend_percentiles(Ledger(spark, data_dir).transactions)
 
 
 def customer_spend_quartiles_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Sorts the customers into spend tiers of equal size."""
     return customer_spend_quartiles(Ledger(spark, data_dir).transactions, **options)
 
 
 def spend_quartile_migration_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows whether customers climb, fall, join or leave the spend tiers year on year."""
     return spend_quartile_migration(Ledger(spark, data_dir).transactions)
 
 
 def top_customers_by_category_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Names the best customers of every category."""
     ledger = Ledger(spark, data_dir)
     return top_customers_by_category(ledger.transactions, ledger.customers, **options)
 
 
 def seller_rank_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gives the sellers' league table, in which tied sellers use up places."""
     return seller_rank(Ledger(spark, data_dir).seller_sales)
 
 
 def seller_dense_rank_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gives the sellers' league table, in which no place is skipped."""
     return seller_dense_rank(Ledger(spark, data_dir).seller_sales)

@@ -11,7 +11,6 @@ from tallyfold.functions.basics import descending, null_default
 from tallyfold.functions.dates import instant, look_back
 from tallyfold.functions.money import as_total, or_zero, total, total_or_zero
 from tallyfold.operators.copies import drop_copies
-from tallyfold.operators.joins import lookup
 from tallyfold.operators.windows import Measure, with_running
 from tallyfold.sources.ledger import Ledger
 from tallyfold.sources.schemas import EXPORT_TIME, PAID, PENDING
@@ -46,44 +45,43 @@ def overdue_invoices(
 def invoice_settlement(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """What is paid and owed on each invoice, when it was covered, and whether its status is wrong.
 
-    A refund can undo a payment, so an invoice is covered the first time its running total is.
+    A refund can undo a payment, so an invoice is covered the first time that nothing is owed. Each
+    invoice opens a running account that its payments then reduce, which needs no join.
     """
-    billed = invoices.select(F.col("id").alias("invoice_id"), "amount", "status")
+    charges = invoices.select(
+        F.col("id").alias("invoice_id"),
+        F.lit(False).alias("is_payment"),
+        F.col("amount").alias("billed"),
+        F.when(F.col("status").isin(PAID, PENDING), F.col("status") == PAID).alias("said_paid"),
+    )
     instalments = materialize(
         drop_copies(payments, "invoice_id", "amount", "created_at")
         .dropna(subset=["invoice_id"])
         .groupBy("invoice_id", "created_at")
         .agg(F.count("*").alias("payment_count"), total_or_zero("amount").alias("paid"))
+        .withColumn("is_payment", F.lit(True))
     )
-    received = instalments.groupBy("invoice_id").agg(
-        F.sum("payment_count").alias("payment_count"), total("paid").alias("paid")
-    )
-    progress = with_running(
-        instalments.dropna(subset=["created_at"]).drop("payment_count"),
-        {"paid_so_far": Measure.sum("paid")},
-        order_by=["created_at"],
+    entries = with_running(
+        charges.unionByName(instalments, allowMissingColumns=True),
+        {"due": Measure.max("billed"), "paid_so_far": Measure.sum("paid")},
+        order_by=["is_payment", "created_at"],
         partition_by=["invoice_id"],
     )
-    covered = (
-        lookup(progress, billed.drop("status"), "invoice_id")
-        .where(F.col("paid_so_far") >= F.col("amount"))
-        .groupBy("invoice_id")
-        .agg(F.min("created_at").alias("covered_at"))
-    )
 
-    outstanding = as_total(F.col("amount") - or_zero("paid"))
-    wrong_status = F.when(outstanding > 0, PAID).when(outstanding <= 0, PENDING)
+    is_covered = F.col("paid_so_far") >= F.col("due")
+    outstanding = as_total(F.max("billed") - total_or_zero("paid"))
     return (
-        billed.join(received, "invoice_id", "left")
-        .join(covered, "invoice_id", "left")
-        .select(
-            "invoice_id",
-            null_default("payment_count", 0).alias("payment_count"),
-            or_zero("paid").alias("paid_total"),
+        entries.groupBy("invoice_id")
+        .agg(
+            null_default(F.sum("payment_count"), 0).alias("payment_count"),
+            total_or_zero("paid").alias("paid_total"),
             outstanding.alias("outstanding"),
-            "covered_at",
-            null_default(F.col("status") == wrong_status, False).alias("status_conflict"),
+            F.min(F.when(is_covered, F.col("created_at"))).alias("covered_at"),
+            null_default(F.max("said_paid") == (outstanding > 0), False).alias("status_conflict"),
+            F.every("is_payment").alias("has_no_invoice"),
         )
+        .where(~F.col("has_no_invoice"))
+        .drop("has_no_invoice")
     )
 
 
@@ -120,11 +118,13 @@ def receivables_aging(
 def overdue_invoices_query(
     spark: SparkSession, data_dir: str, as_of: datetime | None = EXPORT_TIME, **options
 ) -> DataFrame:
+    """Gives a work list of the users to chase for payment, largest debt first."""
     ledger = Ledger(spark, data_dir)
     return overdue_invoices(ledger.users, ledger.invoices, as_of, **options)
 
 
 def invoice_settlement_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks every invoice's status against the money that actually came in."""
     ledger = Ledger(spark, data_dir)
     return invoice_settlement(ledger.invoices, ledger.payments)
 
@@ -132,5 +132,6 @@ def invoice_settlement_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def receivables_aging_query(
     spark: SparkSession, data_dir: str, as_of: datetime | None = EXPORT_TIME
 ) -> DataFrame:
+    """Shows how old the unpaid debt of each user is."""
     ledger = Ledger(spark, data_dir)
     return receivables_aging(ledger.invoices, ledger.payments, as_of)

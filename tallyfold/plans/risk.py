@@ -165,6 +165,7 @@ def linked_company_groups(companies: DataFrame, accounts: DataFrame) -> DataFram
 
 
 def company_negative_accounts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts each company's overdrawn accounts."""
     ledger = Ledger(spark, data_dir)
     return company_negative_accounts(ledger.companies, ledger.accounts)
 
@@ -172,6 +173,7 @@ def company_negative_accounts_query(spark: SparkSession, data_dir: str) -> DataF
 def companies_at_risk_query(
     spark: SparkSession, data_dir: str, as_of: datetime | None = EXPORT_TIME, **options
 ) -> DataFrame:
+    """Gives the watch list of companies, with the reason for each entry."""
     ledger = Ledger(spark, data_dir)
     return companies_at_risk(
         ledger.companies, ledger.accounts, ledger.transactions, as_of, **options
@@ -179,6 +181,7 @@ def companies_at_risk_query(
 
 
 def company_risk_history_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Shows on which days each company would have been flagged for high debits."""
     ledger = Ledger(spark, data_dir)
     return company_risk_history(ledger.companies, ledger.accounts, ledger.transactions, **options)
 
@@ -186,6 +189,7 @@ def company_risk_history_query(spark: SparkSession, data_dir: str, **options) ->
 def company_overdue_exposure_query(
     spark: SparkSession, data_dir: str, as_of: datetime | None = EXPORT_TIME, **options
 ) -> DataFrame:
+    """Shows which overdrawn companies also have holders who are behind on invoices."""
     ledger = Ledger(spark, data_dir)
     return company_overdue_exposure(
         ledger.companies, ledger.accounts, ledger.users, ledger.invoices, as_of, **options
@@ -193,5 +197,6 @@ def company_overdue_exposure_query(
 
 
 def linked_company_groups_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reveals the risk that spreads between companies through shared holders."""
     ledger = Ledger(spark, data_dir)
     return linked_company_groups(ledger.companies, ledger.accounts)

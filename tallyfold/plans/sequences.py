@@ -109,28 +109,35 @@ def ledger_next_amount(transactions: DataFrame, offset: int = 1) -> DataFrame:
 
 
 def transaction_row_numbers_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lets a reader page through an account's transactions from the newest."""
     return transaction_row_numbers(Ledger(spark, data_dir).transactions)
 
 
 def account_running_total_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows how each account's volume built up."""
     return account_running_total(Ledger(spark, data_dir).transactions)
 
 
 def account_first_last_amounts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lets any transaction be compared with how its account began and ended."""
     return account_first_last_amounts(Ledger(spark, data_dir).transactions)
 
 
 def earlier_transactions_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lets any transaction be compared with all that its account did before."""
     return earlier_transactions_summary(Ledger(spark, data_dir).transactions)
 
 
 def ledger_moving_average_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Evens out the jumps between consecutive amounts in the ledger."""
     return ledger_moving_average(Ledger(spark, data_dir).transactions, **options)
 
 
 def ledger_previous_amount_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Shows the jump from each amount in the ledger to the one before."""
     return ledger_previous_amount(Ledger(spark, data_dir).transactions, **options)
 
 
 def ledger_next_amount_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Shows which amount followed each one in the ledger."""
     return ledger_next_amount(Ledger(spark, data_dir).transactions, **options)

@@ -88,9 +88,11 @@ def overdraft_episodes(transactions: DataFrame) -> DataFrame:
 def monthly_account_statements_query(
     spark: SparkSession, data_dir: str, as_of: date | None = EXPORT_TIME
 ) -> DataFrame:
+    """Gives the figures for each account's monthly statement."""
     ledger = Ledger(spark, data_dir)
     return monthly_account_statements(ledger.accounts, ledger.transactions, last_month=as_of)
 
 
 def overdraft_episodes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows when, how deeply and for how long accounts were overdrawn."""
     return overdraft_episodes(Ledger(spark, data_dir).transactions)

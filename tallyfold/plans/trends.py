@@ -85,17 +85,21 @@ def _with_change(monthly: DataFrame, *keys: str) -> DataFrame:
 
 
 def month_over_month_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows whether the ledger's volume is growing."""
     return month_over_month(Ledger(spark, data_dir).transactions)
 
 
 def industry_month_over_month_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows which industries are growing and which are shrinking."""
     ledger = Ledger(spark, data_dir)
     return industry_month_over_month(ledger.companies, ledger.accounts, ledger.transactions)
 
 
 def account_month_subtotals_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gives a volume report with subtotals and a grand total."""
     return account_month_subtotals(Ledger(spark, data_dir).transactions)
 
 
 def channel_activity_by_weekday_hour_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows the peak hours of each payment channel."""
     return channel_activity_by_weekday_hour(Ledger(spark, data_dir).transactions)

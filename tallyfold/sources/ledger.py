@@ -63,11 +63,13 @@ class Ledger:
         declared = SCHEMAS[table].names
         return rows if rows.columns == declared else rows.select(*declared)
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """``table`` as a stream of its present and future files. It must hold a file already."""
+    def stream(self, table: str, batch_bytes: int = 1 << 40) -> DataFrame:
+        """``table`` as a stream of its present and future files. It must hold a file already.
+
+        A backlog is taken in batches of about ``batch_bytes``, so that a stop loses little work.
+        """
         self.read(table)
         reader = self.spark.readStream.schema(SCHEMAS[table])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
         # A plain path must be a directory, whereas a pattern may also match a single file.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")

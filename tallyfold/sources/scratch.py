@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from py4j.java_gateway import JavaObject
@@ -32,14 +34,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_folder(spark: SparkSession) -> str:
-    """An unused location in the shared folder."""
-    return f"{shared_folder(spark)}/tallyfold-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared one. It is removed when the application exits."""
+    folder = f"{shared_folder(spark)}/tallyfold-{uuid.uuid4().hex}"
+    file_system, path = hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
 
 
 def job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    """Where the job ``name`` stores its result: in ``output_dir``, or else somewhere fresh."""
-    return f"{output_dir or fresh_folder(spark)}/{name}"
+    """Where the job ``name`` stores its result: in ``output_dir``, or else in a scratch folder."""
+    return f"{output_dir or scratch_folder(spark)}/{name}"
 
 
 def folder_stamp(time: datetime) -> str:
@@ -51,11 +57,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back from the shared folder, cutting their lineage.
 
     Unlike an RDD checkpoint, Parquet lets later steps prune columns and tells the optimizer the
-    true size. The folder made here is removed when the application exits.
+    true size.
     """
     spark = rows.sparkSession
-    folder = fresh_folder(spark)
-    rows.write.parquet(folder)
-    file_system, path = hadoop_path(spark, folder)
-    file_system.deleteOnExit(path)
+    folder = scratch_folder(spark)
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the several steps of one batch. Lost blocks are simply recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

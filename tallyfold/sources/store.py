@@ -75,6 +75,11 @@ class StoredTable:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         return self._scan(self.live_folders()).drop(_WRITE)
 
+    def compact(self) -> None:
+        """Rewrite the table as one write. Its job must be stopped meanwhile."""
+        if (position := self.position()) is not None:
+            self.replace(self.read(), position)
+
     def live_folders(self) -> list[str]:
         """The folders that make up the table, oldest first, for readers outside this library."""
         return [write.folder for write in self._live_writes()]

@@ -11,7 +11,7 @@ from tallyfold.functions.money import signed_amount, total
 from tallyfold.operators.spells import merge_spells, spell_fragments
 from tallyfold.plans.activity import latest_per_account
 from tallyfold.sources.ledger import Ledger
-from tallyfold.sources.scratch import job_folder
+from tallyfold.sources.scratch import cached, job_folder
 from tallyfold.sources.store import KeyedTable
 from tallyfold.streaming.runner import StreamJob, for_each_new_batch, keep_current
 
@@ -51,9 +51,9 @@ def stream_account_activity_spells(
     spells = KeyedTable(uses.sparkSession, folder, fragments(uses).schema, key=["account_id"])
 
     def merge(batch: DataFrame, number: int) -> None:
-        arrived = fragments(batch)
-        both = arrived.unionByName(spells.read(keys_of=arrived))
-        spells.upsert(merge_spells(both, "account_id", pause), number)
+        with cached(fragments(batch)) as arrived:
+            both = arrived.unionByName(spells.read(keys_of=arrived))
+            spells.upsert(merge_spells(both, "account_id", pause), number)
 
     return StreamJob([for_each_new_batch(uses, merge, spells, every)], spells)
 
@@ -61,6 +61,7 @@ def stream_account_activity_spells(
 def stream_negative_balances_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
+    """Maintains a live list of the accounts that are in the red."""
     arrivals = Ledger(spark, data_dir).stream("account_transactions")
     folder = job_folder(spark, output_dir, "negative_balance_list")
     return stream_negative_balances(arrivals, folder, **options).result()
@@ -69,6 +70,7 @@ def stream_negative_balances_query(
 def stream_latest_transaction_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
+    """Maintains a live view of the last thing that happened on every account."""
     arrivals = Ledger(spark, data_dir).stream("account_transactions")
     folder = job_folder(spark, output_dir, "latest_transactions")
     return stream_latest_transaction(arrivals, folder, **options).result()
@@ -77,6 +79,7 @@ def stream_latest_transaction_query(
 def stream_account_activity_spells_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
+    """Maintains a live record of when accounts were in use and when they lapsed."""
     arrivals = Ledger(spark, data_dir).stream("account_transactions")
     folder = job_folder(spark, output_dir, "activity_spells")
     return stream_account_activity_spells(arrivals, folder, **options).result()

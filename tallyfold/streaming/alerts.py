@@ -14,9 +14,9 @@ from tallyfold.plans.duplicates import same_day_groups
 from tallyfold.plans.risk import recent_company_totals
 from tallyfold.sources.ledger import Ledger
 from tallyfold.sources.schemas import EXPORT_TIME, MONEY_TOTAL, TEXT, schema_of
-from tallyfold.sources.scratch import folder_stamp, job_folder
+from tallyfold.sources.scratch import cached, folder_stamp, job_folder
 from tallyfold.sources.store import KeyedTable, MonthlyTable
-from tallyfold.streaming.runner import StreamJob, cached, for_each_new_batch
+from tallyfold.streaming.runner import StreamJob, for_each_new_batch
 
 
 def stream_duplicate_alerts(
@@ -77,7 +77,7 @@ def stream_company_debit_alerts(
     def reassess(batch: DataFrame, number: int) -> None:
         arrived = recent_company_totals(accounts, batch, as_of, days)
         changed = totals.combined_with(arrived, **dict.fromkeys(sides, total_or_zero))
-        with cached(changed):
+        with cached(arrived), cached(changed):
             named = changed.join(names, key).select(*key, "name", *sides)
             alerts.upsert(named, number, keep=high_debits)
             totals.upsert(changed, number)
@@ -89,6 +89,7 @@ def stream_company_debit_alerts(
 def stream_duplicate_alerts_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
+    """Warns of possible double bookings as they come in."""
     arrivals = Ledger(spark, data_dir).stream("account_transactions")
     folder = job_folder(spark, output_dir, "duplicate_alerts")
     return stream_duplicate_alerts(arrivals, folder, **options).result()
@@ -101,6 +102,7 @@ def stream_company_debit_alerts_query(
     as_of: datetime | None = EXPORT_TIME,
     **options,
 ) -> DataFrame:
+    """Warns of companies that are paying out far more than they take in."""
     ledger, as_of = Ledger(spark, data_dir), as_of or read_clock(spark)
     arrivals = ledger.stream("account_transactions")
     folder = job_folder(spark, output_dir, f"company_debit_alerts/{folder_stamp(as_of)}")

@@ -30,6 +30,7 @@ def stream_load_transactions(
 def stream_load_transactions_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
+    """Builds a ledger without copies from a feed that may send rows again."""
     arrivals = Ledger(spark, data_dir).stream("account_transactions")
     folder = job_folder(spark, output_dir, "streamed_transactions")
     return stream_load_transactions(arrivals, folder, **options).result()

@@ -11,9 +11,9 @@ from tallyfold.operators.copies import drop_copies, not_yet_stored
 from tallyfold.operators.joins import lookup
 from tallyfold.sources.ledger import Ledger
 from tallyfold.sources.schemas import MONEY, TEXT, TIME, schema_of
-from tallyfold.sources.scratch import job_folder
+from tallyfold.sources.scratch import cached, job_folder
 from tallyfold.sources.store import MonthlyTable, StoredTable
-from tallyfold.streaming.runner import StreamJob, cached, for_each_new_batch
+from tallyfold.streaming.runner import StreamJob, for_each_new_batch
 
 _MATCH = schema_of(
     payment_id=TEXT, invoice_id=TEXT, user_id=TEXT, amount=MONEY, invoiced_at=TIME, paid_at=TIME
@@ -72,6 +72,7 @@ def stream_invoice_payment_matches(
 def stream_invoice_payment_matches_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
+    """Records punctual payments as they come in."""
     ledger = Ledger(spark, data_dir)
     invoices, payments = ledger.stream("invoices"), ledger.stream("payments")
     folder = job_folder(spark, output_dir, "invoice_payment_matches")

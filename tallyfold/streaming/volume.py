@@ -38,6 +38,7 @@ def stream_hourly_volume(
 def stream_hourly_volume_query(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
+    """Maintains live hourly figures that long-delayed rows do not disturb."""
     arrivals = Ledger(spark, data_dir).stream("account_transactions")
     folder = job_folder(spark, output_dir, "hourly_volume")
     return stream_hourly_volume(arrivals, folder, **options).result()

@@ -96,7 +96,10 @@ def test_a_monthly_table_reads_only_nearby_months(spark, tmp_path):
     days = [None, date(2025, 12, 1), date(2026, 1, 31), date(2026, 2, 1), date(2026, 3, 1)]
     rows = frame(spark, "day date", [(day,) for day in days])
     stored = MonthlyTable(spark, str(tmp_path), rows.schema, "day")
-    stored.append(rows, position=0)
+    stored.append(rows.where(F.isnull("day")), position=0)
+    stored.append(rows.where(F.isnotnull("day")), position=1)
+    stored.compact()
+    assert (len(stored.live_folders()), stored.position()) == (1, 1)
 
     def around(day, margin):
         near = stored.read_around(frame(spark, "day date", [(day,)]), margin)

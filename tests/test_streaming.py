@@ -45,6 +45,19 @@ def test_the_result_is_current_after_each_delivery_and_stop(spark, tmp_path, nam
         assert bag(run()) == bag(expected(str(data_dir), name))
 
 
+def test_many_small_batches_give_the_same_list(spark, tmp_path):
+    tables = awkward_tables()
+    for name in SCHEMAS:
+        pieces = 20 if name == "account_transactions" else 1
+        for piece in range(pieces):
+            deliver(tmp_path, name, tables[name][piece::pieces])
+    arrivals = Ledger(spark, str(tmp_path)).stream("account_transactions", batch_bytes=1)
+    job = accounts.stream_negative_balances(arrivals, str(tmp_path / "list"))
+    assert bag(job.result()) == bag(expected(str(tmp_path), "stream_negative_balances"))
+    assert job.table.position() == 19
+    assert len(job.table.live_folders()) < 16
+
+
 def test_a_late_row_merges_two_spells(spark, tmp_path):
     def spells_after(*times):
         uses = [{"account_id": "a", "created_at": used_at} for used_at in times]
@@ -68,7 +81,7 @@ def test_a_running_job_withdraws_an_account_that_recovers(spark, tmp_path):
         return bag(job.table.read())
 
     movements(("a", "debit", 5), ("b", "fee", 1))
-    arrivals = Ledger(spark, str(tmp_path)).stream("account_transactions", files_per_batch=1)
+    arrivals = Ledger(spark, str(tmp_path)).stream("account_transactions")
     job = accounts.stream_negative_balances(arrivals, str(tmp_path / "list"), "100 milliseconds")
     try:
         assert list_after(0) == bag([("a", -5, 1), ("b", -1, 1)])
