@@ -28,11 +28,6 @@ class Query:
         """Whether ``run`` itself declares ``parameter``."""
         return parameter in inspect.signature(self.run).parameters
 
-    def plain_sql(self) -> str | None:
-        """The result at the default parameters in DuckDB's SQL, if SQL can state it."""
-        path = resources.files(self.package) / "sql" / f"{self.name}.sql"
-        return path.read_text(encoding="utf-8") if path.is_file() else None
-
 
 @cache
 def named_queries() -> dict[str, Query]:
@@ -46,3 +41,12 @@ def named_queries() -> dict[str, Query]:
                     name = function_name.removesuffix(_SUFFIX)
                     found[name] = Query(name, package, function, inspect.getdoc(function))
     return found
+
+
+def plain_sql(name: str) -> str | None:
+    """The text of ``sql/NAME.sql``, in DuckDB's dialect, if a package has such a file.
+
+    The file named after a query states that query's result at its default parameters.
+    """
+    paths = (resources.files(package) / "sql" / f"{name}.sql" for package in _PACKAGES)
+    return next((path.read_text(encoding="utf-8") for path in paths if path.is_file()), None)

@@ -13,7 +13,7 @@ from tallyfold.jobs.progress import position_after, recorded_since
 from tallyfold.operators.copies import drop_copies
 from tallyfold.sources.ledger import Ledger
 from tallyfold.sources.schemas import BIGINT, MONEY_TOTAL, TEXT, TIME, schema_of
-from tallyfold.sources.scratch import cached, job_folder
+from tallyfold.sources.scratch import job_folder, materialize
 from tallyfold.sources.store import KeyedTable
 
 BATCH_ENDS = (datetime(2026, 2, 1), datetime(2026, 3, 1))
@@ -36,7 +36,7 @@ def apply_new_transactions(
     into one batch and count once.
     """
     batch = recorded_since(transactions, table.position(), before)
-    changes = (
+    changes = materialize(
         drop_copies(batch, "account_id", "amount", "type", "created_at", "recorded_at")
         .dropna(subset=["account_id"])
         .groupBy("account_id")
@@ -50,8 +50,7 @@ def apply_new_transactions(
     merged = table.combined_with(
         changes.drop("recorded_at"), balance=total, txn_count=F.sum, last_transaction_at=F.max
     )
-    with cached(changes):
-        table.upsert(merged, position_after(changes))
+    table.upsert(merged, position_after(changes))
 
 
 def upsert_account_balances(

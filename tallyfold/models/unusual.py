@@ -16,9 +16,9 @@ _BAND_HOURS = 4
 _BANDS = [f"band_{band}" for band in range(24 // _BAND_HOURS)]
 _SUMS = ["rows", "sizes", "size_sum", "size_squares", *_BANDS]
 # The whole ledger's habits count for this many transactions in the profile of every account.
-_PRIOR_ROWS = 5
-# Sizes follow a Student t distribution, whose heavy tails keep one odd amount from swamping all.
-_DEGREES_OF_FREEDOM = 8
+_PRIOR_ROWS = 10
+# A size is the logarithm of an amount. Sizes follow a Student t distribution: nearly normal.
+_DEGREES_OF_FREEDOM = 30
 _MIN_VARIANCE = 0.01
 
 

@@ -49,6 +49,7 @@ def forecast_industry_daily_volume(
 
     weight = F.pow(0.5, -offset / _HALF_LIFE_DAYS)
     recent_volume = F.sum(F.when(offset < 0, weight * F.col("usual"))).over(Window.partitionBy())
+    # The rhythm has one row per day of the calendar above, so it is safe to broadcast.
     rhythm = _with_usual_volume(calendar, past).select(
         "offset", "day", F.try_divide("usual", recent_volume).alias("rhythm")
     )
@@ -56,7 +57,7 @@ def forecast_industry_daily_volume(
         past.groupBy("industry")
         .agg(F.sum(weight * F.col("actual_count")).alias("level"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .join(rhythm, "offset")
+        .join(F.broadcast(rhythm), "offset")
         .join(counts, ["industry", "offset"], "left")
         .select(
             "industry",

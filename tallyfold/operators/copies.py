@@ -15,10 +15,12 @@ def drop_copies(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``rows`` whose ``id`` is not in the much larger ``stored``.
+    """One row for each ``id`` in ``rows`` that the much larger ``stored`` lacks.
 
     An anti join cannot broadcast its left side. Narrowing ``stored`` to the incoming ids first
-    lets Spark broadcast a small batch and leave the stored rows unshuffled.
+    lets Spark broadcast a small batch and leave the stored rows unshuffled. A large batch is
+    shuffled once, by id, both to drop its own copies and for the join.
     """
-    known = stored.select("id").join(rows.select("id"), "id", "left_semi")
-    return rows.join(known, "id", "left_anti")
+    incoming = rows.dropDuplicates(["id"])
+    known = stored.select("id").join(rows.select("id").distinct(), "id", "left_semi")
+    return incoming.join(known, "id", "left_anti")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.basics import descending
-from tallyfold.operators.joins import equi_join
+from tallyfold.operators.joins import lookup
+from tallyfold.sources.scratch import materialize
 
 
 def top_ranks(rows: DataFrame, value: str, n: int, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -18,8 +19,8 @@ def top_ranks(rows: DataFrame, value: str, n: int, partition_by: Sequence[str] =
     and each task passes on just its own top ``n`` per group. The rows are then matched to the
     winning values, so even a tie among most of them is never gathered for ranking.
     """
-    keys = [*partition_by, value]
+    rows, keys = materialize(rows), [*partition_by, value]
     place = F.row_number().over(Window.partitionBy(*partition_by).orderBy(descending(value)))
     values = rows.select(*keys).distinct().withColumn("_place", place)
     winners = values.where(F.col("_place") <= n).drop("_place")
-    return equi_join(rows, winners, keys, "left_semi", match_nulls=True)
+    return lookup(rows, winners, keys, "left_semi", match_nulls=True)

@@ -15,7 +15,6 @@ from tallyfold.operators.ranking import top_ranks
 from tallyfold.plans.activity import active_accounts
 from tallyfold.sources.ledger import Ledger
 from tallyfold.sources.schemas import CREDIT, DEBIT
-from tallyfold.sources.scratch import materialize
 
 
 def signed_amounts(transactions: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def top_accounts_by_balance(accounts: DataFrame, transactions: DataFrame, n: int
     candidates = totals.join(active_accounts(accounts), "id").select(
         "name", "total_credits", "total_debits", balance, "txn_count"
     )
-    return top_ranks(materialize(candidates), "balance", n)
+    return top_ranks(candidates, "balance", n)
 
 
 def negative_balances(transactions: DataFrame) -> DataFrame:

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.basics import descending, null_default
-from tallyfold.functions.dates import instant, look_back
+from tallyfold.functions.dates import instant, look_back, truncate
 from tallyfold.functions.money import as_total, or_zero, total, total_or_zero
 from tallyfold.operators.copies import drop_copies
+from tallyfold.operators.joins import lookup
 from tallyfold.operators.windows import Measure, with_running
 from tallyfold.sources.ledger import Ledger
-from tallyfold.sources.schemas import EXPORT_TIME, PAID, PENDING
+from tallyfold.sources.schemas import CANCELLED, EXPORT_TIME, PAID, PENDING
 from tallyfold.sources.scratch import materialize
 
 
@@ -115,6 +116,33 @@ def receivables_aging(
     )
 
 
+def receivables_rollforward(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """For each month with any activity, what was owed at its start and end, invoiced and paid.
+
+    Cancelled and undated invoices are left out with their payments, as are undated payments.
+    """
+    is_dated = F.isnotnull("created_at")
+    issued = invoices.where(is_dated & ~F.col("status").eqNullSafe(CANCELLED))
+    issued_ids = issued.select(F.col("id").alias("invoice_id"))
+    received = lookup(payments.where(is_dated), issued_ids, "invoice_id", "left_semi")
+    entries = issued.select("id", "created_at", F.col("amount").alias("invoiced")).unionByName(
+        drop_copies(received, "created_at", "amount").withColumnRenamed("amount", "paid"),
+        allowMissingColumns=True,
+    )
+    monthly = entries.groupBy(truncate("created_at", "month").alias("month")).agg(
+        total_or_zero("invoiced").alias("invoiced"), total_or_zero("paid").alias("paid")
+    )
+    movement = F.col("invoiced") - F.col("paid")
+    owed = F.sum(movement).over(Window.orderBy("month"))
+    return monthly.select(
+        "month",
+        as_total(owed - movement).alias("opening_owed"),
+        "invoiced",
+        "paid",
+        as_total(owed).alias("closing_owed"),
+    )
+
+
 def overdue_invoices_query(
     spark: SparkSession, data_dir: str, as_of: datetime | None = EXPORT_TIME, **options
 ) -> DataFrame:
@@ -135,3 +163,9 @@ def receivables_aging_query(
     """Shows how old the unpaid debt of each user is."""
     ledger = Ledger(spark, data_dir)
     return receivables_aging(ledger.invoices, ledger.payments, as_of)
+
+
+def receivables_rollforward_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows whether collections keep up with billing."""
+    ledger = Ledger(spark, data_dir)
+    return receivables_rollforward(ledger.invoices, ledger.payments)

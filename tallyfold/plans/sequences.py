@@ -6,10 +6,11 @@ take their own place in it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyfold.functions.basics import sort_key
+from tallyfold.functions.dates import microseconds_between
 from tallyfold.functions.money import as_total
 from tallyfold.operators.joins import lookup
 from tallyfold.operators.windows import (
@@ -71,6 +72,17 @@ def earlier_transactions_summary(transactions: DataFrame) -> DataFrame:
     )
 
 
+def account_previous_transaction(transactions: DataFrame) -> DataFrame:
+    """Each transaction with the amount of, and the time since, the one before it on its account."""
+
+    def previous(window: WindowSpec) -> dict[str, Column]:
+        gap = microseconds_between(F.lag("created_at").over(window), "created_at")
+        return {"previous_amount": F.lag("amount").over(window), "gap_microseconds": gap}
+
+    rows = transactions.select("id", "account_id", "created_at", "amount")
+    return with_trailing(rows, previous, reach=1, order_by=TIME_ORDER, partition_by=["account_id"])
+
+
 def ledger_moving_average(transactions: DataFrame, rows: int = 3) -> DataFrame:
     """Each transaction with the mean amount of the last ``rows`` rows of the whole ledger."""
     if rows < 1:
@@ -128,6 +140,11 @@ def earlier_transactions_summary_query(spark: SparkSession, data_dir: str) -> Da
     return earlier_transactions_summary(Ledger(spark, data_dir).transactions)
 
 
+def account_previous_transaction_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows the pace and the jumps of each account's transactions."""
+    return account_previous_transaction(Ledger(spark, data_dir).transactions)
+
+
 def ledger_moving_average_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Evens out the jumps between consecutive amounts in the ledger."""
     return ledger_moving_average(Ledger(spark, data_dir).transactions, **options)

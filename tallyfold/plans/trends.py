@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions import documents
 from tallyfold.functions.basics import ascending
-from tallyfold.functions.dates import extract, truncate
-from tallyfold.functions.money import percent_change, total
+from tallyfold.functions.dates import extract, month_number, month_start, truncate
+from tallyfold.functions.money import percent_change, total, total_or_zero
 from tallyfold.operators.joins import lookup
 from tallyfold.sources.ledger import Ledger
 
@@ -72,6 +72,38 @@ def channel_activity_by_weekday_hour(transactions: DataFrame) -> DataFrame:
     )
 
 
+def month_restatements(transactions: DataFrame) -> DataFrame:
+    """Each month's total as recorded by its last instant, and what later entries made of it."""
+    is_late = month_number("recorded_at") > month_number("created_at")
+    return (
+        transactions.where(F.isnotnull("created_at"))
+        .groupBy(truncate("created_at", "month").alias("month"))
+        .agg(
+            total_or_zero(F.when(~is_late, F.col("amount"))).alias("total_at_close"),
+            F.count_if(is_late).alias("late_count"),
+            total_or_zero("amount").alias("total"),
+        )
+        .withColumn("change_pct", percent_change("total", "total_at_close"))
+    )
+
+
+def account_cohort_retention(transactions: DataFrame) -> DataFrame:
+    """Of the accounts first used in each month, how many were used in each month after it."""
+    used = transactions.select("account_id", month_number("created_at").alias("month")).dropna()
+    cohort = F.min("month").over(Window.partitionBy("account_id"))
+    counts = (
+        used.distinct()
+        .select(
+            month_start(cohort).alias("cohort"),
+            (F.col("month") - cohort).cast("bigint").alias("months_later"),
+        )
+        .groupBy("cohort", "months_later")
+        .agg(F.count("*").alias("used_accounts"))
+    )
+    cohort_size = F.max("used_accounts").over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_accounts", cohort_size)
+
+
 def _monthly_totals(transactions: DataFrame, *keys: str) -> DataFrame:
     month = truncate("created_at", "month").alias("month")
     return transactions.groupBy(*keys, month).agg(total("amount").alias("total"))
@@ -103,3 +135,13 @@ def account_month_subtotals_query(spark: SparkSession, data_dir: str) -> DataFra
 def channel_activity_by_weekday_hour_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows the peak hours of each payment channel."""
     return channel_activity_by_weekday_hour(Ledger(spark, data_dir).transactions)
+
+
+def month_restatements_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows how far late entries have moved the figures of months already closed."""
+    return month_restatements(Ledger(spark, data_dir).transactions)
+
+
+def account_cohort_retention_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows how quickly new accounts fall out of use."""
+    return account_cohort_retention(Ledger(spark, data_dir).transactions)

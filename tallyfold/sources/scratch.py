@@ -67,7 +67,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the several steps of one batch. Lost blocks are simply recomputed."""
+    """Keep ``rows`` for one micro-batch, leaving nothing behind. Lost blocks are recomputed."""
     try:
         yield rows.persist()
     finally:

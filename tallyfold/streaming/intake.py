@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfold.operators.copies import drop_copies, not_yet_stored
+from tallyfold.operators.copies import not_yet_stored
 from tallyfold.sources.ledger import Ledger
 from tallyfold.sources.scratch import job_folder
 from tallyfold.sources.store import MonthlyTable
@@ -22,7 +22,7 @@ def stream_load_transactions(
     stored = MonthlyTable(transactions.sparkSession, folder, transactions.schema, "recorded_at")
 
     def append(batch: DataFrame, number: int) -> None:
-        stored.append(not_yet_stored(drop_copies(batch), stored.read_around(batch)), number)
+        stored.append(not_yet_stored(batch, stored.read_around(batch)), number)
 
     return StreamJob([for_each_new_batch(transactions, append, stored, every)], stored)
 

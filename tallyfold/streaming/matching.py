@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.operators.copies import drop_copies, not_yet_stored
+from tallyfold.operators.copies import not_yet_stored
 from tallyfold.operators.joins import lookup
 from tallyfold.sources.ledger import Ledger
 from tallyfold.sources.schemas import MONEY, TEXT, TIME, schema_of
@@ -58,7 +58,7 @@ def stream_invoice_payment_matches(
     def match(batch: DataFrame, number: int) -> None:
         old = seen.read_around(batch, days)
         old_payments = old.where(~is_invoice)
-        unseen_payments = not_yet_stored(drop_copies(batch.where(~is_invoice)), old_payments)
+        unseen_payments = not_yet_stored(batch.where(~is_invoice), old_payments)
         with cached(batch.where(is_invoice).unionByName(unseen_payments)) as new:
             all_invoices = new.unionByName(old).where(is_invoice)
             just_paid = payments_within_term(all_invoices, new.where(~is_invoice), days)

@@ -49,3 +49,14 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_ledger(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def blank_dir(tmp_path_factory):
+    """A ledger that is null wherever it may be."""
+    required = ("id", "seller", "recorded_at")
+    tables = {
+        name: [{column: row[column] for column in required if column in row} for row in rows]
+        for name, rows in awkward_tables().items()
+    }
+    return write_ledger(tmp_path_factory.mktemp("blank"), **tables)

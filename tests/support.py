@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyfold.catalog import named_queries
+from tallyfold.catalog import plain_sql
 from tallyfold.sources.schemas import SCHEMAS
 from tallyfold.sources.store import StoredTable
 
@@ -48,8 +48,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def expected(data_dir: str, name: str) -> pa.Table:
-    """What the plain SQL of the named query returns."""
-    return run_sql(data_dir, named_queries()[name].plain_sql())
+    """What the library's SQL file ``name`` returns."""
+    return run_sql(data_dir, plain_sql(name))
 
 
 def plan(rows: DataFrame) -> str:

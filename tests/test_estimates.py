@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators import sketches
 from tallyfold.plans import estimates
-from tests.support import listed, run_sql
+from tests.support import expected, listed
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -32,11 +32,7 @@ def assert_are_frequent(reported, counts, share, error):
 
 
 def test_spend_percentile_bounds(spark, data_dir):
-    totals = """
-        SELECT sum(amount) AS total FROM account_transactions
-        WHERE customer_id IS NOT NULL AND amount IS NOT NULL GROUP BY customer_id ORDER BY total
-    """
-    ordered = run_sql(data_dir, totals)["total"].to_pylist()
+    ordered = expected(data_dir, "ordered_customer_totals")["total"].to_pylist()
     bounds = sorted(listed(estimates.approx_spend_percentile_bounds_query(spark, data_dir)))
     assert [percentile for percentile, _ in bounds] == list(range(1, 100) if ordered else [])
     assert bounds == sorted(bounds, key=lambda row: row[1])
@@ -45,13 +41,7 @@ def test_spend_percentile_bounds(spark, data_dir):
 
 
 def test_monthly_amount_quantiles(spark, data_dir):
-    amounts = """
-        SELECT date_trunc('month', created_at)::TIMESTAMP, type, list(amount ORDER BY amount)
-        FROM account_transactions
-        WHERE type IN ('credit', 'debit') AND amount IS NOT NULL AND created_at IS NOT NULL
-        GROUP BY ALL
-    """
-    groups = sorted(listed(run_sql(data_dir, amounts)))
+    groups = sorted(listed(expected(data_dir, "ordered_monthly_amounts")))
     result = sorted(listed(estimates.approx_monthly_amount_quantiles_query(spark, data_dir)))
     for (month, kind, ordered), row in zip(groups, result, strict=True):
         assert row[:3] == (month, kind, len(ordered))
@@ -61,11 +51,7 @@ def test_monthly_amount_quantiles(spark, data_dir):
 
 
 def test_trailing_active_accounts(spark, data_dir):
-    uses = """
-        SELECT created_at::DATE, list(DISTINCT account_id) FROM account_transactions
-        WHERE account_id IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL
-    """
-    used = dict(listed(run_sql(data_dir, uses)))
+    used = dict(listed(expected(data_dir, "accounts_used_per_day")))
     result = listed(estimates.approx_trailing_active_accounts_query(spark, data_dir))
     assert sorted(day for day, _, _ in result) == sorted(used)
     for day, on_day, trailing in result:
@@ -75,9 +61,10 @@ def test_trailing_active_accounts(spark, data_dir):
 
 
 def test_busiest_accounts(spark, data_dir):
-    uses = "SELECT account_id, count(account_id) FROM account_transactions GROUP BY ALL"
+    counts = {row[0]: row[1] for row in listed(expected(data_dir, "account_activity_summary"))}
+    counts.pop(None, None)
     reported = dict(listed(estimates.approx_busiest_accounts_query(spark, data_dir)))
-    assert_are_frequent(reported, dict(listed(run_sql(data_dir, uses))), 0.002, 0.001)
+    assert_are_frequent(reported, counts, 0.002, 0.001)
 
 
 def test_sketches_keep_their_bounds_once_they_overflow(spark):
