@@ -16,6 +16,7 @@ from tallyfold.sources.schemas import BIGINT, MONEY_TOTAL, TEXT, TIME, schema_of
 from tallyfold.sources.scratch import job_folder, materialize
 from tallyfold.sources.store import KeyedTable
 
+# By default, the last two months of the export each form a batch after the initial load.
 BATCH_ENDS = (datetime(2026, 2, 1), datetime(2026, 3, 1))
 _SCHEMA = schema_of(
     account_id=TEXT, balance=MONEY_TOTAL, txn_count=BIGINT, last_transaction_at=TIME
@@ -38,7 +39,7 @@ def apply_new_transactions(
     batch = recorded_since(transactions, table.position(), before)
     changes = materialize(
         drop_copies(batch, "account_id", "amount", "type", "created_at", "recorded_at")
-        .dropna(subset=["account_id"])
+        .where(F.isnotnull("account_id"))
         .groupBy("account_id")
         .agg(
             total_or_zero(signed_amount()).alias("balance"),

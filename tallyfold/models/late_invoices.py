@@ -75,7 +75,7 @@ def _with_track_record(outcomes: DataFrame, days: int) -> DataFrame:
     events = F.posexplode(F.array("day", F.date_add("day", days + 1))).alias("fell_due", "day")
     so_far = Window.partitionBy("user_id").orderBy("day")
     records = (
-        outcomes.dropna(subset=["user_id"])
+        outcomes.where(F.isnotnull("user_id"))
         .select("user_id", "late", events)
         .groupBy("user_id", "day")
         .agg(

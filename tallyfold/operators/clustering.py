@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.basics import ColumnOrName
-from tallyfold.operators.sizing import estimated_bytes
 
-FILE_BYTES = 256 << 20
+ROWS_PER_FILE = 4_000_000
 _MIN_FILES = 8
 # Spark numbers its files with five digits, so more than this would not list in row order.
 _MAX_FILES = 100_000
 
 
-def cluster(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
-    """Sort ``rows`` into consecutive partitions of about one file each.
+def file_count(rows: DataFrame) -> int:
+    """How many files suit ``rows``. They are counted, as Spark's size estimate ignores filters."""
+    return max(_MIN_FILES, min(_MAX_FILES, math.ceil(rows.count() / ROWS_PER_FILE)))
+
+
+def cluster(rows: DataFrame, *order: ColumnOrName, files: int | None = None) -> DataFrame:
+    """Sort ``rows`` into consecutive partitions, one for each of the ``files`` to write.
 
     The ranges are cut on the whole ``order``, so a hot leading key fills several neighbouring
     files. Even identical rows are divided, by the input partition that they came from.
     """
-    files = max(_MIN_FILES, min(_MAX_FILES, estimated_bytes(rows) // FILE_BYTES + 1))
     return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(files, *order, "_origin")
+        .repartitionByRange(files or file_count(rows), *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
     )

@@ -46,11 +46,12 @@ def pairs_within(
             F.pmod(F.xxhash64("id"), blocks).alias(f"_{side}_block"),
             F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"_{other_side}_block"),
         )
-        # Blocks are small to read but large to pair, so Spark must not merge their tasks.
+        # Blocks are small to read but large to pair, so Spark must not combine their tasks.
         return blocked.repartition(shuffle_width(rows), *cell)
 
     earlier = in_blocks(meetings.where(F.col("_period") == own_period), "earlier", "later")
     later = in_blocks(meetings, "later", "earlier")
     close = F.col("later")[time] <= F.col("earlier")[time] + gap
+    # Broadcasting one side would let a single task of the other produce all the pairs.
     in_order = earlier.hint("merge").join(later, cell).where(F.col("earlier") < F.col("later"))
     return in_order.where(close).select(*keys, "earlier", "later")

@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of ``rows``: close for scans, far too high for joins."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether Spark puts the size of ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def shuffle_width(rows: DataFrame) -> int:

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfold.functions.basics import all_present
 from tallyfold.functions.dates import period_number
 
 
@@ -17,7 +18,7 @@ def spell_fragments(events: DataFrame, key: str, time: str, pause: timedelta) ->
     row per period of the calendar, however many events it has.
     """
     return (
-        events.dropna(subset=[key, time])
+        events.where(all_present(key, time))
         .groupBy(key, period_number(time, pause).alias("_period"))
         .agg(
             F.min(time).alias("first_at"),

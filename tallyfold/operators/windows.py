@@ -161,6 +161,8 @@ def with_trailing(
     Each slice borrows the ``reach`` rows before it for the duration of the window. Rows that tie
     on the whole order must be identical.
     """
+    if reach < 0:
+        raise ValueError("a trailing window cannot look ahead; reverse the order instead")
     slices = cut(rows, [*partition_by, *order_by], reverse=reverse)
     padded = slices.rows.unionByName(_borrowed_rows(slices, reach)) if reach else slices.rows
     window = Window.partitionBy(*partition_by, TASK).orderBy(*slices.order([SLICE, *order_by]))
@@ -224,19 +226,21 @@ def _tile(position: Column, tiles: int) -> Column:
 
 
 def _borrowed_rows(slices: Slices, reach: int) -> DataFrame:
-    """The ``reach`` rows before each slice, addressed to that slice's task."""
+    """At least the ``reach`` rows before each slice, addressed to that slice's task."""
     from_end = Window.partitionBy(SLICE).orderBy(*slices.order(slices.key, backwards=True))
-    tails = slices.rows.drop(TASK).withColumn("_from_end", F.row_number().over(from_end))
-    tails = tails.where(F.col("_from_end") <= reach)
-    # At most ``reach`` rows per slice are left, so one task can line them all up.
-    lined_up = Window.orderBy(*slices.order([SLICE]), F.desc("_from_end"))
-    row = F.struct(*(name for name in slices.rows.columns if name != TASK))
-    return (
-        tails.select(
-            F.col(SLICE).alias(TASK),
-            F.lag(SLICE).over(lined_up).alias("_previous_slice"),
-            F.collect_list(row).over(lined_up.rowsBetween(-reach, -1)).alias("_before"),
-        )
-        .where(~F.col(TASK).eqNullSafe(F.col("_previous_slice")))
-        .select(TASK, F.inline("_before"))
+    rows = slices.rows.drop(TASK)
+    tails = (
+        rows.withColumn("_from_end", F.row_number().over(from_end))
+        .where(F.col("_from_end") <= reach)
+        .groupBy(SLICE)
+        .agg(F.collect_list(F.struct(*rows.columns)).alias("_tail"))
     )
+    lined_up = tails.select(
+        "_tail",
+        F.lead(SLICE).over(slices.across([])).alias(TASK),
+        F.sum(F.size("_tail")).over(slices.across([])).alias("_end"),
+    )
+    # A slice with fewer than ``reach`` rows passes on the tails before its own as well.
+    near_tails = F.collect_list("_tail").over(Window.orderBy("_end").rangeBetween(1 - reach, 0))
+    handed_on = lined_up.withColumn("_tail", F.flatten(near_tails)).where(F.isnotnull(TASK))
+    return handed_on.select(TASK, F.inline("_tail"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.functions.basics import all_present
 from tallyfold.functions.dates import date_of, truncate
 from tallyfold.operators.sketches import frequent_values, quantiles, trailing_distinct
 from tallyfold.plans.rankings import customer_totals
@@ -16,7 +17,7 @@ _AMOUNT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def approx_spend_percentile_bounds(transactions: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """The spend levels that separate the customer percentiles, without ranking every customer."""
-    totals = customer_totals(transactions.dropna(subset=["customer_id", "amount"]))
+    totals = customer_totals(transactions.where(all_present("customer_id", "amount")))
     probabilities = [percentile / 100 for percentile in range(1, 100)]
     return quantiles(totals, "total_spend", probabilities, rank_error).select(
         (F.col("index") + 1).cast("bigint").alias("percentile"),
@@ -30,7 +31,7 @@ def approx_monthly_amount_quantiles(
     """The median and the upper tail of the credit and of the debit amounts in each month."""
     amounts = (
         transactions.where(F.col("type").isin(*TRANSACTION_TYPES))
-        .dropna(subset=["created_at", "amount"])
+        .where(all_present("created_at", "amount"))
         .withColumn("month", truncate("created_at", "month"))
     )
     probabilities = list(_AMOUNT_QUANTILES.values())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyfold.functions.basics import all_present
 from tallyfold.functions.dates import extract
 from tallyfold.functions.money import total
 from tallyfold.operators.joins import lookup
@@ -37,7 +38,7 @@ def spend_quartile_migration(transactions: DataFrame) -> DataFrame:
     Quartile 0 stands for a year in which the customer spent nothing.
     """
     yearly = (
-        transactions.dropna(subset=["customer_id", "amount", "created_at"])
+        transactions.where(all_present("customer_id", "amount", "created_at"))
         .groupBy(extract("created_at", "year").alias("year"), "customer_id")
         .agg(total("amount").alias("spend"))
     )

@@ -57,7 +57,7 @@ def invoice_settlement(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     )
     instalments = materialize(
         drop_copies(payments, "invoice_id", "amount", "created_at")
-        .dropna(subset=["invoice_id"])
+        .where(F.isnotnull("invoice_id"))
         .groupBy("invoice_id", "created_at")
         .agg(F.count("*").alias("payment_count"), total_or_zero("amount").alias("paid"))
         .withColumn("is_payment", F.lit(True))

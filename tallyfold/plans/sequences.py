@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyfold.functions.basics import sort_key
+from tallyfold.functions.basics import all_present, sort_key
 from tallyfold.functions.dates import microseconds_between
 from tallyfold.functions.money import as_total
 from tallyfold.operators.joins import lookup
@@ -62,7 +62,7 @@ def earlier_transactions_summary(transactions: DataFrame) -> DataFrame:
         "earlier_min": Measure.min("amount"),
         "earlier_max": Measure.max("amount"),
     }
-    dated = rows.dropna(subset=["account_id", "created_at"])
+    dated = rows.where(all_present("account_id", "created_at"))
     return (
         with_earlier(dated, measures, ["created_at"], ["account_id"])
         .where(F.col("earlier_count") > 0)

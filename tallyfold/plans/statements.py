@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyfold.functions.basics import all_present
 from tallyfold.functions.dates import date_of, instant, month_number, month_start
 from tallyfold.functions.money import amount_of_type, as_total, signed_amount, total, total_or_zero
 from tallyfold.sources.ledger import Ledger
@@ -64,7 +65,7 @@ def monthly_account_statements(
 def overdraft_episodes(transactions: DataFrame) -> DataFrame:
     """Each run of days that an account ended below zero, with its depth and day of recovery."""
     daily = (
-        transactions.dropna(subset=["account_id", "created_at", "amount"])
+        transactions.where(all_present("account_id", "created_at", "amount"))
         .groupBy("account_id", date_of("created_at").alias("day"))
         .agg(total(signed_amount()).alias("movement"))
     )

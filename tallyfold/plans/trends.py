@@ -31,7 +31,7 @@ def industry_month_over_month(
     companies: DataFrame, accounts: DataFrame, transactions: DataFrame
 ) -> DataFrame:
     """Each industry's monthly totals, and their change from its previous month with rows."""
-    per_account = _monthly_totals(transactions.dropna(subset=["created_at"]), "account_id")
+    per_account = _monthly_totals(transactions.where(F.isnotnull("created_at")), "account_id")
     per_industry = (
         per_account.join(account_industries(companies, accounts), "account_id")
         .groupBy("industry", "month")
@@ -60,7 +60,7 @@ def channel_activity_by_weekday_hour(transactions: DataFrame) -> DataFrame:
     """When each payment channel named in the metadata is used, by weekday and hour."""
     channel = documents.as_string(documents.field(documents.parse("metadata"), "channel"))
     return (
-        transactions.dropna(subset=["created_at"])
+        transactions.where(F.isnotnull("created_at"))
         .select(
             channel.alias("channel"),
             extract("created_at", "day_of_week").alias("day_of_week"),

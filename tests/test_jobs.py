@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.catalog import named_queries
 from tallyfold.jobs import balance_table, journal, layouts, loading, postings, report_run
+from tallyfold.operators import clustering
 from tallyfold.sources.ledger import Ledger, SchemaError
 from tallyfold.sources.schemas import EXPORT_TIME
 from tallyfold.sources.store import StoredTable
@@ -79,6 +80,16 @@ def test_the_account_layout_holds_every_row_and_reads_one_bucket(spark, ledger,
     assert bag(layout.read_account("a3")) == bag(transactions.where("account_id = 'a3'"))
 
 
+def test_a_small_refresh_uses_fewer_buckets_than_a_large_copy(spark, ledger, tmp_path, monkeypatch):
+    monkeypatch.setattr(clustering, "ROWS_PER_FILE", 10)
+    transactions = ledger.transactions
+    layout = layouts.AccountLayout(spark, str(tmp_path), transactions.schema)
+    layout.refresh(transactions, before=EXPORT_TIME)
+    layout.refresh(transactions)
+    assert {folder.name.split("_of_")[1] for folder in tmp_path.glob("*/bucket=*")} == {"64", "8"}
+    assert bag(layout.read_account("ABC")) == bag(transactions.where("account_id = 'ABC'"))
+
+
 def test_the_time_layout_is_ordered_and_splits_a_hot_account(spark, ledger, tmp_path):
     layouts.layout_by_account_time(ledger.transactions, str(tmp_path))
     files = stored_files(spark, tmp_path, "account_id", "created_at")
