@@ -17,6 +17,8 @@ from tallyfold.sources.scratch import materialize
 _HISTORY_DAYS = 364
 _HALF_LIFE_DAYS = 28
 _MONTH_END_DAYS = 2
+# A day above this many busy days is a burst, such as a bulk import, and counts as one busy day.
+_BURST_LIMIT = 3
 
 
 def forecast_industry_daily_volume(
@@ -33,6 +35,9 @@ def forecast_industry_daily_volume(
     """
     start = date_of(instant(cutoff))
     offset = F.col("offset")
+    past_count = F.when(offset < 0, F.col("actual_count"))
+    busy_day = F.percentile_approx(past_count, 0.95).over(Window.partitionBy("industry"))
+    is_burst = past_count > _BURST_LIMIT * busy_day
     counts = materialize(
         transactions.groupBy("account_id", F.datediff("created_at", start).alias("offset"))
         .count()
@@ -40,6 +45,7 @@ def forecast_industry_daily_volume(
         .join(account_industries(companies, accounts).dropna(), "account_id")
         .groupBy("industry", "offset")
         .agg(F.sum("count").alias("actual_count"))
+        .withColumn("damped_count", F.when(is_burst, busy_day).otherwise(past_count))
     )
     past = counts.where(offset < 0)
     history = min(_HISTORY_DAYS, past.agg(F.max(-offset)).first()[0] or 1)
@@ -55,7 +61,7 @@ def forecast_industry_daily_volume(
     )
     return (
         past.groupBy("industry")
-        .agg(F.sum(weight * F.col("actual_count")).alias("level"))
+        .agg(F.sum(weight * F.col("damped_count")).alias("level"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .join(F.broadcast(rhythm), "offset")
         .join(counts, ["industry", "offset"], "left")
@@ -73,7 +79,7 @@ def _with_usual_volume(calendar: DataFrame, past: DataFrame) -> DataFrame:
 
     The windows here run over the calendar, which has one row per day.
     """
-    totals = past.groupBy("offset").agg(F.sum("actual_count").alias("volume"))
+    totals = past.groupBy("offset").agg(F.sum("damped_count").alias("volume"))
     is_past = F.col("offset") < 0
     same_weekday = Window.partitionBy(F.dayofweek("day"))
     same_phase = Window.partitionBy(F.datediff(F.last_day("day"), "day") < _MONTH_END_DAYS)

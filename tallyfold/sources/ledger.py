@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyfold.sources.schemas import SCHEMAS
+from tallyfold.sources.scratch import hadoop_path
 
 
 class SchemaError(ValueError):
@@ -69,7 +70,11 @@ class Ledger:
         A backlog is taken in batches of about ``batch_bytes``, so that a stop loses little work.
         """
         self.read(table)
+        location = f"{self.folder}/{table}.parquet"
+        file_system, path = hadoop_path(self.spark, location)
+        if file_system.isFile(path):
+            # A stream's plain path must be a directory, but a pattern may match a single file.
+            location = f"{self.folder}/{{{table}.parquet}}"
         reader = self.spark.readStream.schema(SCHEMAS[table])
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        # A plain path must be a directory, whereas a pattern may also match a single file.
-        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
+        rows = reader.option("maxBytesPerTrigger", batch_bytes).parquet(location)
+        return rows.select(*SCHEMAS[table].names)

@@ -21,22 +21,23 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+    """The folder that the session names in ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out, and then gets a temporary folder.
+    Only a local session may have no checkpoint folder at all, and then gets a temporary one.
     """
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        return configured
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyfold-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyfold-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared one. It is removed when the application exits."""
-    folder = f"{shared_folder(spark)}/tallyfold-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{spark.sparkContext.applicationId}-{uuid.uuid4().hex}"
     file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)

@@ -58,6 +58,13 @@ def test_many_small_batches_give_the_same_list(spark, tmp_path):
     assert len(job.table.live_folders()) < 16
 
 
+def test_a_partitioned_table_streams_with_its_partition_column(spark, awkward_dir, tmp_path):
+    rows = Ledger(spark, awkward_dir).transactions
+    rows.write.partitionBy("type").parquet(str(tmp_path / "account_transactions.parquet"))
+    stored = named_queries()["stream_load_transactions"].run(spark, str(tmp_path))
+    assert bag(stored) == bag(rows.distinct())
+
+
 def test_a_late_row_merges_two_spells(spark, tmp_path):
     def spells_after(*times):
         uses = [{"account_id": "a", "created_at": used_at} for used_at in times]
