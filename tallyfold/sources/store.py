@@ -73,10 +73,15 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        return self._scan(self.live_folders()).drop(_WRITE)
+        rows = self._scan(self.live_folders()).drop(_WRITE)
+        if _KEPT in rows.columns:
+            raise TypeError(f"{self.folder} holds changes by key; open it as a KeyedTable")
+        return rows
 
     def compact(self) -> None:
         """Rewrite the table as one write. Its job must be stopped meanwhile."""
+        if self._schema is None:
+            raise TypeError("compact the table that its job opens, which knows its partitioning")
         if (position := self.position()) is not None:
             self.replace(self.read(), position)
 

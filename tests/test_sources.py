@@ -92,6 +92,15 @@ def test_upserts_replace_and_remove_keys_across_compactions(spark, tmp_path):
     assert bag(KeyedTable(spark, str(tmp_path), key=["key"]).read()) == bag(wanted)
 
 
+def test_a_keyed_table_is_not_mistaken_for_a_plain_one(spark, tmp_path):
+    rows = frame(spark, PAIR, [("a", 1)])
+    KeyedTable(spark, str(tmp_path), rows.schema, key=["key"]).upsert(rows, position=0)
+    with pytest.raises(TypeError, match="KeyedTable"):
+        StoredTable(spark, str(tmp_path)).read()
+    with pytest.raises(TypeError, match="its job"):
+        StoredTable(spark, str(tmp_path)).compact()
+
+
 def test_a_monthly_table_reads_only_nearby_months(spark, tmp_path):
     days = [None, date(2025, 12, 1), date(2026, 1, 31), date(2026, 2, 1), date(2026, 3, 1)]
     rows = frame(spark, "day date", [(day,) for day in days])
