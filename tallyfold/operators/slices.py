@@ -84,7 +84,12 @@ class Slices:
 
 
 def cut(
-    rows: DataFrame, key: Sequence[str], *, reverse: bool = False, keep_ties_together: bool = False
+    rows: DataFrame,
+    key: Sequence[str],
+    *,
+    reverse: bool = False,
+    keep_ties_together: bool = False,
+    rows_per_slice: int | None = None,
 ) -> Slices:
     """Slice ``rows`` along ``key``, with nulls as the largest values.
 
@@ -97,7 +102,7 @@ def cut(
     rows = rows.withColumn(_KEY, sort_key(*key))
     # Boundaries have nullable fields. Matching that once saves a cast in every comparison.
     rows = rows.withColumn(_KEY, F.col(_KEY).cast(rows.schema[_KEY].dataType.toNullable()))
-    repeats = Counter(_sample_boundaries(rows, key))
+    repeats = Counter(_sample_boundaries(rows, key, rows_per_slice or ROWS_PER_SLICE))
     # A tie that n boundaries fall into fills up to n + 1 tasks, which takes n + 2 boundaries.
     large_ties = {boundary: 2 for boundary, count in repeats.items() if count > 1}
     repeats.update(large_ties)
@@ -112,7 +117,7 @@ def cut(
     return Slices(rows, key, reverse, boundaries)
 
 
-def _sample_boundaries(rows: DataFrame, key: Sequence[str]) -> list[Row]:
+def _sample_boundaries(rows: DataFrame, key: Sequence[str], rows_per_slice: int) -> list[Row]:
     """Evenly spaced keys from a sample of bounded size: their ``json`` and ``prefix_hashes``.
 
     As JSON, many boundaries can return to the plan as one constant, whatever their types.
@@ -121,7 +126,7 @@ def _sample_boundaries(rows: DataFrame, key: Sequence[str]) -> list[Row]:
     if row_count == 0:
         return []
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    slice_count = min(MAX_SLICES, max(cores, math.ceil(row_count / ROWS_PER_SLICE)))
+    slice_count = min(MAX_SLICES, max(cores, math.ceil(row_count / rows_per_slice)))
     sample_size = min(row_count, slice_count * _SAMPLED_ROWS_PER_SLICE)
     spacing = math.ceil(sample_size / slice_count)
     prefix_hashes = (F.xxhash64(sort_key(*key[: last + 1])) for last in range(len(key)))

@@ -155,15 +155,16 @@ def with_trailing(
     order_by: Sequence[str],
     partition_by: Sequence[str] = (),
     reverse: bool = False,
+    rows_per_slice: int | None = None,
 ) -> DataFrame:
     """Add window ``columns`` that look at most ``reach`` rows back, such as a lag.
 
     Each slice borrows the ``reach`` rows before it for the duration of the window. Rows that tie
-    on the whole order must be identical.
+    on the whole order must be identical. Very wide rows call for a small ``rows_per_slice``.
     """
     if reach < 0:
         raise ValueError("a trailing window cannot look ahead; reverse the order instead")
-    slices = cut(rows, [*partition_by, *order_by], reverse=reverse)
+    slices = cut(rows, [*partition_by, *order_by], reverse=reverse, rows_per_slice=rows_per_slice)
     padded = slices.rows.unionByName(_borrowed_rows(slices, reach)) if reach else slices.rows
     window = Window.partitionBy(*partition_by, TASK).orderBy(*slices.order([SLICE, *order_by]))
     computed = slices.distribute(padded).withColumns(dict(columns(window)))
