@@ -17,6 +17,15 @@ _BLOCKS = _PROSE | frozenset(
     "article aside body br center dialog div fieldset footer form header hr html main menu nav "
     "section".split()
 )
+# The open elements that a start tag ends without their end tag. Any block ends a paragraph.
+_ENDED_BY = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 # Elements without content, and those whose content a reader never sees as text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
@@ -97,9 +106,8 @@ class _LineReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self.current.unseen:
             self.end_line()
-            previous = self.current.block.tag
-            if previous == "p" and tag != "br" or previous == tag and tag in ("li", "td", "th"):
-                self._close(previous)
+            while tag != "br" and self.current.block.tag in ("p", *_ENDED_BY.get(tag, ())):
+                self._close(self.current.block.tag)
         self.tags += 1
         if tag not in _VOID:
             self._open(tag, dict(attrs))
