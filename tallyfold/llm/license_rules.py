@@ -88,7 +88,8 @@ CLAUSES = {
     "zlib_grant": r"permission is granted to anyone to use this software for any purpose",
     "zlib_origin": r"the origin of this software must not be misrepresented",
     "unencumbered": r"free and unencumbered software released into the public domain",
-    "dedication": r"(?<!not )(?:released|placed|dedicated) (?:in|into|to) the public domain",
+    "dedication": r"(?<!not |unencumbered software )(?:released|placed|dedicated) (?:in|into|to) "
+    r"the public domain",
     "rights_reserved": r"all rights reserved",
 }
 

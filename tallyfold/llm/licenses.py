@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.functions.basics import evaluate_once
 from tallyfold.llm import license_rules as known
 from tallyfold.llm.corpus import read_table
 
@@ -74,16 +75,16 @@ def _sequence(*identifiers: str) -> str:
 
 
 def _identify(sentence: Column) -> Column:
-    """The sentence with the identifier of its standard wording, or of each licence it grants."""
+    """The sentence with an identifier for each standard wording in it and each licence it grants."""
 
     def matches(pattern: str, identifier: str) -> Column:
         return F.when(sentence.rlike(rf"\b(?:{pattern})\b"), _sequence(identifier))
 
     clauses = (matches(wording, identifier) for identifier, wording in known.CLAUSES.items())
-    named = F.concat_ws("", *(matches(name, f"grants_{id}") for id, _, name in known.NAMED))
-    granted = F.when(sentence.rlike(known.GRANT) & (named != ""), named)
-    unknown = matches("licens(?:e|ed|es|ing)", UNKNOWN)
-    identifiers = F.coalesce(*clauses, granted, unknown, F.lit(_UNRELATED))
+    named = F.concat_ws("", *(matches(name, f"grants_{spdx}") for spdx, _, name in known.NAMED))
+    recognised = F.concat_ws("", *clauses, F.when(sentence.rlike(known.GRANT), named))
+    other = F.coalesce(matches("licens(?:e|ed|es|ing)", UNKNOWN), F.lit(_UNRELATED))
+    identifiers = evaluate_once(recognised, lambda found: F.when(found != "", found).otherwise(other))
     return F.struct(sentence.alias("sentence"), identifiers.alias("identifiers"))
 
 
