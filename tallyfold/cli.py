@@ -13,6 +13,7 @@ from tallyfold.catalog import named_queries
 from tallyfold.functions.dates import read_clock
 from tallyfold.session import build_session
 from tallyfold.sources.ledger import SchemaError
+from tallyfold.sources.schemas import Labels
 from tallyfold.sources.store import StoredTable
 
 
@@ -46,14 +47,14 @@ def _parser() -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar="PARAMETER=VALUE",
-        help="a parameter of the query, as JSON, an ISO time or plain text",
+        help="a parameter of the query: JSON, an ISO time, text, or labels=CREDIT,DEBIT,ACTIVE",
     )
     run.add_argument("--explain", action="store_true", help="also print the plan of the result")
 
     folders = commands.add_parser("folders", help="list the folders of a stored table")
     folders.set_defaults(command=_folders)
     folders.add_argument("table", help="the folder of the table")
-    folders.add_argument("--stale", action="store_true", help="list those no longer needed instead")
+    folders.add_argument("--stale", action="store_true", help="list the replaced ones instead")
     return parser
 
 
@@ -61,6 +62,8 @@ def _option(text: str) -> tuple[str, Any]:
     name, separator, value = text.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError(f"{text!r} is not PARAMETER=VALUE")
+    if name.endswith("labels"):
+        return name, Labels(*value.split(","))
     for parse in (json.loads, datetime.fromisoformat):
         with suppress(ValueError):
             return name, parse(value)

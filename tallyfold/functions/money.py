@@ -8,12 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyfold.functions.basics import ColumnOrName, column, null_default
-from tallyfold.sources.schemas import CREDIT, MONEY_TOTAL
+from tallyfold.sources.schemas import MONEY_TOTAL, Labels
 
 
-def signed_amount() -> Column:
+def signed_amount(labels: Labels = Labels()) -> Column:
     """A transaction's effect on its balance: credits add, every other or null type subtracts."""
-    return F.when(F.col("type") == CREDIT, F.col("amount")).otherwise(-F.col("amount"))
+    return F.when(F.col("type") == labels.credit, F.col("amount")).otherwise(-F.col("amount"))
 
 
 def amount_of_type(label: str, otherwise: int | None = None) -> Column:

@@ -5,36 +5,66 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from functools import partial, reduce
+from functools import cache, reduce
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.functions.dates import instant, read_clock
+from tallyfold.functions.dates import instant, look_back, read_clock
 from tallyfold.plans import activity, balances, duplicates, rankings, receivables, risk, trends
 from tallyfold.sources.ledger import Ledger
 from tallyfold.sources.schemas import EXPORT_TIME
-from tallyfold.sources.scratch import folder_stamp, job_folder
+from tallyfold.sources.scratch import folder_stamp, job_folder, materialize
 from tallyfold.sources.store import StoredTable
 
+_RECENT_DAYS = 30
+
 
 def standard_reports(ledger: Ledger, as_of: datetime) -> dict[str, Callable[[], DataFrame]]:
-    """The reports by name, not yet started. Every table they need is checked here."""
-    accounts, transactions = ledger.accounts, ledger.transactions
-    reports = (
-        partial(balances.top_accounts_by_balance, accounts, transactions),
-        partial(receivables.overdue_invoices, ledger.users, ledger.invoices, as_of),
-        partial(risk.companies_at_risk, ledger.companies, accounts, transactions, as_of),
-        partial(activity.latest_transaction, transactions),
-        partial(balances.negative_balances, transactions),
-        partial(duplicates.duplicate_transactions, transactions),
-        partial(rankings.top_customers_by_category, transactions, ledger.customers),
-        partial(trends.month_over_month, transactions),
-        partial(activity.inactive_accounts, accounts, transactions, as_of),
-        partial(rankings.spend_percentiles, transactions),
+    """The reports by name, not yet started. Every table they need is checked here.
+
+    Six of them need only sums, and share one pass over the transactions, made when first needed.
+    """
+    accounts, transactions, customers = ledger.accounts, ledger.transactions, ledger.customers
+    companies, users, invoices = ledger.companies, ledger.users, ledger.invoices
+    condense, turn = cache(lambda: materialize(_condensed(transactions, as_of))), Lock()
+
+    def sums() -> DataFrame:
+        with turn:
+            return condense()
+
+    return {
+        "top_accounts_by_balance": lambda: balances.top_accounts_by_balance(
+            accounts, sums(), stands_for="count"
+        ),
+        "overdue_invoices": lambda: receivables.overdue_invoices(users, invoices, as_of),
+        "latest_transaction": lambda: activity.latest_transaction(transactions),
+        "duplicate_transactions": lambda: duplicates.duplicate_transactions(transactions),
+        "month_over_month": lambda: trends.month_over_month(transactions),
+        "spend_percentiles": lambda: rankings.spend_percentiles(sums()),
+        "top_customers_by_category": lambda: rankings.top_customers_by_category(sums(), customers),
+        "companies_at_risk": lambda: risk.companies_at_risk(
+            companies, accounts, sums(), as_of, _RECENT_DAYS
+        ),
+        "negative_balances": lambda: balances.negative_balances(sums()),
+        "inactive_accounts": lambda: activity.inactive_accounts(accounts, sums(), as_of),
+    }
+
+
+def _condensed(transactions: DataFrame, as_of: datetime) -> DataFrame:
+    """One row for the recent, and one for the other, transactions of an account, customer and type.
+
+    It has their total as its amount and their latest time, so the reports read it as a transaction.
+    """
+    is_recent = F.col("created_at") >= look_back(as_of, days=_RECENT_DAYS)
+    alike = transactions.groupBy("account_id", "customer_id", "type", is_recent.alias("is_recent"))
+    return alike.agg(
+        F.sum("amount").alias("amount"),
+        F.max("created_at").alias("created_at"),
+        F.count("*").alias("count"),
     )
-    return {report.func.__name__: report for report in reports}
 
 
 def report_table(spark: SparkSession, folder: str, as_of: datetime, name: str) -> StoredTable:

@@ -14,61 +14,74 @@ from tallyfold.functions.money import amount_of_type, as_total, or_zero, signed_
 from tallyfold.operators.ranking import top_ranks
 from tallyfold.plans.activity import active_accounts
 from tallyfold.sources.ledger import Ledger
-from tallyfold.sources.schemas import CREDIT, DEBIT
+from tallyfold.sources.schemas import Labels
 
 
-def signed_amounts(transactions: DataFrame) -> DataFrame:
+def signed_amounts(transactions: DataFrame, labels: Labels = Labels()) -> DataFrame:
     """Each transaction's effect on its account: positive for a credit, otherwise negative."""
-    return transactions.select("id", "account_id", signed_amount().alias("signed_amount"))
+    return transactions.select("id", "account_id", signed_amount(labels).alias("signed_amount"))
 
 
-def account_credit_debit_pivot(transactions: DataFrame) -> DataFrame:
+def account_credit_debit_pivot(transactions: DataFrame, labels: Labels = Labels()) -> DataFrame:
     """Each account's credits, debits and signed balance, with 0 for a side it never used."""
     return transactions.groupBy("account_id").agg(
-        total(amount_of_type(CREDIT, otherwise=0)).alias("total_credits"),
-        total(amount_of_type(DEBIT, otherwise=0)).alias("total_debits"),
-        total(signed_amount()).alias("balance"),
+        total(amount_of_type(labels.credit, otherwise=0)).alias("total_credits"),
+        total(amount_of_type(labels.debit, otherwise=0)).alias("total_debits"),
+        total(signed_amount(labels)).alias("balance"),
     )
 
 
-def account_filtered_sums(transactions: DataFrame) -> DataFrame:
+def account_filtered_sums(transactions: DataFrame, labels: Labels = Labels()) -> DataFrame:
     """Each account's credits and debits, with null for a side it never used."""
     return transactions.groupBy("account_id").agg(
-        total(amount_of_type(CREDIT)).alias("credits"),
-        total(amount_of_type(DEBIT)).alias("debits"),
+        total(amount_of_type(labels.credit)).alias("credits"),
+        total(amount_of_type(labels.debit)).alias("debits"),
     )
 
 
-def top_accounts_by_balance(accounts: DataFrame, transactions: DataFrame, n: int = 5) -> DataFrame:
-    """The used, active accounts with the ``n`` highest distinct net balances, ties included."""
+def top_accounts_by_balance(
+    accounts: DataFrame,
+    transactions: DataFrame,
+    n: int = 5,
+    labels: Labels = Labels(),
+    stands_for: str | None = None,
+) -> DataFrame:
+    """The used, active accounts with the ``n`` highest distinct net balances, ties included.
+
+    If the rows are sums already, ``stands_for`` names the column that counts their transactions.
+    """
     totals = transactions.groupBy(F.col("account_id").alias("id")).agg(
-        total(amount_of_type(CREDIT, otherwise=0)).alias("total_credits"),
-        total(amount_of_type(DEBIT, otherwise=0)).alias("total_debits"),
-        F.count("*").alias("txn_count"),
+        total(amount_of_type(labels.credit, otherwise=0)).alias("total_credits"),
+        total(amount_of_type(labels.debit, otherwise=0)).alias("total_debits"),
+        F.sum(stands_for or F.lit(1)).alias("txn_count"),
     )
     balance = as_total(F.col("total_credits") - F.col("total_debits")).alias("balance")
-    candidates = totals.join(active_accounts(accounts), "id").select(
+    candidates = totals.join(active_accounts(accounts, labels.active), "id").select(
         "name", "total_credits", "total_debits", balance, "txn_count"
     )
     return top_ranks(candidates, "balance", n)
 
 
-def negative_balances(transactions: DataFrame) -> DataFrame:
+def negative_balances(transactions: DataFrame, labels: Labels = Labels()) -> DataFrame:
     """The account ids, known or not, whose signed balance is below zero."""
-    balances = account_credit_debit_pivot(transactions).select("account_id", "balance")
+    balances = account_credit_debit_pivot(transactions, labels).select("account_id", "balance")
     return balances.where(F.col("balance") < 0)
 
 
-def overdrawn_active_accounts(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+def overdrawn_active_accounts(
+    accounts: DataFrame, transactions: DataFrame, labels: Labels = Labels()
+) -> DataFrame:
     """The active accounts whose signed balance is below zero, most overdrawn first."""
-    overdrawn = negative_balances(transactions).withColumnRenamed("account_id", "id")
-    named = overdrawn.join(active_accounts(accounts), "id")
+    overdrawn = negative_balances(transactions, labels).withColumnRenamed("account_id", "id")
+    named = overdrawn.join(active_accounts(accounts, labels.active), "id")
     return named.orderBy("balance", "id").select("name", "balance")
 
 
-def account_balance_reconciliation(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+def account_balance_reconciliation(
+    accounts: DataFrame, transactions: DataFrame, labels: Labels = Labels()
+) -> DataFrame:
     """Every account's three balances, and by how much the stored one exceeds the signed one."""
-    totals = account_credit_debit_pivot(transactions)
+    totals = account_credit_debit_pivot(transactions, labels)
     stored = accounts.select(
         F.col("id").alias("account_id"), F.col("balance").alias("stored_balance")
     )
@@ -81,19 +94,19 @@ def account_balance_reconciliation(accounts: DataFrame, transactions: DataFrame)
     )
 
 
-def signed_amounts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def signed_amounts_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Puts a sign on every amount, so that plain sums give balances."""
-    return signed_amounts(Ledger(spark, data_dir).transactions)
+    return signed_amounts(Ledger(spark, data_dir).transactions, **options)
 
 
-def account_credit_debit_pivot_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_credit_debit_pivot_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Sets each account's money in against its money out."""
-    return account_credit_debit_pivot(Ledger(spark, data_dir).transactions)
+    return account_credit_debit_pivot(Ledger(spark, data_dir).transactions, **options)
 
 
-def account_filtered_sums_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_filtered_sums_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Tells the accounts that never had a credit or a debit from those that net to zero."""
-    return account_filtered_sums(Ledger(spark, data_dir).transactions)
+    return account_filtered_sums(Ledger(spark, data_dir).transactions, **options)
 
 
 def top_accounts_by_balance_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -102,18 +115,20 @@ def top_accounts_by_balance_query(spark: SparkSession, data_dir: str, **options)
     return top_accounts_by_balance(ledger.accounts, ledger.transactions, **options)
 
 
-def negative_balances_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_balances_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Finds every account id that has paid out more than it took in."""
-    return negative_balances(Ledger(spark, data_dir).transactions)
+    return negative_balances(Ledger(spark, data_dir).transactions, **options)
 
 
-def overdrawn_active_accounts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def overdrawn_active_accounts_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Gives a work list of the open accounts that are in the red, worst first."""
     ledger = Ledger(spark, data_dir)
-    return overdrawn_active_accounts(ledger.accounts, ledger.transactions)
+    return overdrawn_active_accounts(ledger.accounts, ledger.transactions, **options)
 
 
-def account_balance_reconciliation_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_balance_reconciliation_query(
+    spark: SparkSession, data_dir: str, **options
+) -> DataFrame:
     """Shows where the stored balance disagrees with the transactions."""
     ledger = Ledger(spark, data_dir)
-    return account_balance_reconciliation(ledger.accounts, ledger.transactions)
+    return account_balance_reconciliation(ledger.accounts, ledger.transactions, **options)

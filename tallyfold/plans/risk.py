@@ -19,7 +19,7 @@ from tallyfold.operators.joins import lookup
 from tallyfold.plans.balances import account_filtered_sums
 from tallyfold.plans.receivables import overdue_by_user
 from tallyfold.sources.ledger import Ledger
-from tallyfold.sources.schemas import CREDIT, DEBIT, EXPORT_TIME
+from tallyfold.sources.schemas import EXPORT_TIME, Labels
 from tallyfold.sources.scratch import materialize
 
 
@@ -29,12 +29,16 @@ def account_owners(accounts: DataFrame) -> DataFrame:
 
 
 def recent_company_totals(
-    accounts: DataFrame, transactions: DataFrame, as_of: datetime | None, days: int
+    accounts: DataFrame,
+    transactions: DataFrame,
+    as_of: datetime | None,
+    days: int,
+    labels: Labels = Labels(),
 ) -> DataFrame:
     """Each ``company_id``'s credits and debits since ``days`` ago, future-dated ones included."""
     recent = transactions.where(F.col("created_at") >= look_back(as_of, days=days))
     return (
-        account_filtered_sums(recent)
+        account_filtered_sums(recent, labels)
         .join(account_owners(accounts), "account_id")
         .groupBy("company_id")
         .agg(total("credits").alias("total_credits"), total("debits").alias("total_debits"))
@@ -56,12 +60,13 @@ def companies_at_risk(
     as_of: datetime | None = None,
     days: int = 30,
     ratio: float = 2,
+    labels: Labels = Labels(),
 ) -> DataFrame:
     """The companies with an overdrawn account or recent debits above ``ratio`` times credits.
 
     Those with the most overdrawn accounts come first.
     """
-    recent = recent_company_totals(accounts, transactions, as_of, days)
+    recent = recent_company_totals(accounts, transactions, as_of, days, labels)
     overdrawn = F.col("negative_accounts") > 0
     high_debits = exceeds_ratio("total_debits", "total_credits", ratio)
     reason = (
@@ -86,15 +91,17 @@ def company_risk_history(
     transactions: DataFrame,
     days: int = 30,
     ratio: float = 2,
+    labels: Labels = Labels(),
 ) -> DataFrame:
     """The high-debits rule replayed on the trailing ``days``, for each day a company traded."""
     sides = ("credits", "debits")
+    has_side = F.col("type").isin(labels.credit, labels.debit)
     daily = (
-        transactions.where(F.col("created_at").isNotNull() & F.col("type").isin(CREDIT, DEBIT))
+        transactions.where(F.col("created_at").isNotNull() & has_side)
         .groupBy("account_id", date_of("created_at").alias("day"))
         .agg(
-            total(amount_of_type(CREDIT)).alias("credits"),
-            total(amount_of_type(DEBIT)).alias("debits"),
+            total(amount_of_type(labels.credit)).alias("credits"),
+            total(amount_of_type(labels.debit)).alias("debits"),
         )
         .join(account_owners(accounts), "account_id")
         .groupBy("company_id", "day")
@@ -143,23 +150,21 @@ def linked_company_groups(companies: DataFrame, accounts: DataFrame) -> DataFram
     A holder links each of their companies to the smallest one, rather than to all the others.
     """
     known = companies.select(F.col("id").alias("company_id"))
-    holdings = accounts.select("company_id", "user_id").dropna()
-    holdings = materialize(lookup(holdings, known, "company_id", "left_semi"))
+    holdings = accounts.select("company_id", "user_id").dropna().distinct()
+    holdings = materialize(lookup(holdings, known, "company_id", "left_semi", skewed_like=accounts))
     hubs = holdings.groupBy("user_id").agg(F.min("company_id").alias("a"))
     edges = lookup(holdings, hubs, "user_id").select("a", F.col("company_id").alias("b"))
     tops = connected_components(edges).withColumnRenamed("id", "company_id")
 
     overdrawn = accounts.where(F.col("balance") < 0).groupBy("company_id").count()
-    members = known.join(tops, "company_id", "left").select(
-        "company_id", F.coalesce("top", "company_id").alias("group_id")
+    members = materialize(
+        known.join(tops, "company_id", "left")
+        .join(overdrawn, "company_id", "left")
+        .select("company_id", F.coalesce("top", "company_id").alias("group_id"), "count")
     )
-    groups = (
-        members.join(overdrawn, "company_id", "left")
-        .groupBy("group_id")
-        .agg(
-            F.count("*").alias("group_size"),
-            null_default(F.sum("count"), 0).alias("group_negative_accounts"),
-        )
+    groups = members.groupBy("group_id").agg(
+        F.count("*").alias("group_size"),
+        null_default(F.sum("count"), 0).alias("group_negative_accounts"),
     )
     return lookup(members, groups, "group_id").select("company_id", *groups.columns)
 

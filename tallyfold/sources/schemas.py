@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql.types import (
@@ -30,6 +31,20 @@ HOLDOUT_START = datetime(2026, 3, 1)
 TRANSACTION_TYPES = (CREDIT, DEBIT) = ("credit", "debit")
 ACCOUNT_STATUSES = (ACTIVE, INACTIVE, SUSPENDED) = ("active", "inactive", "suspended")
 INVOICE_STATUSES = (PAID, PENDING, CANCELLED) = ("paid", "pending", "cancelled")
+# Further values that some jobs act on.
+SETTLED, VOIDED, DRAFT = "settled", "voided", "draft"
+
+
+@dataclass(frozen=True)
+class Labels:
+    """A ledger's own words for a credit, a debit and the active status. They match exactly."""
+
+    credit: str = CREDIT
+    debit: str = DEBIT
+    active: str = ACTIVE
+
+
+PARTNER_LABELS = Labels(credit="credito", debit="debito", active="activa")
 
 
 def schema_of(**columns: DataType) -> StructType:
@@ -69,4 +84,15 @@ SCHEMAS = {
     "invoices": schema_of(id=TEXT, user_id=TEXT, amount=MONEY, status=TEXT, created_at=TIME),
     "payments": schema_of(id=TEXT, invoice_id=TEXT, amount=MONEY, created_at=TIME),
     "seller_sales": schema_of(seller=BIGINT, sales=MONEY),
+    "partner_transactions": schema_of(
+        id=TEXT,
+        account_id=TEXT,
+        amount=MONEY,
+        type=TEXT,
+        status=TEXT,
+        metadata=TEXT,
+        created_at=TIME,
+        recorded_at=TIME,
+    ),
+    "disputes": schema_of(id=TEXT, transaction_id=TEXT, reason=TEXT, created_at=TIME),
 }
