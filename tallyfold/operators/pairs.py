@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.basics import all_present
 from tallyfold.functions.dates import period_number
+from tallyfold.operators.joins import lookup
 from tallyfold.operators.sizing import shuffle_width
 from tallyfold.sources.scratch import materialize
 
@@ -19,8 +20,8 @@ def pairs_within(
 ) -> DataFrame:
     """Every pair of rows with equal, non-null ``keys`` whose times are at most ``gap`` apart.
 
-    ``rows`` has a unique ``id``. The result has the ``keys`` and two structs of ``time`` and
-    ``id``, ``earlier`` and ``later``; the id decides between equal times.
+    ``rows`` has a unique ``id`` and is read more than once. The result has the ``keys`` and two
+    structs of ``time`` and ``id``, ``earlier`` and ``later``; the id decides between equal times.
 
     Time is cut into periods of one ``gap``, and a row meets only its own period and the one
     before. All rows of a period do pair up, so the work stays proportional to the result. Rows
@@ -32,8 +33,9 @@ def pairs_within(
         *keys, time, "id", F.explode(F.array(own_period - 1, own_period)).alias("_period")
     )
     # A hash sorts much faster than the keys, and a collision only lets a lone row into the join.
-    crowd = F.count("*").over(Window.partitionBy(F.xxhash64(*keys, "_period")))
-    meetings = materialize(visits.withColumn("_crowd", crowd).where(F.col("_crowd") > 1))
+    visits = visits.withColumn("_place", F.xxhash64(*keys, "_period"))
+    crowds = visits.groupBy("_place").agg(F.count("*").alias("_crowd")).where(F.col("_crowd") > 1)
+    meetings = materialize(lookup(visits, materialize(crowds), "_place"))
 
     blocks = F.ceil(F.col("_crowd") / block_rows)
     cell = [*keys, "_period", "_earlier_block", "_later_block"]

@@ -11,6 +11,7 @@ from tallyfold.functions.dates import date_of, microseconds_between
 from tallyfold.operators.copies import drop_copies
 from tallyfold.operators.pairs import pairs_within
 from tallyfold.sources.ledger import Ledger
+from tallyfold.sources.scratch import materialize
 
 
 def same_day_groups(transactions: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def duplicate_transactions(transactions: DataFrame) -> DataFrame:
 def repeated_charge_pairs(transactions: DataFrame, hours: float = 24) -> DataFrame:
     """Pairs of different transactions of one account, customer and amount within ``hours``."""
     keys = ("account_id", "customer_id", "amount")
-    charges = drop_copies(transactions, *keys, "created_at")
+    charges = materialize(drop_copies(transactions, *keys, "created_at"))
     gap = microseconds_between("earlier.created_at", "later.created_at")
     return pairs_within(charges, keys, "created_at", timedelta(hours=hours)).select(
         F.col("earlier.id").alias("earlier_id"),
