@@ -14,7 +14,7 @@ from tallyfold.operators.copies import drop_copies
 from tallyfold.operators.joins import lookup
 from tallyfold.operators.windows import Measure, with_running
 from tallyfold.sources.ledger import Ledger
-from tallyfold.sources.schemas import CANCELLED, EXPORT_TIME, PAID, PENDING
+from tallyfold.sources.schemas import CANCELLED, DRAFT, EXPORT_TIME, PAID, PENDING
 from tallyfold.sources.scratch import materialize
 
 
@@ -119,10 +119,12 @@ def receivables_aging(
 def receivables_rollforward(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """For each month with any activity, what was owed at its start and end, invoiced and paid.
 
-    Cancelled and undated invoices are left out with their payments, as are undated payments.
+    Nothing is owed on a draft, which has not been sent, or on a cancelled invoice. These and
+    undated invoices are left out with their payments, as are undated payments.
     """
     is_dated = F.isnotnull("created_at")
-    issued = invoices.where(is_dated & ~F.col("status").eqNullSafe(CANCELLED))
+    is_owed = F.isnull("status") | ~F.col("status").isin(CANCELLED, DRAFT)
+    issued = invoices.where(is_dated & is_owed)
     issued_ids = issued.select(F.col("id").alias("invoice_id"))
     received = lookup(payments.where(is_dated), issued_ids, "invoice_id", "left_semi")
     entries = issued.select("id", "created_at", F.col("amount").alias("invoiced")).unionByName(

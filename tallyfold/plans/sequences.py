@@ -73,11 +73,15 @@ def earlier_transactions_summary(transactions: DataFrame) -> DataFrame:
 
 
 def account_previous_transaction(transactions: DataFrame) -> DataFrame:
-    """Each transaction with the amount of, and the time since, the one before it on its account."""
+    """Each transaction with the amount of, and the time since, the one before it on its account.
+
+    A transaction without an account has none before it.
+    """
 
     def previous(window: WindowSpec) -> dict[str, Column]:
         gap = microseconds_between(F.lag("created_at").over(window), "created_at")
-        return {"previous_amount": F.lag("amount").over(window), "gap_microseconds": gap}
+        columns = {"previous_amount": F.lag("amount").over(window), "gap_microseconds": gap}
+        return {name: F.when(F.isnotnull("account_id"), value) for name, value in columns.items()}
 
     rows = transactions.select("id", "account_id", "created_at", "amount")
     return with_trailing(rows, previous, reach=1, order_by=TIME_ORDER, partition_by=["account_id"])

@@ -1,5 +1,5 @@
 WITH issued AS (
-    FROM invoices WHERE created_at IS NOT NULL AND status IS DISTINCT FROM 'cancelled'
+    FROM invoices WHERE created_at IS NOT NULL AND coalesce(status, '') NOT IN ('cancelled', 'draft')
 ), entries AS (
     SELECT created_at, amount AS billed, 0 AS received FROM issued
     UNION ALL
