@@ -9,8 +9,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MIN_ROWS_PER_OUTCOME = 5
-
 
 def log_odds(successes: Column, trials: Column) -> Column:
     """The log odds of a success, drawn towards even by one imagined trial of each outcome."""
@@ -22,12 +20,12 @@ def with_probability(
 ) -> DataFrame:
     """Add the probability of ``outcome``, from a logistic regression fitted to ``training``.
 
-    The ``features`` must be finite and not null. With too few examples of either outcome to fit,
-    every row gets the smoothed share of the training rows.
+    The ``features`` must be finite and not null. If an outcome never occurs, there is nothing to
+    fit, and every row gets the smoothed share of the training rows.
     """
     vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
     examples, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
-    if min(positives, examples - positives) < _MIN_ROWS_PER_OUTCOME:
+    if positives in (0, examples):
         return rows.withColumn(name, F.lit((positives + 1) / (examples + 2)))
 
     # The penalty weighs as much as a few rows: it steadies a small ledger and fades in a large one.

@@ -32,6 +32,9 @@ def predict_company_high_debits(
 
     ``high_debits`` is what the ledger shows for the ``days`` from ``cutoff``; the probability
     never depends on it. Every company with an account gets a row, with or without a history.
+
+    ``training_snapshots`` bounds the labelled rows: the model learns from each company as it stood
+    before each of that many periods of ``days`` up to ``cutoff``. The features use all history.
     """
     measures = ("credits", "debits", "uses", "debit_uses")
     periods = (

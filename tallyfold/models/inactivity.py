@@ -23,6 +23,9 @@ def predict_account_inactivity(
     """How likely each used account is to go ``days`` from ``cutoff`` without a transaction.
 
     ``inactive`` is what the ledger shows for those days; the probability never depends on it.
+
+    ``training_snapshots`` bounds the labelled rows: the model learns from each account as it stood
+    before each of that many periods of ``days`` up to ``cutoff``. The features use all history.
     """
     day = F.datediff("created_at", instant(cutoff))
     periods = (

@@ -14,11 +14,12 @@ from tallyfold.sources.ledger import Ledger
 from tallyfold.sources.schemas import HOLDOUT_START
 from tallyfold.sources.scratch import materialize
 
-_HISTORY_DAYS = 364
-_HALF_LIFE_DAYS = 28
+# A day's weight in the current level is near 1 until about this age, and then fades quickly.
+_RECENT_DAYS = 30
+# The last days of a month are counted from its end, as months differ in length.
 _MONTH_END_DAYS = 2
-# A day above this many busy days is a burst, such as a bulk import, and counts as one busy day.
-_BURST_LIMIT = 3
+# Keeps a day of the month meaningful on a weekday that is usually idle.
+_IDLE_FACTOR = 0.01
 
 
 def forecast_industry_daily_volume(
@@ -30,14 +31,12 @@ def forecast_industry_daily_volume(
 ) -> DataFrame:
     """Each industry's forecast and actual number of transactions on the ``days`` from ``cutoff``.
 
-    A forecast is the industry's recent share of all transactions, times the volume that the ledger
-    usually has on such a day. Small industries thereby borrow the rhythm of the whole ledger.
+    A forecast is the ledger's current level, times the rhythm of such a day in all of its history,
+    times the industry's recent share. Small industries thereby borrow the rhythm of the whole
+    ledger. Level and rhythm are medians and the share is a mean of daily shares, so a lasting
+    change is followed and a single burst is not, although no count is capped.
     """
-    start = date_of(instant(cutoff))
-    offset = F.col("offset")
-    past_count = F.when(offset < 0, F.col("actual_count"))
-    busy_day = F.percentile_approx(past_count, 0.95).over(Window.partitionBy("industry"))
-    is_burst = past_count > _BURST_LIMIT * busy_day
+    start, offset = date_of(instant(cutoff)), F.col("offset")
     counts = materialize(
         transactions.groupBy("account_id", F.datediff("created_at", start).alias("offset"))
         .count()
@@ -45,55 +44,70 @@ def forecast_industry_daily_volume(
         .join(account_industries(companies, accounts).dropna(), "account_id")
         .groupBy("industry", "offset")
         .agg(F.sum("count").alias("actual_count"))
-        .withColumn("damped_count", F.when(is_burst, busy_day).otherwise(past_count))
     )
     past = counts.where(offset < 0)
-    history = min(_HISTORY_DAYS, past.agg(F.max(-offset)).first()[0] or 1)
+    history = past.agg(F.max(-offset)).first()[0] or 1
     calendar = counts.sparkSession.range(-history, days, numPartitions=1).select(
         F.col("id").cast("int").alias("offset"), F.date_add(start, offset).alias("day")
     )
-
-    weight = F.pow(0.5, -offset / _HALF_LIFE_DAYS)
-    recent_volume = F.sum(F.when(offset < 0, weight * F.col("usual"))).over(Window.partitionBy())
-    # The rhythm has one row per day of the calendar above, so it is safe to broadcast.
-    rhythm = _with_usual_volume(calendar, past).select(
-        "offset", "day", F.try_divide("usual", recent_volume).alias("rhythm")
+    volumes = past.groupBy("offset").agg(F.sum("actual_count").alias("volume"))
+    daily = calendar.join(volumes, "offset", "left").withColumn(
+        "volume", F.when(offset < 0, null_default("volume", 0))
     )
+    # This has one row per day of the calendar, so it is safe to broadcast.
+    ledger = F.broadcast(_with_level(_with_rhythm(daily)))
     return (
-        past.groupBy("industry")
-        .agg(F.sum(weight * F.col("damped_count")).alias("level"))
+        past.join(ledger, "offset")
+        .groupBy("industry")
+        .agg(F.sum(F.col("say") * F.col("actual_count") / F.col("volume")).alias("share"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .join(F.broadcast(rhythm), "offset")
+        .join(ledger, "offset")
         .join(counts, ["industry", "offset"], "left")
         .select(
             "industry",
             "day",
             null_default("actual_count", 0).alias("actual_count"),
-            null_default(F.col("level") * F.col("rhythm"), 0.0).alias("forecast_count"),
+            null_default(F.col("share") * F.col("expected"), 0.0).alias("forecast_count"),
         )
     )
 
 
-def _with_usual_volume(calendar: DataFrame, past: DataFrame) -> DataFrame:
-    """Add each day's ``usual`` volume: its weekday's mean, adjusted for the rush at month's end.
+def _with_rhythm(daily: DataFrame) -> DataFrame:
+    """Add each day's ``rhythm``: its usual volume relative to the month around it.
 
-    The windows here run over the calendar, which has one row per day.
+    The windows here and in ``_with_level`` run over the calendar, which has one row per day.
     """
-    totals = past.groupBy("offset").agg(F.sum("damped_count").alias("volume"))
-    is_past = F.col("offset") < 0
-    same_weekday = Window.partitionBy(F.dayofweek("day"))
-    same_phase = Window.partitionBy(F.datediff(F.last_day("day"), "day") < _MONTH_END_DAYS)
-    weekday_mean = F.coalesce(
-        F.avg("volume").over(same_weekday), F.avg("volume").over(Window.partitionBy())
-    )
-    adjustment = F.try_divide(
-        F.sum("volume").over(same_phase), F.sum(F.when(is_past, F.col("usual"))).over(same_phase)
+    around = Window.orderBy("offset").rowsBetween(-15, 15)
+    to_month_end = F.datediff("day", F.last_day("day"))
+    phase = F.when(to_month_end > -_MONTH_END_DAYS, to_month_end).otherwise(F.day("day"))
+    same_weekday, same_phase = Window.partitionBy(F.dayofweek("day")), Window.partitionBy(phase)
+    weekday = null_default(F.median("relative").over(same_weekday), 1.0) + _IDLE_FACTOR
+    # A day of the month has few examples, so its effect counts only as far as it beats their noise.
+    effect = F.median("unexplained").over(same_phase) - 1
+    noise = F.try_divide(
+        (3 * F.median(F.abs(F.col("unexplained") - 1)).over(Window.partitionBy())) ** 2,
+        F.count("unexplained").over(same_phase) - 1,
     )
+    credible = null_default(F.try_divide(effect**3, effect**2 + noise), 0.0)
     return (
-        calendar.join(totals, "offset", "left")
-        .withColumn("volume", F.when(is_past, null_default("volume", 0)))
-        .withColumn("usual", weekday_mean)
-        .withColumn("usual", F.col("usual") * null_default(adjustment, 1.0))
+        daily.withColumn("relative", F.try_divide("volume", F.avg("volume").over(around)))
+        .withColumn("weekday", weekday)
+        .withColumn("unexplained", F.col("relative") / F.col("weekday"))
+        .withColumn("rhythm", F.col("weekday") * (1 + credible))
+    )
+
+
+def _with_level(daily: DataFrame) -> DataFrame:
+    """Each day's ``expected`` volume at the current level, and its ``say`` in the shares."""
+    every_day, volume = Window.partitionBy(), F.col("volume")
+    weight = F.col("rhythm") / (1 + (F.col("offset") / _RECENT_DAYS) ** 8)
+    level = F.percentile(F.try_divide(volume, "rhythm"), 0.5, F.round(weight * 1e6).cast("bigint"))
+    return daily.select(
+        "offset",
+        "day",
+        volume,
+        (level.over(every_day) * F.col("rhythm")).alias("expected"),
+        F.try_divide(weight, F.sum(F.when(volume > 0, weight)).over(every_day)).alias("say"),
     )
 
 
