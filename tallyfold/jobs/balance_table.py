@@ -4,63 +4,80 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.money import signed_amount, total, total_or_zero
-from tallyfold.jobs.progress import position_after, recorded_since
-from tallyfold.operators.copies import drop_copies
+from tallyfold.jobs.progress import catch_up, recorded_in
+from tallyfold.operators.copies import not_yet_stored
 from tallyfold.sources.ledger import Ledger
-from tallyfold.sources.schemas import BIGINT, MONEY_TOTAL, TEXT, TIME, schema_of
-from tallyfold.sources.scratch import job_folder, materialize
-from tallyfold.sources.store import KeyedTable
+from tallyfold.sources.schemas import BIGINT, MONEY, MONEY_TOTAL, TEXT, TIME, Labels, schema_of
+from tallyfold.sources.scratch import cached, job_folder
+from tallyfold.sources.store import KeyedTable, MonthlyTable
 
 # By default, the last two months of the export each form a batch after the initial load.
 BATCH_ENDS = (datetime(2026, 2, 1), datetime(2026, 3, 1))
-_SCHEMA = schema_of(
+_BALANCE = schema_of(
     account_id=TEXT, balance=MONEY_TOTAL, txn_count=BIGINT, last_transaction_at=TIME
 )
+_ENTRY = schema_of(
+    id=TEXT, account_id=TEXT, movement=MONEY, created_at=TIME, recorded_at=TIME, batch=BIGINT
+)
 
 
-def balance_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table of signed balances in ``folder``, with one row per account."""
-    return KeyedTable(spark, folder, _SCHEMA, key=["account_id"])
+class BalanceTable(KeyedTable):
+    """Signed balances, one row per account, with a log of the transactions that they count.
 
+    The log makes a copy count once, whenever it comes. A batch is logged first and then folded into
+    the balances from the log, so after a stop between the two the next batch finishes both.
+    """
 
-def apply_new_transactions(
-    table: KeyedTable, transactions: DataFrame, before: datetime | None = None
-) -> None:
-    """Merge in the rows recorded since the last batch and ``before`` a time, if one is given.
+    def __init__(self, spark: SparkSession, folder: str, labels: Labels = Labels()) -> None:
+        super().__init__(spark, folder, _BALANCE, key=["account_id"])
+        self._log = MonthlyTable(spark, f"{folder}/_counted", _ENTRY, "recorded_at")
+        self._labels = labels
 
-    Only the accounts in the batch are written. Copies share their ``recorded_at``, so they fall
-    into one batch and count once.
-    """
-    batch = recorded_since(transactions, table.position(), before)
-    changes = materialize(
-        drop_copies(batch, "account_id", "amount", "type", "created_at", "recorded_at")
-        .where(F.isnotnull("account_id"))
-        .groupBy("account_id")
-        .agg(
-            total_or_zero(signed_amount()).alias("balance"),
+    def apply(self, batch: DataFrame) -> None:
+        """Count the rows of ``batch`` that are not counted yet. Only their accounts are written."""
+        number, folded = self._log.version(), self.position()
+        entries = batch.where(F.isnotnull("account_id")).withColumns(
+            {"movement": signed_amount(self._labels), "batch": F.lit(number).cast(BIGINT)}
+        )
+        # A copy has the ``recorded_at`` of its original, so only the batch's days are searched.
+        unseen = not_yet_stored(entries.select(*_ENTRY.names), self._log.read_around(entries))
+        self._log.append(unseen, number)
+
+        pending = self._log.read().where(F.col("batch") > (-1 if folded is None else folded))
+        movements = pending.groupBy("account_id").agg(
+            total_or_zero("movement").alias("balance"),
             F.count("*").alias("txn_count"),
             F.max("created_at").alias("last_transaction_at"),
-            F.max("recorded_at").alias("recorded_at"),
         )
-    )
-    merged = table.combined_with(
-        changes.drop("recorded_at"), balance=total, txn_count=F.sum, last_transaction_at=F.max
-    )
-    table.upsert(merged, position_after(changes))
+        with cached(movements):
+            folding = {"balance": total, "txn_count": F.sum, "last_transaction_at": F.max}
+            self.upsert(self.combined_with(movements, **folding), number)
 
 
 def upsert_account_balances(
-    transactions: DataFrame, folder: str, batch_ends: Sequence[datetime] = BATCH_ENDS
+    transactions: DataFrame,
+    folder: str,
+    batch_ends: Sequence[datetime] = BATCH_ENDS,
+    labels: Labels = Labels(),
 ) -> DataFrame:
-    """Apply the unapplied transactions to the stored balances batch by batch, and return them."""
-    table = balance_table(transactions.sparkSession, folder)
-    for before in (*batch_ends, None):
-        apply_new_transactions(table, transactions, before)
+    """Bring the stored balances up to date with ``transactions``, and return them.
+
+    The first run takes them in batches, cut at ``batch_ends`` by the time of recording. A later run
+    reads only the new files, unless an old one was rewritten.
+    """
+    table = BalanceTable(transactions.sparkSession, folder, labels)
+
+    def apply_every_batch() -> None:
+        for period in pairwise([None, *batch_ends, None]):
+            table.apply(transactions.where(recorded_in(period)))
+
+    catch_up(table, transactions, table.apply, apply_every_batch)
     return table.read()
 
 

@@ -1,32 +1,90 @@
-"""Tracks how far through the ledger an incremental job has got, by ``recorded_at``.
+"""Keeps a stored table in step with its source, by a record of the source files it has taken.
 
-The ledger stamps a row when it stores it, so a late transaction still has a fresh stamp, and a
-re-sent copy has that of its original. A table's position is the first microsecond not yet taken.
+Nothing in a row proves that it is stored: a later delivery can carry any ``recorded_at``. A file
+with the same name, size and modification time does. The record is written after the table and names
+the table's version, so a job that stops in between finds no record and checks the rows themselves.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from datetime import datetime
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.dates import EPOCH, MICROSECOND, instant
+from tallyfold.functions.dates import instant
+from tallyfold.sources.schemas import BIGINT, TEXT, schema_of
+from tallyfold.sources.store import StoredTable
 
-START = (datetime.min - EPOCH) // MICROSECOND
+_FILE = schema_of(path=TEXT, size=BIGINT, modified=BIGINT)
 
+# The times from which, and before which, the rows of a delivery were recorded. None is no bound.
+Period = tuple[datetime | None, datetime | None]
+ALL_TIME = (None, None)
 
-def recorded_since(
-    transactions: DataFrame, position: int | None, before: datetime | None = None
-) -> DataFrame:
-    """The rows recorded from ``position`` on and ``before`` a time. None leaves that end open."""
-    recorded_at = F.col("recorded_at")
-    if position is not None:
-        transactions = transactions.where(recorded_at >= instant(EPOCH) + position * MICROSECOND)
-    return transactions if before is None else transactions.where(recorded_at < instant(before))
 
+def recorded_in(period: Period) -> Column:
+    """Whether a row was recorded in ``period``."""
+    (start, end), recorded_at = period, F.col("recorded_at")
+    has_begun = F.lit(True) if start is None else recorded_at >= instant(start)
+    return has_begun if end is None else has_begun & (recorded_at < instant(end))
 
-def position_after(rows: DataFrame) -> int:
-    """The position just past the last recorded of ``rows``, or ``START`` if there are none."""
-    newest = rows.agg(F.max("recorded_at")).first()[0]
-    return START if newest is None else (newest - EPOCH) // MICROSECOND + 1
+
+class SourceRecord:
+    """The files of ``source`` as they are now, against those on record in a table's ``folder``."""
+
+    def __init__(self, source: DataFrame, folder: str) -> None:
+        self._files = _list_files(source)
+        self._record = StoredTable(source.sparkSession, f"{folder}/_source_files", _FILE)
+
+    def new_files(self, version: int) -> list[str] | None:
+        """The files added since ``version`` was recorded; None if it was not, or any changed."""
+        if self._files is None or self._record.position() != version:
+            return None
+        taken = set(map(tuple, self._record.read().collect()))
+        return [path for path, _, _ in self._files - taken] if taken <= self._files else None
+
+    def save(self, version: int) -> None:
+        """Record that the table at ``version`` reflects all the files."""
+        if self._files:
+            files = pa.table(list(zip(*self._files)), names=_FILE.names)
+            self._record.replace(self._record.spark.createDataFrame(files).coalesce(1), version)
+
+
+def catch_up(
+    table: StoredTable,
+    source: DataFrame,
+    add: Callable[[DataFrame], None],
+    reconcile: Callable[[], None],
+) -> None:
+    """Do as little as brings ``table`` up to date with ``source``.
+
+    That is nothing, or to ``add`` the rows of the new files. If the record cannot tell what is new,
+    ``reconcile`` must reach the right result from any state of the table.
+    """
+    record = SourceRecord(source, table.folder)
+    new_files = record.new_files(table.version())
+    if new_files is None:
+        reconcile()
+    elif new_files:
+        add(source.where(F.col("_metadata.file_path").isin(new_files)))
+    else:
+        return
+    record.save(table.version())
+
+
+def _list_files(source: DataFrame) -> set[tuple[str, int, int]] | None:
+    """The files behind ``source``, without opening them; None unless it is all of their rows."""
+    plan = source._jdf.queryExecution().optimizedPlan()
+    if plan.nodeName() == "Project" and plan.outputSet().subsetOf(plan.inputSet()):
+        plan = plan.child()
+    if plan.nodeName() != "LogicalRelation" or not (addresses := source.inputFiles()):
+        return None
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(address)) for address in addresses]
+    files = source.sparkSession.read.format("binaryFile").load(paths)
+    modified = F.unix_micros("_metadata.file_modification_time")
+    return set(map(tuple, files.select("_metadata.file_path", "length", modified).collect()))

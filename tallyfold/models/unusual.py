@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.functions import documents
 from tallyfold.functions.basics import null_default
 from tallyfold.operators.copies import drop_copies
 from tallyfold.operators.joins import lookup
+from tallyfold.operators.json_fields import with_fields
+from tallyfold.operators.windows import with_ntile
 from tallyfold.sources.ledger import Ledger
 from tallyfold.sources.scratch import materialize
 
@@ -29,9 +30,9 @@ def unusual_transaction_scores(transactions: DataFrame) -> DataFrame:
     vouch for itself, and ``score`` is their sum. An account with little history is judged mostly
     by the whole ledger. A missing amount or time adds nothing, and copies give one row.
     """
-    channel = documents.as_string(documents.field(documents.parse("metadata"), "channel"))
+    with_channel = with_fields(transactions, "metadata", {"channel": ("channel", "string")})
     shown = ("account_id", "amount", "created_at", "channel")
-    rows = materialize(drop_copies(transactions.withColumn("channel", channel), *shown))
+    rows = materialize(drop_copies(with_channel, *shown))
     rows = rows.withColumns(
         {"size": F.log1p(F.abs("amount")), "band": F.floor(F.hour("created_at") / _BAND_HOURS)}
     )
@@ -51,6 +52,28 @@ def unusual_transaction_scores(transactions: DataFrame) -> DataFrame:
     )
 
 
+def unusual_score_dispute_rates(
+    transactions: DataFrame, disputes: DataFrame, bands: int = 20, reason: str = "unauthorised"
+) -> DataFrame:
+    """How many transactions were disputed for ``reason`` in each band of scores, the highest first.
+
+    The bands are equally large, so the result shows what a review of the top scores would catch and
+    at which score to draw the line. A transaction disputed twice counts once.
+    """
+    scores = materialize(unusual_transaction_scores(transactions).select("id", "score"))
+    claims = disputes.where(F.col("reason") == reason).groupBy("transaction_id").count()
+    return (
+        with_ntile(scores, "band", bands, ["score", "id"], reverse=True)
+        .join(claims.withColumnRenamed("transaction_id", "id"), "id", "left")
+        .groupBy("band")
+        .agg(
+            F.min("score").alias("lowest_score"),
+            F.count("*").alias("txn_count"),
+            F.count("count").alias("disputed_count"),
+        )
+    )
+
+
 def _profiles(rows: DataFrame) -> tuple[DataFrame, Row]:
     """The counts and sums behind the habits: per account and channel, and for the whole ledger."""
     per_channel = materialize(
@@ -71,7 +94,8 @@ def _profiles(rows: DataFrame) -> tuple[DataFrame, Row]:
     channels = per_channel.groupBy("channel").agg(F.sum("rows").alias("channel_overall"))
     profiles = per_channel.select("account_id", "channel", F.col("rows").alias("channel_rows"))
     profiles = lookup(profiles, channels, "channel", match_nulls=True)
-    return lookup(profiles, per_account, "account_id", match_nulls=True), overall
+    whole = lookup(profiles, per_account, "account_id", match_nulls=True, skewed_like=per_channel)
+    return materialize(whole), overall
 
 
 def _amount_surprise(overall: Row) -> Column:
@@ -100,5 +124,12 @@ def _rarity(alike: Column, rows: Column, overall_share: Column) -> Column:
 
 
 def unusual_transaction_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders the transactions by how much they deserve a second look."""
+    """Scores each transaction by how much it deserves a second look."""
     return unusual_transaction_scores(Ledger(spark, data_dir).transactions)
+
+
+def unusual_score_dispute_rates_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Shows how well high scores point to the partner transactions that holders later dispute."""
+    ledger = Ledger(spark, data_dir)
+    partner, disputes = ledger.read("partner_transactions"), ledger.read("disputes")
+    return unusual_score_dispute_rates(partner, disputes, **options)

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyfold.operators.joins import lookup
+from tallyfold.sources.scratch import materialize
 
 
 def drop_copies(rows: DataFrame, *columns: str) -> DataFrame:
@@ -24,3 +28,16 @@ def not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     incoming = rows.dropDuplicates(["id"])
     known = stored.select("id").join(rows.select("id").distinct(), "id", "left_semi")
     return incoming.join(known, "id", "left_anti")
+
+
+def beyond_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows`` without as many copies of each ``id`` as the much larger ``stored`` holds."""
+    ids = materialize(rows.groupBy("id").agg(F.count("*").alias("_sent")))
+    held = lookup(stored.select("id"), ids, "id").groupBy("id", "_sent").count()
+    lacking = materialize(held.select("id", (F.col("_sent") - F.col("count")).alias("_lacking")))
+    if lacking.isEmpty():
+        return rows
+    unknown = lookup(rows, lacking, "id", "left_anti")
+    short = drop_copies(lookup(rows, lacking.where(F.col("_lacking") > 0), "id"))
+    further = short.withColumn("_lacking", F.explode(F.sequence(F.lit(1), "_lacking")))
+    return materialize(unknown.unionByName(further.drop("_lacking")).select(*rows.columns))

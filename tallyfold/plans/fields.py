@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.functions import documents, text
+from tallyfold.functions import text
 from tallyfold.functions.basics import null_default
 from tallyfold.functions.dates import date_of, extract, truncate
 from tallyfold.functions.money import per_unit
+from tallyfold.operators.json_fields import with_fields, with_match
 from tallyfold.sources.ledger import Ledger
 
 # The ledger's own wording for a nameless account and for an extended memo.
@@ -18,6 +20,12 @@ NAMELESS_ACCOUNT = "Sin nombre"
 MEMO_SUFFIX = " concatenado"
 
 RECURRING_CARD_CHARGE = {"channel": "card", "attempt": 1, "tags": ["recurring"]}
+COMMON_FIELDS = {
+    "channel_json": ("channel", "json"),
+    "channel_text": ("channel", "text"),
+    "note_text": ("note", "text"),
+    "device_json": ("device", "json"),
+}
 
 
 def transaction_calendar_fields(transactions: DataFrame) -> DataFrame:
@@ -77,22 +85,17 @@ def transaction_codes_as_integers(transactions: DataFrame, strict: bool = False)
     return coded.withColumn("malformed", F.isnotnull("code") & F.isnull("code_value"))
 
 
-def metadata_fields(transactions: DataFrame) -> DataFrame:
-    """The channel, note and device in each transaction's metadata, as JSON or as text."""
-    parsed = transactions.select("id", documents.parse("metadata").alias("document"))
-    return parsed.select(
-        "id",
-        documents.as_json(documents.field("document", "channel")).alias("channel_json"),
-        documents.as_text(documents.field("document", "channel")).alias("channel_text"),
-        documents.as_text(documents.field("document", "note")).alias("note_text"),
-        documents.as_json(documents.field("document", "device")).alias("device_json"),
-    )
+def metadata_fields(
+    transactions: DataFrame, fields: Mapping[str, tuple[str, str]] = COMMON_FIELDS
+) -> DataFrame:
+    """A column for each of ``fields``: a top-level key of the metadata, as JSON or as text."""
+    extracted = with_fields(transactions.select("id", "metadata"), "metadata", fields)
+    return extracted.select("id", *(F.col(f"`{name}`") for name in fields))
 
 
 def metadata_contains(transactions: DataFrame, pattern: Any = RECURRING_CARD_CHARGE) -> DataFrame:
     """Whether each transaction's metadata contains ``pattern``; null if absent or malformed."""
-    matches = documents.contains(documents.parse("metadata"), pattern)
-    return transactions.select("id", matches.alias("matches"))
+    return with_match(transactions, "matches", "metadata", pattern).select("id", "matches")
 
 
 def transaction_calendar_fields_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +128,9 @@ def transaction_codes_as_integers_query(spark: SparkSession, data_dir: str, **op
     return transaction_codes_as_integers(Ledger(spark, data_dir).transactions, **options)
 
 
-def metadata_fields_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def metadata_fields_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Brings the commonly used metadata out into columns."""
-    return metadata_fields(Ledger(spark, data_dir).transactions)
+    return metadata_fields(Ledger(spark, data_dir).transactions, **options)
 
 
 def metadata_contains_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:

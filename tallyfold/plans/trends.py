@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyfold.functions import documents
 from tallyfold.functions.basics import ascending
 from tallyfold.functions.dates import extract, month_number, month_start, truncate
 from tallyfold.functions.money import percent_change, total, total_or_zero
 from tallyfold.operators.joins import lookup
+from tallyfold.operators.json_fields import with_fields
 from tallyfold.sources.ledger import Ledger
 
 
@@ -58,11 +58,11 @@ def account_month_subtotals(transactions: DataFrame) -> DataFrame:
 
 def channel_activity_by_weekday_hour(transactions: DataFrame) -> DataFrame:
     """When each payment channel named in the metadata is used, by weekday and hour."""
-    channel = documents.as_string(documents.field(documents.parse("metadata"), "channel"))
+    dated = transactions.where(F.isnotnull("created_at"))
     return (
-        transactions.where(F.isnotnull("created_at"))
+        with_fields(dated, "metadata", {"channel": ("channel", "string")})
         .select(
-            channel.alias("channel"),
+            "channel",
             extract("created_at", "day_of_week").alias("day_of_week"),
             extract("created_at", "hour").alias("hour"),
             "amount",

@@ -1,0 +1,29 @@
+"""Hash buckets as folders, so that a lookup opens only the part of a table that can hold its keys.
+
+A bucket's name, such as ``3_of_8``, says how many buckets its write has. A small write can thus use
+few folders and a large one many, within one table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BUCKET = "bucket"
+# Each count divides the next.
+_COUNTS = (8, 64, 512, 4096)
+
+
+def bucket_name(key: Sequence[str], tasks: int) -> Column:
+    """The bucket of each row's ``key``, in a write that keeps this many ``tasks`` busy."""
+    count = max((count for count in _COUNTS if count <= tasks), default=_COUNTS[0])
+    return F.concat(F.pmod(F.hash(*key), count).cast("string"), F.lit(f"_of_{count}"))
+
+
+def in_buckets_of(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Whether a stored row lies in a bucket that can hold the ``key`` of one of ``rows``."""
+    finest = rows.agg(F.collect_set(F.pmod(F.hash(*key), _COUNTS[-1]))).first()[0]
+    names = {f"'{number % count}_of_{count}'" for number in finest for count in _COUNTS}
+    return F.expr(f"{BUCKET} IN ({', '.join(sorted(names))})") if names else F.lit(False)

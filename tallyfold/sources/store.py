@@ -1,9 +1,9 @@
 """Parquet result tables that can be replaced, extended and updated safely.
 
-Every write goes to a new subfolder and counts only once Spark has marked it with ``_SUCCESS``.
-A job that stops halfway therefore leaves the table as it was, and readers are never disturbed.
-Nothing is deleted here: ``stale_folders`` tells a retention job what is no longer needed.
-A table has one writer at a time.
+Every write goes to a new subfolder and counts only once Spark has marked it with ``_SUCCESS``, so a
+job that stops halfway leaves the table as it was. A finished write then takes the folders that it
+supersedes out of sight. It deletes only those that the same table object wrote; what an earlier run
+left is kept under ``_replaced``, which Parquet readers skip. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,19 +17,28 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
+from tallyfold.sources.buckets import BUCKET, bucket_name, in_buckets_of
+from tallyfold.sources.schemas import TEXT
 from tallyfold.sources.scratch import hadoop_path
 
+# This many appended parts of one size are merged into one of the next size.
+MERGE_EVERY = 8
+
 _WRITE = "write"
+_REPLACED = "_replaced"
 _KEPT = "_kept"
 _MONTH = "year_month"
-_FOLDER_NAME = re.compile(rf"/{_WRITE}=(\d+)_(full|part)_(-?\d+)_[0-9a-f]+$")
+_DAY = "year_month_day"
+_FOLDER_NAME = re.compile(rf"{_WRITE}=(\d+)_from(\d+)_at(-?\d+)_[0-9a-f]+$")
 
 
 class _Write(NamedTuple):
+    """A folder that stands for the writes from ``first`` to ``number``; from 0, for the table."""
+
     number: int
-    full: bool
+    first: int
     position: int
-    folder: str
+    name: str
 
 
 class StoredTable:
@@ -40,6 +49,9 @@ class StoredTable:
     With a ``schema``, the table can be read even while it is empty.
     """
 
+    # The columns that ``_arrange`` adds so that lookups can skip data.
+    _helpers: Sequence[StructField] = ()
+
     def __init__(
         self,
         spark: SparkSession,
@@ -49,14 +61,20 @@ class StoredTable:
     ) -> None:
         self.spark = spark
         self.folder = folder
-        self._schema = schema
+        self._schema = schema and StructType([*schema, *self._helpers, StructField(_WRITE, TEXT)])
         self._partition_by = partition_by
+        self._own_writes: set[str] = set()
 
     def position(self) -> int | None:
         """The position of the latest finished write, or None if there is none."""
         writes = self._live_writes()
         return writes[-1].position if writes else None
 
+    def version(self) -> int:
+        """A number that every finished write raises, 0 at first."""
+        writes = self._live_writes()
+        return writes[-1].number if writes else 0
+
     def has_reached(self, position: int) -> bool:
         """Whether the input up to ``position`` is stored already."""
         reached = self.position()
@@ -64,19 +82,30 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, position: int = 0) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, "full", position)
+        self._write(rows, 0, position)
 
-    def append(self, rows: DataFrame, position: int) -> None:
-        """Add ``rows``, unless ``position`` is stored already."""
-        if not self.has_reached(position):
-            self._write(rows, "part", position)
+    def append(self, rows: DataFrame, position: int | None = None) -> None:
+        """Add ``rows``, unless ``position`` is stored already. By default it is the next one.
+
+        Recent parts are merged as digits carry in counting. So the folders, and the times that a
+        row is rewritten, grow only with the logarithm of the appends. The first write stays put.
+        """
+        live = self._live_writes()
+        if position is None:
+            position = live[-1].position + 1 if live else 0
+        elif live and live[-1].position >= position:
+            return
+        if due := _due_for_merging(live[1:]):
+            self._write(self._merge(self._scan(due), rows), due[0].first, position)
+        else:
+            self._write(rows, live[-1].number + 1 if live else 0, position)
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
-        rows = self._scan(self.live_folders()).drop(_WRITE)
-        if _KEPT in rows.columns:
+        """The table as it is now. The DataFrame is valid until its folders are superseded."""
+        stored = self._scan(self._live_writes())
+        if _KEPT in stored.columns:
             raise TypeError(f"{self.folder} holds changes by key; open it as a KeyedTable")
-        return rows
+        return self._plain(stored)
 
     def compact(self) -> None:
         """Rewrite the table as one write. Its job must be stopped meanwhile."""
@@ -86,50 +115,87 @@ class StoredTable:
             self.replace(self.read(), position)
 
     def live_folders(self) -> list[str]:
-        """The folders that make up the table, oldest first, for readers outside this library."""
-        return [write.folder for write in self._live_writes()]
+        """The folders that make up the table, oldest first."""
+        return [f"{self.folder}/{write.name}" for write in self._live_writes()]
 
     def stale_folders(self) -> list[str]:
-        """The folders of replaced or abandoned writes. A write under way is not among them."""
-        live = self._live_writes()
-        return [
-            write.folder
-            for write in self._find_writes(marker="")
-            if live and write not in live and write.number <= live[-1].number
-        ]
-
-    def _find_writes(self, marker: str) -> list[_Write]:
-        file_system, pattern = hadoop_path(self.spark, f"{self.folder}/{_WRITE}=*{marker}")
-        writes = []
-        for status in file_system.globStatus(pattern) or []:
-            folder = status.getPath().toString().removesuffix(marker)
-            if name := _FOLDER_NAME.search(folder):
-                writes.append(_Write(int(name[1]), name[2] == "full", int(name[3]), folder))
-        return sorted(writes)
+        """The replaced and abandoned writes of earlier runs, which are kept but never read."""
+        aside = f"{self.folder}/{_REPLACED}"
+        return [f"{aside}/{write.name}" for write in self._find_writes(aside)]
 
-    def _live_writes(self) -> list[_Write]:
-        finished = self._find_writes(marker="/_SUCCESS")
-        start = max((index for index, write in enumerate(finished) if write.full), default=0)
-        return finished[start:]
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the helper columns, partitioned and sorted as they are to be stored."""
+        return rows
 
-    def _write(self, rows: DataFrame, kind: str, position: int) -> None:
-        live = self._live_writes()
-        number = live[-1].number + 1 if live else 1
-        name = f"{_WRITE}={number:010d}_{kind}_{position}_{uuid.uuid4().hex[:8]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self._partition_by).parquet(f"{self.folder}/{name}")
+    def _merge(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return self._plain(stored).unionByName(rows)
+
+    def _plain(self, stored: DataFrame) -> DataFrame:
+        return stored.drop(_WRITE, *(helper.name for helper in self._helpers))
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _read_where(self, condition: Column) -> DataFrame:
+        """The rows that meet a ``condition`` on the helper columns."""
+        return self._plain(self._scan(self._live_writes()).where(condition))
+
+    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         """The stored rows, each with the name of its write. Later writes have greater names."""
-        if folders:
+        if writes:
+            folders = [f"{self.folder}/{write.name}" for write in writes]
             return self.spark.read.load(folders, "parquet", self._schema, basePath=self.folder)
         if self._schema is None:
             raise FileNotFoundError(f"{self.folder} holds no finished write")
-        return self.spark.createDataFrame([], self._schema).limit(0).withColumn(_WRITE, F.lit(""))
+        return self.spark.createDataFrame([], self._schema).limit(0)
+
+    def _find_writes(self, parent: str, marker: str = "") -> list[_Write]:
+        file_system, pattern = hadoop_path(self.spark, f"{parent}/{_WRITE}=*{marker}")
+        paths = (status.getPath().toString() for status in file_system.globStatus(pattern) or [])
+        names = filter(None, (_FOLDER_NAME.search(path.removesuffix(marker)) for path in paths))
+        return sorted(_Write(*map(int, name.groups()), name[0]) for name in names)
+
+    def _live_writes(self) -> list[_Write]:
+        live = []
+        for write in self._find_writes(self.folder, marker="/_SUCCESS"):
+            live = [*(earlier for earlier in live if earlier.number < write.first), write]
+        return live
+
+    def _write(self, rows: DataFrame, first: int, position: int) -> None:
+        name = f"{_WRITE}={self.version() + 1:010d}_from{first}_at{position}_{uuid.uuid4().hex[:8]}"
+        self._own_writes.add(name)
+        writer = self._arrange(rows).write.partitionBy(*self._partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.folder}/{name}")
+        for write in set(self._find_writes(self.folder)) - set(self._live_writes()):
+            self._retire(write)
+
+    def _retire(self, write: _Write) -> None:
+        file_system, path = hadoop_path(self.spark, f"{self.folder}/{write.name}")
+        if write.name in self._own_writes:
+            done = file_system.delete(path, True)
+        else:
+            _, aside = hadoop_path(self.spark, f"{self.folder}/{_REPLACED}/{write.name}")
+            done = file_system.mkdirs(aside.getParent()) and file_system.rename(path, aside)
+        if not done:
+            raise OSError(f"{path} is superseded, but is still visible to Parquet readers")
+
+
+def _due_for_merging(parts: Sequence[_Write]) -> Sequence[_Write]:
+    """The latest ``parts`` that, with one more append, make up full sets of one size."""
+    start, appends = len(parts), 1
+    while start >= MERGE_EVERY - 1:
+        sizes = [part.number - part.first + 1 for part in parts[start - MERGE_EVERY + 1 : start]]
+        if max(sizes) > appends:
+            break
+        start, appends = start - len(sizes), appends + sum(sizes)
+    return parts[start:]
 
 
 class KeyedTable(StoredTable):
-    """A table updated by key: a write holds only the changed keys, and the latest write wins."""
+    """A table updated by key: a write holds only the changed keys, and the latest write wins.
+
+    Rows are stored in buckets of the ``key``, or of the columns ``bucket_by`` that it determines.
+    """
+
+    _helpers = (StructField(_KEPT, BooleanType()), StructField(BUCKET, TEXT))
 
     def __init__(
         self,
@@ -138,41 +204,32 @@ class KeyedTable(StoredTable):
         schema: StructType | None = None,
         *,
         key: Sequence[str],
-        compact_after: int = 16,
+        bucket_by: Sequence[str] = (),
     ) -> None:
-        stored_schema = schema and StructType([*schema, StructField(_KEPT, BooleanType())])
-        super().__init__(spark, folder, stored_schema)
+        super().__init__(spark, folder, schema, partition_by=[BUCKET])
         self.key = list(key)
-        self._compact_after = compact_after
+        self._bucket_by = list(bucket_by or key)
 
-    def upsert(self, rows: DataFrame, position: int, keep: Column | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, position: int | None = None, keep: Column | None = None
+    ) -> None:
         """Put ``rows`` in place of the stored rows with their keys, unless done already.
 
-        A row for which ``keep`` does not hold removes its key instead. After ``compact_after``
-        writes the table is rewritten as one, which bounds what a reader has to merge.
+        A row for which ``keep`` does not hold removes its key instead.
         """
-        if self.has_reached(position):
-            return
         changes = rows.withColumn(_KEPT, F.lit(True) if keep is None else keep)
-        folders = self.live_folders()
-        if not folders:
-            self.replace(changes.where(_KEPT), position)
-        elif len(folders) < self._compact_after:
-            self.append(changes, position)
-        else:
-            everything = self._scan(folders).unionByName(changes.withColumn(_WRITE, F.lit("new")))
-            self.replace(self._latest(everything).where(_KEPT).drop(_WRITE), position)
+        self.append(changes if self.version() else changes.where(_KEPT), position)
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows of every key, or only of those that occur in ``keys_of``."""
-        folders = self.live_folders()
-        stored = self._scan(folders)
-        if keys_of is not None:
+        writes = self._live_writes()
+        stored = self._scan(writes)
+        if writes and keys_of is not None:
+            if set(self._bucket_by) <= set(keys_of.columns):
+                stored = stored.where(in_buckets_of(keys_of, self._bucket_by))
             same_key = [stored[name].eqNullSafe(keys_of[name]) for name in self.key]
             stored = stored.join(keys_of, same_key, "left_semi")
-        if len(folders) > 1:
-            stored = self._latest(stored)
-        return stored.where(_KEPT).drop(_KEPT, _WRITE)
+        return self._plain((self._latest(stored) if len(writes) > 1 else stored).where(_KEPT))
 
     def combined_with(self, changes: DataFrame, **aggregates: Callable[[str], Column]) -> DataFrame:
         """``changes`` folded into the stored rows of their keys, with an aggregate per column."""
@@ -180,9 +237,18 @@ class KeyedTable(StoredTable):
         folded = (aggregate(name).alias(name) for name, aggregate in aggregates.items())
         return both.groupBy(*self.key).agg(*folded)
 
-    def _write(self, rows: DataFrame, kind: str, position: int) -> None:
+    def _arrange(self, rows: DataFrame) -> DataFrame:
         marked = rows if _KEPT in rows.columns else rows.withColumn(_KEPT, F.lit(True))
-        super()._write(marked, kind, position)
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        bucketed = marked.withColumn(BUCKET, bucket_name(self._bucket_by, tasks))
+        if self._bucket_by == self.key:
+            return bucketed.repartition(BUCKET)
+        # Many keys can share a coarser bucket, which rebalancing splits over several tasks.
+        return bucketed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *self._bucket_by)
+
+    def _merge(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        both = stored.drop(BUCKET).unionByName(rows.withColumn(_WRITE, F.lit("new")))
+        return self._latest(both).drop(_WRITE)
 
     def _latest(self, stored: DataFrame) -> DataFrame:
         is_latest = F.col(_WRITE) == F.max(_WRITE).over(Window.partitionBy(*self.key))
@@ -190,36 +256,37 @@ class KeyedTable(StoredTable):
 
 
 class MonthlyTable(StoredTable):
-    """A table with one folder per month of ``time``, so that a lookup can skip most history."""
+    """A table with a folder per month of ``time``, sorted by day, so that lookups skip history."""
+
+    _helpers = (StructField(_DAY, IntegerType()), StructField(_MONTH, IntegerType()))
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, time: str) -> None:
-        stored_schema = StructType([*schema, StructField(_MONTH, IntegerType())])
-        super().__init__(spark, folder, stored_schema, partition_by=[_MONTH])
+        super().__init__(spark, folder, schema, partition_by=[_MONTH])
         self._time = time
 
-    def read(self) -> DataFrame:
-        """The rows of all months."""
-        return super().read().drop(_MONTH)
-
     def read_around(self, rows: DataFrame, days: int = 0) -> DataFrame:
-        """The stored months that come within ``days`` of a time in ``rows``. Null is a month."""
+        """The stored days that come within ``days`` of a time in ``rows``. Null is a day."""
         if self.position() is None:
             return self.read()
         day = F.col("day")
-        months = (
+        wanted = (
             rows.select(F.to_date(self._time).alias("day"))
             .distinct()
             .select(F.explode_outer(F.sequence(day - days, day + days)).alias("day"))
-            .agg(F.collect_set(self._month(day)))
+            .agg(F.collect_set(_calendar_number(day)))
             .first()[0]
         )
-        return super().read().where(F.col(_MONTH).isin(months)).drop(_MONTH)
+        months = {number // 100 for number in wanted}
+        on_day = F.expr(f"{_DAY} IN ({', '.join(map(str, wanted)) or 'NULL'})")
+        return self._read_where(F.col(_MONTH).isin(*months) & on_day)
 
-    def _write(self, rows: DataFrame, kind: str, position: int) -> None:
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn(_DAY, _calendar_number(F.col(self._time)))
+        dated = dated.withColumn(_MONTH, F.floor(F.col(_DAY) / 100).cast("int"))
         # Rebalancing merges small months into one task and splits a large month over many.
-        by_month = rows.withColumn(_MONTH, self._month(F.col(self._time))).hint("rebalance", _MONTH)
-        super()._write(by_month, kind, position)
+        return dated.hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, _DAY)
+
 
-    @staticmethod
-    def _month(time: Column) -> Column:
-        return F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0))
+def _calendar_number(time: Column) -> Column:
+    """A day as a number such as 20260331, and null as 0."""
+    return F.coalesce(F.year(time) * 10_000 + F.month(time) * 100 + F.day(time), F.lit(0))

@@ -2,5 +2,6 @@
 
 A ledger may not lose a row for being late, so no job has a watermark. State that grows with the
 accounts or the calendar is kept by Spark or in a ``KeyedTable``. State that grows with the rows
-themselves is kept in a ``MonthlyTable``, of which a batch reads only the months that it touches.
+themselves is kept in a ``MonthlyTable``. A batch reads only the buckets and days that it touches,
+and both kinds of table merge their small writes as they go.
 """

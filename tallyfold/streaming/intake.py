@@ -17,7 +17,7 @@ def stream_load_transactions(
     """Store each arriving transaction exactly once, however much later a copy of it is sent.
 
     The stored ledger is its own record of the ids seen. A copy has the ``recorded_at`` of its
-    original, so only the months in a batch need to be checked.
+    original, so only the days in a batch need to be checked.
     """
     stored = MonthlyTable(transactions.sparkSession, folder, transactions.schema, "recorded_at")
 

@@ -42,7 +42,7 @@ def stream_invoice_payment_matches(
     """Store each payment made within the term of its invoice, once both have arrived.
 
     Either side may come first, by any margin, so a stream-stream join could never release its
-    state. The rows seen so far are kept by month instead, and a batch reads back only the months
+    state. The rows seen so far are kept by month instead, and a batch reads back only those
     within ``days`` of its own rows.
     """
     spark = invoices.sparkSession
