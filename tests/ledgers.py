@@ -42,6 +42,14 @@ def write_ledger(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def deliver(data_dir: Path, name: str, rows: list[dict]) -> None:
+    """Add one file to a table. It gets its visible name only when it is complete."""
+    folder = data_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(table(name, rows), folder / "_incoming")
+    (folder / "_incoming").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     """A ledger with every oddity that the schema allows.
 
@@ -99,7 +107,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             "customer_id": pick("a0", link("a", 150), link("a", 150)),
             "amount": money(),
             "type": pick("credit", "credit", "debit", "debit", "debit", "fee", "Credit", None),
-            "status": pick("active", "settled", " active", None),
+            "status": pick("active", "settled", "voided", " active", None),
             "quantity": pick(None, 0, 1, 3, -7, 2**31 - 1, -(2**31)),
             "memo": pick(name(), " é́🧾 x ", "long " * 4000),
             "code": pick(None, "", "007", " +1\n", "-2147483648", "2147483648", "1.5", "４１"),
@@ -147,9 +155,20 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "categories": [{"id": n, "name": name(), "parent_id": p} for n, p in parents.items()],
         "invoices": [
             {"id": f"i{n}", "user_id": link("u", 40), "amount": money(), "created_at": time()}
-            | {"status": pick("pending", "pending", "paid", "cancelled", "Pending", None)}
+            | {"status": pick("pending", "pending", "paid", "cancelled", "Pending", "draft", None)}
             for n in range(200)
         ],
         "payments": payments,
         "seller_sales": [{"seller": n, "sales": pick(0, money())} for n in range(300)],
+        "partner_transactions": [
+            {name: row[name] for name in SCHEMAS["partner_transactions"].names}
+            | {"type": pick("credito", "debito", "credit", "crédito", None)}
+            | {"status": pick("activa", "active", None)}
+            for row in (transaction(n, link("a", 70)) for n in range(150))
+        ]
+        * 2,
+        "disputes": [
+            {"id": f"d{n}", "transaction_id": link("t", 40), "reason": pick("unauthorised", None)}
+            for n in range(50)
+        ],
     }

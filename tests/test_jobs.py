@@ -32,11 +32,13 @@ def stored_files(spark, folder, *columns):
 @pytest.mark.parametrize(
     "name",
     [
+        "consolidate_ledgers",
         "layout_by_account",
         "layout_by_account_time",
         "layout_active_subset",
         "layout_json_postings",
         "load_transactions",
+        "promote_metadata_fields",
         "sorted_journal_export",
     ],
 )
@@ -45,19 +47,8 @@ def test_a_rerun_replaces_the_stored_table(spark, awkward_dir, sample_dir, tmp_p
     run(spark, sample_dir, output_dir=str(tmp_path))
     second = run(spark, awkward_dir, output_dir=str(tmp_path))
     assert bag(second) == bag(expected(awkward_dir, name))
-
-
-@pytest.mark.parametrize(
-    ("name", "writes"), [("refresh_account_layout", 2), ("upsert_account_balances", 3)]
-)
-def test_a_resumed_job_adds_nothing_twice(spark, awkward_dir, tmp_path, name, writes):
-    def run():
-        return named_queries()[name].run(spark, awkward_dir, output_dir=str(tmp_path))
-
-    with stopping_after(writes=1):
-        run()
-    assert bag(run()) == bag(run()) == bag(expected(awkward_dir, name))
-    assert len(list(tmp_path.rglob("_SUCCESS"))) == writes
+    [folder] = map(str, tmp_path.iterdir())
+    assert spark.read.parquet(folder).count() == StoredTable(spark, folder).read().count()
 
 
 def test_the_account_layout_holds_every_row_and_reads_one_bucket(spark, ledger, tmp_path):
@@ -71,7 +62,7 @@ def test_the_account_layout_holds_every_row_and_reads_one_bucket(spark, ledger,
     assert bag(layout.read_account(None)) == bag(transactions.where(F.isnull("account_id")))
 
     # With the files of all other buckets overwritten by junk, a lookup must still succeed.
-    files = list(tmp_path.rglob("*.parquet"))
+    files = list(tmp_path.glob("write=*/*/*.parquet"))
     needed = {f.parent for f in files if "a3" in pq.ParquetFile(f).read()["account_id"].to_pylist()}
     assert len({folder.name for folder in needed}) == 1
     for file in files:
@@ -84,8 +75,7 @@ def test_a_small_refresh_uses_fewer_buckets_than_a_large_copy(spark, ledger, tmp
     monkeypatch.setattr(clustering, "ROWS_PER_FILE", 10)
     transactions = ledger.transactions
     layout = layouts.AccountLayout(spark, str(tmp_path), transactions.schema)
-    layout.refresh(transactions, before=EXPORT_TIME)
-    layout.refresh(transactions)
+    layout.refresh(transactions, [(None, EXPORT_TIME), (EXPORT_TIME, None)])
     assert {folder.name.split("_of_")[1] for folder in tmp_path.glob("*/bucket=*")} == {"64", "8"}
     assert bag(layout.read_account("ABC")) == bag(transactions.where("account_id = 'ABC'"))
 

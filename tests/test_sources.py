@@ -9,11 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyfold.sources import store
 from tallyfold.sources.ledger import Ledger, SchemaError
 from tallyfold.sources.scratch import materialize, shared_folder
 from tallyfold.sources.store import KeyedTable, MonthlyTable, StoredTable
 from tests.ledgers import table
-from tests.support import bag, frame
+from tests.support import bag, frame, plan, settings
 
 PAIR = "key string, value int"
 
@@ -50,14 +51,33 @@ def test_replacing_and_appending(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stored.read()
     stored.replace(frame(spark, PAIR, [("old", 1)]))
-    earlier, [old_folder] = stored.read(), stored.live_folders()
-
     stored.replace(frame(spark, PAIR, [("new", 2)]))
     for position in (5, 5, 4):
         stored.append(frame(spark, PAIR, [("added", position)]), position)
     assert bag(stored.read()) == bag([("new", 2), ("added", 5)])
-    assert bag(earlier) == bag([("old", 1)])
-    assert stored.stale_folders() == [old_folder]
+    assert bag(spark.read.parquet(stored.folder).drop("write")) == bag(stored.read())
+    assert stored.stale_folders() == []
+
+
+def test_what_an_earlier_run_wrote_is_hidden_but_kept(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("not the table's")
+    for value in ("old", "new"):
+        stored = StoredTable(spark, str(tmp_path))
+        stored.replace(frame(spark, PAIR, [(value, 1)]))
+    assert bag(spark.read.parquet(str(tmp_path)).drop("write")) == bag([("new", 1)])
+    assert bag(spark.read.parquet(*stored.stale_folders())) == bag([("old", 1)])
+    assert (tmp_path / "_notes.txt").exists()
+
+
+def test_many_appends_leave_few_folders_and_the_first_untouched(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), spark.range(0).schema)
+    stored.append(spark.range(1))
+    [first] = stored.live_folders()
+    for number in range(1, 66):
+        stored.append(spark.range(number, number + 1, numPartitions=1))
+        assert len(list(tmp_path.iterdir())) <= 1 + 2 * (store.MERGE_EVERY - 1)
+    assert bag(stored.read()) == bag(spark.range(66))
+    assert (stored.live_folders()[0], len(stored.live_folders())) == (first, 3)
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -69,14 +89,16 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert bag(stored.read()) == bag([(0,), (1,)])
     assert stored.stale_folders() == []
 
+    stored = StoredTable(spark, str(tmp_path))
     stored.append(spark.range(2, 3), position=1)
     assert bag(stored.read()) == bag([(0,), (1,), (2,)])
     assert len(stored.stale_folders()) == 1
 
 
-def test_upserts_replace_and_remove_keys_across_compactions(spark, tmp_path):
+def test_upserts_replace_and_remove_keys_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MERGE_EVERY", 2)
     schema = StructType.fromDDL(PAIR)
-    stored = KeyedTable(spark, str(tmp_path), schema, key=["key"], compact_after=2)
+    stored = KeyedTable(spark, str(tmp_path), schema, key=["key"])
     assert stored.read().isEmpty()
     steps = [
         ([("a", 1), ("a", 2), (None, 3), ("b", 0)], [("a", 1), ("a", 2), (None, 3)]),
@@ -88,10 +110,23 @@ def test_upserts_replace_and_remove_keys_across_compactions(spark, tmp_path):
     for position, (changes, wanted) in enumerate(steps):
         stored.upsert(frame(spark, PAIR, changes), position, keep=F.col("value") > 0)
         assert bag(stored.read()) == bag(wanted)
-        assert len(stored.live_folders()) <= 2
+        assert len(stored.live_folders()) == 1 + position.bit_count()
     assert bag(KeyedTable(spark, str(tmp_path), key=["key"]).read()) == bag(wanted)
 
 
+def test_a_keyed_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    rows = frame(spark, PAIR, [(f"k{number}", number) for number in range(100)])
+    stored = KeyedTable(spark, str(tmp_path), rows.schema, key=["key"])
+    stored.upsert(rows)
+    files = list(tmp_path.rglob("*.parquet"))
+    others = [f for f in files if "k7" not in pq.ParquetFile(f).read()["key"].to_pylist()]
+    assert len(others) == 7
+    # With these overwritten by junk, the lookup must still succeed.
+    for file in others:
+        file.write_text("junk")
+    assert bag(stored.read(keys_of=frame(spark, PAIR, [("k7", 0)]))) == bag([("k7", 7)])
+
+
 def test_a_keyed_table_is_not_mistaken_for_a_plain_one(spark, tmp_path):
     rows = frame(spark, PAIR, [("a", 1)])
     KeyedTable(spark, str(tmp_path), rows.schema, key=["key"]).upsert(rows, position=0)
@@ -101,7 +136,7 @@ def test_a_keyed_table_is_not_mistaken_for_a_plain_one(spark, tmp_path):
         StoredTable(spark, str(tmp_path)).compact()
 
 
-def test_a_monthly_table_reads_only_nearby_months(spark, tmp_path):
+def test_a_monthly_table_reads_only_nearby_days(spark, tmp_path):
     days = [None, date(2025, 12, 1), date(2026, 1, 31), date(2026, 2, 1), date(2026, 3, 1)]
     rows = frame(spark, "day date", [(day,) for day in days])
     stored = MonthlyTable(spark, str(tmp_path), rows.schema, "day")
@@ -115,5 +150,8 @@ def test_a_monthly_table_reads_only_nearby_months(spark, tmp_path):
         return {found for (found,) in bag(near)}
 
     assert around(None, 0) == {None}
-    assert around(date(2026, 1, 2), 0) == {days[2]}
-    assert around(date(2026, 1, 2), 30) == set(days[1:4])
+    assert around(date(2026, 1, 2), 0) == set()
+    assert around(date(2026, 1, 2), 30) == set(days[2:4])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        planned = plan(stored.read_around(frame(spark, "day date", [(days[2],)])))
+    assert "= 202601)]" in planned and "EqualTo(year_month_day,20260131)" in planned

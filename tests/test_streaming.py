@@ -1,9 +1,7 @@
 """Arrival order, batch boundaries and stops must not change what a stream stores."""
 
 import time
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,21 +10,13 @@ from tallyfold.sources.ledger import Ledger
 from tallyfold.sources.schemas import SCHEMAS
 from tallyfold.sources.store import StoredTable
 from tallyfold.streaming import accounts, volume
-from tests.ledgers import at, awkward_tables, records, table
+from tests.ledgers import at, awkward_tables, deliver, records
 from tests.support import bag, expected, run_sql, stopping_after
 
 STREAMS = [name for name, query in named_queries().items() if query.package.endswith("streaming")]
 STREAMED_TABLES = ("account_transactions", "invoices", "payments")
 
 
-def deliver(data_dir: Path, name: str, rows: list[dict]) -> None:
-    """Add one file to a table. It gets its visible name only when it is complete."""
-    folder = data_dir / f"{name}.parquet"
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table(name, rows), folder / "_incoming")
-    (folder / "_incoming").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
-
-
 @pytest.mark.parametrize("name", STREAMS)
 def test_the_result_is_current_after_each_delivery_and_stop(spark, tmp_path, name):
     data_dir, tables = tmp_path / "input", awkward_tables(seed=1)
