@@ -134,14 +134,13 @@ def _winnow(words: Words, widths: Sequence[int], gram: int, sieve: Sieve | None)
         if sieve is not None:
             passed = sieve.passes(fingerprint)
             fingerprint, start, end = fingerprint[passed], start[passed], end[passed]
-        passages = words.vocabulary.take(words.codes[ranges(start, end - start)])
         owners.append(np.searchsorted(text_starts, start, side="right") - 1)
         anchors.append(
             structs(
                 fingerprint=fingerprint.view(np.int64),
                 width=np.full(len(start), width, np.int32),
                 start=start - text_starts[owners[-1]],
-                passage=lists(passages.cast(pa.binary()).view(pa.string()), end - start),
+                passage=lists(words.strings(ranges(start, end - start)), end - start),
             )
         )
     owner = np.concatenate(owners)

@@ -8,12 +8,12 @@ leaves most of them at exactly zero.
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,17 +29,15 @@ from tallyfold.llm.linear import (
     fit_in_shards,
     sigmoid,
 )
-from tallyfold.llm.words import SPACED, gram_hashes, hash_strings, scramble, split_words
+from tallyfold.llm.words import SPACED, gram_hashes, scramble, split_words
 
 THRESHOLD = 0.7
 
-_SHAPES = b"".join(
-    b" " if byte.isspace()
-    else b"A" if byte.isupper()
-    else b"a" if byte.islower() or not byte.isascii()
-    else b"0" if byte.isdigit()
-    else byte
-    for byte in (bytes([value]) for value in range(256))
+# A word's shape is the class of its first byte and of its last two. Symbols stand for themselves.
+_LETTERS = string.ascii_lowercase.encode() + bytes(range(128, 256))
+_CLASSES = bytes.maketrans(
+    _LETTERS + (string.ascii_uppercase + string.digits + string.whitespace).encode(),
+    b"a" * len(_LETTERS) + b"A" * 26 + b"0" * 10 + b" " * len(string.whitespace),
 )
 # The shape of any word that repeats the one before it.
 _REPEAT = 1
@@ -114,12 +112,14 @@ def quality_classifier_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _featurize(texts: pa.Array) -> SparseRows:
     """The square root of each 1-gram's and 2-gram's share of the text, whatever its length."""
-    words, shaped = split_words(texts, SPACED), split_words(texts, _SHAPES)
-    outlines = pc.replace_substring_regex(shaped.vocabulary, "(a)+|(A)+|(0)+", r"\1\2\3")
-    shapes = scramble(hash_strings(outlines))[shaped.codes]
-    shapes[1:][(np.diff(words.codes) == 0) & (np.diff(words.owners()) == 0)] = _REPEAT
-
-    sequences = [(words.hashes(), words.counts), (shapes, words.counts)]
+    words, classes = split_words(texts, SPACED), split_words(texts, _CLASSES).data
+    hashes, last = words.hashes(), words.starts + words.lengths - 1
+    shapes = np.zeros(len(hashes), np.uint64)
+    for place in (words.starts, last - 1, last):
+        shapes = shapes << 8 | classes[place]
+    shapes[1:][(np.diff(hashes) == 0) & (np.diff(words.owners()) == 0)] = _REPEAT
+
+    sequences = [(hashes, words.counts), (scramble(shapes), words.counts)]
     counts = count_features(len(texts), [*sequences, *(gram_hashes(*s, 2) for s in sequences)])
     lengths = np.repeat(np.maximum(words.counts, 1).astype(np.float32), counts.lengths)
     values = np.where(counts.columns == BIAS, 1, np.sqrt(counts.values / lengths))

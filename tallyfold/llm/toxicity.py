@@ -14,7 +14,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +28,7 @@ from tallyfold.llm.linear import (
     fit_in_shards,
     sigmoid,
 )
-from tallyfold.llm.words import ALPHANUMERIC, hash_strings, scramble, split_words
+from tallyfold.llm.words import ALPHANUMERIC, split_words
 
 THRESHOLD = 0.5
 
@@ -41,10 +40,10 @@ _STEM_BYTES = (4, 6)
 class NonNegativeRisk:
     """Minimises the risk under the logistic loss by gradient descent with adaptive steps.
 
-    Words can only add to a score, so no amount of harmless text hides an insult. A word is a
-    candidate if it occurs in ``min_support`` examples, and its share among them is ``min_lift`` of
-    the way from what an indifferent word would have to what a purely toxic one would. ``l1`` is
-    the price of one unit of weight, counted in misjudged examples.
+    Words can only add to a score, so no amount of harmless text hides an insult. A word gets a
+    weight if it occurs in ``min_support`` examples, and if the estimated toxic share of the texts
+    with it lies ``min_lift`` of the way from the prior to 1. The penalties ``l1`` and ``l2`` and the
+    ``damping`` of the first steps are measured in the loss of one example.
     """
 
     steps: int = 300
@@ -130,7 +129,6 @@ def toxicity_classifier_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _featurize(texts: pa.Array) -> SparseRows:
     """1 for each word and stem that a text contains, however long it is."""
     words = split_words(texts, ALPHANUMERIC)
-    stems = (pc.binary_slice(words.vocabulary, 0, length) for length in _STEM_BYTES)
-    families = [hash_strings(words.vocabulary), *(scramble(hash_strings(stem)) for stem in stems)]
-    counts = count_features(len(texts), [(each[words.codes], words.counts) for each in families])
+    forms = [words, *map(words.stems, _STEM_BYTES)]
+    counts = count_features(len(texts), [(form.hashes(), words.counts) for form in forms])
     return SparseRows(counts.lengths, counts.columns, np.ones_like(counts.values))

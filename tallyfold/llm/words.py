@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,48 +21,63 @@ ALPHANUMERIC = b"".join(
 )
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Words are read in blocks of eight bytes. The few with more blocks than this are hashed one by one.
+_BLOCK, _MAX_BLOCKS = 8, 4
+_FIRST_BYTES = np.array([256**count - 1 for count in range(_BLOCK + 1)], np.uint64)
 
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts, end to end, as ``codes`` that point into a ``vocabulary``."""
+    """The words of several texts as ranges of bytes in ``data``, and their ``counts`` per text."""
 
-    vocabulary: pa.Array
-    codes: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
     counts: np.ndarray
 
     def owners(self) -> np.ndarray:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def stems(self, max_bytes: int) -> Words:
+        """The words cut short."""
+        return replace(self, lengths=np.minimum(self.lengths, max_bytes))
+
+    def strings(self, chosen: np.ndarray) -> pa.Array:
+        """The words with the ``chosen`` numbers."""
+        lengths = self.lengths[chosen]
+        parts = offsets_of(lengths).astype(np.int32), self.data[ranges(self.starts[chosen], lengths)]
+        return pa.StringArray.from_buffers(len(chosen), *map(pa.py_buffer, parts))
+
     def hashes(self) -> np.ndarray:
         """For each word, a 64-bit hash that is the same in every batch."""
-        return hash_strings(self.vocabulary)[self.codes]
+        block_at = np.ndarray(len(self.data) - _BLOCK + 1, "<u8", self.data, strides=(1,))
+        hashes, unfinished = self.lengths.view(np.uint64) * _ODD_MULTIPLIER, slice(None)
+        for done in range(0, _MAX_BLOCKS * _BLOCK, _BLOCK):
+            own_bytes = _FIRST_BYTES.take(self.lengths[unfinished] - done, mode="clip")
+            block = block_at[self.starts[unfinished] + done] & own_bytes
+            hashes[unfinished] = scramble(hashes[unfinished] ^ block)
+            unfinished = np.flatnonzero(self.lengths > done + _BLOCK)
+        rest = zip(self.starts[unfinished], self.lengths[unfinished])
+        hashes[unfinished] = [xxhash.xxh3_64_intdigest(self.data[at : at + n]) for at, n in rest]
+        return hashes
 
 
 def split_words(texts: pa.Array, alphabet: bytes) -> Words:
     """The words of ``texts`` in the normal form of ``alphabet``. A null text has none."""
     closed = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b" ")
     text_ends = offsets_of(pc.binary_length(closed).to_numpy())
-    data = np.frombuffer(bytes(closed.buffers()[2][: text_ends[-1]]).translate(alphabet), np.uint8)
-    in_word = data != ord(" ")
-    edges = np.flatnonzero(np.diff(in_word, prepend=False))
-    starts, ends = edges[::2], edges[1::2]
-    buffers = [None, pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(data[in_word])]
-    encoded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
-    counts = np.diff(np.searchsorted(starts, text_ends))
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), counts)
-
-
-def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each binary string."""
-    digests = map(xxhash.xxh3_64_intdigest, strings.to_numpy(zero_copy_only=False))
-    return np.fromiter(digests, np.uint64, len(strings))
+    joined = b"".join([closed.buffers()[2][: text_ends[-1]], b" " * _BLOCK])
+    data = np.frombuffer(joined.translate(alphabet), np.uint8)
+    edges = np.flatnonzero(np.diff(data != ord(" "), prepend=False))
+    starts, ends = edges[::2].copy(), edges[1::2]
+    return Words(data, starts, ends - starts, np.diff(np.searchsorted(starts, text_ends)))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mapping of unsigned 64-bit numbers that spreads similar ones apart."""
-    values = values * _ODD_MULTIPLIER
+    for _ in range(2):
+        values = (values ^ (values >> 32)) * _ODD_MULTIPLIER
     return values ^ (values >> 32)
 
 
