@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.basics import null_default
 from tallyfold.llm.corpus import document_key, one_row_per_key, read_table, without_keys
-from tallyfold.llm.shingles import Shingler, assign_trees, fit_shingler, packed_set, profile
+from tallyfold.llm.shingles import assign_trees, fit_shingler, profile
 from tallyfold.llm.sieve import may_be_among
 from tallyfold.llm.signature_trees import arrange, find_links
 from tallyfold.operators.components import connected_components
@@ -75,8 +75,8 @@ def _join_by_key(documents: DataFrame, words: int, similarity: float) -> DataFra
         .withColumn("earlier_trees", F.filter("trees", lambda tree: tree < F.col("tree")))
         .drop("trees", "spare")
     )
-    leaves = materialize(_with_tokens(materialize(arrange(members)), documents, shingler))
-    groups = materialize(_groups(sets, materialize(find_links(leaves, threshold))))
+    leaves = materialize(_with_texts(materialize(arrange(members)), documents))
+    groups = materialize(_groups(sets, materialize(find_links(leaves, shingler, threshold))))
 
     rows = profiles.select("key", "doc_id", "size", F.when(can_link, F.col("digest")).alias("digest"))
     return lookup(rows, groups, "digest", "left").select(
@@ -88,13 +88,12 @@ def _join_by_key(documents: DataFrame, words: int, similarity: float) -> DataFra
     )
 
 
-def _with_tokens(members: DataFrame, documents: DataFrame, shingler: Shingler) -> DataFrame:
-    """Add each member's whole set. Making these few again is cheaper than storing all sets."""
+def _with_texts(members: DataFrame, documents: DataFrame) -> DataFrame:
+    """Fetch the members' texts. Making their sets again is cheaper than storing all sets."""
     likely = documents.where(may_be_among(F.col("doc_id"), members.select("doc_id")))
-    texts = one_row_per_key(likely, document_key(likely))
-    sets = texts.select("key", packed_set(F.col("document.text"), shingler).alias("tokens"))
-    # The sets can be far larger than Spark's estimate, so they must not be broadcast.
-    return members.join(sets.hint("merge"), "key").drop("key")
+    texts = one_row_per_key(likely, document_key(likely)).select("key", "document.text")
+    # Spark takes every string to be short, and must not be misled into broadcasting the texts.
+    return members.join(texts.hint("merge"), "key").drop("key")
 
 
 def _groups(sets: DataFrame, links: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.llm.batches import lists, offsets_of, piecewise, structs
+from tallyfold.llm.batches import lists, offsets_of, pieces, piecewise, structs
 from tallyfold.llm.sieve import may_be_among
 from tallyfold.llm.tally import tally
 from tallyfold.llm.words import SPACED, gram_hashes, split_words
@@ -46,32 +46,25 @@ class Shingler:
 
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The set of each text."""
-        hashes, counts = _shingle_hashes(texts, self.words)
-        low_bits = 64 - self.cell_bits
-        ranks = self.cell_ranks.value[hashes >> low_bits].astype(np.uint64)
-        tokens = ranks << low_bits | hashes & (1 << low_bits) - 1
-        return [_sorted_set(tokens[start:end]) for start, end in pairwise(offsets_of(counts))]
+        sets, low_bits = [], 64 - self.cell_bits
+        for piece in pieces(texts):
+            hashes, counts = _shingle_hashes(piece, self.words)
+            ranks = self.cell_ranks.value[hashes >> low_bits].astype(np.uint64)
+            tokens = (ranks << low_bits) | (hashes & (2**low_bits - 1))
+            sets += [_sorted_set(tokens[start:end]) for start, end in pairwise(offsets_of(counts))]
+        return sets
 
 
 def fit_shingler(texts: DataFrame, words: int) -> Shingler:
     """A shingler whose order follows the shingle counts of all ``texts``, a single column."""
     bits = min(max(estimated_bytes(texts).bit_length() - 10, _MIN_CELL_BITS), _MAX_CELL_BITS)
-    counted = tally(texts, lambda piece: _shingle_hashes(piece, words)[0] >> 64 - bits).toArrow()
+    counted = tally(texts, lambda piece: _shingle_hashes(piece, words)[0] >> (64 - bits)).toArrow()
     counts = np.zeros(1 << bits, np.int64)
     counts[counted["key"].to_numpy()] = counted["count"].to_numpy()
     ranks = np.argsort(np.argsort(counts, kind="stable")).astype(np.uint32)
     return Shingler(words, bits, texts.sparkSession.sparkContext.broadcast(ranks))
 
 
-def packed_set(text: Column, shingler: Shingler) -> Column:
-    """The whole set of ``text`` as the bytes of its tokens."""
-
-    def pack(texts: pa.Array) -> pa.Array:
-        return pa.array([tokens.tobytes() for tokens in shingler.sets(texts)], pa.binary())
-
-    return piecewise(pack, text, "binary")
-
-
 def profile(text: Column, shingler: Shingler, threshold: Fraction) -> Column:
     """The ``size``, 128-bit ``digest`` and ``prefix`` of the set of ``text``.
 
@@ -112,11 +105,14 @@ def assign_trees(profiles: DataFrame) -> DataFrame:
     counted = held.groupBy("token").agg(F.count("*").alias("holders"), F.min("doc_id").alias("tree"))
     shared = materialize(counted.where(F.col("holders") > 1))
     likely = held.where(may_be_among(F.col("token"), shared.select("token")))
-    commonest_first = Window.partitionBy("doc_id", "spare").orderBy(F.desc("holders"), "token")
+    leads = lookup(likely, shared, "token", skewed_like=held)
+    commonest_first = Window.partitionBy("doc_id", "spare").orderBy(F.desc("holders"), "tree")
     return (
-        lookup(likely, shared, "token", skewed_like=held)
-        .withColumn("rank", F.dense_rank().over(commonest_first))
-        .where(F.col("rank") > F.col("spare"))
+        leads.repartition("doc_id")
+        .groupBy("doc_id", "spare", "holders", "tree")
+        .count()
+        .withColumn("so_far", F.sum("count").over(commonest_first))
+        .where(F.col("so_far") > F.col("spare"))
         .groupBy("doc_id", "spare")
         .agg(F.sort_array(F.collect_set("tree")).alias("trees"))
     )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.basics import whole_quotient
 from tallyfold.llm.batches import structs
+from tallyfold.llm.shingles import Shingler
 from tallyfold.llm.subtrees import can_link, link_members
 from tallyfold.operators.joins import lookup
 from tallyfold.operators.windows import Measure, with_running
@@ -47,14 +48,14 @@ def arrange(members: DataFrame) -> DataFrame:
     return lookup(placed.drop("filled"), useful.toDF("tree", "is_tall"), "tree", skewed_like=members)
 
 
-def find_links(leaves: DataFrame, threshold: Fraction) -> DataFrame:
-    """The rows of ``link_members`` for all trees. ``leaves`` are arranged members with ``tokens``."""
+def find_links(leaves: DataFrame, shingler: Shingler, threshold: Fraction) -> DataFrame:
+    """The rows of ``link_members`` for all trees. ``leaves`` are arranged members with a ``text``."""
     work = _subtrees(leaves.where(~F.col("is_tall"))).select("members", F.size("members"))
     tall = leaves.where("is_tall")
     if (last_node := tall.agg(F.max("node")).first()[0]) is not None:
         subtrees = _subtrees(tall)
         pairs = (
-            _traverse(_levels(subtrees, last_node), threshold)
+            _traverse(_levels(subtrees, shingler, last_node), threshold)
             .join(subtrees.toDF("tree", "a", "left"), ["tree", "a"])
             .join(subtrees.toDF("tree", "b", "right"), ["tree", "b"])
         )
@@ -63,23 +64,26 @@ def find_links(leaves: DataFrame, threshold: Fraction) -> DataFrame:
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(batch.column(0), batch.column(1).to_pylist())
-            yield pa.concat_batches([link_members(m.values, count, threshold) for m, count in rows])
+            found = []
+            for row, left_count in zip(batch.column(0), batch.column(1).to_pylist()):
+                sets = shingler.sets(row.values.field("text"))
+                found.append(link_members(row.values, sets, left_count, threshold))
+            yield pa.concat_batches(found)
 
     id_type = leaves.schema["doc_id"].dataType.simpleString()
     return work.mapInArrow(link, f"digest binary, doc_id {id_type}, root {id_type}, links long")
 
 
 def _subtrees(leaves: DataFrame) -> DataFrame:
-    member = F.struct("size", "doc_id", "digest", "copies", "earlier_trees", "tokens")
+    member = F.struct("size", "doc_id", "digest", "copies", "earlier_trees", "text")
     gathered = leaves.repartition("tree", "node").groupBy("tree", "node")
     return gathered.agg(F.sort_array(F.collect_list(member)).alias("members"))
 
 
-def _levels(subtrees: DataFrame, last_node: int) -> list[DataFrame]:
+def _levels(subtrees: DataFrame, shingler: Shingler, last_node: int) -> list[DataFrame]:
     """The nodes from the roots of the subtrees up to the children of each tree's root."""
-    sign = F.arrow_udf(_sign_subtrees, "bitmap array<long>, collisions long")
-    signed = subtrees.withColumn("signature", sign("members.tokens")).select(
+    sign = F.arrow_udf(lambda texts: _sign(texts, shingler), "bitmap array<long>, collisions long")
+    signed = subtrees.withColumn("signature", sign("members.text")).select(
         "tree",
         "node",
         "signature.*",
@@ -105,11 +109,11 @@ def _levels(subtrees: DataFrame, last_node: int) -> list[DataFrame]:
     return levels
 
 
-def _sign_subtrees(subtrees: pa.Array) -> pa.Array:
-    """The hashed bitmap of each list of sets, and the most tokens that one set loses in it."""
+def _sign(subtrees: pa.Array, shingler: Shingler) -> pa.Array:
+    """The hashed bitmap of each list of texts, and the most tokens that one set loses in it."""
     bitmaps, collisions = [], []
     for subtree in subtrees:
-        sets = [np.frombuffer(packed, np.uint64) % _BITMAP_BITS for packed in subtree.as_py()]
+        sets = [tokens % _BITMAP_BITS for tokens in shingler.sets(subtree.values)]
         is_set = np.zeros(_BITMAP_BITS, bool)
         is_set[np.concatenate(sets)] = True
         bitmaps.append(np.packbits(is_set).view(np.int64))

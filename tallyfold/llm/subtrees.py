@@ -24,13 +24,14 @@ def can_link(overlap, left_size, right_size, threshold: Fraction):
     return overlap * threshold.denominator >= union * threshold.numerator
 
 
-def link_members(members: pa.StructArray, left_count: int, threshold: Fraction) -> pa.RecordBatch:
+def link_members(
+    members: pa.StructArray, sets: Sequence[np.ndarray], left_count: int, threshold: Fraction
+) -> pa.RecordBatch:
     """Link the first ``left_count`` members with the rest, or with each other if there is no rest.
 
     Each linked member gives one row, however many links it has: its ``digest`` and ``doc_id``, the
-    number of documents it ``links`` to here, and as ``root`` one id for its connected group.
+    number of documents it ``links`` to here, and as ``root`` the smallest id it is connected to.
     """
-    sets = [np.frombuffer(packed, np.int64) for packed in members.field("tokens").to_pylist()]
     sizes = np.array([len(tokens) for tokens in sets])
     leaves = _Nodes(_bitmaps(np.concatenate(sets), sizes), sizes, sizes)
     if left_count == len(members):
@@ -41,15 +42,19 @@ def link_members(members: pa.StructArray, left_count: int, threshold: Fraction)
 
     # A pair that meets in several trees belongs to the first of them.
     earlier = members.field("earlier_trees")
-    met = _bitmaps(earlier.flatten().to_numpy(False), earlier.value_lengths().to_numpy())
+    trees = earlier.flatten().to_numpy(zero_copy_only=False)
+    met = _bitmaps(trees, earlier.value_lengths().to_numpy())
     owned = (a != b) & (_common_bits(met, a, met, b) == 0)
     ends, partners = np.concatenate([a[owned], b[owned]]), np.concatenate([b[owned], a[owned]])
 
     links = np.bincount(ends, members.field("copies").to_numpy()[partners], len(members))
+    ids = members.field("doc_id")
+    by_id = np.argsort(ids.to_numpy(zero_copy_only=False))
+    rank = np.argsort(by_id)
     rows = {
         "digest": members.field("digest"),
-        "doc_id": members.field("doc_id"),
-        "root": members.field("doc_id").take(_roots(ends, partners, len(members))),
+        "doc_id": ids,
+        "root": ids.take(by_id[_roots(rank[ends], rank[partners], len(members))[rank]]),
         "links": links.astype(np.int64),
     }
     return pa.record_batch(rows).filter(links > 0)

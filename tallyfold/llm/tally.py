@@ -13,7 +13,7 @@ from tallyfold.llm.batches import lists, pieces
 from tallyfold.llm.words import scramble
 from tallyfold.operators.sizing import estimated_bytes, shuffle_width
 
-_KEYS_PER_FLUSH = 1 << 21
+_KEYS_PER_FLUSH = 1 << 22
 _INPUT_BYTES_PER_BUCKET = 1 << 20
 _MAX_BUCKETS = 1 << 30
 
