@@ -49,10 +49,10 @@ class NonNegativeRisk:
     steps: int = 300
     rate: float = 1.0
     damping: float = 5.0
-    l1: float = 0.3
+    l1: float = 0.1
     l2: float = 0.02
     min_support: int = 3
-    min_lift: float = 0.4
+    min_lift: float = 0.5
 
     def fit(self, prior: float, rows: SparseRows, labels: np.ndarray) -> np.ndarray:
         """The weights for rows labelled 1 if confirmed and 0 if unlabelled."""
@@ -96,7 +96,7 @@ def train_toxicity_classifier(
     prior: float,
     max_confirmed: int = 5_000,
     max_unlabelled: int = 20_000,
-    shard_rows: int = 5_000,
+    shard_rows: int = 10_000,
     optimizer: NonNegativeRisk = NonNegativeRisk(),
 ) -> TextClassifier:
     """Learn from the ``doc_id`` of ``confirmed`` toxic documents, with all others unlabelled.
