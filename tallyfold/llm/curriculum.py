@@ -50,7 +50,7 @@ def by_name(schedules: dict[str | None, Sequence[float]]) -> Scheduler:
 
 @dataclass(frozen=True)
 class Mix:
-    """The mix has ``budget`` times the corpus's words and reads no source over ``max_epochs`` times.
+    """A mix of ``budget`` times the corpus's words, with up to ``max_epochs`` of each source.
 
     What a source cannot supply is shared out among the others by weight. Without a ``scheduler``,
     the ``SHARPENING`` schedules are dealt in rotation. ``seed`` picks the order within each source.

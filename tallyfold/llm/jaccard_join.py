@@ -27,8 +27,8 @@ def jaccard_join(documents: DataFrame, words: int = 5, similarity: float = 0.8)
 
     A document's set holds its distinct runs of ``words`` words, or its whole text if that is
     shorter, with A-Z lower-cased. Two documents are linked if their intersection is at least
-    ``similarity`` times their union; shingles are compared by 64-bit hashes. ``component_id`` is the
-    smallest id that links lead to, and ``n_links`` counts the directly linked rows.
+    ``similarity`` times their union; shingles are compared by 64-bit hashes. ``component_id`` is
+    the smallest id that links lead to, and ``n_links`` counts the directly linked rows.
 
     A null, empty or blank text is linked with nothing. Neither is a row with a null id, whose
     component is null. Repeated rows are linked like any copies, and an id reused for another text
@@ -37,10 +37,12 @@ def jaccard_join(documents: DataFrame, words: int = 5, similarity: float = 0.8)
     return _join_by_key(documents, words, similarity).drop("key")
 
 
-def drop_near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, words: int = 5, similarity: float = 0.8
+) -> DataFrame:
     """The rows of ``documents``, unchanged, but only the first by id of each linked group."""
-    joined = _join_by_key(documents, words, similarity)
-    linked = materialize(joined.where(F.col("n_links") > 0).select("key", "component_id").distinct())
+    joined = _join_by_key(documents, words, similarity).where(F.col("n_links") > 0)
+    linked = materialize(joined.select("key", "component_id").distinct())
     firsts = materialize(linked.groupBy("component_id").agg(F.min("key").alias("key")))
     likely = documents.where(may_be_among(documents["doc_id"], firsts.select("key.doc_id")))
     kept = one_row_per_key(likely, document_key(likely)).join(firsts, "key", "left_semi")
@@ -78,7 +80,7 @@ def _join_by_key(documents: DataFrame, words: int, similarity: float) -> DataFra
     leaves = materialize(_with_texts(materialize(arrange(members)), documents))
     groups = materialize(_groups(sets, materialize(find_links(leaves, shingler, threshold))))
 
-    rows = profiles.select("key", "doc_id", "size", F.when(can_link, F.col("digest")).alias("digest"))
+    rows = profiles.drop("prefix").withColumn("digest", F.when(can_link, F.col("digest")))
     return lookup(rows, groups, "digest", "left").select(
         "key",
         "doc_id",

@@ -114,7 +114,7 @@ def _fetch(frequent: DataFrame) -> Grams:
 
 
 def _encode(texts: DataFrame, unigrams: Grams) -> DataFrame:
-    """Give each text a ``row`` number, its packed ``symbols``, and the keys of its ``rare`` words."""
+    """Give each text a ``row`` number, packed ``symbols``, and the keys of its ``rare`` words."""
 
     def encode(batch: pa.Array) -> pa.Array:
         words = split_words(batch, SPACED)
@@ -173,7 +173,7 @@ def _score_rare_words(encoded: DataFrame, vocabulary: DataFrame, root_total: flo
     log_root = F.log10((null_default("count", 0) + _ADDED_COUNT) / root_total)
     # Sums of whole numbers do not depend on the order in which the words arrive.
     unit = 2.0**-36
+    units = F.rint(log_root / unit).cast("long").cast("decimal(18,0)")
     return words.groupBy("row").agg(
-        F.count("count").alias("rare_known"),
-        (F.sum(F.rint(log_root / unit).cast("long").cast("decimal(18,0)")) * unit).alias("rare_score"),
+        F.count("count").alias("rare_known"), (F.sum(units) * unit).alias("rare_score")
     )

@@ -75,7 +75,7 @@ def _sequence(*identifiers: str) -> str:
 
 
 def _identify(sentence: Column) -> Column:
-    """The sentence with an identifier for each standard wording in it and each licence it grants."""
+    """The sentence with an identifier for each standard wording and each granted licence."""
 
     def matches(pattern: str, identifier: str) -> Column:
         return F.when(sentence.rlike(rf"\b(?:{pattern})\b"), _sequence(identifier))
@@ -84,7 +84,7 @@ def _identify(sentence: Column) -> Column:
     named = F.concat_ws("", *(matches(name, f"grants_{spdx}") for spdx, _, name in known.NAMED))
     recognised = F.concat_ws("", *clauses, F.when(sentence.rlike(known.GRANT), named))
     other = F.coalesce(matches("licens(?:e|ed|es|ing)", UNKNOWN), F.lit(_UNRELATED))
-    identifiers = evaluate_once(recognised, lambda found: F.when(found != "", found).otherwise(other))
+    identifiers = evaluate_once(recognised, lambda ids: F.when(ids != "", ids).otherwise(other))
     return F.struct(sentence.alias("sentence"), identifiers.alias("identifiers"))
 
 

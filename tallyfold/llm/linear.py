@@ -55,7 +55,7 @@ class TextClassifier:
         return piecewise(probabilities, text, "double")
 
     def classify(self, documents: DataFrame, threshold: float) -> DataFrame:
-        """``documents`` with ``score`` and ``predicted``, in place of any columns of those names."""
+        """``documents`` with ``score`` and ``predicted``, replacing any columns of those names."""
         scored = documents.withColumn("score", self.score(F.col("text")))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -66,7 +66,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def count_features(texts: int, families: Iterable[tuple[np.ndarray, np.ndarray]]) -> SparseRows:
-    """How often each feature occurs in each text. A family is its hashes and their count per text."""
+    """How often each feature occurs in each text, given hashes and their number per text."""
     rows = np.arange(texts) * FEATURES
     cells = [
         np.repeat(rows, counts) + (hashes % (FEATURES - 1)).view(np.int64) + 1

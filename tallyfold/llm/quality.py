@@ -82,7 +82,7 @@ def train_quality_classifier(
 ) -> TextClassifier:
     """Learn from ``labels`` (``doc_id``, and ``quality`` 1 for good or 0) and the whole texts.
 
-    The fit uses a repeatable sample of at most ``max_rows`` labelled rows, ``shard_rows`` to a task.
+    It fits a repeatable sample of at most ``max_rows`` labelled rows, ``shard_rows`` to a task.
     Labels that are null or have no document are skipped, and repeated ones count once. Null texts
     count as empty, and other columns are ignored. With nothing to learn from, every score is 0.5.
     """

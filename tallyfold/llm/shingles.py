@@ -102,7 +102,9 @@ def assign_trees(profiles: DataFrame) -> DataFrame:
     that holds the token, so the many tokens of a group of near copies lead to the same few trees.
     """
     held = profiles.select("doc_id", "spare", F.explode("prefix").alias("token"))
-    counted = held.groupBy("token").agg(F.count("*").alias("holders"), F.min("doc_id").alias("tree"))
+    counted = held.groupBy("token").agg(
+        F.count("*").alias("holders"), F.min("doc_id").alias("tree")
+    )
     shared = materialize(counted.where(F.col("holders") > 1))
     likely = held.where(may_be_among(F.col("token"), shared.select("token")))
     leads = lookup(likely, shared, "token", skewed_like=held)

@@ -45,11 +45,12 @@ def arrange(members: DataFrame) -> DataFrame:
     useful = trees.where(F.col("sets") > 1).select("tree", F.col("weight") > capacity)
     filled = with_running(members, {"filled": Measure.sum(weight)}, ["size", "doc_id"], ["tree"])
     placed = filled.withColumn("node", whole_quotient(F.col("filled") - weight, F.lit(capacity)))
-    return lookup(placed.drop("filled"), useful.toDF("tree", "is_tall"), "tree", skewed_like=members)
+    arranged = lookup(placed, useful.toDF("tree", "is_tall"), "tree", skewed_like=members)
+    return arranged.drop("filled")
 
 
 def find_links(leaves: DataFrame, shingler: Shingler, threshold: Fraction) -> DataFrame:
-    """The rows of ``link_members`` for all trees. ``leaves`` are arranged members with a ``text``."""
+    """The rows of ``link_members`` for ``leaves``: arranged members with their ``text``."""
     work = _subtrees(leaves.where(~F.col("is_tall"))).select("members", F.size("members"))
     tall = leaves.where("is_tall")
     if (last_node := tall.agg(F.max("node")).first()[0]) is not None:
@@ -132,7 +133,7 @@ def _traverse(levels: list[DataFrame], threshold: Fraction) -> DataFrame:
 
     pairs = levels[-1].select("tree", F.lit(0).alias("a"), F.lit(0).alias("b")).distinct()
     for level in reversed(levels):
-        nodes = level.select("tree", "node", F.struct("bitmap", "collisions", "smallest", "largest"))
+        nodes = level.select("tree", "node", F.struct("*"))
         for side in ("a", "b"):
             first_child = F.col(side).cast("long") * _FANOUT
             children = F.sequence(first_child, first_child + _FANOUT - 1)

@@ -126,7 +126,7 @@ def _common_bits(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarr
 
 
 def _roots(ends: np.ndarray, partners: np.ndarray, count: int) -> np.ndarray:
-    """For each member, the first one that it is connected to. Links are given in both directions."""
+    """For each member, the first one that it is connected to. Links are given both ways."""
     roots = np.arange(count)
     while (roots[ends] != roots[partners]).any():
         np.minimum.at(roots, roots[ends], roots[partners])

@@ -45,7 +45,7 @@ class Sequences:
             yield numbers
 
     def extensions(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ends and keys of the n-grams, one symbol longer, whose two parts are both frequent."""
+        """The ends and keys of the n-grams, one symbol longer, whose two parts are frequent."""
         possible = (numbers >= 0) & (np.roll(numbers, 1) >= 0)
         possible[offsets_of(self.lengths)[:-1]] = False
         places = np.flatnonzero(possible)

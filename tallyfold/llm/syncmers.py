@@ -83,9 +83,10 @@ def fingerprint_documents(
 ) -> DataFrame:
     """``documents`` with the ``anchors`` and the ``fingerprint`` of each ``text``.
 
-    ``versions`` maps names to further text columns. Each adds ``NAME_fingerprint``, and its likeness
-    to ``text`` as ``near_NAME``. Equal texts have equal fingerprints, and those of null, empty and
-    blank texts are empty. Each row is handled alone; columns of the added names are replaced.
+    ``versions`` maps names to further text columns. Each adds ``NAME_fingerprint``, and its
+    likeness to ``text`` as ``near_NAME``. Equal texts have equal fingerprints, and those of null,
+    empty and blank texts are empty. Each row is handled alone, and the new columns replace any old
+    ones of their names.
     """
     versions = versions or {}
     others = {f"{name}_anchors": scheme.anchors(F.col(text)) for name, text in versions.items()}
@@ -100,7 +101,7 @@ def fingerprint_documents(
 def align(pairs: DataFrame, fingerprinted: DataFrame) -> DataFrame:
     """Where the documents ``left_id`` and ``right_id`` of each pair have passages in common.
 
-    Shared anchors are grouped by the ``shift`` from their position on the left to that on the right.
+    Shared anchors are grouped by the ``shift`` from their left position to their right one.
     Each shift gives a row with its ``n_anchors`` and their ``first`` and ``last`` position on the
     left. An anchor that a document repeats counts where it first occurs. Pairs with nothing in
     common or with a null id give no row, and a repeated pair counts once.

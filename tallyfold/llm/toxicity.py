@@ -1,7 +1,7 @@
 """Learns to spot toxic texts from confirmed examples alone, without any that are known to be clean.
 
-Unlabelled text is a mix of toxic and clean in a known proportion, the class prior. The loss on clean
-text can thus be estimated as the loss on unlabelled text less the toxic share of it. A flexible
+Unlabelled text is a mix of toxic and clean in a known proportion, the class prior. The loss on
+clean text can thus be estimated as the loss on unlabelled text less its toxic share. A flexible
 model drives that estimate below zero by memorising the examples, so it is held at zero: the
 non-negative risk estimator of Kiryo, Niu, du Plessis and Sugiyama (2017).
 """
@@ -42,8 +42,8 @@ class NonNegativeRisk:
 
     Words can only add to a score, so no amount of harmless text hides an insult. A word gets a
     weight if it occurs in ``min_support`` examples, and if the estimated toxic share of the texts
-    with it lies ``min_lift`` of the way from the prior to 1. The penalties ``l1`` and ``l2`` and the
-    ``damping`` of the first steps are measured in the loss of one example.
+    with it lies ``min_lift`` of the way from the prior to 1. The penalties ``l1`` and ``l2`` and
+    the ``damping`` of the first steps are measured in the loss of one example.
     """
 
     steps: int = 300

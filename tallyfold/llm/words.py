@@ -46,8 +46,9 @@ class Words:
     def strings(self, chosen: np.ndarray) -> pa.Array:
         """The words with the ``chosen`` numbers."""
         lengths = self.lengths[chosen]
-        parts = offsets_of(lengths).astype(np.int32), self.data[ranges(self.starts[chosen], lengths)]
-        return pa.StringArray.from_buffers(len(chosen), *map(pa.py_buffer, parts))
+        offsets = pa.py_buffer(offsets_of(lengths).astype(np.int32))
+        data = pa.py_buffer(self.data[ranges(self.starts[chosen], lengths)])
+        return pa.StringArray.from_buffers(len(chosen), offsets, data)
 
     def hashes(self) -> np.ndarray:
         """For each word, a 64-bit hash that is the same in every batch."""
