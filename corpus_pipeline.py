@@ -1,6 +1,6 @@
 """Turns a raw corpus into a training stream: good, distinct, fair, safe to learn, and mixed.
 
-A stage takes the session, the documents that the stage before it kept, and the folder of the corpus,
+A stage takes the session, the documents that the stage before it kept, and the corpus folder,
 where it finds the labels and the benchmark. All stages but the last return the columns they are
 given. The operator that each one calls says what becomes of nulls, empty texts and repeated rows.
 """
@@ -40,7 +40,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and order the documents by the curriculum, adding ``epoch``, ``position``, ``taken``."""
+    """Repeat and order the documents, adding ``epoch``, ``position`` and the words ``taken``."""
     return training_order(docs)
 
 
