@@ -19,6 +19,8 @@ from tallyfold.sources.store import KeyedTable
 
 # By default, what is still active from before the last month of the export is settled.
 SETTLEMENT_CUTOFF = datetime(2026, 3, 1)
+# The record of an export outlasts the changes applied to it, so it is tied to no table version.
+_LOADED = 0
 
 
 class MutableLedger:
@@ -33,10 +35,10 @@ class MutableLedger:
     def load(self, export: DataFrame) -> None:
         """Start from ``export``, unless this very export is the one that was loaded last."""
         record = SourceRecord(export, self.transactions.folder)
-        if record.new_files(self._load_number()) != []:
+        if record.new_files(_LOADED) != []:
             self.transactions.replace(drop_copies(export))
             self.active.replace(self.transactions.read().where(F.col("status") == ACTIVE))
-            record.save(self._load_number())
+            record.save(_LOADED)
 
     def apply(self, changes: DataFrame) -> None:
         """Delete each ``id`` that is marked ``deleted``, and give the others their ``new_status``.
@@ -67,10 +69,6 @@ class MutableLedger:
         ):
             table.upsert(rows.withColumn("status", F.col("new_status")), keep=keep)
 
-    def _load_number(self) -> int:
-        """The version that the last load wrote. Each batch since has raised both numbers by one."""
-        return self.transactions.version() - (self.transactions.position() or 0)
-
 
 def period_close_changes(transactions: DataFrame, cutoff: datetime) -> DataFrame:
     """Delete the voided, settle the active from before ``cutoff``, and activate the unmarked."""
