@@ -7,6 +7,8 @@ given. The operator that each one calls says what becomes of nulls, empty texts
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.llm.corpus import read_table
@@ -15,6 +17,7 @@ from tallyfold.llm.curriculum import training_order
 from tallyfold.llm.decontamination import drop_contaminated
 from tallyfold.llm.jaccard_join import drop_near_duplicates
 from tallyfold.llm.quality import drop_low_quality, train_quality_classifier
+from tallyfold.session import build_session
 from tallyfold.sources.scratch import materialize
 
 
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Write the training stream as Parquet files that list in training order."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
