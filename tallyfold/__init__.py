@@ -1,3 +1,3 @@
 """Ledger analytics on Spark: reports, stored tables, streams and models over DataFrames."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
