@@ -38,19 +38,22 @@ _STEM_BYTES = (4, 6)
 
 @dataclass(frozen=True)
 class NonNegativeRisk:
-    """Minimises the risk under the logistic loss by gradient descent with adaptive steps.
+    """Minimises the risk by gradient descent with adaptive steps.
 
-    Words can only add to a score, so no amount of harmless text hides an insult. A word gets a
-    weight if it occurs in ``min_support`` examples, and if the estimated toxic share of the texts
-    with it lies ``min_lift`` of the way from the prior to 1. The penalties ``l1`` and ``l2`` and
-    the ``damping`` of the first steps are measured in the loss of one example.
+    Every text starts from the prior, and words can only raise its score, so no amount of harmless
+    text hides an insult. A toxic text costs the negative logarithm of its score. A clean one costs
+    twice that rise, which is bounded, so the toxic texts among the unlabelled have little pull.
+
+    A word gets a weight if it occurs in ``min_support`` examples, and if the estimated toxic share
+    of the texts with it lies ``min_lift`` of the way from the prior to 1. The penalties ``l1`` and
+    ``l2`` and the ``damping`` of the first steps are measured in the loss of one example.
     """
 
     steps: int = 300
     rate: float = 1.0
     damping: float = 5.0
-    l1: float = 0.1
-    l2: float = 0.02
+    l1: float = 0.05
+    l2: float = 0.01
     min_support: int = 3
     min_lift: float = 0.5
 
@@ -70,22 +73,20 @@ class NonNegativeRisk:
             for per_row in (labels, toxic_share, overall_share)
         )
         lifted = toxic >= overall * (prior + self.min_lift * (1 - prior))
-        kept = ((support >= self.min_support) & lifted)[rows.columns] | (rows.columns == BIAS)
+        kept = ((support >= self.min_support) & lifted)[rows.columns] & (rows.columns != BIAS)
         used, columns = np.unique(rows.columns[kept], return_inverse=True)
-        owners, is_word = owners[kept], used != BIAS
+        owners, unit = owners[kept], toxic_share.max()
 
-        fitted, squares = weights[used], np.full(len(used), (self.damping * toxic_share.max()) ** 2)
+        fitted, squares = np.zeros(len(used)), np.full(len(used), (self.damping * unit) ** 2)
         for _ in range(self.steps):
-            logits = np.bincount(owners, fitted[columns])
-            scores = sigmoid(logits)
+            scores = sigmoid(weights[BIAS] + np.bincount(owners, fitted[columns], len(labels)))
             slopes = toxic_share * (scores - 1)
-            if clean_share @ np.logaddexp(0, logits) > 0:
-                slopes += clean_share * scores
-            gradient = np.bincount(columns, slopes[owners])
-            gradient += is_word * (self.l1 + self.l2 * fitted) * toxic_share.max()
+            clean_risk = 2 * clean_share @ (scores - prior)
+            if clean_risk > 0:
+                slopes += 2 * clean_share * scores * (1 - scores)
+            gradient = np.bincount(columns, slopes[owners]) + (self.l1 + self.l2 * fitted) * unit
             squares += gradient**2
-            fitted -= self.rate * gradient / np.sqrt(squares)
-            fitted[is_word & (fitted < 0)] = 0
+            fitted = np.maximum(fitted - self.rate * gradient / np.sqrt(squares), 0)
         weights[used] = fitted
         return weights
 
