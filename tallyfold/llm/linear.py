@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyfold.llm.batches import pieces, piecewise
 
-FEATURES = 1 << 20
+# Ample, so that a harmless word seldom shares the column of a decisive one.
+FEATURES = 1 << 24
 # The column that is 1 in every row, and so carries the intercept.
 BIAS = 0
 
@@ -31,9 +33,14 @@ class SparseRows:
         """For each entry, the number of its row."""
         return np.repeat(np.arange(len(self.lengths)), self.lengths)
 
-    def dot(self, weights: np.ndarray) -> np.ndarray:
-        """The product of each row with ``weights``."""
-        return np.bincount(self.owners(), weights[self.columns] * self.values)
+    def width(self) -> int:
+        """The length of a dense vector that covers every column."""
+        return self.columns.max() + 1
+
+    def dot(self, weights: pd.Series) -> np.ndarray:
+        """The product of each row with a sparse vector, indexed by column."""
+        factors = weights.reindex(self.columns, fill_value=0.0).to_numpy()
+        return np.bincount(self.owners(), factors * self.values)
 
 
 Featurizer = Callable[[pa.Array], SparseRows]
@@ -41,10 +48,10 @@ Featurizer = Callable[[pa.Array], SparseRows]
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Logistic regression on hashed features. Its ``FEATURES`` weights take 8 MB."""
+    """Logistic regression on hashed features, with those of its weights that are not zero."""
 
     featurize: Featurizer
-    weights: Broadcast[np.ndarray]
+    weights: Broadcast[pd.Series]
 
     def score(self, text: Column) -> Column:
         """The probability of label 1, from the text alone. A null text scores like an empty one."""
@@ -110,13 +117,15 @@ def fit_in_shards(
         shard = shard.sort_by("lot")
         parts = [featurize(piece) for chunk in shard["text"].chunks for piece in pieces(chunk)]
         fields = zip(*((part.lengths, part.columns, part.values) for part in parts))
-        weights = fit(SparseRows(*map(np.concatenate, fields)), shard["label"].to_numpy())
-        used = np.flatnonzero(weights)
-        return pa.table({"shard": shard["shard"][:1], "used": [used], "weights": [weights[used]]})
+        lengths, columns, values = map(np.concatenate, fields)
+        # Numbering the columns as they occur keeps the dense vectors short, and the bias first.
+        renumbered, features = pd.factorize(columns)
+        weights = fit(SparseRows(lengths, renumbered, values), shard["label"].to_numpy())
+        return pa.table({"feature": features, "weight": weights}).filter(weights != 0)
 
     by_shard = examples.repartitionById(shards, "shard").groupBy("shard")
-    models = by_shard.applyInArrow(fit_shard, "shard int, used array<long>, weights array<double>")
-    fitted, mean = models.toArrow().sort_by("shard"), np.zeros(FEATURES)
-    for used, weights in zip(fitted["used"], fitted["weights"]):
-        mean[used.values.to_numpy()] += weights.values.to_numpy() / len(fitted)
-    return TextClassifier(featurize, spark.sparkContext.broadcast(mean))
+    fitted = by_shard.applyInArrow(fit_shard, "feature int, weight double").groupBy("feature")
+    # A sum of decimals does not depend on the order in which the shards finish.
+    mean = F.sum(F.col("weight").cast("decimal(18,12)")).cast("double") / shards
+    model = fitted.agg(mean.alias("weight")).toArrow().to_pandas().set_index("feature")["weight"]
+    return TextClassifier(featurize, spark.sparkContext.broadcast(model))

@@ -21,7 +21,6 @@ from tallyfold.llm.batches import offsets_of
 from tallyfold.llm.corpus import in_fold, read_table
 from tallyfold.llm.linear import (
     BIAS,
-    FEATURES,
     SparseRows,
     TextClassifier,
     count_features,
@@ -55,7 +54,7 @@ class Ftrl:
 
     def fit(self, rows: SparseRows, labels: np.ndarray) -> np.ndarray:
         """The weights after updating on each row in turn, ``epochs`` times over."""
-        pull, squares = np.zeros(FEATURES), np.zeros(FEATURES)
+        pull, squares = np.zeros(rows.width()), np.zeros(rows.width())
         for _ in range(self.epochs):
             for (start, end), label in zip(pairwise(offsets_of(rows.lengths)), labels):
                 columns, values = rows.columns[start:end], rows.values[start:end]
@@ -97,7 +96,7 @@ def drop_low_quality(
 
     A classifier that has learned nothing has no grounds to reject anything, and keeps every row.
     """
-    if not classifier.weights.value.any():
+    if classifier.weights.value.empty:
         return documents
     return documents.where(classifier.score(F.col("text")) >= threshold)
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tallyfold.llm.corpus import in_fold, read_table
 from tallyfold.llm.linear import (
     BIAS,
-    FEATURES,
     SparseRows,
     TextClassifier,
     count_features,
@@ -59,7 +58,7 @@ class NonNegativeRisk:
 
     def fit(self, prior: float, rows: SparseRows, labels: np.ndarray) -> np.ndarray:
         """The weights for rows labelled 1 if confirmed and 0 if unlabelled."""
-        weights = np.zeros(FEATURES)
+        weights = np.zeros(rows.width())
         weights[BIAS] = math.log(prior / (1 - prior))
         if labels.all() or not labels.any():
             return weights
@@ -69,7 +68,7 @@ class NonNegativeRisk:
 
         owners = rows.owners()
         support, toxic, overall = (
-            np.bincount(rows.columns, per_row[owners], FEATURES)
+            np.bincount(rows.columns, per_row[owners])
             for per_row in (labels, toxic_share, overall_share)
         )
         lifted = toxic >= overall * (prior + self.min_lift * (1 - prior))
