@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfold.functions.dates import instant
 from tallyfold.functions.money import total_or_zero
 from tallyfold.jobs.progress import SourceRecord
 from tallyfold.operators.copies import drop_copies
-from tallyfold.sources.ledger import Ledger
-from tallyfold.sources.schemas import ACTIVE, SETTLED, VOIDED
-from tallyfold.sources.scratch import job_folder, materialize
+from tallyfold.sources.schemas import ACTIVE, SETTLED
+from tallyfold.sources.scratch import materialize
 from tallyfold.sources.store import KeyedTable
 
-# By default, what is still active from before the last month of the export is settled.
-SETTLEMENT_CUTOFF = datetime(2026, 3, 1)
 # The record of an export outlasts the changes applied to it, so it is tied to no table version.
 _LOADED = 0
 
@@ -70,17 +64,6 @@ class MutableLedger:
             table.upsert(rows.withColumn("status", F.col("new_status")), keep=keep)
 
 
-def period_close_changes(transactions: DataFrame, cutoff: datetime) -> DataFrame:
-    """Delete the voided, settle the active from before ``cutoff``, and activate the unmarked."""
-    status = F.col("status")
-    is_due = (status == ACTIVE) & (F.col("created_at") < instant(cutoff))
-    return transactions.where((status == VOIDED) | is_due | status.isNull()).select(
-        "id",
-        status.eqNullSafe(VOIDED).alias("deleted"),
-        F.when(is_due, SETTLED).when(status.isNull(), ACTIVE).alias("new_status"),
-    )
-
-
 def apply_transaction_changes(
     transactions: DataFrame, changes: DataFrame, folder: str
 ) -> DataFrame:
@@ -104,16 +87,3 @@ def apply_transaction_changes(
         for name in both.columns[1:]
     )
     return both.fillna(0, both.columns[1:]).groupBy("account_id").agg(*sums)
-
-
-def apply_transaction_changes_query(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    cutoff: datetime = SETTLEMENT_CUTOFF,
-) -> DataFrame:
-    """Closes a period in the stored ledger, keeping the copy of its active rows in step."""
-    transactions = Ledger(spark, data_dir).transactions
-    folder = job_folder(spark, output_dir, "mutable_ledger")
-    changes = period_close_changes(transactions, cutoff)
-    return apply_transaction_changes(transactions, changes, folder)

@@ -32,7 +32,7 @@ TRANSACTION_TYPES = (CREDIT, DEBIT) = ("credit", "debit")
 ACCOUNT_STATUSES = (ACTIVE, INACTIVE, SUSPENDED) = ("active", "inactive", "suspended")
 INVOICE_STATUSES = (PAID, PENDING, CANCELLED) = ("paid", "pending", "cancelled")
 # Further values that some jobs act on.
-SETTLED, VOIDED, DRAFT = "settled", "voided", "draft"
+SETTLED, DRAFT = "settled", "draft"
 
 
 @dataclass(frozen=True)

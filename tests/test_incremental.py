@@ -65,9 +65,8 @@ def test_a_rewritten_file_adds_only_its_new_rows(run, data_dir, tmp_path, name):
     ("build", "name"),
     [
         ("layout_by_account", "stored_account_lookup"),
-        ("layout_by_account_time", "stored_history_lookups"),
+        ("layout_by_account_time", "refresh_history_layout"),
         ("layout_json_postings", "json_postings_search"),
-        ("apply_transaction_changes", "apply_transaction_changes"),
     ],
 )
 def test_a_table_is_only_read_until_its_source_changes(run, data_dir, tmp_path, build, name):
