@@ -32,7 +32,9 @@ def document_key(documents: DataFrame, *also: str) -> Column:
     right row even where ids are missing or reused.
     """
     content = F.xxhash64(*(documents[name] for name in ("text", *also)))
-    return F.struct(documents["doc_id"], content.alias("content"))
+    # A stored key has nullable fields. Matching that spares a join a cast, and with it a shuffle.
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    return F.struct(documents["doc_id"], content).cast(f"struct<doc_id: {id_type}, content: long>")
 
 
 def one_row_per_key(documents: DataFrame, key: Column) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from tallyfold.llm.curriculum import Mix, by_name, plan_mix, source_mixing_query, training_order
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
-from tests.support import bag, listed
+from tests.support import bag, listed, plan
 
 
 def reshared_targets(sizes):
@@ -68,8 +68,9 @@ def test_the_stream_follows_each_schedule(spark):
             assert so_far.taken[own].sum() == pytest.approx(due, abs=6)
 
 
-def test_repeated_rows_are_each_read_once_per_epoch(spark):
+def test_repeated_rows_are_each_read_once_per_epoch(spark, no_broadcast):
     stream = training_order(documents(spark, ODD_ROWS), Mix(budget=10, max_epochs=3))
+    assert plan(stream).count("Exchange") == 3
     wanted = [(id, text, epoch) for id, text in ODD_ROWS if words_of(text) for epoch in range(3)]
     assert bag(stream.select("doc_id", "text", "epoch")) == bag(wanted)
 
