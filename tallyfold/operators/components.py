@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators.forest import climb
 from tallyfold.operators.joins import lookup
-from tallyfold.sources.scratch import materialize
+from tallyfold.sources.scratch import materialize, materialize_outcome
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,6 +17,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest lower neighbour, and the resulting trees collapse into their tops. The number of nodes
     with an edge at least halves every two phases, whatever the length of the chains.
     """
+    return materialize_outcome(_contract, edges)
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     phases = []
     while True:
         ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -28,8 +32,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _relabel(_relabel(edges, "a", phases[-1]), "b", phases[-1])
     # Each phase is smaller than the one before, so labels are handed back from the last.
     labels = phases.pop() if phases else edges.toDF("id", "top")
-    for tops in reversed(phases):
-        labels = materialize(labels.unionByName(_relabel(tops, "top", labels)))
+    while phases:
+        labels = labels.unionByName(_relabel(phases.pop(), "top", labels))
+        if phases:
+            labels = materialize(labels)
     return labels
 
 

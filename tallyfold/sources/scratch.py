@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime
 
 from py4j.java_gateway import JavaObject
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch folders made so far by the innermost ``materialize_outcome`` of this thread.
+_made_on_the_way: ContextVar[list[str]] = ContextVar("made_on_the_way")
+
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of ``location``, whichever storage it is on."""
@@ -36,11 +40,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder in the shared one. It is removed when the application exits."""
+    """Make a new folder in the shared one. It is removed by the time the application exits."""
     folder = f"{shared_folder(spark)}/{spark.sparkContext.applicationId}-{uuid.uuid4().hex}"
     file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _made_on_the_way.get([]).append(folder)
     return folder
 
 
@@ -66,6 +71,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_outcome(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialize ``compute(*arguments)``, then remove the scratch folders that the call made.
+
+    A job of many steps thus holds only the intermediate rows of the step that it is working on.
+    """
+    made: list[str] = []
+    outer = _made_on_the_way.set(made)
+    try:
+        rows = compute(*arguments)
+    finally:
+        _made_on_the_way.reset(outer)
+    outcome = materialize(rows)
+    for folder in made:
+        file_system, path = hadoop_path(rows.sparkSession, folder)
+        if file_system.delete(path, True):
+            file_system.cancelDeleteOnExit(path)
+    return outcome
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for one micro-batch, leaving nothing behind. Lost blocks are recomputed."""

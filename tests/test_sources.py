@@ -1,5 +1,6 @@
 """Reading ledgers, and the stored tables."""
 
+import os
 from datetime import date
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallyfold.sources import store
 from tallyfold.sources.ledger import Ledger, SchemaError
-from tallyfold.sources.scratch import materialize, shared_folder
+from tallyfold.sources.scratch import materialize, materialize_outcome, shared_folder
 from tallyfold.sources.store import KeyedTable, MonthlyTable, StoredTable
 from tests.ledgers import table
 from tests.support import bag, frame, plan, settings
@@ -19,6 +20,19 @@ from tests.support import bag, frame, plan, settings
 PAIR = "key string, value int"
 
 
+def test_an_outcome_removes_only_the_scratch_folders_made_for_it(spark):
+    def step(rows, depth):
+        earlier = materialize_outcome(step, rows, depth - 1) if depth else rows
+        return materialize(earlier.union(rows))
+
+    given = materialize(spark.range(1))
+    before = set(os.listdir(shared_folder(spark)))
+    outcome = materialize_outcome(step, given, 2)
+    after = set(os.listdir(shared_folder(spark)))
+    assert before < after and len(after - before) == 1
+    assert (given.count(), outcome.count()) == (1, 4)
+
+
 def test_a_wrong_schema_is_reported_by_table_and_column(spark, tmp_path):
     payments = table("payments", [{"id": "p"}]).drop_columns(["invoice_id", "amount"])
     pq.write_table(payments.append_column("amount", [[1.5]]), tmp_path / "payments.parquet")
