@@ -7,6 +7,7 @@ into groups. No list of pairs is ever stored or shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.basics import null_default
 from tallyfold.llm.corpus import document_key, one_row_per_key, read_table, without_keys
-from tallyfold.llm.shingles import assign_trees, fit_shingler, profile
+from tallyfold.llm.shingles import Shingler, assign_trees, fit_shingler, profile
 from tallyfold.llm.sieve import may_be_among
-from tallyfold.llm.signature_trees import arrange, find_links
-from tallyfold.operators.components import connected_components
+from tallyfold.llm.signature_trees import arrange, find_links, find_spanning_links, group_roots
 from tallyfold.operators.joins import lookup
 from tallyfold.sources.scratch import materialize
 
+_Search = Callable[[DataFrame, Shingler, Fraction], DataFrame]
+
 
 def jaccard_join(documents: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Per row of ``documents``: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
@@ -34,15 +36,19 @@ def jaccard_join(documents: DataFrame, words: int = 5, similarity: float = 0.8)
     component is null. Repeated rows are linked like any copies, and an id reused for another text
     can tie the groups of both texts together. Other columns are ignored.
     """
-    return _join_by_key(documents, words, similarity).drop("key")
+    return _join_by_key(documents, words, similarity, find_links).drop("key")
 
 
 def drop_near_duplicates(
     documents: DataFrame, words: int = 5, similarity: float = 0.8
 ) -> DataFrame:
-    """The rows of ``documents``, unchanged, but only the first by id of each linked group."""
-    joined = _join_by_key(documents, words, similarity).where(F.col("n_links") > 0)
-    linked = materialize(joined.select("key", "component_id").distinct())
+    """The rows of ``documents``, unchanged, but only the first by id of each linked group.
+
+    The groups are those of ``jaccard_join``. Since no links are counted, near copies that are
+    already known to be connected are not compared, and even a huge group of them is cheap.
+    """
+    joined = _join_by_key(documents, words, similarity, find_spanning_links)
+    linked = materialize(joined.where("n_links > 0").select("key", "component_id").distinct())
     firsts = materialize(linked.groupBy("component_id").agg(F.min("key").alias("key")))
     likely = documents.where(may_be_among(documents["doc_id"], firsts.select("key.doc_id")))
     kept = one_row_per_key(likely, document_key(likely)).join(firsts, "key", "left_semi")
@@ -54,7 +60,7 @@ def jaccard_join_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jaccard_join(read_table(spark, sf_dir, "documents"), words=3, similarity=0.9)
 
 
-def _join_by_key(documents: DataFrame, words: int, similarity: float) -> DataFrame:
+def _join_by_key(documents: DataFrame, words: int, similarity: float, search: _Search) -> DataFrame:
     threshold = Fraction(similarity).limit_denominator(1_000_000)
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and a similarity lies above 0 and up to 1")
@@ -75,10 +81,11 @@ def _join_by_key(documents: DataFrame, words: int, similarity: float) -> DataFra
         sets.join(assign_trees(profiles.where(can_link)), ["doc_id", "spare"])
         .withColumn("tree", F.explode("trees"))
         .withColumn("earlier_trees", F.filter("trees", lambda tree: tree < F.col("tree")))
+        .withColumn("group", F.lit(None).cast(sets.schema["doc_id"].dataType))
         .drop("trees", "spare")
     )
     leaves = materialize(_with_texts(materialize(arrange(members)), documents))
-    groups = materialize(_groups(sets, materialize(find_links(leaves, shingler, threshold))))
+    groups = materialize(_groups(sets, materialize(search(leaves, shingler, threshold))))
 
     rows = profiles.drop("prefix").withColumn("digest", F.when(can_link, F.col("digest")))
     return lookup(rows, groups, "digest", "left").select(
@@ -100,11 +107,10 @@ def _with_texts(members: DataFrame, documents: DataFrame) -> DataFrame:
 
 def _groups(sets: DataFrame, links: DataFrame) -> DataFrame:
     """``digest``, ``component_id`` and ``n_links`` of each set that has a copy or a link."""
-    tops = connected_components(links.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
     partners = links.groupBy("digest").agg(F.sum("links").alias("links"))
-    known = sets.join(partners, "digest", "left").join(tops.toDF("doc_id", "top"), "doc_id", "left")
+    known = sets.join(partners, "digest", "left").join(group_roots(links), "doc_id", "left")
     return known.select(
         "digest",
-        F.coalesce("top", "doc_id").alias("component_id"),
+        F.coalesce("root", "doc_id").alias("component_id"),
         (F.col("copies") - 1 + null_default("links", 0)).alias("n_links"),
     ).where(F.col("n_links") > 0)

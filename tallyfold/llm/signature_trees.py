@@ -16,16 +16,17 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.basics import whole_quotient
 from tallyfold.llm.batches import structs
 from tallyfold.llm.shingles import Shingler
 from tallyfold.llm.subtrees import can_link, link_members
+from tallyfold.operators.components import connected_components
 from tallyfold.operators.joins import lookup
 from tallyfold.operators.windows import Measure, with_running
-from tallyfold.sources.scratch import materialize
+from tallyfold.sources.scratch import materialize, materialize_outcome
 
 SUBTREE_SETS = 512
 _TOKENS_PER_SET = 256
@@ -34,35 +35,87 @@ _BITMAP_BITS = 1 << 16
 
 
 def arrange(members: DataFrame) -> DataFrame:
-    """Number the ``node`` of the subtree that each member of a ``tree`` goes into, by ``size``.
+    """Number the ``node`` of the subtree that each member of a ``tree`` goes into.
 
-    ``is_tall`` marks the trees of several subtrees. Those with a single member are left out.
+    The order is by ``group``, where one is known, and then by ``size``. ``is_tall`` marks the trees
+    of several subtrees. Those with a single member are left out.
     """
     capacity = SUBTREE_SETS * _TOKENS_PER_SET
     weight = F.least(F.greatest("size", F.lit(_TOKENS_PER_SET)), F.lit(capacity))
     members = materialize(members)
     trees = members.groupBy("tree").agg(F.count("*").alias("sets"), F.sum(weight).alias("weight"))
     useful = trees.where(F.col("sets") > 1).select("tree", F.col("weight") > capacity)
-    filled = with_running(members, {"filled": Measure.sum(weight)}, ["size", "doc_id"], ["tree"])
+    order = ["group", "size", "doc_id"]
+    filled = with_running(members, {"filled": Measure.sum(weight)}, order, ["tree"])
     placed = filled.withColumn("node", whole_quotient(F.col("filled") - weight, F.lit(capacity)))
     arranged = lookup(placed, useful.toDF("tree", "is_tall"), "tree", skewed_like=members)
     return arranged.drop("filled")
 
 
 def find_links(leaves: DataFrame, shingler: Shingler, threshold: Fraction) -> DataFrame:
-    """The rows of ``link_members`` for ``leaves``: arranged members with their ``text``."""
+    """The rows of ``link_members`` for ``leaves``: arranged members with their ``text``.
+
+    Links between members with the same ``group`` may be passed over. A null group is unknown.
+    """
     work = _subtrees(leaves.where(~F.col("is_tall"))).select("members", F.size("members"))
     tall = leaves.where("is_tall")
     if (last_node := tall.agg(F.max("node")).first()[0]) is not None:
         subtrees = _subtrees(tall)
-        pairs = (
-            _traverse(_levels(subtrees, shingler, last_node), threshold)
-            .join(subtrees.toDF("tree", "a", "left"), ["tree", "a"])
-            .join(subtrees.toDF("tree", "b", "right"), ["tree", "b"])
-        )
-        both = F.when(F.col("a") == F.col("b"), F.col("left")).otherwise(F.concat("left", "right"))
-        work = work.union(pairs.select(both, F.size("left")))
+        pairs = _traverse(_levels(subtrees, shingler, last_node), threshold)
+        work = work.union(_side_by_side(pairs, subtrees))
+    return _link(work, shingler, threshold)
+
+
+def find_spanning_links(leaves: DataFrame, shingler: Shingler, threshold: Fraction) -> DataFrame:
+    """Rows that connect the same members as those of ``find_links``, but cannot count their links.
+
+    Neighbouring subtrees are linked first, which gathers a crowd of near copies into one group.
+    Arranged anew, that group fills nodes of its own, and the traversal drops the pairs of these.
+    The work on such a crowd grows with its members instead of its pairs.
+    """
+    tall = leaves.where("is_tall")
+    if tall.isEmpty():
+        return find_links(leaves, shingler, threshold)
+    known = materialize_outcome(_link_neighbours, tall, shingler, threshold)
+    groups = known.select("digest", F.col("root").alias("group"))
+    members = tall.drop("group", "node", "is_tall", "text").join(groups, "digest", "left")
+    texts = tall.select("tree", "digest", "text").hint("merge")
+    regrouped = materialize(arrange(members).join(texts, ["tree", "digest"]))
+    short = leaves.where(~F.col("is_tall"))
+    return known.unionByName(find_links(short.unionByName(regrouped), shingler, threshold))
+
+
+def _link_neighbours(tall: DataFrame, shingler: Shingler, threshold: Fraction) -> DataFrame:
+    """A row per member linked in its subtree or the next ones, with its whole group's ``root``."""
+    own_and_next = F.explode(F.array("node", F.col("node") + 1))
+    pairs = tall.select("tree", F.col("node").alias("a"), own_and_next.alias("b")).distinct()
+    links = materialize(_link(_side_by_side(pairs, _subtrees(tall)), shingler, threshold))
+    linked = links.groupBy("digest", "doc_id").agg(F.max("links").alias("links"))
+    rooted = linked.join(group_roots(links), "doc_id", "left")
+    return rooted.withColumn("root", F.coalesce("root", "doc_id"))
+
+
+def group_roots(links: DataFrame) -> DataFrame:
+    """Each ``doc_id`` from which ``links`` lead to a smaller one, with the smallest as ``root``."""
+    edges = links.select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
+    return connected_components(edges).toDF("doc_id", "root")
+
 
+def _subtrees(leaves: DataFrame) -> DataFrame:
+    member = F.struct("size", "doc_id", "digest", "copies", "group", "earlier_trees", "text")
+    gathered = leaves.repartition("tree", "node").groupBy("tree", "node")
+    return gathered.agg(F.sort_array(F.collect_list(member)).alias("members"))
+
+
+def _side_by_side(pairs: DataFrame, subtrees: DataFrame) -> DataFrame:
+    """The ``members`` of each pair of subtrees ``a`` and ``b``, and how many the first one has."""
+    for side, name in (("a", "left"), ("b", "right")):
+        pairs = pairs.join(subtrees.toDF("tree", side, name), ["tree", side])
+    both = F.when(F.col("a") == F.col("b"), F.col("left")).otherwise(F.concat("left", "right"))
+    return pairs.select(both.alias("members"), F.size("left"))
+
+
+def _link(work: DataFrame, shingler: Shingler, threshold: Fraction) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
@@ -71,16 +124,10 @@ def find_links(leaves: DataFrame, shingler: Shingler, threshold: Fraction) -> Da
                 found.append(link_members(row.values, sets, left_count, threshold))
             yield pa.concat_batches(found)
 
-    id_type = leaves.schema["doc_id"].dataType.simpleString()
+    id_type = work.schema["members"].dataType.elementType["doc_id"].dataType.simpleString()
     return work.mapInArrow(link, f"digest binary, doc_id {id_type}, root {id_type}, links long")
 
 
-def _subtrees(leaves: DataFrame) -> DataFrame:
-    member = F.struct("size", "doc_id", "digest", "copies", "earlier_trees", "text")
-    gathered = leaves.repartition("tree", "node").groupBy("tree", "node")
-    return gathered.agg(F.sort_array(F.collect_list(member)).alias("members"))
-
-
 def _levels(subtrees: DataFrame, shingler: Shingler, last_node: int) -> list[DataFrame]:
     """The nodes from the roots of the subtrees up to the children of each tree's root."""
     sign = F.arrow_udf(lambda texts: _sign(texts, shingler), "bitmap array<long>, collisions long")
@@ -90,6 +137,7 @@ def _levels(subtrees: DataFrame, shingler: Shingler, last_node: int) -> list[Dat
         "signature.*",
         F.array_min("members.size").alias("smallest"),
         F.array_max("members.size").alias("largest"),
+        _unanimous(F.col("members.group")).alias("group"),
     )
     either = F.aggregate(
         F.collect_list("bitmap"),
@@ -105,11 +153,17 @@ def _levels(subtrees: DataFrame, shingler: Shingler, last_node: int) -> list[Dat
             F.max("collisions").alias("collisions"),
             F.min("smallest").alias("smallest"),
             F.max("largest").alias("largest"),
+            _unanimous(F.collect_list(F.struct("group"))["group"]).alias("group"),
         )
         levels.append(materialize(parents))
     return levels
 
 
+def _unanimous(values: Column) -> Column:
+    """The value that all elements of an array have, or null."""
+    return F.when(F.size(F.array_distinct(values)) == 1, values[0])
+
+
 def _sign(subtrees: pa.Array, shingler: Shingler) -> pa.Array:
     """The hashed bitmap of each list of texts, and the most tokens that one set loses in it."""
     bitmaps, collisions = [], []
@@ -130,6 +184,7 @@ def _traverse(levels: list[DataFrame], threshold: Fraction) -> DataFrame:
     hidden = F.least(left["collisions"], right["collisions"])
     common = F.aggregate(shared, hidden, lambda total, bits: total + bits)
     overlap = F.least(common, left["largest"], right["largest"])
+    connected = (left["group"] == right["group"]).eqNullSafe(True)
 
     pairs = levels[-1].select("tree", F.lit(0).alias("a"), F.lit(0).alias("b")).distinct()
     for level in reversed(levels):
@@ -142,7 +197,7 @@ def _traverse(levels: list[DataFrame], threshold: Fraction) -> DataFrame:
             pairs.where(F.col("a") <= F.col("b"))
             .join(nodes.toDF("tree", "a", "left"), ["tree", "a"])
             .join(nodes.toDF("tree", "b", "right"), ["tree", "b"])
-            .where(can_link(overlap, left["smallest"], right["smallest"], threshold))
+            .where(~connected & can_link(overlap, left["smallest"], right["smallest"], threshold))
             .select("tree", "a", "b")
         )
     return pairs

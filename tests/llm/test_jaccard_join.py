@@ -70,6 +70,31 @@ def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     assert bag(kept) == bag(documents(spark, [*first, *set(ODD_ROWS), (9001, "")]))
 
 
+def test_skipping_connected_nodes_keeps_the_groups_of_all_pairs(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(signature_trees, "SUBTREE_SETS", 6)
+    rows = families(seed=1)
+    groups = by_brute_force(rows, 3, 0.9)
+    firsts = {row for row, (doc_id, _, group, _) in zip(rows, groups) if doc_id == group}
+    kept = drop_near_duplicates(documents(spark, rows), words=3, similarity=0.9)
+    assert bag(kept) == bag(documents(spark, firsts))
+
+
+def test_work_on_a_crowd_of_near_copies_grows_with_its_members(spark, monkeypatch):
+    compared, pair_up = [], signature_trees._side_by_side
+
+    def counting(pairs, subtrees):
+        compared.append((pairs.count(), subtrees.count()))
+        return pair_up(pairs, subtrees)
+
+    monkeypatch.setattr(signature_trees, "_side_by_side", counting)
+    monkeypatch.setattr(signature_trees, "SUBTREE_SETS", 10)
+    original = prose(random.Random(2), 100)
+    crowd = [(number, f"{original} visitor{number}") for number in range(2000)]
+    assert listed(drop_near_duplicates(documents(spark, crowd)).select("doc_id")) == [(0,)]
+    # Each subtree meets itself and the next. None of the other pairs survives the traversal.
+    assert compared == [(2 * 200, 200), (0, 200)]
+
+
 def test_the_traversal_prunes_unlike_families_near_the_root(monkeypatch):
     sets = [np.arange(50) + 1000 * (number // 4) for number in range(1024)]
     sizes, compared, count = np.full(len(sets), 50), [], subtrees._common_bits
