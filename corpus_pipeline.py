@@ -18,7 +18,7 @@ from tallyfold.llm.decontamination import drop_contaminated
 from tallyfold.llm.jaccard_join import drop_near_duplicates
 from tallyfold.llm.quality import drop_low_quality, train_quality_classifier
 from tallyfold.session import build_session
-from tallyfold.sources.scratch import materialize
+from tallyfold.sources.scratch import materialize_outcome
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,12 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training stream for the corpus in ``sf_dir``, in order.
 
     What each stage hands to the next is written as Parquet to the shared folder and read back.
+    It is removed as soon as the next stage is written, so at most two copies exist at a time.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    *filters, (_, last) = STAGES
-    for _, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+
+    def after(count: int) -> DataFrame:
+        _, stage = STAGES[count - 1]
+        if count == 1:
+            return stage(spark, read_table(spark, sf_dir, "documents"), sf_dir)
+        return stage(spark, materialize_outcome(after, count - 1), sf_dir)
+
+    return after(len(STAGES))
 
 
 def main() -> None:
