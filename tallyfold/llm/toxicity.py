@@ -50,11 +50,11 @@ class NonNegativeRisk:
 
     steps: int = 300
     rate: float = 1.0
-    damping: float = 5.0
-    l1: float = 0.05
-    l2: float = 0.01
-    min_support: int = 3
-    min_lift: float = 0.5
+    damping: float = 15.0
+    l1: float = 0.25
+    l2: float = 0.1
+    min_support: int = 2
+    min_lift: float = 0.3
 
     def fit(self, prior: float, rows: SparseRows, labels: np.ndarray) -> np.ndarray:
         """The weights for rows labelled 1 if confirmed and 0 if unlabelled."""
