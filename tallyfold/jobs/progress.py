@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.dates import instant
 from tallyfold.sources.schemas import BIGINT, TEXT, schema_of
-from tallyfold.sources.store import StoredTable
+from tallyfold.sources.store import KeyedTable, StoredTable
 
 _FILE = schema_of(path=TEXT, size=BIGINT, modified=BIGINT)
 
@@ -77,6 +77,13 @@ def catch_up(
     record.save(table.version())
 
 
+def keyed_copy(source: DataFrame, folder: str, key: str) -> KeyedTable:
+    """A current copy of ``source``, from which a few of its unique keys are read without a scan."""
+    table = KeyedTable(source.sparkSession, folder, source.schema, key=[key])
+    catch_up(table, source, table.upsert, lambda: table.replace(source))
+    return table
+
+
 def _list_files(source: DataFrame) -> set[tuple[str, int, int]] | None:
     """The files behind ``source``, without opening them; None unless it is all of their rows."""
     plan = source._jdf.queryExecution().optimizedPlan()

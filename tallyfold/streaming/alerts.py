@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.dates import read_clock
 from tallyfold.functions.money import exceeds_ratio, total_or_zero
+from tallyfold.jobs.progress import keyed_copy
 from tallyfold.operators.joins import equi_join
 from tallyfold.plans.duplicates import same_day_groups
 from tallyfold.plans.risk import recent_company_totals
@@ -63,6 +64,7 @@ def stream_company_debit_alerts(
 
     Recent means from ``days`` before ``as_of`` on, so another ``as_of`` needs its own ``folder``.
     Each batch is summed per account before it is joined, which a stream-static join could not do.
+    It reads only its own buckets of the accounts and companies, as they were when the job started.
     """
     spark = transactions.sparkSession
     sides = {"total_credits": MONEY_TOTAL, "total_debits": MONEY_TOTAL}
@@ -71,15 +73,18 @@ def stream_company_debit_alerts(
     alerts = KeyedTable(
         spark, f"{folder}/alerts", schema_of(company_id=TEXT, name=TEXT, **sides), key=key
     )
-    names = companies.select(F.col("id").alias("company_id"), "name")
+    owners = keyed_copy(accounts.select("id", "company_id"), f"{folder}/accounts", "id")
+    names = keyed_copy(companies.select("id", "name"), f"{folder}/companies", "id")
     high_debits = exceeds_ratio("total_debits", "total_credits", ratio)
 
     def reassess(batch: DataFrame, number: int) -> None:
-        arrived = recent_company_totals(accounts, batch, as_of, days)
-        changed = totals.combined_with(arrived, **dict.fromkeys(sides, total_or_zero))
-        with cached(arrived), cached(changed):
-            named = changed.join(names, key).select(*key, "name", *sides)
-            alerts.upsert(named, number, keep=high_debits)
+        used = owners.read(keys_of=batch.select(F.col("account_id").alias("id")).distinct())
+        with (
+            cached(recent_company_totals(used, batch, as_of, days)) as arrived,
+            cached(totals.combined_with(arrived, **dict.fromkeys(sides, total_or_zero))) as changed,
+        ):
+            known = names.read(keys_of=arrived.select(*key).toDF("id")).toDF(*key, "name")
+            alerts.upsert(known.join(changed, key), number, keep=high_debits)
             totals.upsert(changed, number)
 
     movements = transactions.select("account_id", "amount", "type", "created_at")
