@@ -1,55 +1,62 @@
 """Scores texts by their probability under a suffix tree that is learned from the corpus itself.
 
 The tree grows one depth per pass, each counting over all training texts the n-grams whose parts
-proved frequent in the pass before. As the method prescribes, an n-gram needs a least share of all
-tokens to be considered, which proves a bound on the tree whatever the corpus: it is broadcast, and
-frequent words never reach a shuffle. The vocabulary at the root has no bound. It stays a table, to
-which the rare words are joined.
+proved frequent in the pass before. It has no bound, so it is fitted and kept as tables. To score,
+its commonest n-grams are broadcast and never reach a shuffle, and all the others are joined.
+Words and n-grams are known by their 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.basics import null_default
 from tallyfold.llm.batches import lists, offsets_of, piecewise, ranges, structs
 from tallyfold.llm.corpus import in_fold, read_table
-from tallyfold.llm.suffix_tree import Grams, Sequences, SuffixTree, fit_tree
-from tallyfold.llm.tally import tally
+from tallyfold.llm.sieve import build_sieve
+from tallyfold.llm.suffix_tree import next_level, root_level, tree_terms
+from tallyfold.llm.tally import pair_keys, tally, tally_pairs
 from tallyfold.llm.words import SPACED, split_words
 from tallyfold.operators.joins import lookup
-from tallyfold.sources.scratch import materialize
+from tallyfold.sources.scratch import materialize, materialize_outcome, short_lived_shuffles
 
-# The key and the number of the symbol that ends a text, and is the context of its first word.
+# The key of the symbol that ends a text, and is the context of its first word.
 _BOUNDARY = 0
 _ADDED_COUNT = 0.5
+# Scores are added up in whole units, so they do not depend on the order of their terms.
+_UNIT = 2.0**-36
+# What each occurrence of an n-gram adds to ``n_known``, ``base_score`` and ``score``.
+_WEIGHTS = ("known", "base", "term")
+# The rare n-grams are joined in parts, so that only one part's shuffle is on disk at a time.
+_JOIN_PARTS = 3
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Contexts have up to ``max_depth`` words; see ``fit_tree`` for ``discount`` and ``min_gain``.
+    """Contexts have up to ``max_depth`` words; ``suffix_tree`` uses ``discount`` and ``min_gain``.
 
-    An n-gram is frequent if it occurs ``min_count`` times and ends at ``min_share`` of the training
-    tokens, so there are at most 1 / ``min_share`` of each length.
+    An n-gram is frequent if it occurs ``min_count`` times, whatever the size of the corpus. Those
+    that end at ``broadcast_share`` of the training tokens, at most 1 / ``broadcast_share`` of each
+    length, are broadcast instead of joined. No score depends on that share.
     """
 
     max_depth: int = 3
-    min_share: float = 5e-7
+    broadcast_share: float = 5e-7
     min_count: int = 4
     discount: float = 0.9
     min_gain: float = 2.0
 
     def __post_init__(self) -> None:
-        if self.min_share <= 0 or not 0 < self.discount < self.min_count:
+        if self.broadcast_share <= 0 or not 0 < self.discount < self.min_count:
             raise ValueError("the share must be positive, and the discount between 0 and min_count")
 
 
@@ -68,33 +75,29 @@ def score_texts(
     """
     is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
     texts = documents.select("doc_id", is_held_out.alias("held_out"), "text")
-    learned_from = ~F.col("held_out")
-
-    vocabulary = materialize(tally(texts.where(learned_from).select("text"), _token_keys))
-    ends = F.sum(F.when(F.col("key") == _BOUNDARY, F.col("count")))
-    totals = vocabulary.agg(F.sum("count"), F.count("*"), ends).first()
-    train_tokens, distinct_tokens, train_texts = (total or 0 for total in totals)
-    root_total = train_tokens + _ADDED_COUNT * (distinct_tokens + 1)
-    frequent = max(settings.min_count, math.ceil(settings.min_share * train_tokens))
-
-    words = _fetch(vocabulary.where((F.col("count") >= frequent) & (F.col("key") != _BOUNDARY)))
-    levels = [Grams(words.keys.insert(0, _BOUNDARY), np.insert(words.counts, 0, train_texts))]
-    encoded = materialize(_encode(texts, levels[0]))
-    while len(levels) <= settings.max_depth and len(levels[-1].counts):
-        levels.append(_next_level(encoded.where(learned_from), levels, frequent))
-    root = (levels[0].counts + _ADDED_COUNT) / root_total
-    tree = fit_tree(levels, root, settings.discount, settings.min_gain)
-
-    rare = _score_rare_words(encoded, vocabulary, root_total)
-    scored = _score_with_tree(encoded, tree).join(rare, "row", "left")
+    training = texts.where(~F.col("held_out")).select("text")
+
+    with short_lived_shuffles(documents.sparkSession):
+        vocabulary = materialize(tally(training, _token_keys))
+        totals = vocabulary.agg(F.sum("count"), F.count("*")).first()
+        train_tokens, distinct_tokens = (total or 0 for total in totals)
+        root_total = train_tokens + _ADDED_COUNT * (distinct_tokens + 1)
+        weights = materialize_outcome(_learn_weights, training, vocabulary, root_total, settings)
+
+    is_common = F.col("count") >= settings.broadcast_share * train_tokens
+    common, rare = weights.where(is_common), weights.where(~is_common)
+    started = materialize(_add_up_common(texts, common, rare, settings.max_depth + 1))
+    scored = started.join(_add_up_rare(started, rare), "row", "left")
+    known, base, term = (F.col(name) + null_default(f"rare_{name}", 0.0) for name in _WEIGHTS)
+    all_unknown = F.col("n_tokens") * math.log10(_ADDED_COUNT / root_total)
     return scored.select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_known") + null_default("rare_known", 0)).alias("n_known"),
+        known.cast("long").alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + null_default("rare_score", 0.0)).alias("base_score"),
-        (F.col("score") + null_default("rare_score", 0.0)).alias("score"),
+        (all_unknown + base * _UNIT).alias("base_score"),
+        (all_unknown + term * _UNIT).alias("score"),
     )
 
 
@@ -108,72 +111,104 @@ def _token_keys(texts: pa.Array) -> np.ndarray:
     return np.concatenate([split_words(texts, SPACED).hashes(), ends])
 
 
-def _fetch(frequent: DataFrame) -> Grams:
-    table = frequent.toArrow().sort_by([("count", "descending"), ("key", "ascending")])
-    return Grams(pd.Index(table["key"].to_numpy()), table["count"].to_numpy())
+def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the words, each text between two boundaries, and their places in their text."""
+    words = split_words(texts, SPACED)
+    bounds = offsets_of(words.counts + 2)
+    symbols = np.full(bounds[-1], _BOUNDARY, np.uint64)
+    symbols[ranges(bounds[:-1] + 1, words.counts)] = words.hashes()
+    return symbols, ranges(np.zeros(len(texts), np.int64), words.counts + 2)
 
 
-def _encode(texts: DataFrame, unigrams: Grams) -> DataFrame:
-    """Give each text a ``row`` number, packed ``symbols``, and the keys of its ``rare`` words."""
+def _gram_keys(symbols: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """For each length in turn, the key of the n-gram that ends at each symbol."""
+    keys = symbols
+    yield keys
+    for _ in range(1, longest):
+        keys = pair_keys(np.roll(keys, 1), symbols)
+        yield keys
 
-    def encode(batch: pa.Array) -> pa.Array:
-        words = split_words(batch, SPACED)
-        keys, bounds = words.hashes().view(np.int64), offsets_of(words.counts + 2)
-        numbers = unigrams.keys.get_indexer(keys)
-        symbols = np.full(bounds[-1], _BOUNDARY, np.int32)
-        symbols[ranges(bounds[:-1] + 1, words.counts)] = numbers
-        rare_counts = np.bincount(words.owners()[numbers < 0], minlength=len(batch))
-        return structs(
-            symbols=pa.array([symbols[start:end].tobytes() for start, end in pairwise(bounds)]),
-            rare=lists(keys[numbers < 0], rare_counts),
-        )
-
-    encoded = piecewise(encode, F.col("text"), "symbols binary, rare array<long>")
-    row = F.monotonically_increasing_id().alias("row")
-    return texts.withColumn("encoded", encoded).select(row, "doc_id", "held_out", "encoded.*")
-
-
-def _unpack(packed: pa.Array) -> Sequences:
-    symbols = np.frombuffer(b"".join(packed.to_pylist()), np.int32)
-    return Sequences(symbols, pc.binary_length(packed).to_numpy() // symbols.itemsize)
-
-
-def _next_level(training: DataFrame, levels: list[Grams], frequent: int) -> Grams:
-    def candidates(packed: pa.Array) -> np.ndarray:
-        sequences = _unpack(packed)
-        *_, longest = sequences.walk(levels)
-        return sequences.extensions(longest)[1]
 
-    return _fetch(tally(training.select("symbols"), candidates, frequent))
-
-
-def _score_with_tree(encoded: DataFrame, tree: SuffixTree) -> DataFrame:
-    def score(packed: pa.Array) -> pa.Array:
-        sequences = _unpack(packed)
-        symbols, openings = sequences.symbols, offsets_of(sequences.lengths)[:-1]
+def _learn_weights(
+    training: DataFrame, vocabulary: DataFrame, root_total: float, settings: TreeSettings
+) -> DataFrame:
+    """The ``key``, ``count`` and weights of every word, and of every n-gram that the tree uses."""
+    smoothed = F.col("count") + _ADDED_COUNT
+    frequent = vocabulary.where(F.col("count") >= settings.min_count)
+    levels = [root_level(frequent, smoothed / root_total)]
+    for depth in range(1, settings.max_depth + 1):
+        levels.append(materialize_outcome(_grow, training, levels[-1], depth, settings))
+
+    # A word counts by how much likelier it is than an unknown one.
+    lift = F.log10(smoothed / _ADDED_COUNT)
+    terms = vocabulary.withColumns({"base": lift, "term": lift})
+    for more in tree_terms(levels, settings.min_gain):
+        terms = terms.unionByName(more, allowMissingColumns=True)
+    base, term = (F.rint(null_default(name, 0.0) / _UNIT).cast("long") for name in ("base", "term"))
+    return terms.groupBy("key", "count").agg(
+        F.count("base").alias("known"), F.sum(base).alias("base"), F.sum(term).alias("term")
+    )
 
-        def per_text(values: np.ndarray) -> np.ndarray:
-            values[openings] = 0
-            return np.add.reduceat(values, openings)
 
+def _grow(training: DataFrame, shorter: DataFrame, depth: int, settings: TreeSettings) -> DataFrame:
+    """The frequent continuations of the contexts of ``depth`` words, which are in ``shorter``."""
+    sieve = build_sieve(shorter.select("key"))
+
+    def candidates(texts: pa.Array) -> np.ndarray:
+        symbols, places = _symbols(texts)
+        *_, keys = _gram_keys(symbols, depth)
+        possible = sieve.passes(keys)
+        ends = np.flatnonzero(possible & np.roll(possible, 1) & (places >= depth))
+        return np.column_stack([keys[ends - 1], symbols[ends]])
+
+    grams = materialize(tally_pairs(training, candidates, settings.min_count))
+    return next_level(grams.toDF("key", "context", "word", "count"), shorter, settings.discount)
+
+
+def _add_up_common(texts: DataFrame, common: DataFrame, rare: DataFrame, longest: int) -> DataFrame:
+    """Give each text a ``row`` number, its ``common`` weights, and keys that may be ``rare``."""
+    table = common.select("key", *_WEIGHTS).toArrow()
+    columns = [table[name].to_numpy().astype(np.float64) for name in _WEIGHTS]
+    head = texts.sparkSession.sparkContext.broadcast((pd.Index(table["key"].to_numpy()), columns))
+    sieve = build_sieve(rare.select("key"))
+
+    def add_up(batch: pa.Array) -> pa.Array:
+        index, weights = head.value
+        symbols, places = _symbols(batch)
+        # The boundary counts once per text, and no n-gram reaches back into the text before.
+        whole = places[:, None] >= np.maximum(np.arange(longest), 1)
+        keys = np.column_stack(list(_gram_keys(symbols, longest)))[whole].view(np.int64)
+        text_of = np.cumsum(places == 0) - 1
+        owners = np.repeat(text_of, whole.sum(axis=1))
+        numbers = index.get_indexer(keys)
+        found, others = np.flatnonzero(numbers >= 0), np.flatnonzero(numbers < 0)
+        others = others[sieve.passes(keys[others])]
+        sums = (np.bincount(owners[found], each[numbers[found]], len(batch)) for each in weights)
         return structs(
-            n_tokens=sequences.lengths.astype(np.int64) - 1,
-            n_known=per_text(np.where(symbols >= 0, tree.levels[0].counts[symbols] > 0, 0)),
-            base_score=per_text(np.where(symbols >= 0, tree.log_root[symbols], 0.0)),
-            score=per_text(tree.log_probabilities(sequences)),
+            n_tokens=np.bincount(text_of, minlength=len(batch)) - 1,
+            **{name: each.astype(np.float64) for name, each in zip(_WEIGHTS, sums)},
+            rare=lists(keys[others], np.bincount(owners[others], minlength=len(batch))),
         )
 
-    result_type = "n_tokens long, n_known long, base_score double, score double"
-    scored = encoded.withColumn("scored", piecewise(score, F.col("symbols"), result_type))
-    return scored.select("row", "doc_id", "held_out", "scored.*")
+    result_type = "n_tokens long, known double, base double, term double, rare array<long>"
+    added = texts.withColumn("added", piecewise(add_up, F.col("text"), result_type))
+    row = F.monotonically_increasing_id().alias("row")
+    return added.select(row, "doc_id", "held_out", "added.*")
 
 
-def _score_rare_words(encoded: DataFrame, vocabulary: DataFrame, root_total: float) -> DataFrame:
-    words = lookup(encoded.select("row", F.explode("rare").alias("key")), vocabulary, "key", "left")
-    log_root = F.log10((null_default("count", 0) + _ADDED_COUNT) / root_total)
-    # Sums of whole numbers do not depend on the order in which the words arrive.
-    unit = 2.0**-36
-    units = F.rint(log_root / unit).cast("long").cast("decimal(18,0)")
-    return words.groupBy("row").agg(
-        F.count("count").alias("rare_known"), (F.sum(units) * unit).alias("rare_score")
-    )
+def _add_up_rare(started: DataFrame, rare: DataFrame) -> DataFrame:
+    keys = started.select("row", F.explode("rare").alias("key"))
+    sums, parts = [_wide_sum(name).alias(name) for name in _WEIGHTS], []
+    with short_lived_shuffles(started.sparkSession):
+        for part in range(_JOIN_PARTS):
+            in_part = F.pmod("key", F.lit(_JOIN_PARTS)) == part
+            found = lookup(keys.where(in_part), rare.where(in_part), "key")
+            parts.append(materialize(found.groupBy("row").agg(*sums)))
+    totals = (F.sum(name).alias(f"rare_{name}") for name in _WEIGHTS)
+    return reduce(DataFrame.unionByName, parts).groupBy("row").agg(*totals)
+
+
+def _wide_sum(name: str) -> Column:
+    """A sum of longs in two halves, which no text overflows and which is faster than decimals."""
+    high, low = F.shiftright(name, 32), F.col(name).bitwiseAND(2**32 - 1)
+    return F.sum(high) * 2.0**32 + F.sum(low)

@@ -1,115 +1,77 @@
-"""A probabilistic suffix tree (Ron, Singer and Tishby, 1996), held as one table per depth.
+"""A probabilistic suffix tree (Ron, Singer and Tishby, 1996), held as one Spark table per depth.
 
-The n-grams of each length are numbered. The key of a longer one packs the numbers of two shorter
-ones: itself without its last symbol, which is its context, and itself without its first, which is
-the same prediction one step nearer the root.
+A level has a row per frequent n-gram of one length: its ``key``, the keys of its ``context`` and
+its last ``word``, its ``count``, and the ``probability`` of the word in that context. ``suffix`` is
+the key of the n-gram without its first word, the same prediction one step nearer the root.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
 
-import numpy as np
-import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyfold.llm.batches import offsets_of
+from tallyfold.operators.joins import lookup
+from tallyfold.sources.scratch import materialize
 
-_NUMBERS = 1 << 32
+_MASS_UNIT = 2.0**-56
 
 
-@dataclass(frozen=True)
-class Grams:
-    """The frequent n-grams of one length. An n-gram's number is its place among the ``keys``."""
+def root_level(words: DataFrame, probability: Column) -> DataFrame:
+    """The level of single ``words``, each a ``key`` and a ``count``. Their context is empty."""
+    empty = F.lit(0).cast("long")
+    return words.withColumns(
+        {"context": empty, "word": F.col("key"), "suffix": empty, "probability": probability}
+    )
 
-    keys: pd.Index
-    counts: np.ndarray
 
+def next_level(grams: DataFrame, shorter: DataFrame, discount: float) -> DataFrame:
+    """The level of the counted ``grams``, smoothed by absolute discounting.
 
-@dataclass(frozen=True)
-class Sequences:
-    """Texts end to end as numbers of 1-grams, -1 for a rare word. Each opens with a boundary."""
-
-    symbols: np.ndarray
-    lengths: np.ndarray
-
-    def walk(self, levels: Sequence[Grams]) -> Iterator[np.ndarray]:
-        """For each length in turn, the number of the n-gram that ends at each place, or -1."""
-        numbers = self.symbols
-        yield numbers
-        for grams in levels[1:]:
-            places, keys = self.extensions(numbers)
-            numbers = np.full(len(numbers), -1)
-            numbers[places] = grams.keys.get_indexer(keys)
-            yield numbers
-
-    def extensions(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ends and keys of the n-grams, one symbol longer, whose two parts are frequent."""
-        possible = (numbers >= 0) & (np.roll(numbers, 1) >= 0)
-        possible[offsets_of(self.lengths)[:-1]] = False
-        places = np.flatnonzero(possible)
-        return places, numbers[places - 1].astype(np.int64) * _NUMBERS + numbers[places]
-
-
-@dataclass(frozen=True)
-class Depth:
-    """The contexts of one length: which are ``retained``, and what they predict, as logarithms.
-
-    A frequent continuation has its own ``log_next``. All other symbols share what is left in the
-    proportions of the context's suffix, which scales them by ``log_backoff``.
+    Each also gets its context's ``total`` count, the context's suffix as ``parent``, and the
+    probability ``inherited`` from there. Both parts of a frequent n-gram are in ``shorter``.
     """
-
-    retained: np.ndarray
-    log_backoff: np.ndarray
-    log_next: np.ndarray
+    contexts = shorter.select("key", "count", "suffix").toDF("context", "total", "parent")
+    suffixes = shorter.select("context", "word", "key", "probability").toDF(
+        "parent", "word", "suffix", "inherited"
+    )
+    linked = lookup(lookup(grams, contexts, "context"), suffixes, ["parent", "word"])
+    return linked.withColumn("probability", (F.col("count") - discount) / F.col("total"))
 
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """Next-symbol distributions for contexts of varying length. All logarithms are to base 10."""
-
-    levels: Sequence[Grams]
-    log_root: np.ndarray
-    depths: Sequence[Depth]
-
-    def log_probabilities(self, sequences: Sequences) -> np.ndarray:
-        """Of each symbol, given the longest retained suffix of the symbols before it.
-
-        For a rare word this lacks one term, its probability at the root, which the caller adds.
-        """
-        logs = np.where(sequences.symbols >= 0, self.log_root[sequences.symbols], 0.0)
-        for depth, (contexts, grams) in zip(self.depths, pairwise(sequences.walk(self.levels))):
-            places = np.flatnonzero(contexts[:-1] >= 0) + 1
-            places = places[depth.retained[contexts[places - 1]]]
-            listed, others = places[grams[places] >= 0], places[grams[places] < 0]
-            logs[listed] = depth.log_next[grams[listed]]
-            logs[others] += depth.log_backoff[contexts[others - 1]]
-        return logs
-
-
-def fit_tree(
-    levels: Sequence[Grams], root: np.ndarray, discount: float, min_gain: float
-) -> SuffixTree:
-    """Smooth each context's counts by absolute discounting, and test it against its suffix.
+def tree_terms(levels: Sequence[DataFrame], min_gain: float) -> Iterator[DataFrame]:
+    """Tables of ``key``, ``count`` and ``term``: what an n-gram adds to a log10 probability.
 
     A context is retained if its count times the Kullback-Leibler divergence from its suffix exceeds
     ``min_gain`` nats for each continuation that it lists, or if it is a suffix of a retained one.
+
+    A retained context scales the predictions of its suffix by a backoff, which is its term. The
+    term of a listed continuation puts its own probability in place of the scaled one. Added to a
+    text's score at the root, the terms of its n-grams thus give its score under the tree.
     """
-    depths, shorter = [], root
-    for contexts, grams in pairwise(levels):
-        context, suffix = np.divmod(grams.keys.to_numpy(), _NUMBERS)
-        own, inherited = (grams.counts - discount) / contexts.counts[context], shorter[suffix]
-        listed, own_mass, inherited_mass, gain = (
-            np.bincount(context, values, len(contexts.counts))
-            for values in (None, own, inherited, own * np.log(own / inherited))
+    own, inherited = F.col("probability"), F.col("inherited")
+    left_over = 1 - _stable_sum(own)
+    backoff = left_over / (1 - _stable_sum(inherited))
+    divergence = _stable_sum(own * F.log(own / inherited)) + left_over * F.log(backoff)
+    diverges = F.col("total") * divergence > min_gain * F.count("*")
+
+    longer = None
+    for level in reversed(levels[1:]):
+        contexts = level.groupBy("context", "parent", "total").agg(
+            F.log10(backoff).alias("log_backoff"), diverges.alias("retained")
         )
-        backoff = (1 - own_mass) / (1 - inherited_mass)
-        divergence = gain + (1 - own_mass) * np.log(backoff)
-        retained = contexts.counts * divergence > min_gain * listed
-        depths.append(Depth(retained, np.log10(backoff), np.log10(own)))
-        shorter = own
-    for length in reversed(range(1, len(depths))):
-        suffixes = levels[length].keys.to_numpy()[depths[length].retained] % _NUMBERS
-        depths[length - 1].retained[suffixes] = True
-    return SuffixTree(levels, np.log10(root), depths)
+        if longer is not None:
+            needed = longer.select(F.col("parent").alias("context"), F.lit(True).alias("needed"))
+            contexts = contexts.join(needed.distinct(), "context", "left")
+            contexts = contexts.withColumn("retained", F.coalesce("needed", "retained"))
+        longer = materialize(contexts.where("retained"))
+        yield longer.select("context", "total", "log_backoff").toDF("key", "count", "term")
+        listed = lookup(level, longer.select("context", "log_backoff"), "context")
+        term = F.log10(own / inherited) - F.col("log_backoff")
+        yield listed.select("key", "count", term.alias("term"))
+
+
+def _stable_sum(values: Column) -> Column:
+    """A sum in whole units, so that no test depends on the order in which the rows arrive."""
+    return F.sum(F.rint(values / _MASS_UNIT).cast("long")) * _MASS_UNIT

@@ -27,19 +27,12 @@ def tally(
     weighs no more there than a rare one, and they send a list per bucket instead of a row per key.
     The buckets grow in number with the input, not in size.
     """
-    wanted = max(estimated_bytes(values) // _INPUT_BYTES_PER_BUCKET, 4 * shuffle_width(values))
-    buckets = min(wanted, _MAX_BUCKETS)
+    buckets = _bucket_count(values)
 
     def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            for piece in pieces(batch.column(0)):
-                held.append(keys_of(piece).view(np.uint64))
-                if sum(map(len, held)) >= _KEYS_PER_FLUSH:
-                    yield _count_by_bucket(np.concatenate(held), buckets)
-                    held = []
-        if held:
-            yield _count_by_bucket(np.concatenate(held), buckets)
+        for occurrences in _flushes(batches, keys_of):
+            keys, counts = np.unique(occurrences, return_counts=True)
+            yield _by_bucket(scramble(keys), buckets, counts, keys=keys)
 
     def add_up(bucket: pa.Table) -> pa.Table:
         flat = pa.table({name: pc.list_flatten(bucket[name]) for name in ("keys", "counts")})
@@ -51,15 +44,68 @@ def tally(
     return counted.groupBy("bucket").applyInArrow(add_up, "key long, count long")
 
 
-def _count_by_bucket(occurrences: np.ndarray, buckets: int) -> pa.RecordBatch:
-    keys, counts = np.unique(occurrences, return_counts=True)
-    bucket = (scramble(keys) % buckets).astype(np.min_scalar_type(buckets))
+def tally_pairs(
+    values: DataFrame, pairs_of: Callable[[pa.Array], np.ndarray], at_least: int = 1
+) -> DataFrame:
+    """As ``tally``, for rows of two keys: ``key``, ``first``, ``second`` and ``count``."""
+    buckets = _bucket_count(values)
+
+    def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in _flushes(batches, pairs_of):
+            keys, places, counts = np.unique(pair_keys(*pairs.T), True, return_counts=True)
+            # Equal keys side by side take less room in the compressed shuffle.
+            order = np.argsort(pairs[places, 1])
+            first, second = pairs[places[order]].T
+            yield _by_bucket(keys[order], buckets, counts[order], first=first, second=second)
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        names = ["first", "second"]
+        flat = pa.table({name: pc.list_flatten(bucket[name]) for name in (*names, "counts")})
+        sums = flat.group_by(names, use_threads=False).aggregate([("counts", "sum")])
+        sums = sums.filter(pc.greater_equal(sums["counts_sum"], at_least))
+        first, second = (sums[name].to_numpy() for name in names)
+        key = pair_keys(first, second).view(np.int64)
+        return pa.table({"key": key, "first": first, "second": second, "count": sums["counts_sum"]})
+
+    sent = "bucket int, first array<long>, second array<long>, counts array<int>"
+    grouped = values.mapInArrow(count_locally, sent).groupBy("bucket")
+    return grouped.applyInArrow(add_up, "key long, first long, second long, count long")
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ordered pair of keys."""
+    return scramble(scramble(~first.view(np.uint64)) + second.view(np.uint64))
+
+
+def _bucket_count(values: DataFrame) -> int:
+    wanted = max(estimated_bytes(values) // _INPUT_BYTES_PER_BUCKET, 4 * shuffle_width(values))
+    return min(wanted, _MAX_BUCKETS)
+
+
+def _flushes(
+    batches: Iterator[pa.RecordBatch], keys_of: Callable[[pa.Array], np.ndarray]
+) -> Iterator[np.ndarray]:
+    held = []
+    for batch in batches:
+        for piece in pieces(batch.column(0)):
+            held.append(keys_of(piece).view(np.uint64))
+            if sum(keys.size for keys in held) >= _KEYS_PER_FLUSH:
+                full, held = np.concatenate(held), []
+                yield full
+    if held:
+        yield np.concatenate(held)
+
+
+def _by_bucket(
+    hashes: np.ndarray, buckets: int, counts: np.ndarray, **columns: np.ndarray
+) -> pa.RecordBatch:
+    bucket = (hashes % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     used, lengths = np.unique(bucket.astype(np.int32), return_counts=True)
     return pa.record_batch(
         {
             "bucket": used,
-            "keys": lists(keys[order].view(np.int64), lengths),
+            **{name: lists(keys[order].view(np.int64), lengths) for name, keys in columns.items()},
             "counts": lists(counts[order].astype(np.int32), lengths),
         }
     )

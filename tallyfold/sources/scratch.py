@@ -13,6 +13,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The scratch folders made so far by the innermost ``materialize_outcome`` of this thread.
 _made_on_the_way: ContextVar[list[str]] = ContextVar("made_on_the_way")
@@ -90,6 +91,17 @@ def materialize_outcome(compute: Callable[..., DataFrame], *arguments: object) -
     return outcome
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release each action's shuffle when it ends, not at some garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for one micro-batch, leaving nothing behind. Lost blocks are recomputed."""

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfold.llm.language_model import TreeSettings, score_texts, suffix_tree_scoring_query
-from tests.llm.corpora import ODD_ROWS, documents, words_of
+from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
 from tests.support import listed
 
 END = " "
@@ -26,7 +26,7 @@ class PlainTree:
         unigrams = [count for gram, count in self.counts.items() if len(gram) == 1]
         self.tokens, self.total = sum(unigrams), sum(unigrams) + (len(unigrams) + 1) / 2
         for gram, count in self.counts.items():
-            if len(gram) > 1 and count >= max(settings.min_count, settings.min_share * self.tokens):
+            if len(gram) > 1 and count >= settings.min_count:
                 self.listed[gram[:-1]].append(gram[-1])
         self.probability = cache(self.probability)
         passed = [context for context in self.listed if self.diverges(context)]
@@ -72,7 +72,7 @@ def phrases(rng):
 
 
 def test_scores_equal_those_of_a_plain_tree(spark, no_broadcast):
-    rng, settings = random.Random(3), TreeSettings(min_share=2e-4)
+    rng, settings = random.Random(3), TreeSettings(broadcast_share=2e-4)
     rows = [(number, phrases(rng)) for number in range(300)] + ODD_ROWS
     is_held_out = [doc_id is not None and doc_id % 3 == 0 for doc_id, _ in rows]
     tree = PlainTree([text for (_, text), held in zip(rows, is_held_out) if not held], settings)
@@ -88,6 +88,27 @@ def test_scores_equal_those_of_a_plain_tree(spark, no_broadcast):
         assert actual[5:] == pytest.approx(plain[5:], rel=1e-9)
 
 
+def test_a_phrase_seen_four_times_is_learned_among_millions_of_tokens(spark):
+    filler = spark.range(1, 901).select("id", F.repeat(F.lit("a "), 10_000)).toDF("doc_id", "text")
+    phrase = documents(spark, [(0, "once upon some time")] * 4).select("doc_id", "text")
+    row = score_texts(filler.union(phrase)).where("doc_id = 0").first()
+    assert row.train_tokens > 9_000_000
+    assert row.score == pytest.approx(math.log10(3.1 / 904) + 4 * math.log10(3.1 / 4), rel=1e-9)
+
+
+def test_scores_are_the_same_whether_the_tree_is_broadcast_or_joined(spark):
+    rng = random.Random(6)
+    rows = [(number, f"{prose(rng, 30, 12)} {phrases(rng)}") for number in range(200)]
+    tree = PlainTree([text for _, text in rows[:150]], TreeSettings())
+    broadcast, joined = (
+        sorted(listed(score_texts(documents(spark, rows), F.col("doc_id") >= 150, settings)))
+        for settings in (TreeSettings(), TreeSettings(broadcast_share=1))
+    )
+    assert broadcast == joined
+    for actual, (_, text) in zip(joined, rows, strict=True):
+        assert actual[2:] == pytest.approx(tree.score(text), rel=1e-9)
+
+
 def test_nothing_to_learn_from(spark):
     assert listed(score_texts(documents(spark, []))) == []
     unlearned = score_texts(documents(spark, [(1, "two words")]), held_out=F.lit(True))
