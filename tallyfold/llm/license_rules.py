@@ -13,8 +13,20 @@ PERMISSIVE = "permissive"
 PUBLIC_DOMAIN = "public_domain"
 KINDS = (PROPRIETARY, NON_COMMERCIAL, NO_DERIVATIVES, COPYLEFT, PERMISSIVE, PUBLIC_DOMAIN)
 
-# Every rule has a sentence with one of these, in lower case. Texts without any are not split.
-CUES = ("licen", "reserved", "redistribut", "permission", "domain", "under")
+# Every wording in GRANT and CLAUSES has one of these. Texts without any are not split.
+CUES = (
+    "licen",
+    "reserved",
+    "redistribut",
+    "permission",
+    "domain",
+    "under",
+    "governed",
+    "subject",
+    "advertising",
+    "endorse",
+    "misrepresented",
+)
 
 # Applied in order to a lower-cased sentence, to remove differences of spelling and punctuation.
 REWRITES = (

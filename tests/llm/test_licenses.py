@@ -1,7 +1,10 @@
 """Licence recognition. The notices and their holders are made up for the test."""
 
+import re
+
 import pytest
 
+from tallyfold.llm import license_rules
 from tallyfold.llm.licenses import license_scan_query, scan_licenses
 from tests.llm.corpora import ODD_ROWS, documents
 from tests.support import bag, listed, plan
@@ -32,6 +35,8 @@ CASES = {
     ),
     "It is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
     "// SPDX-License-Identifier: MIT OR GPLv2": (["GPL-2.0", "MIT"], "copyleft"),
+    "This file is governed by the GPL v3.": (["GPL-3.0"], "copyleft"),
+    "Use is subject to the terms of CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "non_commercial"),
     "Licensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "non_commercial"),
     "Available under Creative Commons Attribution-ShareAlike 3.0.": (["CC-BY-SA-3.0"], "copyleft"),
     "This is free and unencumbered software released into the public domain.": (
@@ -53,6 +58,16 @@ CASES = {
 }
 
 
+def wordings(pattern):
+    """Each phrase that a pattern of words and alternatives accepts."""
+    pattern = re.sub(r"\(\?<![^)]*\)|\\b|\^", "", pattern)
+    if not (group := re.search(r"\(\?:([^()]*)\)(\??)", pattern)):
+        return set(pattern.split("|"))
+    before, after = pattern[: group.start()], pattern[group.end() :]
+    options = group[1].split("|") + [""] * len(group[2])
+    return {each for option in options for each in wordings(before + option + after)}
+
+
 @pytest.fixture(scope="module")
 def scanned(spark):
     rows = listed(scan_licenses(documents(spark, enumerate(CASES))))
@@ -69,6 +84,16 @@ def test_the_evidence_is_the_normalised_sentence(scanned):
     assert scanned["Licensed under CC BY-NC 4.0."][2] == [wanted]
 
 
+def test_no_wording_is_lost_by_skipping_texts_without_a_cue(spark, monkeypatch):
+    grants = [f"{wording} MIT" for wording in wordings(license_rules.GRANT)]
+    clauses = [each for pattern in license_rules.CLAUSES.values() for each in wordings(pattern)]
+    texts = documents(spark, enumerate(grants + clauses))
+    with_cues = sorted(listed(scan_licenses(texts)))
+    monkeypatch.setattr(license_rules, "CUES", (*license_rules.CUES, ""))
+    assert with_cues == sorted(listed(scan_licenses(texts)))
+    assert all(kind != "none" for _, _, kind, _ in with_cues)
+
+
 def test_odd_rows_and_an_empty_table(spark):
     result = scan_licenses(documents(spark, ODD_ROWS))
     assert listed(result) == [(doc_id, [], "none", []) for doc_id, _ in ODD_ROWS]
