@@ -144,9 +144,13 @@ class _LineReader(HTMLParser):
             element.unseen |= _is_hidden(attributes) or (element.suspect and tag not in _BLOCKS)
         element.suspect |= tag == "form"
         element.block = element if tag in _BLOCKS else parent.block
-        # An article is one region. Elsewhere a block belongs with its siblings.
-        stays = in_article or tag not in _BLOCKS or parent.block.tag in _PROSE - {"td"}
-        element.region = parent.region if stays else element if tag == "article" else parent.block
+        # An article is one region, and so is the rest of the main part. Elsewhere a block belongs
+        # with its siblings.
+        inside = in_article or (self.open_tags["main"] and tag != "article")
+        if inside or tag not in _BLOCKS or parent.block.tag in _PROSE - {"td"}:
+            element.region = parent.region
+        else:
+            element.region = element if tag in ("article", "main") else parent.block
         if tag == "main" or tag == "h1" and (in_article or self.open_tags["form"]):
             wrapper = element
             while wrapper and not wrapper.wraps_article:

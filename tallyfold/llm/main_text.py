@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,9 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0, min_share: float = 0
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left
     out. Character references are decoded, and each run of white space and each break between blocks
     becomes one space. ``sigma`` is the width of the smoothing in lines. A region is content if it
-    has at least ``min_share`` of the dense text of the best one.
+    holds a dense line, however small it is beside the others. Only on a page that does not mark its
+    main part, a region whose lines are dense merely through their neighbours needs ``min_share`` of
+    the dense text of the best one.
 
     A null or empty page, or one without an article, gives an empty text. Broken markup is read as
     far as it goes. Each row is handled alone, and existing columns of those two names are replaced.
@@ -62,7 +65,8 @@ def _main_text(html: str, sigma: float, min_share: float) -> str:
     # On a log scale, one huge paragraph does not make the ordinary ones look sparse.
     dense = _upper_cluster(_smooth(np.log1p(ratios), sigma))
     dense[ratios.argmax()] = True
-    content = _content_elements(lines, elements, characters * dense, min_share)
+    certain = dense & (characters > 0) & (marked or _upper_cluster(np.log1p(ratios)))
+    content = _content_elements(lines, elements, characters * dense, certain, min_share)
 
     kept = [
         is_eligible and line.block in content and (is_dense or _reads_as_prose(line))
@@ -91,15 +95,21 @@ def _upper_cluster(values: np.ndarray) -> np.ndarray:
 
 
 def _content_elements(
-    lines: Sequence[Line], elements: Sequence[Element], weights: np.ndarray, min_share: float
+    lines: Sequence[Line],
+    elements: Sequence[Element],
+    weights: np.ndarray,
+    certain: np.ndarray,
+    min_share: float,
 ) -> set[Element]:
-    """The regions with much dense text, and every element inside them."""
+    """The regions with a ``certain`` line or much dense text, and every element inside them."""
+    # Boxes that stand directly on the page have nothing to do with each other.
+    regions = [line.block if _is_page_box(line.block) else line.block.region for line in lines]
     totals = Counter()
-    for line, weight in zip(lines, weights.tolist()):
-        # Boxes that stand directly on the page have nothing to do with each other.
-        totals[line.block if _is_page_box(line.block) else line.block.region] += weight
+    for region, weight in zip(regions, weights.tolist()):
+        totals[region] += weight
     enough = max(min_share * max(totals.values()), 1)
     content = {region for region, total in totals.items() if total >= enough}
+    content.update(compress(regions, certain))
     for element in elements:
         if element.parent in content and not _is_page_box(element):
             content.add(element)

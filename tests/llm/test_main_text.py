@@ -40,6 +40,15 @@ PAGES = {
         f"<div><ul>{LINKS}</ul><p>Imprint</p></div></div>",
         TOLD,
     ),
+    "unequal sections of the main part": (
+        f"<nav>{LINKS}</nav><main><section>{STORY * 10}</section><section>{STORY}</section>"
+        "<section><h2>Now</h2><p>Dry.</p></section></main>",
+        " ".join([*[TOLD] * 11, "Now Dry."]),
+    ),
+    "unequal boxes without hints": (
+        f"<body><div><ul>{LINKS}</ul></div><div>{STORY * 10}</div><div>{STORY}</div></body>",
+        " ".join([TOLD] * 11),
+    ),
     "a table for layout": (
         f"<table><tr><td><a href=a>Home</a><br><a href=b>News</a><br>Since 1990<td>{STORY}"
         "<tr><td><a href=c>Top</a></td><td>Imprint</td></table>",
