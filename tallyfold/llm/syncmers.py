@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.basics import evaluate_once
+from tallyfold.operators.sizing import shuffle_width
 
 # Thai to Myanmar, kana and ideographs: scripts without spaces, where each character is a token.
 _UNSPACED = r"\x{0E00}-\x{109F}\x{3040}-\x{9FFF}"
 WORDS = rf"[^\x00-\x20{_UNSPACED}]+|[{_UNSPACED}]"
 CHARACTERS = r"(?s)."
+# The positions of a much repeated anchor are matched block by block, spread over all tasks.
+_BLOCK_POSITIONS = 256
 
 
 @dataclass(frozen=True)
@@ -103,19 +106,27 @@ def align(pairs: DataFrame, fingerprinted: DataFrame) -> DataFrame:
 
     Shared anchors are grouped by the ``shift`` from their left position to their right one.
     Each shift gives a row with its ``n_anchors`` and their ``first`` and ``last`` position on the
-    left. An anchor that a document repeats counts where it first occurs. Pairs with nothing in
-    common or with a null id give no row, and a repeated pair counts once.
+    left. Each occurrence of an anchor on the left is matched with each on the right, so a repeated
+    passage gives a shift per occurrence. Pairs with nothing in common or with a null id give no
+    row, and a repeated pair or document counts once.
     """
+    positions = F.col("positions")
+    starts = F.sequence(F.lit(1), F.size(positions), F.lit(_BLOCK_POSITIONS))
+    blocks = F.transform(starts, lambda start: F.slice(positions, start, _BLOCK_POSITIONS))
     places = (
         fingerprinted.select("doc_id", F.inline("anchors"))
         .groupBy("doc_id", "hash")
-        .agg(F.min("position"))
+        .agg(F.sort_array(F.collect_set("position")).alias("positions"))
+        .select("doc_id", "hash", F.explode(blocks))
     )
     matched = (
         pairs.select("left_id", "right_id")
         .distinct()
-        .join(places.toDF("left_id", "hash", "left"), "left_id")
-        .join(places.toDF("right_id", "hash", "right"), ["right_id", "hash"])
+        .join(places.toDF("left_id", "hash", "lefts"), "left_id")
+        .join(places.toDF("right_id", "hash", "rights"), ["right_id", "hash"])
+        .repartition(shuffle_width(pairs), "left_id", "right_id", "lefts", "rights")
+        .select("left_id", "right_id", "rights", F.explode("lefts").alias("left"))
+        .select("left_id", "right_id", "left", F.explode("rights").alias("right"))
     )
     shift = (F.col("right") - F.col("left")).alias("shift")
     return matched.groupBy("left_id", "right_id", shift).agg(

@@ -1,6 +1,8 @@
 """Closed syncmers against their definition, and the guarantees that follow from it."""
 
 import random
+from collections import defaultdict
+from itertools import product
 
 import pytest
 import xxhash
@@ -73,6 +75,21 @@ def test_alignment_finds_where_a_passage_moved(spark):
     assert 10 <= first <= 13 and 101 <= last <= 104
 
 
+def test_alignment_matches_every_occurrence_of_a_repeated_anchor(spark):
+    rng = random.Random(6)
+    passage = prose(rng, 100)
+    twice = f"{prose(rng, 20)} {passage} {prose(rng, 30)} {passage}"
+    rows = [(1, passage + " la" * 600), (2, twice + " la" * 300)]
+    prints = fingerprint_documents(documents(spark, rows * 2))
+    anchors, lefts = dict(listed(prints.select("doc_id", "anchors"))), defaultdict(list)
+    for left, right in product(anchors[1], anchors[2]):
+        if left["hash"] == right["hash"]:
+            lefts[right["position"] - left["position"]].append(left["position"])
+    assert max(lefts[20][0], lefts[150][0]) < 4
+    wanted = [(1, 2, shift, len(at), min(at), max(at)) for shift, at in lefts.items()]
+    assert bag(align(frame(spark, "left_id long, right_id long", [(1, 2)]), prints)) == bag(wanted)
+
+
 def test_odd_rows_and_an_empty_table(spark):
     prints = listed(fingerprint_documents(documents(spark, ODD_ROWS)).select("text", "fingerprint"))
     assert bag(text for text, _ in prints) == bag(text for _, text in ODD_ROWS)
