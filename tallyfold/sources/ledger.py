@@ -6,30 +6,37 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from tallyfold.sources.conversion import always_fits
 from tallyfold.sources.schemas import SCHEMAS
 from tallyfold.sources.scratch import hadoop_path
 
 
 class SchemaError(ValueError):
-    """A table lacks a declared column or holds it with another type."""
+    """A table lacks a declared column, or has one that cannot be read without loss."""
 
 
-def check_schema(table: str, found: StructType) -> None:
-    """Raise a ``SchemaError`` that names every missing or mistyped column of ``table``."""
-    types = {field.name: field.dataType for field in found}
+def conform(rows: DataFrame, table: str) -> DataFrame:
+    """The declared columns of ``table``, in their declared types.
+
+    Another type is cast if that can lose nothing, as with integer keys, narrower numbers and dates.
+    A ``SchemaError`` names every column that is missing or has any other type.
+    """
+    types = {field.name: field.dataType for field in rows.schema}
     problems = []
     for field in SCHEMAS[table]:
         if field.name not in types:
             problems.append(f"{table}.{field.name} is missing")
-        elif types[field.name] != field.dataType:
+        elif not always_fits(types[field.name], field):
             problems.append(
                 f"{table}.{field.name} is {types[field.name].simpleString()}, "
                 f"not {field.dataType.simpleString()}"
             )
     if problems:
         raise SchemaError("; ".join(problems))
+    if list(types.items()) == [(field.name, field.dataType) for field in SCHEMAS[table]]:
+        return rows
+    return rows.select(*(rows[field.name].cast(field.dataType) for field in SCHEMAS[table]))
 
 
 def _table(name: str) -> cached_property[DataFrame]:
@@ -59,22 +66,17 @@ class Ledger:
         The stored schema is checked rather than overridden, because Spark would fill a missing
         column with nulls and the reports would be silently wrong.
         """
-        rows = self.spark.read.parquet(f"{self.folder}/{table}.parquet")
-        check_schema(table, rows.schema)
-        declared = SCHEMAS[table].names
-        return rows if rows.columns == declared else rows.select(*declared)
+        return conform(self.spark.read.parquet(f"{self.folder}/{table}.parquet"), table)
 
     def stream(self, table: str, batch_bytes: int = 1 << 40) -> DataFrame:
         """``table`` as a stream of its present and future files. It must hold a file already.
 
         A backlog is taken in batches of about ``batch_bytes``, so that a stop loses little work.
         """
-        self.read(table)
         location = f"{self.folder}/{table}.parquet"
+        reader = self.spark.readStream.schema(self.spark.read.parquet(location).schema)
         file_system, path = hadoop_path(self.spark, location)
         if file_system.isFile(path):
             # A stream's plain path must be a directory, but a pattern may match a single file.
             location = f"{self.folder}/{{{table}.parquet}}"
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        rows = reader.option("maxBytesPerTrigger", batch_bytes).parquet(location)
-        return rows.select(*SCHEMAS[table].names)
+        return conform(reader.option("maxBytesPerTrigger", batch_bytes).parquet(location), table)

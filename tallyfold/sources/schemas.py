@@ -96,3 +96,9 @@ SCHEMAS = {
     ),
     "disputes": schema_of(id=TEXT, transaction_id=TEXT, reason=TEXT, created_at=TIME),
 }
+
+
+def required_columns(table: str) -> set[str]:
+    """The columns of ``table`` that are never null: its key, and any time of recording."""
+    names = SCHEMAS[table].names
+    return {names[0], "recorded_at"}.intersection(names)
