@@ -11,10 +11,11 @@ from typing import Any
 
 from tallyfold.catalog import named_queries
 from tallyfold.functions.dates import read_clock
+from tallyfold.jobs.reconciliation import reconcile_stored_copies
 from tallyfold.session import build_session
 from tallyfold.sources.ledger import SchemaError
 from tallyfold.sources.schemas import Labels
-from tallyfold.sources.store import StoredTable
+from tallyfold.sources.store import StoredTable, replaced_folders
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -51,10 +52,15 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.add_argument("--explain", action="store_true", help="also print the plan of the result")
 
-    folders = commands.add_parser("folders", help="list the folders of a stored table")
-    folders.set_defaults(command=_folders)
-    folders.add_argument("table", help="the folder of the table")
-    folders.add_argument("--stale", action="store_true", help="list the replaced ones instead")
+    reconcile = commands.add_parser("reconcile", help="compare the stored copies with the ledger")
+    reconcile.set_defaults(command=_reconcile)
+    reconcile.add_argument("--input", required=True, help="the folder of the ledger tables")
+    reconcile.add_argument("--output", required=True, help="the folder of the copies")
+    reconcile.add_argument("--repair", action="store_true", help="also remove the differences")
+
+    replaced = commands.add_parser("replaced", help="list what a stored table no longer needs")
+    replaced.set_defaults(command=_replaced)
+    replaced.add_argument("table", help="the folder of the table")
     return parser
 
 
@@ -94,7 +100,12 @@ def _run(arguments: argparse.Namespace) -> None:
     result.show(truncate=40)
 
 
-def _folders(arguments: argparse.Namespace) -> None:
-    table = StoredTable(build_session(), arguments.table)
-    for folder in table.stale_folders() if arguments.stale else table.live_folders():
+def _reconcile(arguments: argparse.Namespace) -> None:
+    ledger = Ledger(build_session(), arguments.input).transactions
+    differences = reconcile_stored_copies(ledger, arguments.output, arguments.repair)
+    differences.groupBy("copy_name").sum("missing_rows", "surplus_rows").show(truncate=False)
+
+
+def _replaced(arguments: argparse.Namespace) -> None:
+    for folder in replaced_folders(build_session(), arguments.table):
         print(folder)

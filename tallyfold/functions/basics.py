@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import date
 from functools import reduce
 from operator import and_
 from typing import Any
@@ -39,6 +40,22 @@ def all_present(*names: str) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in names))
 
 
+def is_among(name: str, values: Collection[str | int | date | None]) -> Column:
+    """Whether a column has one of ``values``, among which None stands for null.
+
+    As text, a long list is one call into the JVM rather than several per value.
+    """
+
+    def literal(value: str | int | date) -> str:
+        if isinstance(value, str):
+            return f"'{value}'" if value.isalnum() else f"CAST(X'{value.encode().hex()}' AS STRING)"
+        return f"DATE'{value}'" if isinstance(value, date) else f"{value:d}"
+
+    listed = ", ".join(literal(value) for value in values if value is not None)
+    is_listed = F.expr(f"`{name}` IN ({listed})") if listed else F.lit(False)
+    return is_listed | F.isnull(name) if None in values else is_listed
+
+
 def null_default(value: ColumnOrName, fallback: Any) -> Column:
     """``value``, or the constant ``fallback`` where it is null."""
     return F.coalesce(column(value), F.lit(fallback))

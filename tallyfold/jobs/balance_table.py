@@ -10,54 +10,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.money import signed_amount, total, total_or_zero
-from tallyfold.jobs.progress import catch_up, recorded_in
-from tallyfold.operators.copies import not_yet_stored
+from tallyfold.jobs.progress import SeenIds, recorded_in, source_change
+from tallyfold.operators.copies import drop_copies
 from tallyfold.sources.ledger import Ledger
-from tallyfold.sources.schemas import BIGINT, MONEY, MONEY_TOTAL, TEXT, TIME, Labels, schema_of
-from tallyfold.sources.scratch import cached, job_folder
-from tallyfold.sources.store import KeyedTable, MonthlyTable
+from tallyfold.sources.schemas import BIGINT, MONEY_TOTAL, TEXT, TIME, Labels, schema_of
+from tallyfold.sources.scratch import job_folder, temporary
+from tallyfold.sources.shards import ShardedTable
 
 # By default, the last two months of the export each form a batch after the initial load.
 BATCH_ENDS = (datetime(2026, 2, 1), datetime(2026, 3, 1))
 _BALANCE = schema_of(
     account_id=TEXT, balance=MONEY_TOTAL, txn_count=BIGINT, last_transaction_at=TIME
 )
-_ENTRY = schema_of(
-    id=TEXT, account_id=TEXT, movement=MONEY, created_at=TIME, recorded_at=TIME, batch=BIGINT
-)
 
 
-class BalanceTable(KeyedTable):
-    """Signed balances, one row per account, with a log of the transactions that they count.
+class BalanceTable(ShardedTable):
+    """Signed balances, one row per account.
 
-    The log makes a copy count once, whenever it comes. A batch is logged first and then folded into
-    the balances from the log, so after a stop between the two the next batch finishes both.
+    A log of the ids that they count makes a copy count once, whenever it comes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, labels: Labels = Labels()) -> None:
-        super().__init__(spark, folder, _BALANCE, key=["account_id"])
-        self._log = MonthlyTable(spark, f"{folder}/_counted", _ENTRY, "recorded_at")
+        super().__init__(spark, folder, _BALANCE, "account_id")
+        self._counted = SeenIds(self)
         self._labels = labels
 
     def apply(self, batch: DataFrame) -> None:
-        """Count the rows of ``batch`` that are not counted yet. Only their accounts are written."""
-        number, folded = self._log.version(), self.position()
-        entries = batch.where(F.isnotnull("account_id")).withColumns(
-            {"movement": signed_amount(self._labels), "batch": F.lit(number).cast(BIGINT)}
-        )
-        # A copy has the ``recorded_at`` of its original, so only the batch's days are searched.
-        unseen = not_yet_stored(entries.select(*_ENTRY.names), self._log.read_around(entries))
-        self._log.append(unseen, number)
-
-        pending = self._log.read().where(F.col("batch") > (-1 if folded is None else folded))
-        movements = pending.groupBy("account_id").agg(
-            total_or_zero("movement").alias("balance"),
-            F.count("*").alias("txn_count"),
-            F.max("created_at").alias("last_transaction_at"),
+        """Count the rows of ``batch`` that are not counted yet, rewriting only their shards."""
+        number, movement = self.note.get("batches", 0), signed_amount(self._labels)
+        entries = batch.where(F.isnotnull("account_id")).select(
+            "id", "account_id", movement.alias("movement"), "created_at", "recorded_at"
         )
-        with cached(movements):
-            folding = {"balance": total, "txn_count": F.sum, "last_transaction_at": F.max}
-            self.upsert(self.combined_with(movements, **folding), number)
+        if (unseen := self._counted.claim(entries, number)) is None:
+            return
+        by_account = drop_copies(unseen).groupBy("account_id")
+        sums = by_account.agg(total_or_zero("movement"), F.count("*"), F.max("created_at"))
+        with temporary(sums.toDF(*_BALANCE.names)) as changes:
+            self.rewrite(changes, lambda stored: _folded(stored.union(changes)), batches=number + 1)
+
+
+def _folded(balances: DataFrame) -> DataFrame:
+    figures = total("balance"), F.sum("txn_count"), F.max("last_transaction_at")
+    return balances.groupBy("account_id").agg(*figures).toDF(*_BALANCE.names)
 
 
 def upsert_account_balances(
@@ -72,12 +66,13 @@ def upsert_account_balances(
     reads only the new files, unless an old one was rewritten.
     """
     table = BalanceTable(transactions.sparkSession, folder, labels)
-
-    def apply_every_batch() -> None:
+    change = source_change(transactions, table.note.get("source"))
+    if change.new_rows is None:
         for period in pairwise([None, *batch_ends, None]):
             table.apply(transactions.where(recorded_in(period)))
-
-    catch_up(table, transactions, table.apply, apply_every_batch)
+    elif not change.is_none:
+        table.apply(change.new_rows)
+    table.annotate(source=change.mark)
     return table.read()
 
 

@@ -6,62 +6,85 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfold.functions.money import total_or_zero
-from tallyfold.jobs.progress import SourceRecord
+from tallyfold.functions.basics import null_default
+from tallyfold.functions.money import or_zero, total_or_zero
+from tallyfold.jobs.progress import SeenIds, source_change
 from tallyfold.operators.copies import drop_copies
+from tallyfold.sources.bucketed import BucketedTable
 from tallyfold.sources.schemas import ACTIVE, SETTLED
 from tallyfold.sources.scratch import materialize
-from tallyfold.sources.store import KeyedTable
-
-# The record of an export outlasts the changes applied to it, so it is tied to no table version.
-_LOADED = 0
 
 
 class MutableLedger:
-    """``transactions``, one row per id, and the ``active`` ones among them, both by account."""
+    """``transactions``, one row per id, and the ``active`` ones among them, both by account.
+
+    Both are plain Parquet. Each change is written to the ledger and then to the subset, under one
+    ``step`` number. If a stop leaves the subset behind, it is derived from the ledger again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
         self.transactions, self.active = (
-            KeyedTable(spark, f"{folder}/{name}", schema, key=["id"], bucket_by=["account_id"])
+            BucketedTable(spark, f"{folder}/{name}", schema, "account_id", then_by=["id"])
             for name in ("transactions", "active")
         )
+        self._seen = SeenIds(self.transactions)
 
     def load(self, export: DataFrame) -> None:
-        """Start from ``export``, unless this very export is the one that was loaded last."""
-        record = SourceRecord(export, self.transactions.folder)
-        if record.new_files(_LOADED) != []:
-            self.transactions.replace(drop_copies(export))
-            self.active.replace(self.transactions.read().where(F.col("status") == ACTIVE))
-            record.save(_LOADED)
+        """Add the transactions of ``export`` that the ledger has never had.
+
+        Only new files are read, unless an old one has changed. A row that was updated or deleted
+        stays so, however often it is sent again.
+        """
+        step, note = self._next_step(), self.transactions.note
+        change, batch = source_change(export, note.get("source")), note.get("batches", 0)
+        if change.is_none:
+            return
+        unseen = self._seen.claim(export if change.new_rows is None else change.new_rows, batch)
+        if unseen is None:
+            return self.transactions.annotate(source=change.mark)
+        added = drop_copies(unseen)
+        self.transactions.append(added, step=step, source=change.mark, batches=batch + 1)
+        self.active.append(_active(added), step=step)
 
     def apply(self, changes: DataFrame) -> None:
         """Delete each ``id`` that is marked ``deleted``, and give the others their ``new_status``.
 
         Unknown ids are ignored, a deletion outweighs an update, and two different statuses for one
-        id are an error. Only rows that really change are written, the active ones first: until the
-        ledger has the changes too, a rerun finds the same ones again, and after that it finds none.
+        id are an error. Three columns are scanned to find the rows that really change, and in each
+        table only the partitions that hold such rows are rewritten.
         """
-        statuses = F.collect_set(F.struct("new_status"))
-        conflict = F.raise_error(F.concat(F.lit("conflicting statuses for transaction "), "id"))
-        deleted = F.coalesce(F.some("deleted"), F.lit(False))
-        agreed = F.when(deleted | (F.size(statuses) == 1), statuses[0]["new_status"])
-        wanted = changes.groupBy("id").agg(
-            deleted.alias("deleted"), agreed.otherwise(conflict).alias("new_status")
-        )
+        step = self._next_step()
         changed = materialize(
             self.transactions.read()
-            .join(materialize(wanted), "id")
+            .select("id", "account_id", "status")
+            .join(materialize(_one_change_per_id(changes)), "id")
             .where(F.col("deleted") | ~F.col("status").eqNullSafe(F.col("new_status")))
         )
         if changed.isEmpty():
             return
-        is_active, stays = F.col("status") == ACTIVE, ~F.col("deleted")
-        touches_active = changed.where(is_active | (F.col("new_status") == ACTIVE))
-        for table, rows, keep in (
-            (self.active, touches_active, stays & is_active),
-            (self.transactions, changed, stays),
-        ):
-            table.upsert(rows.withColumn("status", F.col("new_status")), keep=keep)
+
+        def with_changes(stored: DataFrame) -> DataFrame:
+            joined = stored.join(changed.select("id", "deleted", "new_status"), "id", "left")
+            status = F.when(F.isnull("deleted"), F.col("status")).otherwise(F.col("new_status"))
+            kept = joined.where(~null_default("deleted", False)).withColumn("status", status)
+            return kept.select(*stored.columns)
+
+        self.transactions.rewrite(changed, with_changes, step=step)
+
+        leaving = _active(changed)
+        joining = changed.where(~F.col("deleted") & (F.col("new_status") == ACTIVE))
+        joiners = self.transactions.read_shards(joining).join(joining, "id", "left_semi")
+
+        def in_step(stored: DataFrame) -> DataFrame:
+            return stored.join(leaving, "id", "left_anti").unionByName(joiners)
+
+        self.active.rewrite(leaving, in_step, step=step)
+
+    def _next_step(self) -> int:
+        step = self.transactions.note.get("step", 0)
+        if self.active.note.get("step", 0) != step:
+            self.active.replace(_active(self.transactions.read()), step=step)
+        return step + 1
 
 
 def apply_transaction_changes(
@@ -71,19 +94,28 @@ def apply_transaction_changes(
     ledger = MutableLedger(transactions.sparkSession, folder, transactions.schema)
     ledger.load(transactions)
     ledger.apply(changes)
-    everything, active = (
-        table.read().groupBy("account_id") for table in (ledger.transactions, ledger.active)
-    )
-    both = everything.agg(
-        F.count("*").alias("txn_count"),
-        F.sum("amount").alias("total"),
-        F.count_if(F.col("status") == SETTLED).alias("settled_count"),
-    ).unionByName(
-        active.agg(F.count("*").alias("active_count"), F.sum("amount").alias("active_total")),
-        allowMissingColumns=True,
+    count, amount = F.count("*"), total_or_zero("amount")
+    settled = F.count_if(F.col("status") == SETTLED).alias("settled_count")
+    of_all = count.alias("txn_count"), amount.alias("total"), settled
+    of_active = count.alias("active_count"), amount.alias("active_total")
+    everything = ledger.transactions.per_key(lambda rows: rows.groupBy("account_id").agg(*of_all))
+    active = ledger.active.per_key(lambda rows: rows.groupBy("account_id").agg(*of_active))
+    same_account = everything["account_id"].eqNullSafe(F.col("active_id"))
+    both = everything.join(active.toDF("active_id", *active.columns[1:]), same_account, "left")
+    return both.drop("active_id").withColumns(
+        {"active_count": null_default("active_count", 0), "active_total": or_zero("active_total")}
     )
-    sums = (
-        (total_or_zero(name) if name.endswith("total") else F.sum(name)).alias(name)
-        for name in both.columns[1:]
+
+
+def _active(transactions: DataFrame) -> DataFrame:
+    return transactions.where(F.col("status") == ACTIVE)
+
+
+def _one_change_per_id(changes: DataFrame) -> DataFrame:
+    statuses = F.collect_set(F.struct("new_status"))
+    conflict = F.raise_error(F.concat(F.lit("conflicting statuses for transaction "), "id"))
+    deleted = null_default(F.some("deleted"), False)
+    agreed = F.when(deleted | (F.size(statuses) == 1), statuses[0]["new_status"])
+    return changes.groupBy("id").agg(
+        deleted.alias("deleted"), agreed.otherwise(conflict).alias("new_status")
     )
-    return both.fillna(0, both.columns[1:]).groupBy("account_id").agg(*sums)

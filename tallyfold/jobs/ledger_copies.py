@@ -1,102 +1,214 @@
-"""Stored copies of the transactions, each arranged for one kind of lookup."""
+"""Stored copies of ledger tables, each arranged for one kind of lookup, and their upkeep."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import reduce
-from operator import or_
+from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from tallyfold.functions.basics import ascending, descending
+from tallyfold.functions.basics import descending
 from tallyfold.functions.dates import date_of, instant
-from tallyfold.jobs.progress import ALL_TIME, Period, SourceRecord, catch_up, recorded_in
-from tallyfold.operators.clustering import cluster, file_count
-from tallyfold.operators.copies import beyond_stored
+from tallyfold.jobs.progress import (
+    ALL_TIME,
+    Period,
+    covers_all_time,
+    recorded_in,
+    recorded_on_days_of,
+    source_change,
+)
+from tallyfold.operators.copies import beyond_stored, repeated
 from tallyfold.operators.joins import lookup
 from tallyfold.plans.activity import account_history
-from tallyfold.sources.buckets import BUCKET, bucket_name, in_buckets_of
-from tallyfold.sources.schemas import TEXT
+from tallyfold.session import side_by_side
+from tallyfold.sources.bucketed import BucketedTable
+from tallyfold.sources.schemas import ACTIVE
 from tallyfold.sources.scratch import materialize
-from tallyfold.sources.store import StoredTable
+from tallyfold.sources.shards import OrderedTable, ShardedTable
 
-# Up to this many accounts are named to the scan. More are picked out by the join alone.
-_MAX_PUSHED_ACCOUNTS = 50
+# Spark skips Parquet data by dates but not by times without a zone, so copies store both.
+_DATES = {"created_on": "created_at", "recorded_on": "recorded_at"}
+_CONTENT = "_content"
 
 
-class LedgerCopy(StoredTable):
-    """A table that holds exactly the rows of its source, repeated ones included."""
+def with_date_fields(schema: StructType) -> StructType:
+    """``schema`` as a copy stores it, with a date beside each of the ledger's times."""
+    dates = (StructField(day, DateType()) for day, time in _DATES.items() if time in schema.names)
+    return StructType([*schema, *dates])
 
-    def rebuild(self, transactions: DataFrame) -> None:
-        """Replace the copy with ``transactions``."""
-        record = SourceRecord(transactions, self.folder)
-        self.replace(transactions)
-        record.save(self.version())
 
-    def add(self, delivery: DataFrame) -> None:
-        """Store each delivered row as often as the delivery has it, so a repeat adds nothing."""
-        if not self.version():
-            self.append(delivery)
-        elif not (missing := beyond_stored(delivery, self.read())).isEmpty():
-            self.append(missing)
+class LedgerCopy:
+    """A table that holds exactly the ``columns`` of its source, repeated rows included.
 
-    def refresh(self, transactions: DataFrame, deliveries: Sequence[Period] = (ALL_TIME,)) -> None:
-        """Append the new files of ``transactions``, and do nothing if there are none.
+    Its note has a mark of the source's files only while it holds all of their rows.
+    """
 
-        At first, after a stop, and after a file was rewritten, ``deliveries`` are added in turn.
-        The copy is rebuilt only if the source turns out to have lost or altered rows.
-        """
+    def __init__(self, table: ShardedTable, columns: Sequence[str]) -> None:
+        self.table = table
+        self.columns = list(columns)
 
-        def reconcile() -> None:
-            was_stored = self.version() > 0
+    def read(self) -> DataFrame:
+        """The stored rows."""
+        return self.table.read().select(*self.columns)
+
+    def rebuild(self, source: DataFrame) -> None:
+        """Replace the copy with one of ``source``."""
+        self._start(source, source_change(source, None).mark)
+
+    def add(self, delivery: DataFrame) -> None:
+        """Store each delivered row as often as the delivery has it, so a repeat adds nothing."""
+        if not self.table.exists():
+            return self._start(delivery, None)
+        same_days = self.table.read().where(recorded_on_days_of(delivery))
+        missing = beyond_stored(self._rows_of(delivery), same_days)
+        if not missing.isEmpty():
+            self.table.append(self._storable(missing), source=None)
+
+    def refresh(self, source: DataFrame, deliveries: Sequence[Period] = (ALL_TIME,)) -> None:
+        """Take in the rows of ``source`` that were recorded in the periods ``deliveries``.
+
+        A current copy is left alone. If the periods cover all time, the copy becomes current: new
+        files are appended, and after any other change it is compared with the source and repaired.
+        """
+        change = source_change(source, self.table.note.get("source"))
+        is_whole = covers_all_time(deliveries)
+        if change.is_none:
+            return
+        if is_whole and change.new_rows is not None:
+            self._extend(change.new_rows, change.mark)
+        elif is_whole and self.table.exists():
+            self._reconcile(source)
+        elif is_whole and len(deliveries) == 1:
+            self._start(source, change.mark)
+        else:
             for period in deliveries:
-                self.add(transactions.where(recorded_in(period)))
-            if was_stored and _checksum(self.read()) != _checksum(transactions):
-                self.replace(transactions)
+                self.add(source.where(recorded_in(period)))
+        if is_whole:
+            self.table.annotate(source=change.mark)
 
-        catch_up(self, transactions, self.append, reconcile)
+    def drift(self, source: DataFrame) -> DataFrame:
+        """The rows that are ``stored`` more or less often than ``source`` makes them ``wanted``.
+
+        A row travels as its id, its key and a 64-bit hash of all its values.
+        """
+        sides = {"stored": self.table.read(), "wanted": self._rows_of(source)}
+        group = list(dict.fromkeys(["id", self.table.key, _CONTENT]))
+        stored, wanted = (
+            self._with_content(rows).select(*group, F.lit(side).alias("side"))
+            for side, rows in sides.items()
+        )
+        counts = (F.count_if(F.col("side") == side).alias(side) for side in sides)
+        compared = stored.union(wanted).groupBy(*group).agg(*counts)
+        return materialize(compared.where(F.col("stored") != F.col("wanted")))
+
+    def repair(self, source: DataFrame, drift: DataFrame) -> None:
+        """Remove the ``drift`` in one write, which overwrites only the shards with stale rows."""
+        if drift.isEmpty():
+            return
+        row, lack = ["id", _CONTENT], F.col("wanted") - F.col("stored")
+        stale, is_short = drift.where(lack < 0), (lack > 0) & (F.col("stored") > 0)
+        wanted = self._with_content(self._rows_of(source))
+        found = materialize(lookup(wanted, drift.select(*row, "stored", "wanted"), row))
+        # A row that is stored too often is removed, and then stored anew like one that is absent.
+        further = repeated(found.where(is_short).distinct().withColumn("_lack", lack), "_lack")
+        fresh = found.where(~is_short).union(further).drop(_CONTENT, "stored", "wanted")
+
+        def repaired(stored: DataFrame) -> DataFrame:
+            sound = lookup(self._with_content(stored), stale.select(*row), row, "left_anti")
+            return sound.drop(_CONTENT).unionByName(self._storable(fresh))
+
+        self.table.rewrite(stale, repaired, source=None)
+
+    def _rows_of(self, source: DataFrame) -> DataFrame:
+        """The rows that the copy should hold for ``source``."""
+        return source
+
+    def _storable(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the stored columns that are derived from them."""
+        stored = self.table.schema.names
+        return rows.withColumns({day: date_of(_DATES[day]) for day in _DATES if day in stored})
+
+    def _start(self, source: DataFrame, mark: dict[str, Any] | None) -> None:
+        self.table.replace(self._storable(self._rows_of(source)), source=mark)
+
+    def _extend(self, new_rows: DataFrame, mark: dict[str, Any]) -> None:
+        self.table.append(self._storable(self._rows_of(new_rows)), source=mark)
+
+    def _reconcile(self, source: DataFrame) -> None:
+        self.repair(source, self.drift(source))
+
+    def _with_content(self, rows: DataFrame) -> DataFrame:
+        cells = (part for name in self.columns for part in (F.isnull(name), name))
+        return rows.withColumn(_CONTENT, F.xxhash64(*cells))
+
+
+def refresh_together(*pairs: tuple[LedgerCopy, DataFrame]) -> None:
+    """Refresh each copy from its source, all at the same time."""
+    side_by_side(pairs[0][1].sparkSession, lambda pair: pair[0].refresh(pair[1]), pairs)
 
 
 class AccountLayout(LedgerCopy):
-    """Transactions stored with each account's rows together.
+    """Rows bucketed by account: for lookups, and for groupings and joins without a shuffle.
 
-    Accounts are hashed into bucket folders and sorted within them, so a lookup opens one folder
-    of each write and skips most of its files.
+    The account is in ``account_id`` for transactions, and in ``id`` for the accounts themselves.
     """
 
-    _helpers = (StructField(BUCKET, TEXT),)
+    table: BucketedTable
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
-        super().__init__(spark, folder, schema, partition_by=[BUCKET])
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, key: str = "account_id"
+    ) -> None:
+        then_by = () if key == "id" else ("created_at", "id")
+        table = BucketedTable(spark, folder, with_date_fields(schema), key, then_by)
+        super().__init__(table, schema.names)
 
     def read_account(self, account: str | None) -> DataFrame:
-        """The stored transactions of one account, from its bucket folders only."""
-        wanted = F.lit(account).cast(self._schema["account_id"].dataType)
-        key = self.spark.range(1, numPartitions=1).select(wanted.alias("account_id"))
-        in_bucket = self._read_where(in_buckets_of(key, key.columns))
-        return in_bucket.where(F.col("account_id").eqNullSafe(wanted))
+        """The stored rows of one account, from its bucket only."""
+        return self.table.read_key(account).select(*self.columns)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        files = file_count(rows)
-        bucketed = rows.withColumn(BUCKET, bucket_name(["account_id"], files))
-        return cluster(bucketed, BUCKET, "account_id", "created_at", "id", files=files)
+    def per_account(self, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``summarize`` of the stored rows, for a function that treats each account by itself."""
+        return self.table.per_key(lambda rows: summarize(rows.select(*self.columns)))
 
 
-class HistoryLayout(LedgerCopy):
-    """Transactions stored, within each write, by account and then newest first.
+class StatusSubset(AccountLayout):
+    """Only the transactions with one ``status``, bucketed by account."""
 
-    Spark skips Parquet data by the statistics of dates but not of times without a zone. Each row
-    therefore carries its date too, so that a lookup reads only the recent part of a busy account.
-    """
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, status: str = ACTIVE
+    ) -> None:
+        super().__init__(spark, folder, schema)
+        self._status = status
 
-    _helpers = (StructField("created_on", DateType()),)
+    def _rows_of(self, source: DataFrame) -> DataFrame:
+        return source.where(F.col("status") == self._status)
+
+
+class HistoryLayout(LedgerCopy):
+    """Transactions in ranges of accounts, stored by account and then newest first."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+        then_by = descending("created_at"), "id"
+        table = OrderedTable(spark, folder, with_date_fields(schema), "account_id", then_by)
+        super().__init__(table, schema.names)
 
     def read_history(self, account: str, after: datetime) -> DataFrame:
         """One account's stored transactions that are dated strictly later than ``after``."""
-        return account_history(self._read_from(after), account, after)
+        recent = self.table.read_key(account).where(F.col("created_on") >= date_of(instant(after)))
+        return account_history(recent, account, after).select(*self.columns)
+
+    def read_spans(self, spans: DataFrame) -> DataFrame:
+        """At least the transactions of each ``account_id`` from ``start`` to any ``end`` column.
+
+        Only the shards and row groups of those accounts are read, within the days of all spans.
+        """
+        end = date_of("end") if "end" in spans.columns else F.lit(None)
+        first, last = spans.agg(F.min(date_of("start")), F.max(end)).first()
+        rows = self.table.read_keys(spans).where(F.col("created_on") >= first)
+        return (rows.where(F.col("created_on") <= last) if last else rows).select(*self.columns)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Each distinct ``account_id`` and ``after_at`` with that account's later transactions.
@@ -104,28 +216,9 @@ class HistoryLayout(LedgerCopy):
         A request that finds none gives one row, in which the transaction's columns are null.
         """
         requests = materialize(requests.select("account_id", "after_at").distinct())
-        starts = requests.dropna().groupBy("account_id").agg(F.min("after_at").alias("start"))
-        earliest = starts.orderBy("start").take(_MAX_PUSHED_ACCOUNTS + 1)
-        stored = self._read_from(earliest[0].start) if earliest else self.read()
-        if len(earliest) <= _MAX_PUSHED_ACCOUNTS:
-            named = (F.col("account_id") == row.account_id for row in earliest)
-            stored = stored.where(reduce(or_, named, F.lit(False)))
-
+        stored = self.read_spans(requests.dropna().withColumnRenamed("after_at", "start"))
         is_later = F.col("created_at") > F.col("after_at")
         found = lookup(stored, requests, "account_id").where(is_later)
         newest = stored.groupBy("account_id").agg(F.max("created_at").alias("created_at"))
         in_vain = lookup(requests, newest, "account_id", "left").where(~is_later.eqNullSafe(True))
         return in_vain.drop("created_at").unionByName(found, allowMissingColumns=True)
-
-    def _read_from(self, time: datetime) -> DataFrame:
-        return self._read_where(F.col("created_on") >= date_of(instant(time)))
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        ordered = cluster(rows, ascending("account_id"), descending("created_at"), "id")
-        return ordered.withColumn("created_on", date_of("created_at"))
-
-
-def _checksum(rows: DataFrame) -> Row:
-    """A summary that differs between tables unless they hold the same rows equally often."""
-    cells = [part for name in sorted(rows.columns) for part in (F.isnull(name), name)]
-    return rows.agg(F.count("*"), F.sum(F.xxhash64(*cells).cast("decimal(28,0)"))).first()

@@ -1,31 +1,31 @@
-"""Keeps a stored table in step with its source, by a record of the source files it has taken.
-
-Nothing in a row proves that it is stored: a later delivery can carry any ``recorded_at``. A file
-with the same name, size and modification time does. The record is written after the table and names
-the table's version, so a job that stops in between finds no record and checks the rows themselves.
-"""
+"""Tells an incremental job what is new: which source files, and which transaction ids."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
-from urllib.parse import unquote
+from typing import Any
 
-import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from tallyfold.functions.dates import instant
+from tallyfold.functions.basics import is_among
+from tallyfold.functions.dates import date_of, instant
+from tallyfold.operators.copies import not_yet_stored
 from tallyfold.sources.schemas import BIGINT, TEXT, schema_of
-from tallyfold.sources.store import KeyedTable, StoredTable
-
-_FILE = schema_of(path=TEXT, size=BIGINT, modified=BIGINT)
+from tallyfold.sources.scratch import materialize
+from tallyfold.sources.store import StoredTable
 
 # The times from which, and before which, the rows of a delivery were recorded. None is no bound.
 Period = tuple[datetime | None, datetime | None]
 ALL_TIME = (None, None)
 
+IDS_PER_GROUP = 5_000
+
 
 def recorded_in(period: Period) -> Column:
     """Whether a row was recorded in ``period``."""
@@ -34,64 +34,108 @@ def recorded_in(period: Period) -> Column:
     return has_begun if end is None else has_begun & (recorded_at < instant(end))
 
 
-class SourceRecord:
-    """The files of ``source`` as they are now, against those on record in a table's ``folder``."""
+def covers_all_time(periods: Sequence[Period]) -> bool:
+    """Whether every row is recorded in one of the ``periods``."""
+    reached = datetime.min
+    for start, end in sorted((a or datetime.min, b or datetime.max) for a, b in periods):
+        if start <= reached:
+            reached = max(reached, end)
+    return reached == datetime.max
 
-    def __init__(self, source: DataFrame, folder: str) -> None:
-        self._files = _list_files(source)
-        self._record = StoredTable(source.sparkSession, f"{folder}/_source_files", _FILE)
 
-    def new_files(self, version: int) -> list[str] | None:
-        """The files added since ``version`` was recorded; None if it was not, or any changed."""
-        if self._files is None or self._record.position() != version:
-            return None
-        taken = set(map(tuple, self._record.read().collect()))
-        return [path for path, _, _ in self._files - taken] if taken <= self._files else None
-
-    def save(self, version: int) -> None:
-        """Record that the table at ``version`` reflects all the files."""
-        if self._files:
-            files = pa.table(list(zip(*self._files)), names=_FILE.names)
-            self._record.replace(self._record.spark.createDataFrame(files).coalesce(1), version)
-
-
-def catch_up(
-    table: StoredTable,
-    source: DataFrame,
-    add: Callable[[DataFrame], None],
-    reconcile: Callable[[], None],
-) -> None:
-    """Do as little as brings ``table`` up to date with ``source``.
-
-    That is nothing, or to ``add`` the rows of the new files. If the record cannot tell what is new,
-    ``reconcile`` must reach the right result from any state of the table.
+def recorded_on_days_of(rows: DataFrame) -> Column:
+    """Whether ``recorded_on`` is a day on which one of ``rows`` was recorded.
+
+    Spark skips Parquet data by dates, but not by times without a zone.
+    """
+    days = rows.select(date_of("recorded_at")).distinct().collect()
+    return is_among("recorded_on", [day for (day,) in days])
+
+
+@dataclass(frozen=True)
+class SourceChange:
+    """How a source differs from what it was when a table last took all of it.
+
+    ``mark`` is what to note once the table has all of it again. ``new_rows`` are those of the files
+    added since. They are None if the files cannot tell, and the rows must then be compared.
+    """
+
+    mark: dict[str, Any] | None = None
+    is_none: bool = False
+    new_rows: DataFrame | None = None
+
+
+def source_change(source: DataFrame, taken: dict[str, Any] | None) -> SourceChange:
+    """Compare the files of ``source`` with the mark ``taken``, without opening any.
+
+    Nothing in a row proves that it is stored, since a later delivery can carry any ``recorded_at``.
+    A file's name, size and time do. A mark is a checksum of those and the latest time, so it is
+    small however many files there are: the files up to that time must still give the checksum.
+    """
+    if (index := _file_index(source)) is None:
+        return SourceChange()
+    roots = re.sub(r"[][{}*?\\]", r"\\\g<0>", index.rootPaths().mkString("\n")).split("\n")
+    files = source.sparkSession.read.load(roots, "binaryFile", recursiveFileLookup=True)
+    modified, since = F.unix_millis("modificationTime"), taken["newest"] if taken else -1
+    identity = F.xxhash64("path", "length", modified).cast("decimal(28,0)")
+    size, newest, checksum, checksum_then = files.agg(
+        F.sum("length"),
+        F.max(modified),
+        F.sum(identity).cast(TEXT),
+        F.sum(F.when(modified <= since, identity)).cast(TEXT),
+    ).first()
+    if size != index.sizeInBytes():
+        return SourceChange()
+    mark = {"newest": newest, "checksum": checksum}
+    if not taken or checksum_then != taken["checksum"]:
+        return SourceChange(mark)
+    is_new = F.col("_metadata.file_modification_time") > F.timestamp_millis(F.lit(since))
+    return SourceChange(mark, is_none=mark == taken, new_rows=source.where(is_new))
+
+
+class SeenIds(StoredTable):
+    """The transaction ids that another table has taken, in numbered batches and sorted by day.
+
+    That table notes how many batches it holds. A batch is logged here first, so after a stop
+    between the two writes its number comes up again, and the entry is overwritten.
     """
-    record = SourceRecord(source, table.folder)
-    new_files = record.new_files(table.version())
-    if new_files is None:
-        reconcile()
-    elif new_files:
-        add(source.where(F.col("_metadata.file_path").isin(new_files)))
-    else:
-        return
-    record.save(table.version())
-
-
-def keyed_copy(source: DataFrame, folder: str, key: str) -> KeyedTable:
-    """A current copy of ``source``, from which a few of its unique keys are read without a scan."""
-    table = KeyedTable(source.sparkSession, folder, source.schema, key=[key])
-    catch_up(table, source, table.upsert, lambda: table.replace(source))
-    return table
-
-
-def _list_files(source: DataFrame) -> set[tuple[str, int, int]] | None:
-    """The files behind ``source``, without opening them; None unless it is all of their rows."""
+
+    def __init__(self, table: StoredTable) -> None:
+        schema = schema_of(id=TEXT, recorded_on=DateType(), batch=BIGINT)
+        super().__init__(table.spark, f"{table.folder}/_seen/ids", schema, partition_by=["batch"])
+
+    def claim(self, rows: DataFrame, batch: int) -> DataFrame | None:
+        """Log as ``batch`` the ids that no earlier one had. Return their rows, or None for none.
+
+        A copy has the ``recorded_at`` of its original, so only the days of ``rows`` are searched.
+        Batch 0 starts the log anew, and returns ``rows`` as they are, with any copies.
+        """
+        entry = F.col("id").cast(TEXT), date_of("recorded_at"), F.lit(batch).cast(BIGINT)
+        if batch == 0:
+            self.replace(rows.select(*entry).toDF(*self.schema.names))
+            return rows
+        earlier = self.read().where((F.col("batch") < batch) & recorded_on_days_of(rows))
+        unseen = materialize(not_yet_stored(rows, earlier))
+        if unseen.isEmpty():
+            return None
+        self.overwrite_partitions(unseen.select(*entry).toDF(*self.schema.names), [batch])
+        return unseen
+
+    def _save(self, rows: DataFrame, location: str, note: dict[str, Any]) -> None:
+        # Rebalancing merges small days into one task and splits a large day over many.
+        by_day = rows.hint("rebalance", "recorded_on").sortWithinPartitions("batch", "recorded_on")
+        writer = by_day.write.option("parquet.block.row.count.limit", IDS_PER_GROUP)
+        writer.partitionBy("batch").parquet(location)
+
+
+def _file_index(source: DataFrame) -> JavaObject | None:
+    """Spark's listing of the files behind ``source``; None unless it is their rows as they are."""
     plan = source._jdf.queryExecution().optimizedPlan()
-    if plan.nodeName() == "Project" and plan.outputSet().subsetOf(plan.inputSet()):
-        plan = plan.child()
-    if plan.nodeName() != "LogicalRelation" or not (addresses := source.inputFiles()):
-        return None
-    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(address)) for address in addresses]
-    files = source.sparkSession.read.format("binaryFile").load(paths)
-    modified = F.unix_micros("_metadata.file_modification_time")
-    return set(map(tuple, files.select("_metadata.file_path", "length", modified).collect()))
+    if plan.nodeName() == "Project":
+        shown = plan.projectList().mkString("\n").split("\n")
+        if all(re.fullmatch(r"\w+#\w+|cast\((\w+)#\w+ as [\w(),]+\) AS \1#\w+", c) for c in shown):
+            plan = plan.child()
+    is_scan = plan.nodeName() == "LogicalRelation"
+    if is_scan and plan.relation().getClass().getSimpleName() == "HadoopFsRelation":
+        return plan.relation().location()
+    return None

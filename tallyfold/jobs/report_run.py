@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import cache, reduce
 from threading import Lock
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.dates import instant, look_back, read_clock
 from tallyfold.plans import activity, balances, duplicates, rankings, receivables, risk, trends
+from tallyfold.session import side_by_side
 from tallyfold.sources.ledger import Ledger
 from tallyfold.sources.schemas import EXPORT_TIME
 from tallyfold.sources.scratch import folder_stamp, job_folder, materialize
@@ -84,7 +83,7 @@ def ledger_report_run(
 
     def produce(name: str) -> DataFrame:
         table = report_table(ledger.spark, folder, as_of, name)
-        if table.position() is None:
+        if not table.exists():
             table.replace(reports[name]())
         return table.read().select(
             F.lit(name).alias("report"),
@@ -92,11 +91,7 @@ def ledger_report_run(
             F.count("*").alias("row_count"),
         )
 
-    with ThreadPoolExecutor(concurrency) as pool:
-        # Each report gets its own copy of the caller's job group and scheduler pool.
-        inherit = inheritable_thread_target(ledger.spark)
-        runs = [pool.submit(inherit(produce), name) for name in reports]
-    return reduce(DataFrame.union, (run.result() for run in runs))
+    return reduce(DataFrame.union, side_by_side(ledger.spark, produce, reports, concurrency))
 
 
 def ledger_report_run_query(

@@ -15,9 +15,9 @@ _MIN_FILES = 8
 _MAX_FILES = 100_000
 
 
-def file_count(rows: DataFrame) -> int:
-    """How many files suit ``rows``. They are counted, as Spark's size estimate ignores filters."""
-    return max(_MIN_FILES, min(_MAX_FILES, math.ceil(rows.count() / ROWS_PER_FILE)))
+def files_for(row_count: int) -> int:
+    """How many files suit so many rows."""
+    return max(_MIN_FILES, min(_MAX_FILES, math.ceil(row_count / ROWS_PER_FILE)))
 
 
 def cluster(rows: DataFrame, *order: ColumnOrName, files: int | None = None) -> DataFrame:
@@ -28,7 +28,7 @@ def cluster(rows: DataFrame, *order: ColumnOrName, files: int | None = None) ->
     """
     return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(files or file_count(rows), *order, "_origin")
+        .repartitionByRange(files or files_for(rows.count()), *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
     )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyfold.operators.joins import lookup
 from tallyfold.sources.scratch import materialize
 
+_REPEATS_PER_BLOCK = 100_000
+
 
 def drop_copies(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per ``id``, narrowed to ``id`` and ``columns`` if any are given.
@@ -39,5 +41,11 @@ def beyond_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
         return rows
     unknown = lookup(rows, lacking, "id", "left_anti")
     short = drop_copies(lookup(rows, lacking.where(F.col("_lacking") > 0), "id"))
-    further = short.withColumn("_lacking", F.explode(F.sequence(F.lit(1), "_lacking")))
-    return materialize(unknown.unionByName(further.drop("_lacking")).select(*rows.columns))
+    return materialize(unknown.unionByName(repeated(short, "_lacking")).select(*rows.columns))
+
+
+def repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its positive column ``times`` says, which is dropped."""
+    block_ends = F.explode(F.sequence(times, F.lit(1), F.lit(-_REPEATS_PER_BLOCK)))
+    in_block = F.explode(F.sequence(F.lit(1), F.least(times, F.lit(_REPEATS_PER_BLOCK))))
+    return rows.withColumn(times, block_ends).withColumn(times, in_block).drop(times)

@@ -19,3 +19,10 @@ def shuffle_width(rows: DataFrame) -> int:
     """How many tasks a shuffle can keep busy in the session of ``rows``."""
     spark = rows.sparkSession
     return max(spark._jconf.numShufflePartitions(), spark.sparkContext.defaultParallelism)
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal ``rows`` over all cores if they are too few for a scan to do so, before costly work."""
+    spark = rows.sparkSession
+    is_small = estimated_bytes(rows) < spark._jconf.filesMaxPartitionBytes()
+    return rows.repartition(spark.sparkContext.defaultParallelism) if is_small else rows

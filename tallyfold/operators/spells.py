@@ -1,46 +1,64 @@
-"""Groups events into spells: runs that no long pause interrupts."""
+"""Groups a stream of events into spells: runs that no long pause interrupts."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, StructType
 
 from tallyfold.functions.basics import all_present
-from tallyfold.functions.dates import period_number
+from tallyfold.functions.dates import (
+    EPOCH,
+    MICROSECOND,
+    instant,
+    microseconds_between,
+    period_number,
+)
+from tallyfold.operators.presumming import combine_in_tasks
+from tallyfold.sources.schemas import BIGINT, schema_of
 
+# A spell is its first and last time, in microseconds, and its number of events.
+_SPELL = schema_of(first=BIGINT, last=BIGINT, count=BIGINT)
+_STATE = schema_of(spells=ArrayType(ArrayType(BIGINT)))
 
-def spell_fragments(events: DataFrame, key: str, time: str, pause: timedelta) -> DataFrame:
-    """``key``, ``first_at``, ``last_at`` and ``txn_count`` for each period one ``pause`` long.
 
-    No longer pause fits inside a period, so its events share a spell. This leaves a key with one
-    row per period of the calendar, however many events it has.
+def track_spells(events: DataFrame, key: str, time: str, pause: timedelta) -> DataFrame:
+    """A stream of all spells of each ``key`` that gets an event, however late.
+
+    A spell is ``first_at``, ``last_at`` and ``txn_count``. No longer pause fits inside a period one
+    ``pause`` long, so tasks first reduce their events to a fragment per period. The state of a key
+    thus grows with the calendar, and not with its events.
     """
-    return (
-        events.where(all_present(key, time))
-        .groupBy(key, period_number(time, pause).alias("_period"))
-        .agg(
-            F.min(time).alias("first_at"),
-            F.max(time).alias("last_at"),
-            F.count("*").alias("txn_count"),
-        )
-        .drop("_period")
-    )
+    longest, output = pause // MICROSECOND, StructType([events.schema[key], *_SPELL])
 
+    def merge(
+        group: tuple, fragments: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        spells = state.get[0] if state.exists else []
+        for arrived in fragments:
+            pieces, spells = sorted([*spells, *(each.tolist() for each in arrived["spell"])]), []
+            for first, last, count in pieces:
+                if spells and first - spells[-1][1] <= longest:
+                    first, reached, earlier = spells.pop()
+                    last, count = max(last, reached), count + earlier
+                spells.append([first, last, count])
+        state.update((spells,))
+        yield pd.DataFrame([[*group, *each] for each in spells], columns=output.names, dtype=object)
 
-def merge_spells(fragments: DataFrame, key: str, pause: timedelta) -> DataFrame:
-    """Merge the fragments or spells of each key that overlap or are at most ``pause`` apart."""
-    in_order = Window.partitionBy(key).orderBy("first_at")
-    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        fragments.withColumn("_starts_spell", F.col("first_at") > reached + pause)
-        .withColumn("_spell", F.count_if("_starts_spell").over(in_order))
-        .groupBy(key, "_spell")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("txn_count").alias("txn_count"),
-        )
-        .drop("_spell")
+    micros = microseconds_between(instant(EPOCH), time)
+    measures = {"first": "min", "last": "max", "count": "sum"}
+    single = events.where(all_present(key, time)).select(
+        key, period_number(time, pause), micros, micros, F.lit(1).cast(BIGINT)
+    )
+    combined = combine_in_tasks(single.toDF(key, "period", *measures), measures)
+    by_key = combined.select(key, F.array(*measures).alias("spell")).groupBy(key)
+    tracked = by_key.applyInPandasWithState(
+        merge, output, _STATE, "update", GroupStateTimeout.NoTimeout
     )
+    times = (F.timestamp_add("MICROSECOND", end, instant(EPOCH)) for end in ("first", "last"))
+    return tracked.select(key, *times, "count").toDF(key, "first_at", "last_at", "txn_count")

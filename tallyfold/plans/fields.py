@@ -12,6 +12,7 @@ from tallyfold.functions import text
 from tallyfold.functions.basics import null_default
 from tallyfold.functions.dates import date_of, extract, truncate
 from tallyfold.functions.money import per_unit
+from tallyfold.jobs.parsed_metadata import with_parsed_metadata
 from tallyfold.operators.json_fields import with_fields, with_match
 from tallyfold.sources.ledger import Ledger
 
@@ -89,7 +90,7 @@ def metadata_fields(
     transactions: DataFrame, fields: Mapping[str, tuple[str, str]] = COMMON_FIELDS
 ) -> DataFrame:
     """A column for each of ``fields``: a top-level key of the metadata, as JSON or as text."""
-    extracted = with_fields(transactions.select("id", "metadata"), "metadata", fields)
+    extracted = with_fields(transactions, "metadata", fields)
     return extracted.select("id", *(F.col(f"`{name}`") for name in fields))
 
 
@@ -128,11 +129,17 @@ def transaction_codes_as_integers_query(spark: SparkSession, data_dir: str, **op
     return transaction_codes_as_integers(Ledger(spark, data_dir).transactions, **options)
 
 
-def metadata_fields_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def metadata_fields_query(
+    spark: SparkSession, data_dir: str, parsed_dir: str | None = None, **options
+) -> DataFrame:
     """Brings the commonly used metadata out into columns."""
-    return metadata_fields(Ledger(spark, data_dir).transactions, **options)
+    transactions = with_parsed_metadata(Ledger(spark, data_dir).transactions, parsed_dir)
+    return metadata_fields(transactions, **options)
 
 
-def metadata_contains_query(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def metadata_contains_query(
+    spark: SparkSession, data_dir: str, parsed_dir: str | None = None, **options
+) -> DataFrame:
     """Marks the transactions whose metadata fits a pattern, such as recurring card charges."""
-    return metadata_contains(Ledger(spark, data_dir).transactions, **options)
+    transactions = with_parsed_metadata(Ledger(spark, data_dir).transactions, parsed_dir)
+    return metadata_contains(transactions, **options)

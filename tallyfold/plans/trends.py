@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.basics import ascending
 from tallyfold.functions.dates import extract, month_number, month_start, truncate
 from tallyfold.functions.money import percent_change, total, total_or_zero
+from tallyfold.jobs.parsed_metadata import with_parsed_metadata
 from tallyfold.operators.joins import lookup
 from tallyfold.operators.json_fields import with_fields
 from tallyfold.sources.ledger import Ledger
@@ -132,9 +133,12 @@ def account_month_subtotals_query(spark: SparkSession, data_dir: str) -> DataFra
     return account_month_subtotals(Ledger(spark, data_dir).transactions)
 
 
-def channel_activity_by_weekday_hour_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_activity_by_weekday_hour_query(
+    spark: SparkSession, data_dir: str, parsed_dir: str | None = None
+) -> DataFrame:
     """Shows the peak hours of each payment channel."""
-    return channel_activity_by_weekday_hour(Ledger(spark, data_dir).transactions)
+    transactions = with_parsed_metadata(Ledger(spark, data_dir).transactions, parsed_dir)
+    return channel_activity_by_weekday_hour(transactions)
 
 
 def month_restatements_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,19 @@
-"""A Spark session with the settings that suit the ledger jobs."""
+"""Spark sessions with the settings that suit the ledger jobs, and ways to share one."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these, so the library also works in a session built elsewhere.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Lets a small cached micro-batch shrink to a few partitions, and so to a few files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -24,3 +26,27 @@ def build_session(
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("tallyfold").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``rows`` in a copy of their session with ``settings``, which thus reach no other query."""
+    spark, view = rows.sparkSession, f"tallyfold_{uuid.uuid4().hex}"
+    rows.createTempView(view)
+    try:
+        private = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        for name, value in settings.items():
+            private.conf.set(name, value)
+        return private.table(view)
+    finally:
+        # Unlike the public call, this leaves a cache of ``rows`` in place.
+        spark._jsparkSession.sessionState().catalog().dropTempView(view)
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[Any], Any], items: Iterable, concurrency: int = 4
+) -> list:
+    """``work`` of each item, several at once, so that small stages leave no executor idle."""
+    with ThreadPoolExecutor(concurrency) as pool:
+        # Each gets its own copy of the caller's job group and scheduler pool.
+        runs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [run.result() for run in runs]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# The scratch folders made so far by the innermost ``materialize_outcome`` of this thread.
+# The scratch folders made so far in this thread by the innermost step that cleans up after itself.
 _made_on_the_way: ContextVar[list[str]] = ContextVar("made_on_the_way")
 
 
@@ -84,10 +84,7 @@ def materialize_outcome(compute: Callable[..., DataFrame], *arguments: object) -
     finally:
         _made_on_the_way.reset(outer)
     outcome = materialize(rows)
-    for folder in made:
-        file_system, path = hadoop_path(rows.sparkSession, folder)
-        if file_system.delete(path, True):
-            file_system.cancelDeleteOnExit(path)
+    _remove(rows.sparkSession, made)
     return outcome
 
 
@@ -103,9 +100,19 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for one micro-batch, leaving nothing behind. Lost blocks are recomputed."""
+def temporary(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize ``rows`` for the length of a block, such as one batch of an endless stream."""
+    made: list[str] = []
+    outer = _made_on_the_way.set(made)
     try:
-        yield rows.persist()
+        yield materialize(rows)
     finally:
-        rows.unpersist()
+        _made_on_the_way.reset(outer)
+        _remove(rows.sparkSession, made)
+
+
+def _remove(spark: SparkSession, made: Sequence[str]) -> None:
+    for folder in made:
+        file_system, path = hadoop_path(spark, folder)
+        if file_system.delete(path, True):
+            file_system.cancelDeleteOnExit(path)

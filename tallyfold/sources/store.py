@@ -1,57 +1,38 @@
-"""Parquet result tables that can be replaced, extended and updated safely.
+"""Result tables as plain Parquet folders, in which any reader finds exactly the current rows.
 
-Every write goes to a new subfolder and counts only once Spark has marked it with ``_SUCCESS``, so a
-job that stops halfway leaves the table as it was. A finished write then takes the folders that it
-supersedes out of sight. It deletes only those that the same table object wrote; what an earlier run
-left is kept under ``_replaced``, which Parquet readers skip. A table has one writer at a time.
+A table is replaced, extended or overwritten by partition, as with Spark's own save modes. Those
+delete the old files before the new ones are in place, so a stop can lose rows. Here Spark writes to
+a hidden folder, and the finished files change places with the old ones. A job that stops during
+that exchange completes it when it next opens the table.
+
+Replaced files are deleted only if the same table object wrote them. What an earlier run left is
+kept under ``_replaced``, which Parquet readers skip. A table has one job at a time.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from collections.abc import Collection, Sequence
+from typing import Any
 
-from tallyfold.sources.buckets import BUCKET, bucket_name, in_buckets_of
-from tallyfold.sources.schemas import TEXT
-from tallyfold.sources.scratch import hadoop_path
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-# This many appended parts of one size are merged into one of the next size.
-MERGE_EVERY = 8
+from tallyfold.sources.folders import Folder
 
-_WRITE = "write"
+_NOTE = "_note.json"
+_INCOMING = "_incoming"
 _REPLACED = "_replaced"
-_KEPT = "_kept"
-_MONTH = "year_month"
-_DAY = "year_month_day"
-_FOLDER_NAME = re.compile(rf"{_WRITE}=(\d+)_from(\d+)_at(-?\d+)_[0-9a-f]+$")
-
-
-class _Write(NamedTuple):
-    """A folder that stands for the writes from ``first`` to ``number``; from 0, for the table."""
-
-    number: int
-    first: int
-    position: int
-    name: str
+_OUTGOING = "outgoing.json"
 
 
 class StoredTable:
-    """A table made of its latest full write and the parts appended since.
+    """A folder of Parquet files. With a ``schema``, it can be read even before it is written.
 
-    A write records a ``position``: how far through its input the writer had got, such as a
-    micro-batch number. That is what lets a restarted job skip the work it has already stored.
-    With a ``schema``, the table can be read even while it is empty.
+    Each write can add entries to the table's ``note``, such as how far through its input the writer
+    has got. They take effect together with the rows, which lets a restarted job skip what is done.
     """
 
-    # The columns that ``_arrange`` adds so that lookups can skip data.
-    _helpers: Sequence[StructField] = ()
-
     def __init__(
         self,
         spark: SparkSession,
@@ -61,232 +42,103 @@ class StoredTable:
     ) -> None:
         self.spark = spark
         self.folder = folder
-        self._schema = schema and StructType([*schema, *self._helpers, StructField(_WRITE, TEXT)])
+        self.schema = schema
         self._partition_by = partition_by
-        self._own_writes: set[str] = set()
-
-    def position(self) -> int | None:
-        """The position of the latest finished write, or None if there is none."""
-        writes = self._live_writes()
-        return writes[-1].position if writes else None
+        self._files = Folder(spark, folder)
+        self._own: set[str] = set()
+        self._resume()
 
-    def version(self) -> int:
-        """A number that every finished write raises, 0 at first."""
-        writes = self._live_writes()
-        return writes[-1].number if writes else 0
-
-    def has_reached(self, position: int) -> bool:
-        """Whether the input up to ``position`` is stored already."""
-        reached = self.position()
-        return reached is not None and reached >= position
-
-    def replace(self, rows: DataFrame, position: int = 0) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, 0, position)
-
-    def append(self, rows: DataFrame, position: int | None = None) -> None:
-        """Add ``rows``, unless ``position`` is stored already. By default it is the next one.
-
-        Recent parts are merged as digits carry in counting. So the folders, and the times that a
-        row is rewritten, grow only with the logarithm of the appends. The first write stays put.
-        """
-        live = self._live_writes()
-        if position is None:
-            position = live[-1].position + 1 if live else 0
-        elif live and live[-1].position >= position:
-            return
-        if due := _due_for_merging(live[1:]):
-            self._write(self._merge(self._scan(due), rows), due[0].first, position)
-        else:
-            self._write(rows, live[-1].number + 1 if live else 0, position)
+    def exists(self) -> bool:
+        """Whether any write has been finished."""
+        return self._files.has(_NOTE)
 
     def read(self) -> DataFrame:
-        """The table as it is now. The DataFrame is valid until its folders are superseded."""
-        stored = self._scan(self._live_writes())
-        if _KEPT in stored.columns:
-            raise TypeError(f"{self.folder} holds changes by key; open it as a KeyedTable")
-        return self._plain(stored)
-
-    def compact(self) -> None:
-        """Rewrite the table as one write. Its job must be stopped meanwhile."""
-        if self._schema is None:
-            raise TypeError("compact the table that its job opens, which knows its partitioning")
-        if (position := self.position()) is not None:
-            self.replace(self.read(), position)
-
-    def live_folders(self) -> list[str]:
-        """The folders that make up the table, oldest first."""
-        return [f"{self.folder}/{write.name}" for write in self._live_writes()]
-
-    def stale_folders(self) -> list[str]:
-        """The replaced and abandoned writes of earlier runs, which are kept but never read."""
-        aside = f"{self.folder}/{_REPLACED}"
-        return [f"{aside}/{write.name}" for write in self._find_writes(aside)]
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the helper columns, partitioned and sorted as they are to be stored."""
-        return rows
-
-    def _merge(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return self._plain(stored).unionByName(rows)
-
-    def _plain(self, stored: DataFrame) -> DataFrame:
-        return stored.drop(_WRITE, *(helper.name for helper in self._helpers))
-
-    def _read_where(self, condition: Column) -> DataFrame:
-        """The rows that meet a ``condition`` on the helper columns."""
-        return self._plain(self._scan(self._live_writes()).where(condition))
-
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        """The stored rows, each with the name of its write. Later writes have greater names."""
-        if writes:
-            folders = [f"{self.folder}/{write.name}" for write in writes]
-            return self.spark.read.load(folders, "parquet", self._schema, basePath=self.folder)
-        if self._schema is None:
-            raise FileNotFoundError(f"{self.folder} holds no finished write")
-        return self.spark.createDataFrame([], self._schema).limit(0)
-
-    def _find_writes(self, parent: str, marker: str = "") -> list[_Write]:
-        file_system, pattern = hadoop_path(self.spark, f"{parent}/{_WRITE}=*{marker}")
-        paths = (status.getPath().toString() for status in file_system.globStatus(pattern) or [])
-        names = filter(None, (_FOLDER_NAME.search(path.removesuffix(marker)) for path in paths))
-        return sorted(_Write(*map(int, name.groups()), name[0]) for name in names)
-
-    def _live_writes(self) -> list[_Write]:
-        live = []
-        for write in self._find_writes(self.folder, marker="/_SUCCESS"):
-            live = [*(earlier for earlier in live if earlier.number < write.first), write]
-        return live
-
-    def _write(self, rows: DataFrame, first: int, position: int) -> None:
-        name = f"{_WRITE}={self.version() + 1:010d}_from{first}_at{position}_{uuid.uuid4().hex[:8]}"
-        self._own_writes.add(name)
-        writer = self._arrange(rows).write.partitionBy(*self._partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/{name}")
-        for write in set(self._find_writes(self.folder)) - set(self._live_writes()):
-            self._retire(write)
-
-    def _retire(self, write: _Write) -> None:
-        file_system, path = hadoop_path(self.spark, f"{self.folder}/{write.name}")
-        if write.name in self._own_writes:
-            done = file_system.delete(path, True)
-        else:
-            _, aside = hadoop_path(self.spark, f"{self.folder}/{_REPLACED}/{write.name}")
-            done = file_system.mkdirs(aside.getParent()) and file_system.rename(path, aside)
-        if not done:
-            raise OSError(f"{path} is superseded, but is still visible to Parquet readers")
-
+        """The table as it is now. The DataFrame is valid until some of its files are replaced."""
+        return self._load(self.schema)
 
-def _due_for_merging(parts: Sequence[_Write]) -> Sequence[_Write]:
-    """The latest ``parts`` that, with one more append, make up full sets of one size."""
-    start, appends = len(parts), 1
-    while start >= MERGE_EVERY - 1:
-        sizes = [part.number - part.first + 1 for part in parts[start - MERGE_EVERY + 1 : start]]
-        if max(sizes) > appends:
-            break
-        start, appends = start - len(sizes), appends + sum(sizes)
-    return parts[start:]
+    def replace(self, rows: DataFrame, **note: Any) -> None:
+        """Make ``rows`` the whole table, and ``note`` its whole note."""
+        self._write(rows, self._contents(), note)
 
+    def append(self, rows: DataFrame, **note: Any) -> None:
+        """Add ``rows`` in new files."""
+        self._write(rows, [], self.note | note)
 
-class KeyedTable(StoredTable):
-    """A table updated by key: a write holds only the changed keys, and the latest write wins.
+    def overwrite_partitions(self, rows: DataFrame, values: Collection, **note: Any) -> None:
+        """Put ``rows`` in place of the partitions with these ``values``, and touch no other file.
 
-    Rows are stored in buckets of the ``key``, or of the columns ``bucket_by`` that it determines.
-    """
-
-    _helpers = (StructField(_KEPT, BooleanType()), StructField(BUCKET, TEXT))
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType | None = None,
-        *,
-        key: Sequence[str],
-        bucket_by: Sequence[str] = (),
-    ) -> None:
-        super().__init__(spark, folder, schema, partition_by=[BUCKET])
-        self.key = list(key)
-        self._bucket_by = list(bucket_by or key)
-
-    def upsert(
-        self, rows: DataFrame, position: int | None = None, keep: Column | None = None
-    ) -> None:
-        """Put ``rows`` in place of the stored rows with their keys, unless done already.
-
-        A row for which ``keep`` does not hold removes its key instead.
+        Naming them lets a partition end up empty. Rows that belong elsewhere are added there.
         """
-        changes = rows.withColumn(_KEPT, F.lit(True) if keep is None else keep)
-        self.append(changes if self.version() else changes.where(_KEPT), position)
-
-    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows of every key, or only of those that occur in ``keys_of``."""
-        writes = self._live_writes()
-        stored = self._scan(writes)
-        if writes and keys_of is not None:
-            if set(self._bucket_by) <= set(keys_of.columns):
-                stored = stored.where(in_buckets_of(keys_of, self._bucket_by))
-            same_key = [stored[name].eqNullSafe(keys_of[name]) for name in self.key]
-            stored = stored.join(keys_of, same_key, "left_semi")
-        return self._plain((self._latest(stored) if len(writes) > 1 else stored).where(_KEPT))
-
-    def combined_with(self, changes: DataFrame, **aggregates: Callable[[str], Column]) -> DataFrame:
-        """``changes`` folded into the stored rows of their keys, with an aggregate per column."""
-        both = changes.unionByName(self.read(keys_of=changes))
-        folded = (aggregate(name).alias(name) for name, aggregate in aggregates.items())
-        return both.groupBy(*self.key).agg(*folded)
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        marked = rows if _KEPT in rows.columns else rows.withColumn(_KEPT, F.lit(True))
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        bucketed = marked.withColumn(BUCKET, bucket_name(self._bucket_by, tasks))
-        if self._bucket_by == self.key:
-            return bucketed.repartition(BUCKET)
-        # Many keys can share a coarser bucket, which rebalancing splits over several tasks.
-        return bucketed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *self._bucket_by)
-
-    def _merge(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        both = stored.drop(BUCKET).unionByName(rows.withColumn(_WRITE, F.lit("new")))
-        return self._latest(both).drop(_WRITE)
-
-    def _latest(self, stored: DataFrame) -> DataFrame:
-        is_latest = F.col(_WRITE) == F.max(_WRITE).over(Window.partitionBy(*self.key))
-        return stored.withColumn("_latest", is_latest).where("_latest").drop("_latest")
-
-
-class MonthlyTable(StoredTable):
-    """A table with a folder per month of ``time``, sorted by day, so that lookups skip history."""
-
-    _helpers = (StructField(_DAY, IntegerType()), StructField(_MONTH, IntegerType()))
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, time: str) -> None:
-        super().__init__(spark, folder, schema, partition_by=[_MONTH])
-        self._time = time
-
-    def read_around(self, rows: DataFrame, days: int = 0) -> DataFrame:
-        """The stored days that come within ``days`` of a time in ``rows``. Null is a day."""
-        if self.position() is None:
-            return self.read()
-        day = F.col("day")
-        wanted = (
-            rows.select(F.to_date(self._time).alias("day"))
-            .distinct()
-            .select(F.explode_outer(F.sequence(day - days, day + days)).alias("day"))
-            .agg(F.collect_set(_calendar_number(day)))
-            .first()[0]
-        )
-        months = {number // 100 for number in wanted}
-        on_day = F.expr(f"{_DAY} IN ({', '.join(map(str, wanted)) or 'NULL'})")
-        return self._read_where(F.col(_MONTH).isin(*months) & on_day)
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        dated = rows.withColumn(_DAY, _calendar_number(F.col(self._time)))
-        dated = dated.withColumn(_MONTH, F.floor(F.col(_DAY) / 100).cast("int"))
-        # Rebalancing merges small months into one task and splits a large month over many.
-        return dated.hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, _DAY)
-
-
-def _calendar_number(time: Column) -> Column:
-    """A day as a number such as 20260331, and null as 0."""
-    return F.coalesce(F.year(time) * 10_000 + F.month(time) * 100 + F.day(time), F.lit(0))
+        names = [f"{self._partition_by[0]}={value}" for value in values]
+        self._write(rows, names, self.note | note)
+
+    def annotate(self, **note: Any) -> None:
+        """Change only the note, if it differs."""
+        if self.note | note != self.note:
+            self._write(None, [], self.note | note)
+
+    def _load(self, schema: StructType | None) -> DataFrame:
+        if schema is None:
+            if not self.exists():
+                raise FileNotFoundError(f"{self.folder} holds no finished write")
+            return self.spark.read.parquet(self.folder)
+        if not self._files.has():
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(self.folder)
+
+    def _save(self, rows: DataFrame, location: str, note: dict[str, Any]) -> None:
+        """Have Spark write ``rows`` to a new ``location``. This may add to the ``note``."""
+        rows.write.partitionBy(*self._partition_by).parquet(location)
+
+    def _contents(self) -> list[str]:
+        return [name for name in self._files.names() if not name.startswith(("_", "."))]
+
+    def _write(self, rows: DataFrame | None, outgoing: list[str], note: dict[str, Any]) -> None:
+        write = uuid.uuid4().hex
+        staged = f"{_INCOMING}/{write}"
+        if rows is not None:
+            self._save(rows, f"{self._files.address()}/{staged}/new", note)
+            outgoing = [*outgoing, "_SUCCESS"]
+        outgoing = sorted({*outgoing, _NOTE} & set(self._files.names()))
+        self._files.write_json(f"{staged}/new/{_NOTE}", note)
+        # From here on, the write counts.
+        self._files.write_json(f"{staged}/{_OUTGOING}", outgoing)
+        made = self._exchange(staged, outgoing)
+
+        if self._own.issuperset(outgoing):
+            self._files.remove(f"{staged}/{_OUTGOING}")
+            self._files.remove(staged)
+        else:
+            self._files.move(staged, f"{_REPLACED}/{write}")
+            for name in self._own.intersection(outgoing):
+                self._files.remove(f"{_REPLACED}/{write}/old/{name}")
+        self._own = self._own.difference(outgoing).union(made)
+        self.note = note
+
+    def _resume(self) -> None:
+        """Complete the write that a stopped job had finished, and set aside any other."""
+        for write in self._files.names(_INCOMING):
+            staged = f"{_INCOMING}/{write}"
+            if self._files.has(f"{staged}/{_OUTGOING}"):
+                self._exchange(staged, self._files.read_json(f"{staged}/{_OUTGOING}"))
+            self._files.move(staged, f"{_REPLACED}/{write}")
+        self.note: dict[str, Any] = self._files.read_json(_NOTE) if self.exists() else {}
+
+    def _exchange(self, staged: str, outgoing: list[str]) -> list[str]:
+        """Move the ``outgoing`` names out and the staged files in. This can be repeated."""
+        for name in set(outgoing).difference(self._files.names(f"{staged}/old")):
+            self._files.move(name, f"{staged}/old/{name}")
+        return self._move_in(f"{staged}/new", "")
+
+    def _move_in(self, source: str, target: str) -> list[str]:
+        """Merge the folder ``source`` into ``target``, and return the names that are new there."""
+        present, arriving = set(self._files.names(target)), self._files.names(source)
+        for name in sorted(arriving, key=lambda name: name.startswith("_")):
+            move = self._move_in if name in present else self._files.move
+            move(f"{source}/{name}", f"{target}/{name}".lstrip("/"))
+        return [name for name in arriving if name not in present]
+
+
+def replaced_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The replaced and abandoned writes of a table's earlier runs, which are never read again."""
+    return [f"{folder}/{_REPLACED}/{name}" for name in Folder(spark, folder).names(_REPLACED)]

@@ -1,7 +1,6 @@
 """Structured Streaming jobs that keep stored results current as rows arrive.
 
-A ledger may not lose a row for being late, so no job has a watermark. State that grows with the
-accounts or the calendar is kept by Spark or in a ``KeyedTable``. State that grows with the rows
-themselves is kept in a ``MonthlyTable``. A batch reads only the buckets and days that it touches,
-and both kinds of table merge their small writes as they go.
+A ledger may not lose a row for being late, so no job has a watermark. All state is held by Spark's
+own operators, in RocksDB wherever it grows with the rows. Results are plain Parquet: appended by
+Spark's file sink, or kept current by overwriting the shards that a batch touches.
 """

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.money import signed_amount, total
-from tallyfold.operators.spells import merge_spells, spell_fragments
+from tallyfold.operators.spells import track_spells
 from tallyfold.plans.activity import latest_per_account
 from tallyfold.sources.ledger import Ledger
-from tallyfold.sources.scratch import cached, job_folder
-from tallyfold.sources.store import KeyedTable
-from tallyfold.streaming.runner import StreamJob, for_each_new_batch, keep_current
+from tallyfold.sources.scratch import job_folder
+from tallyfold.sources.shards import ShardedTable
+from tallyfold.streaming.runner import StreamJob, keep_current, with_state_on_disk
 
 
 def stream_negative_balances(
@@ -23,7 +23,8 @@ def stream_negative_balances(
     balances = transactions.groupBy("account_id").agg(
         total(signed_amount()).alias("balance"), F.count("*").alias("txn_count")
     )
-    return keep_current(balances, folder, ["account_id"], every, keep=F.col("balance") < 0)
+    table = _by_account(balances, folder)
+    return keep_current(balances, table, ["account_id"], every, keep=F.col("balance") < 0)
 
 
 def stream_latest_transaction(
@@ -31,7 +32,7 @@ def stream_latest_transaction(
 ) -> StreamJob:
     """Keep each account's most recent transaction, in whatever order the rows arrive."""
     latest = latest_per_account(transactions, "id", "amount", "created_at", "type")
-    return keep_current(latest, folder, ["account_id"], every)
+    return keep_current(latest, _by_account(latest, folder), ["account_id"], every)
 
 
 def stream_account_activity_spells(
@@ -39,23 +40,16 @@ def stream_account_activity_spells(
 ) -> StreamJob:
     """Keep each account's spells of use, which pauses of more than ``days`` separate.
 
-    Spark's session windows would drop a late row, where it should merge two spells. So each batch
-    is merged with the stored spells of its accounts, and the outcome replaces them.
+    Spark's session windows would drop a late row, where it should merge two spells. So the spells
+    are keyed state, and those of each account in a batch replace its stored ones.
     """
-    pause = timedelta(days=days)
-    uses = transactions.select("account_id", "created_at")
+    spells = track_spells(transactions, "account_id", "created_at", timedelta(days=days))
+    table = _by_account(spells, folder)
+    return keep_current(with_state_on_disk(spells), table, ["account_id"], every)
 
-    def fragments(rows: DataFrame) -> DataFrame:
-        return spell_fragments(rows, "account_id", "created_at", pause)
 
-    spells = KeyedTable(uses.sparkSession, folder, fragments(uses).schema, key=["account_id"])
-
-    def merge(batch: DataFrame, number: int) -> None:
-        with cached(fragments(batch)) as arrived:
-            both = arrived.unionByName(spells.read(keys_of=arrived))
-            spells.upsert(merge_spells(both, "account_id", pause), number)
-
-    return StreamJob([for_each_new_batch(uses, merge, spells, every)], spells)
+def _by_account(rows: DataFrame, folder: str) -> ShardedTable:
+    return ShardedTable(rows.sparkSession, folder, rows.schema, "account_id")
 
 
 def stream_negative_balances_query(

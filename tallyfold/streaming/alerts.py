@@ -7,47 +7,30 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.functions.dates import read_clock
-from tallyfold.functions.money import exceeds_ratio, total_or_zero
-from tallyfold.jobs.progress import keyed_copy
-from tallyfold.operators.joins import equi_join
+from tallyfold.functions.dates import look_back, read_clock
+from tallyfold.functions.money import amount_of_type, as_total, exceeds_ratio, total_or_zero
+from tallyfold.operators.presumming import combine_in_tasks
+from tallyfold.operators.sizing import fits_broadcast
 from tallyfold.plans.duplicates import same_day_groups
-from tallyfold.plans.risk import recent_company_totals
+from tallyfold.plans.risk import account_owners
 from tallyfold.sources.ledger import Ledger
-from tallyfold.sources.schemas import EXPORT_TIME, MONEY_TOTAL, TEXT, schema_of
-from tallyfold.sources.scratch import cached, folder_stamp, job_folder
-from tallyfold.sources.store import KeyedTable, MonthlyTable
-from tallyfold.streaming.runner import StreamJob, for_each_new_batch
+from tallyfold.sources.schemas import CREDIT, DEBIT, EXPORT_TIME
+from tallyfold.sources.scratch import folder_stamp, job_folder
+from tallyfold.sources.shards import ShardedTable
+from tallyfold.streaming.runner import StreamJob, keep_current, with_state_on_disk
 
 
 def stream_duplicate_alerts(
     transactions: DataFrame, folder: str, every: str | None = None
 ) -> StreamJob:
-    """Alert when the same amount hits an account twice in a day, and keep its count current."""
-    key = ["account_id", "amount", "day"]
-    charges = transactions.select("account_id", "amount", "created_at")
-    spark, schema = charges.sparkSession, same_day_groups(charges).schema
-    alerts = KeyedTable(spark, f"{folder}/alerts", schema, key=key)
-    tallies = MonthlyTable(spark, f"{folder}/tallies", schema, time="day")
+    """Alert when the same amount hits an account twice in a day, and keep its count current.
 
-    def with_history(arrived: DataFrame) -> DataFrame:
-        stored = tallies.read_around(arrived)
-        return (
-            arrived.unionByName(equi_join(stored, arrived, key, "left_semi", match_nulls=True))
-            .groupBy(*key)
-            .agg(
-                F.sum("repeats").alias("repeats"),
-                F.min("first_at").alias("first_at"),
-                F.max("last_at").alias("last_at"),
-            )
-        )
-
-    def count(batch: DataFrame, number: int) -> None:
-        with cached(same_day_groups(batch)) as arrived:
-            alerts.upsert(with_history(arrived).where(F.col("repeats") > 1), number)
-            tallies.append(arrived, number)
-
-    return StreamJob([for_each_new_batch(charges, count, tallies, every)], alerts)
+    Spark's state counts every group. Alerts are sharded by day, so a batch rewrites few of them.
+    """
+    alerts = same_day_groups(transactions).where(F.col("repeats") > 1)
+    charge = ["account_id", "amount"]
+    table = ShardedTable(alerts.sparkSession, folder, alerts.schema, "day", then_by=charge)
+    return keep_current(with_state_on_disk(alerts), table, ["day", *charge], every)
 
 
 def stream_company_debit_alerts(
@@ -63,32 +46,25 @@ def stream_company_debit_alerts(
     """Keep the list of companies whose recent debits exceed ``ratio`` times their recent credits.
 
     Recent means from ``days`` before ``as_of`` on, so another ``as_of`` needs its own ``folder``.
-    Each batch is summed per account before it is joined, which a stream-static join could not do.
-    It reads only its own buckets of the accounts and companies, as they were when the job started.
+    The stream is joined to the fixed accounts, and Spark's state holds two sums per company. If the
+    accounts are too many to broadcast, each task sums its rows first, for the sake of hot ones.
     """
-    spark = transactions.sparkSession
-    sides = {"total_credits": MONEY_TOTAL, "total_debits": MONEY_TOTAL}
-    key = ["company_id"]
-    totals = KeyedTable(spark, f"{folder}/totals", schema_of(company_id=TEXT, **sides), key=key)
-    alerts = KeyedTable(
-        spark, f"{folder}/alerts", schema_of(company_id=TEXT, name=TEXT, **sides), key=key
+    sides = {"total_credits": CREDIT, "total_debits": DEBIT}
+    movements = transactions.where(F.col("created_at") >= look_back(as_of, days=days)).select(
+        "account_id", *(as_total(amount_of_type(label)).alias(n) for n, label in sides.items())
     )
-    owners = keyed_copy(accounts.select("id", "company_id"), f"{folder}/accounts", "id")
-    names = keyed_copy(companies.select("id", "name"), f"{folder}/companies", "id")
+    if not fits_broadcast(owners := account_owners(accounts)):
+        movements = combine_in_tasks(movements, dict.fromkeys(sides, "sum"))
+    totals = (
+        movements.join(owners, "account_id")
+        .groupBy("company_id")
+        .agg(*(total_or_zero(name).alias(name) for name in sides))
+        .join(companies.select(F.col("id").alias("company_id"), "name"), "company_id")
+        .select("company_id", "name", *sides)
+    )
+    table = ShardedTable(totals.sparkSession, folder, totals.schema, "company_id")
     high_debits = exceeds_ratio("total_debits", "total_credits", ratio)
-
-    def reassess(batch: DataFrame, number: int) -> None:
-        used = owners.read(keys_of=batch.select(F.col("account_id").alias("id")).distinct())
-        with (
-            cached(recent_company_totals(used, batch, as_of, days)) as arrived,
-            cached(totals.combined_with(arrived, **dict.fromkeys(sides, total_or_zero))) as changed,
-        ):
-            known = names.read(keys_of=arrived.select(*key).toDF("id")).toDF(*key, "name")
-            alerts.upsert(known.join(changed, key), number, keep=high_debits)
-            totals.upsert(changed, number)
-
-    movements = transactions.select("account_id", "amount", "type", "created_at")
-    return StreamJob([for_each_new_batch(movements, reassess, totals, every)], alerts)
+    return keep_current(totals, table, ["company_id"], every, keep=high_debits)
 
 
 def stream_duplicate_alerts_query(

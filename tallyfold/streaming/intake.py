@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfold.operators.copies import not_yet_stored
+from tallyfold.operators.presumming import thin_copies
 from tallyfold.sources.ledger import Ledger
 from tallyfold.sources.scratch import job_folder
-from tallyfold.sources.store import MonthlyTable
-from tallyfold.streaming.runner import StreamJob, for_each_new_batch
+from tallyfold.streaming.runner import StreamJob, keep_appending
 
 
 def stream_load_transactions(
@@ -16,15 +15,9 @@ def stream_load_transactions(
 ) -> StreamJob:
     """Store each arriving transaction exactly once, however much later a copy of it is sent.
 
-    The stored ledger is its own record of the ids seen. A copy has the ``recorded_at`` of its
-    original, so only the days in a batch need to be checked.
+    Spark's state holds the ids seen, and nothing else of the rows.
     """
-    stored = MonthlyTable(transactions.sparkSession, folder, transactions.schema, "recorded_at")
-
-    def append(batch: DataFrame, number: int) -> None:
-        stored.append(not_yet_stored(batch, stored.read_around(batch)), number)
-
-    return StreamJob([for_each_new_batch(transactions, append, stored, every)], stored)
+    return keep_appending(thin_copies(transactions).dropDuplicates(["id"]), folder, every)
 
 
 def stream_load_transactions_query(

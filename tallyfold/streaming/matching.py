@@ -7,66 +7,50 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.operators.copies import not_yet_stored
-from tallyfold.operators.joins import lookup
+from tallyfold.functions.basics import all_present
+from tallyfold.operators.presumming import thin_copies
 from tallyfold.sources.ledger import Ledger
-from tallyfold.sources.schemas import MONEY, TEXT, TIME, schema_of
-from tallyfold.sources.scratch import cached, job_folder
-from tallyfold.sources.store import MonthlyTable, StoredTable
-from tallyfold.streaming.runner import StreamJob, for_each_new_batch
+from tallyfold.sources.scratch import job_folder
+from tallyfold.streaming.runner import StreamJob, keep_appending
 
-_MATCH = schema_of(
-    payment_id=TEXT, invoice_id=TEXT, user_id=TEXT, amount=MONEY, invoiced_at=TIME, paid_at=TIME
-)
 
+def payments_within_term(
+    invoices: DataFrame, payments: DataFrame, days: int = 30, lanes: int = 4
+) -> DataFrame:
+    """Each payment dated from its invoice's time up to ``days`` later, both ends included, once.
 
-def payments_within_term(invoices: DataFrame, payments: DataFrame, days: int) -> DataFrame:
-    """The payments dated from their invoice's time up to ``days`` later, both ends included."""
-    billed = invoices.select(
-        F.col("id").alias("invoice_id"), "user_id", F.col("created_at").alias("invoiced_at")
+    An invoice waits in each of the ``lanes`` and a payment takes one, so that as many tasks share
+    an invoice with very many payments.
+    """
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+    billed = (
+        invoices.where(F.isnotnull("created_at"))
+        .select("id", "user_id", "created_at", every_lane)
+        .toDF("invoice_id", "user_id", "invoiced_at", "lane")
     )
-    paid = payments.select(
-        F.col("id").alias("payment_id"),
-        "invoice_id",
-        "amount",
-        F.col("created_at").alias("paid_at"),
+    paid = (
+        thin_copies(payments.where(all_present("invoice_id", "created_at")))
+        .dropDuplicates(["id"])
+        .select("id", "invoice_id", "amount", "created_at", F.pmod(F.hash("id"), F.lit(lanes)))
+        .toDF("payment_id", "invoice_id", "amount", "paid_at", "lane")
     )
     start = F.col("invoiced_at")
-    in_term = F.col("paid_at").between(start, start + timedelta(days=days))
-    return lookup(paid, billed, "invoice_id").where(in_term).select(*_MATCH.names)
+    return (
+        paid.join(billed, ["invoice_id", "lane"])
+        .where(F.col("paid_at").between(start, start + timedelta(days=days)))
+        .select("payment_id", "invoice_id", "user_id", "amount", "invoiced_at", "paid_at")
+    )
 
 
 def stream_invoice_payment_matches(
-    invoices: DataFrame, payments: DataFrame, folder: str, days: int = 30, every: str | None = None
+    invoices: DataFrame, payments: DataFrame, folder: str, every: str | None = None, **terms: int
 ) -> StreamJob:
-    """Store each payment made within the term of its invoice, once both have arrived.
+    """Store each of the ``payments_within_term`` once both it and its invoice have arrived.
 
-    Either side may come first, by any margin, so a stream-stream join could never release its
-    state. The rows seen so far are kept by month instead, and a batch reads back only those
-    within ``days`` of its own rows.
+    Either side may come first, by any margin, so the join keeps both in its state for good. The
+    ``terms`` must stay the same for one ``folder``.
     """
-    spark = invoices.sparkSession
-    is_invoice = F.col("is_invoice")
-    arrivals = (
-        invoices.select("id", "user_id", "created_at", F.lit(True).alias("is_invoice"))
-        .unionByName(payments.withColumn("is_invoice", F.lit(False)), allowMissingColumns=True)
-        .where(F.col("created_at").isNotNull())
-    )
-    matches = StoredTable(spark, f"{folder}/matches", _MATCH)
-    seen = MonthlyTable(spark, f"{folder}/seen", arrivals.schema, "created_at")
-
-    def match(batch: DataFrame, number: int) -> None:
-        old = seen.read_around(batch, days)
-        old_payments = old.where(~is_invoice)
-        unseen_payments = not_yet_stored(batch.where(~is_invoice), old_payments)
-        with cached(batch.where(is_invoice).unionByName(unseen_payments)) as new:
-            all_invoices = new.unionByName(old).where(is_invoice)
-            just_paid = payments_within_term(all_invoices, new.where(~is_invoice), days)
-            just_billed = payments_within_term(new.where(is_invoice), old_payments, days)
-            matches.append(just_paid.unionByName(just_billed), number)
-            seen.append(new, number)
-
-    return StreamJob([for_each_new_batch(arrivals, match, seen, every)], matches)
+    return keep_appending(payments_within_term(invoices, payments, **terms), folder, every)
 
 
 def stream_invoice_payment_matches_query(

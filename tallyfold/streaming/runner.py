@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyfold.sources.store import KeyedTable, StoredTable
+from tallyfold.session import with_settings
+from tallyfold.sources.scratch import temporary
+from tallyfold.sources.shards import ShardedTable
+from tallyfold.sources.store import StoredTable
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A batch saves only its changes, and a join keeps one store per partition instead of four.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 @dataclass(frozen=True)
@@ -40,42 +51,37 @@ def resumable(stream: DataFrame, checkpoint: str, every: str | None) -> DataStre
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def for_each_new_batch(
-    stream: DataFrame,
-    apply: Callable[[DataFrame, int], None],
-    last_written: StoredTable,
-    every: str | None,
-) -> StreamingQuery:
-    """Call ``apply`` with each micro-batch, and its number, that ``last_written`` still lacks.
-
-    ``apply`` must write that table last, and read no other table that it writes. A batch that is
-    replayed after a stop then sees the same state again, and its finished writes are skipped.
-    """
+def with_state_on_disk(stream: DataFrame) -> DataFrame:
+    """``stream`` with its state in RocksDB, unless its session names a state store itself."""
+    is_chosen = stream.sparkSession.conf.get(_STATE_STORE, None)
+    return stream if is_chosen else with_settings(stream, _ON_DISK)
 
-    def handle(batch: DataFrame, number: int) -> None:
-        if last_written.has_reached(number + 1):
-            raise RuntimeError(f"{last_written.folder} is ahead of its stream's checkpoint")
-        if last_written.has_reached(number):
-            # Spark saves its own state only while a batch is being read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            apply(batch, number)
 
-    writer = resumable(stream, f"{last_written.folder}/_checkpoint", every)
-    return writer.outputMode("update").foreachBatch(handle).start()
+def keep_appending(rows: DataFrame, folder: str, every: str | None) -> StreamJob:
+    """Append ``rows`` to a table. Spark's file sink makes each batch count exactly once."""
+    table = StoredTable(rows.sparkSession, folder, rows.schema)
+    writer = resumable(with_state_on_disk(rows), f"{folder}/_checkpoint", every)
+    return StreamJob([writer.start(folder, format="parquet")], table)
 
 
 def keep_current(
-    aggregate: DataFrame,
-    folder: str,
-    key: Sequence[str],
+    updates: DataFrame,
+    table: ShardedTable,
+    on: Sequence[str],
     every: str | None,
     keep: Column | None = None,
 ) -> StreamJob:
-    """Mirror a streaming ``aggregate`` in a stored table, with only the rows that meet ``keep``."""
-    table = KeyedTable(aggregate.sparkSession, folder, aggregate.schema, key=key)
+    """Mirror a stateful stream in ``table``, with only the rows that meet ``keep``.
+
+    A batch brings all rows of each value of ``on`` that it changes, so repeating it does no harm.
+    """
 
-    def upsert(changes: DataFrame, number: int) -> None:
-        table.upsert(changes, number, keep)
+    def upsert(batch: DataFrame, number: int) -> None:
+        if table.note.get("batch", number) > number:
+            raise RuntimeError(f"{table.folder} is ahead of its stream's checkpoint")
+        # Reading a batch is what makes Spark save its state, and that should happen once.
+        with temporary(batch) as rows:
+            table.upsert(rows, on, keep, batch=number)
 
-    return StreamJob([for_each_new_batch(aggregate, upsert, table, every)], table)
+    writer = resumable(updates, f"{table.folder}/_checkpoint", every)
+    return StreamJob([writer.outputMode("update").foreachBatch(upsert).start()], table)

@@ -11,7 +11,8 @@ from tallyfold.functions.dates import truncate
 from tallyfold.functions.money import total_or_zero
 from tallyfold.sources.ledger import Ledger
 from tallyfold.sources.scratch import job_folder
-from tallyfold.streaming.runner import StreamJob, keep_current, resumable
+from tallyfold.sources.shards import ShardedTable
+from tallyfold.streaming.runner import StreamJob, keep_appending, keep_current
 
 
 def stream_hourly_volume(
@@ -29,10 +30,10 @@ def stream_hourly_volume(
         total_or_zero(F.when(~too_late, F.col("amount"))).alias("total"),
         F.count_if(too_late).alias("late_count"),
     )
-    figures = keep_current(hourly, f"{folder}/hours", ["hour_start"], every)
-    late_rows = resumable(dated.where(too_late), f"{folder}/_late_checkpoint", every)
-    set_aside = late_rows.start(f"{folder}/late", format="parquet")
-    return StreamJob([*figures.queries, set_aside], figures.table)
+    hours = ShardedTable(hourly.sparkSession, f"{folder}/hours", hourly.schema, "hour_start")
+    figures = keep_current(hourly, hours, ["hour_start"], every)
+    set_aside = keep_appending(dated.where(too_late), f"{folder}/late", every)
+    return StreamJob([*figures.queries, *set_aside.queries], hours)
 
 
 def stream_hourly_volume_query(

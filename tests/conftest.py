@@ -65,7 +65,7 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def blank_dir(tmp_path_factory):
     """A ledger that is null wherever it may be."""
-    required = ("id", "seller", "recorded_at")
+    required = ("id", "seller", "recorded_at", "c_custkey", "o_orderkey")
     tables = {
         name: [{column: row[column] for column in required if column in row} for row in rows]
         for name, rows in awkward_tables().items()

@@ -10,10 +10,18 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType
 
-from tallyfold.sources.schemas import EXPORT_TIME, MONEY, SCHEMAS, TIME
+from tallyfold.sources.schemas import BIGINT, EXPORT_TIME, MONEY, SCHEMAS, TEXT, TIME, schema_of
 
 at = datetime.fromisoformat
+# A ledger, and the two tables of another system that can be imported as one.
+TABLES = SCHEMAS | {
+    "customer": schema_of(c_custkey=BIGINT, c_name=TEXT, c_acctbal=DoubleType()),
+    "orders": schema_of(
+        o_orderkey=BIGINT, o_custkey=BIGINT, o_totalprice=DoubleType(), o_orderdate=TIME
+    ),
+}
 
 
 def table(name: str, rows: list[dict]) -> pa.Table:
@@ -24,7 +32,7 @@ def table(name: str, rows: list[dict]) -> pa.Table:
             return Decimal(value)
         return at(value) if isinstance(value, str) and data_type == TIME else value
 
-    schema = SCHEMAS[name]
+    schema = TABLES[name]
     typed = [{key: convert(row[key], schema[key].dataType) for key in row} for row in rows]
     return pa.Table.from_pylist(typed, to_arrow_schema(schema))
 
@@ -37,7 +45,7 @@ def records(columns: str, *rows: tuple) -> list[dict]:
 def write_ledger(folder: Path, **tables: list[dict]) -> str:
     """Write a whole ledger, in which the tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in SCHEMAS:
+    for name in TABLES:
         pq.write_table(table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
@@ -92,7 +100,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             '{"channel": null, "note": null, "device": null}',
             '{"channel": 7, "note": {"a": [1]}, "fx.rate": 0.000001}',
             '{"channel": "c\\u0061rd", "attempt":1.0, "tags":["x","recurring"], "note": "\\"\\n"}',
-            '{"channel": "card", "attempt": "1", "tags": ["recurring"]}',
+            '{"channel": "card", "attempt": "1", "tags": ["foreign", "recurring", "review"]}',
             '{"channel": "card", "attempt": 1, "tags": "recurring"}',
             '{"origin": {"channel": "card", "attempt": 1, "tags": ["recurring"]}}',
             '{"device": {"trusted": true}, "lines": [{"qty": 2.0, "unit": "box"}]}',
@@ -131,7 +139,14 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     parents = {0: None, 1: None, 40: 40, 41: 43, 42: 41, 43: 42, 44: -1}
     parents |= {n: n - 1 for n in range(2, 20)}
     parents |= {n: pick(0, rng.randrange(n)) for n in range(45, 120)}
+    floats = [None, 0.0, -0.5, 0.07, 0.1 + 0.2, 1.005, 1e15, 1e16, float("nan"), float("-inf")]
     return {
+        "customer": [{"c_custkey": -n, "c_acctbal": value} for n, value in enumerate(floats)],
+        "orders": [
+            {"o_orderkey": 2**62 + n, "o_custkey": n % 3 or None, "o_totalprice": value}
+            | {"o_orderdate": at("2026-03-08T02:30") if n % 7 else None}
+            for n, value in enumerate(floats * 2)
+        ],
         "account_transactions": transactions,
         "accounts": [
             {"id": account, "company_id": link("c", 25), "user_id": link("u", 40), "name": name()}

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+import re
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
@@ -17,8 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyfold.catalog import plain_sql
-from tallyfold.sources.schemas import SCHEMAS
 from tallyfold.sources.store import StoredTable
+from tests.ledgers import TABLES
 
 
 def frame(spark, schema: str, rows) -> DataFrame:
@@ -42,8 +45,9 @@ def bag(rows) -> Counter:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of ``sql`` in DuckDB, over the ledger tables in a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in TABLES:
+            if Path(location := f"{data_dir}/{table}.parquet").exists():
+                connection.read_parquet(location).create_view(table)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -59,6 +63,38 @@ def plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def data_files(folder) -> list[Path]:
+    """The files under ``folder`` that a plain Parquet reader would open, in order."""
+    files = (file.relative_to(folder) for file in Path(folder).rglob("*.parquet"))
+    visible = (file for file in files if not any(part.startswith("_") for part in file.parts))
+    return sorted(Path(folder, file) for file in visible if Path(folder, file).is_file())
+
+
+def spoil(files) -> None:
+    """Fill files with junk, so that reading one fails, but keep their sizes and times."""
+    for file in files:
+        before = file.stat()
+        file.write_bytes(b"?" * before.st_size)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def rows_scanned(spark, action) -> int:
+    """How many rows the file scans of all queries that ``action`` runs have produced."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def last_query():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    first, total = last_query() + 1, 0
+    action()
+    for query in range(first, last_query() + 1):
+        graph = store.planGraph(query).makeDotFile(store.executionMetrics(query))
+        counts = re.findall(r'<b>Scan parquet[^"]*?number of output rows: ([0-9,]+)', graph)
+        total += sum(int(count.replace(",", "")) for count in counts)
+    return total
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     """Change session settings for the length of a block."""

@@ -27,11 +27,12 @@ def test_list_gives_every_query_a_purpose(capsys):
 
 def test_run_passes_parameters_and_stores_the_result(data_dir, tmp_path, capsys):
     options = ["--output", str(tmp_path), "--as-of", "2020-01-25", "--set", "days=10"]
-    main(["run", "inactive_accounts", "--input", data_dir, *options])
+    for _ in range(2):
+        main(["run", "inactive_accounts", "--input", data_dir, *options])
+    assert listed(pq.read_table(tmp_path / "inactive_accounts")) == [("a", None, at("2020-01-01"))]
     capsys.readouterr()
-    main(["folders", str(tmp_path / "inactive_accounts")])
-    [folder] = capsys.readouterr().out.splitlines()
-    assert listed(pq.read_table(folder)) == [("a", None, at("2020-01-01"))]
+    main(["replaced", str(tmp_path / "inactive_accounts")])
+    assert len(capsys.readouterr().out.splitlines()) == 1
 
 
 def test_run_uses_the_clock_without_a_reporting_time(data_dir, capsys):

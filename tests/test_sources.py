@@ -1,23 +1,20 @@
-"""Reading ledgers, and the stored tables."""
+"""Reading ledgers, and keeping intermediate rows."""
 
 import os
-from datetime import date
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyfold.sources import store
-from tallyfold.sources.ledger import Ledger, SchemaError
+from tallyfold.jobs.progress import source_change
+from tallyfold.jobs.report_run import standard_reports
+from tallyfold.session import side_by_side, with_settings
+from tallyfold.sources.ledger import Ledger, SchemaError, conform
+from tallyfold.sources.schemas import EXPORT_TIME, MONEY, SCHEMAS, TEXT
 from tallyfold.sources.scratch import materialize, materialize_outcome, shared_folder
-from tallyfold.sources.store import KeyedTable, MonthlyTable, StoredTable
 from tests.ledgers import table
-from tests.support import bag, frame, plan, settings
-
-PAIR = "key string, value int"
+from tests.support import bag
 
 
 def test_an_outcome_removes_only_the_scratch_folders_made_for_it(spark):
@@ -60,112 +57,46 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_replacing_and_appending(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path / "with space"))
-    with pytest.raises(FileNotFoundError):
-        stored.read()
-    stored.replace(frame(spark, PAIR, [("old", 1)]))
-    stored.replace(frame(spark, PAIR, [("new", 2)]))
-    for position in (5, 5, 4):
-        stored.append(frame(spark, PAIR, [("added", position)]), position)
-    assert bag(stored.read()) == bag([("new", 2), ("added", 5)])
-    assert bag(spark.read.parquet(stored.folder).drop("write")) == bag(stored.read())
-    assert stored.stale_folders() == []
-
-
-def test_what_an_earlier_run_wrote_is_hidden_but_kept(spark, tmp_path):
-    (tmp_path / "_notes.txt").write_text("not the table's")
-    for value in ("old", "new"):
-        stored = StoredTable(spark, str(tmp_path))
-        stored.replace(frame(spark, PAIR, [(value, 1)]))
-    assert bag(spark.read.parquet(str(tmp_path)).drop("write")) == bag([("new", 1)])
-    assert bag(spark.read.parquet(*stored.stale_folders())) == bag([("old", 1)])
-    assert (tmp_path / "_notes.txt").exists()
-
-
-def test_many_appends_leave_few_folders_and_the_first_untouched(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), spark.range(0).schema)
-    stored.append(spark.range(1))
-    [first] = stored.live_folders()
-    for number in range(1, 66):
-        stored.append(spark.range(number, number + 1, numPartitions=1))
-        assert len(list(tmp_path.iterdir())) <= 1 + 2 * (store.MERGE_EVERY - 1)
-    assert bag(stored.read()) == bag(spark.range(66))
-    assert (stored.live_folders()[0], len(stored.live_folders())) == (first, 3)
-
-
-def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path))
-    stored.replace(spark.range(2))
-    failing = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stopped"))
-    with pytest.raises(PySparkException, match="stopped"):
-        stored.replace(spark.range(100).select(failing.alias("id")))
-    assert bag(stored.read()) == bag([(0,), (1,)])
-    assert stored.stale_folders() == []
-
-    stored = StoredTable(spark, str(tmp_path))
-    stored.append(spark.range(2, 3), position=1)
-    assert bag(stored.read()) == bag([(0,), (1,), (2,)])
-    assert len(stored.stale_folders()) == 1
-
-
-def test_upserts_replace_and_remove_keys_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MERGE_EVERY", 2)
-    schema = StructType.fromDDL(PAIR)
-    stored = KeyedTable(spark, str(tmp_path), schema, key=["key"])
-    assert stored.read().isEmpty()
-    steps = [
-        ([("a", 1), ("a", 2), (None, 3), ("b", 0)], [("a", 1), ("a", 2), (None, 3)]),
-        ([("a", 4), ("b", 5)], [("a", 4), ("b", 5), (None, 3)]),
-        ([(None, None), ("c", 6)], [("a", 4), ("b", 5), ("c", 6)]),
-        ([("a", 0), (None, 7)], [("b", 5), ("c", 6), (None, 7)]),
-        ([], [("b", 5), ("c", 6), (None, 7)]),
-    ]
-    for position, (changes, wanted) in enumerate(steps):
-        stored.upsert(frame(spark, PAIR, changes), position, keep=F.col("value") > 0)
-        assert bag(stored.read()) == bag(wanted)
-        assert len(stored.live_folders()) == 1 + position.bit_count()
-    assert bag(KeyedTable(spark, str(tmp_path), key=["key"]).read()) == bag(wanted)
-
-
-def test_a_keyed_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
-    rows = frame(spark, PAIR, [(f"k{number}", number) for number in range(100)])
-    stored = KeyedTable(spark, str(tmp_path), rows.schema, key=["key"])
-    stored.upsert(rows)
-    files = list(tmp_path.rglob("*.parquet"))
-    others = [f for f in files if "k7" not in pq.ParquetFile(f).read()["key"].to_pylist()]
-    assert len(others) == 7
-    # With these overwritten by junk, the lookup must still succeed.
-    for file in others:
-        file.write_text("junk")
-    assert bag(stored.read(keys_of=frame(spark, PAIR, [("k7", 0)]))) == bag([("k7", 7)])
-
-
-def test_a_keyed_table_is_not_mistaken_for_a_plain_one(spark, tmp_path):
-    rows = frame(spark, PAIR, [("a", 1)])
-    KeyedTable(spark, str(tmp_path), rows.schema, key=["key"]).upsert(rows, position=0)
-    with pytest.raises(TypeError, match="KeyedTable"):
-        StoredTable(spark, str(tmp_path)).read()
-    with pytest.raises(TypeError, match="its job"):
-        StoredTable(spark, str(tmp_path)).compact()
-
-
-def test_a_monthly_table_reads_only_nearby_days(spark, tmp_path):
-    days = [None, date(2025, 12, 1), date(2026, 1, 31), date(2026, 2, 1), date(2026, 3, 1)]
-    rows = frame(spark, "day date", [(day,) for day in days])
-    stored = MonthlyTable(spark, str(tmp_path), rows.schema, "day")
-    stored.append(rows.where(F.isnull("day")), position=0)
-    stored.append(rows.where(F.isnotnull("day")), position=1)
-    stored.compact()
-    assert (len(stored.live_folders()), stored.position()) == (1, 1)
-
-    def around(day, margin):
-        near = stored.read_around(frame(spark, "day date", [(day,)]), margin)
-        return {found for (found,) in bag(near)}
-
-    assert around(None, 0) == {None}
-    assert around(date(2026, 1, 2), 0) == set()
-    assert around(date(2026, 1, 2), 30) == set(days[2:4])
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        planned = plan(stored.read_around(frame(spark, "day date", [(days[2],)])))
-    assert "= 202601)]" in planned and "EqualTo(year_month_day,20260131)" in planned
+def test_settings_for_one_query_do_not_reach_the_session(spark):
+    name = "spark.sql.shuffle.partitions"
+    rows = with_settings(spark.range(3), {name: "3"})
+    assert (rows.sparkSession.conf.get(name), spark.conf.get(name), rows.count()) == ("3", "8", 3)
+
+
+def test_the_reports_agree_on_integer_keys_and_narrower_decimals(spark, awkward_dir, tmp_path):
+    def stored_as(folder, key_type, money_type):
+        for name, schema in SCHEMAS.items():
+            texts = (field.name for field in schema if field.dataType == TEXT)
+            keys = {key: F.crc32(key).cast(key_type) for key in texts if key.endswith("id")}
+            amounts = (field.name for field in schema if field.dataType == MONEY)
+            money = {c: F.col(c).try_cast("decimal(9,1)").cast(money_type) for c in amounts}
+            rows = Ledger(spark, awkward_dir).read(name).withColumns(keys | money)
+            pq.write_table(rows.toArrow(), folder / f"{name}.parquet")
+        return Ledger(spark, str(folder))
+
+    (tmp_path / "other").mkdir()
+    declared = stored_as(tmp_path, TEXT, MONEY)
+    other = stored_as(tmp_path / "other", "bigint", "decimal(9,1)")
+    wanted, found = (standard_reports(ledger, EXPORT_TIME) for ledger in (declared, other))
+    assert all(side_by_side(spark, lambda name: bag(found[name]()) == bag(wanted[name]()), wanted))
+    assert other.stream("payments").dtypes == declared.payments.dtypes
+    assert source_change(other.transactions, source_change(other.transactions, None).mark).is_none
+
+
+@pytest.mark.parametrize(
+    ("column", "lossy"),
+    [
+        ("amount", "decimal(18,3)"),
+        ("amount", "decimal(17,0)"),
+        ("amount", "bigint"),
+        ("quantity", "bigint"),
+        ("quantity", "decimal(10,0)"),
+        ("memo", "int"),
+        ("id", "double"),
+        ("created_at", "timestamp"),
+    ],
+)
+def test_a_type_that_could_lose_something_is_refused(spark, column, lossy):
+    rows = spark.createDataFrame([], SCHEMAS["account_transactions"])
+    with pytest.raises(SchemaError, match=f"account_transactions.{column} is"):
+        conform(rows.withColumn(column, F.lit(None).cast(lossy)), "account_transactions")

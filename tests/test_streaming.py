@@ -2,21 +2,39 @@
 
 import time
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyfold.catalog import named_queries
+from tallyfold.operators.presumming import combine_in_tasks, thin_copies
 from tallyfold.sources.ledger import Ledger
-from tallyfold.sources.schemas import SCHEMAS
+from tallyfold.sources.schemas import EXPORT_TIME, SCHEMAS
 from tallyfold.sources.store import StoredTable
-from tallyfold.streaming import accounts, volume
+from tallyfold.streaming import accounts, alerts, intake, matching, volume
 from tests.ledgers import at, awkward_tables, deliver, records
-from tests.support import bag, expected, run_sql, stopping_after
+from tests.support import bag, expected, frame, run_sql
 
 STREAMS = [name for name, query in named_queries().items() if query.package.endswith("streaming")]
 STREAMED_TABLES = ("account_transactions", "invoices", "payments")
 
 
+def forget_last_commit(folder):
+    """Leave the streams as a stop between storing a batch and recording that would."""
+    logs = list(folder.rglob("_checkpoint/commits"))
+    assert logs
+    for commits in logs:
+        last = max(int(file.name) for file in commits.glob("[0-9]*"))
+        for file in commits.glob(f"*{last}*"):
+            file.unlink()
+
+
+def state_of(job):
+    """The figures of each stateful operator, by name, after the job's last batch."""
+    return {each.operatorName: each for each in job.queries[0].lastProgress.stateOperators}
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_the_result_is_current_after_each_delivery_and_stop(spark, tmp_path, name):
     data_dir, tables = tmp_path / "input", awkward_tables(seed=1)
@@ -30,8 +48,8 @@ def test_the_result_is_current_after_each_delivery_and_stop(spark, tmp_path, nam
         for streamed in STREAMED_TABLES:
             deliver(data_dir, streamed, tables[streamed][delivery::3])
         if delivery == 1:
-            with stopping_after(writes=1):
-                run()
+            run()
+            forget_last_commit(tmp_path / "output")
         assert bag(run()) == bag(expected(str(data_dir), name))
 
 
@@ -44,8 +62,8 @@ def test_many_small_batches_give_the_same_list(spark, tmp_path):
     arrivals = Ledger(spark, str(tmp_path)).stream("account_transactions", batch_bytes=1)
     job = accounts.stream_negative_balances(arrivals, str(tmp_path / "list"))
     assert bag(job.result()) == bag(expected(str(tmp_path), "stream_negative_balances"))
-    assert job.table.position() == 19
-    assert len(job.table.live_folders()) < 16
+    assert job.table.note["batch"] == 19
+    assert len(list((tmp_path / "list").rglob("*.parquet"))) <= 8
 
 
 def test_a_partitioned_table_streams_with_its_partition_column(spark, awkward_dir, tmp_path):
@@ -67,13 +85,60 @@ def test_a_late_row_merges_two_spells(spark, tmp_path):
     assert spells_after(between) == bag([("a", first, last, 3)])
 
 
+def test_a_hot_account_is_one_small_row_of_state(spark, tmp_path):
+    minute = F.timestamp_add("MINUTE", "id", F.lit("2026-01-01").cast("timestamp_ntz"))
+    uses = spark.range(300_000).select(F.lit("a").alias("account_id"), minute.alias("created_at"))
+    uses.write.parquet(str(tmp_path / "uses"))
+    arrivals = spark.readStream.schema(uses.schema).parquet(str(tmp_path / "uses"))
+    job = accounts.stream_account_activity_spells(arrivals, str(tmp_path / "spells"))
+    assert bag(job.result()) == bag([("a", at("2026-01-01"), at("2026-07-28T07:59"), 300_000)])
+    assert state_of(job)["applyInPandasWithState"].numRowsTotal == 1
+
+
+def test_tasks_shrink_a_hot_key_before_the_shuffle(spark):
+    rows = frame(spark, "id string, n long", [("a", 2)] * 50 + [(None, None)] * 2).coalesce(1)
+    assert bag(thin_copies(rows)) == bag([("a", 2), (None, None)])
+    assert bag(combine_in_tasks(rows, {"n": "sum"})) == bag([("a", 100), (None, None)])
+
+
+def test_a_copy_sent_after_a_restart_is_dropped_by_the_state_store(spark, tmp_path):
+    for ids in ("aab", "bca"):
+        deliver(tmp_path, "account_transactions", [{"id": each} for each in ids])
+        arrivals = Ledger(spark, str(tmp_path)).stream("account_transactions")
+        job = intake.stream_load_transactions(arrivals, str(tmp_path / "ledger"))
+        job.result()
+    assert bag(pq.read_table(tmp_path / "ledger", columns=["id"])) == bag(map(tuple, "abc"))
+    assert state_of(job)["dedupe"].numRowsTotal == 3
+    assert "rocksdbPutCount" in state_of(job)["dedupe"].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_an_invoice_or_its_payment_may_come_first(spark, tmp_path):
+    def matches_after(invoice, *payments):
+        deliver(tmp_path, "invoices", records("id created_at", (invoice, "2020-01-01")))
+        deliver(tmp_path, "payments", records("id invoice_id created_at", *payments))
+        folder = str(tmp_path)
+        found = matching.stream_invoice_payment_matches_query(spark, folder, output_dir=folder)
+        return bag(found.select("payment_id", "invoice_id"))
+
+    early, late, overdue = ("p1", "i2", "2020-01-31"), ("p2", "i1", "2020-01-01"), "2020-02-01"
+    assert matches_after("i1", early) == bag([])
+    found = matches_after("i2", late, early, ("p3", "i1", overdue))
+    assert found == bag([("p1", "i2"), ("p2", "i1")])
+
+
+def test_debit_alerts_with_accounts_too_many_to_broadcast(spark, no_broadcast, awkward_dir):
+    found = alerts.stream_company_debit_alerts_query(spark, awkward_dir, as_of=EXPORT_TIME)
+    assert bag(found) == bag(expected(awkward_dir, "stream_company_debit_alerts"))
+
+
 def test_a_running_job_withdraws_an_account_that_recovers(spark, tmp_path):
     def movements(*rows):
         deliver(tmp_path, "account_transactions", records("account_id type amount", *rows))
 
     def list_after(batch):
         deadline = time.monotonic() + 120
-        while not job.table.has_reached(batch) and time.monotonic() < deadline:
+        while job.table.note.get("batch") != batch and time.monotonic() < deadline:
             job.queries[0].processAllAvailable()
         return bag(job.table.read())
 
@@ -90,7 +155,7 @@ def test_a_running_job_withdraws_an_account_that_recovers(spark, tmp_path):
 
 def test_a_table_ahead_of_its_checkpoint_stops_the_job(spark, awkward_dir, tmp_path):
     arrivals = Ledger(spark, awkward_dir).stream("account_transactions")
-    StoredTable(spark, str(tmp_path)).append(spark.range(1), position=5)
+    StoredTable(spark, str(tmp_path)).append(spark.range(1), batch=5)
     with pytest.raises(StreamingQueryException, match="ahead of its stream's checkpoint"):
         accounts.stream_latest_transaction(arrivals, str(tmp_path)).result()
 
