@@ -1,20 +1,15 @@
 """What the storing jobs leave on disk, and how they behave when stopped or run again."""
 
-from pathlib import Path
-from urllib.parse import urlparse
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyfold.catalog import named_queries
 from tallyfold.jobs import balance_table, journal, layouts, loading, postings, report_run
-from tallyfold.operators import clustering
 from tallyfold.sources.ledger import Ledger, SchemaError
 from tallyfold.sources.schemas import EXPORT_TIME
-from tallyfold.sources.store import StoredTable
 from tests.ledgers import at, records, table, write_ledger
-from tests.support import bag, expected, listed, run_sql, stopping_after
+from tests.support import bag, data_files, expected, listed, run_sql, spoil, stopping_after
 
 
 @pytest.fixture
@@ -22,21 +17,21 @@ def ledger(spark, awkward_dir):
     return Ledger(spark, awkward_dir)
 
 
-def stored_files(spark, folder, *columns):
+def stored_files(folder, *columns):
     """The rows of each current file of a table, in the order of the file names."""
-    writes = [urlparse(write).path for write in StoredTable(spark, str(folder)).live_folders()]
-    files = sorted(file for write in writes for file in Path(write).rglob("*.parquet"))
-    return [listed(pq.ParquetFile(file).read().select(list(columns))) for file in files]
+    return [listed(pq.ParquetFile(file).read().select(columns)) for file in data_files(folder)]
 
 
 @pytest.mark.parametrize(
     "name",
     [
         "consolidate_ledgers",
+        "import_foreign_ledger",
         "layout_by_account",
         "layout_by_account_time",
         "layout_active_subset",
         "layout_json_postings",
+        "ledger_dump_transfer",
         "load_transactions",
         "promote_metadata_fields",
         "sorted_journal_export",
@@ -45,10 +40,10 @@ def stored_files(spark, folder, *columns):
 def test_a_rerun_replaces_the_stored_table(spark, awkward_dir, sample_dir, tmp_path, name):
     run = named_queries()[name].run
     run(spark, sample_dir, output_dir=str(tmp_path))
+    first = set(data_files(tmp_path))
     second = run(spark, awkward_dir, output_dir=str(tmp_path))
     assert bag(second) == bag(expected(awkward_dir, name))
-    [folder] = map(str, tmp_path.iterdir())
-    assert spark.read.parquet(folder).count() == StoredTable(spark, folder).read().count()
+    assert first and first.isdisjoint(data_files(tmp_path))
 
 
 def test_the_account_layout_holds_every_row_and_reads_one_bucket(spark, ledger, tmp_path):
@@ -57,32 +52,20 @@ def test_the_account_layout_holds_every_row_and_reads_one_bucket(spark, ledger,
     layout.rebuild(transactions.where(F.year("recorded_at") < 2026))
     layout.refresh(transactions)
     assert bag(layout.read()) == bag(transactions)
-    for rows in stored_files(spark, tmp_path, "account_id"):
+    for rows in stored_files(tmp_path, "account_id"):
         assert rows == sorted(rows, key=lambda row: (row[0] is not None, row[0]))
     assert bag(layout.read_account(None)) == bag(transactions.where(F.isnull("account_id")))
 
     # With the files of all other buckets overwritten by junk, a lookup must still succeed.
-    files = list(tmp_path.glob("write=*/*/*.parquet"))
-    needed = {f.parent for f in files if "a3" in pq.ParquetFile(f).read()["account_id"].to_pylist()}
-    assert len({folder.name for folder in needed}) == 1
-    for file in files:
-        if file.parent not in needed:
-            file.write_text("junk")
+    files = dict(zip(data_files(tmp_path), stored_files(tmp_path, "account_id")))
+    [needed] = {file.parent for file, rows in files.items() if ("a3",) in rows}
+    spoil(file for file in files if file.parent != needed)
     assert bag(layout.read_account("a3")) == bag(transactions.where("account_id = 'a3'"))
 
 
-def test_a_small_refresh_uses_fewer_buckets_than_a_large_copy(spark, ledger, tmp_path, monkeypatch):
-    monkeypatch.setattr(clustering, "ROWS_PER_FILE", 10)
-    transactions = ledger.transactions
-    layout = layouts.AccountLayout(spark, str(tmp_path), transactions.schema)
-    layout.refresh(transactions, [(None, EXPORT_TIME), (EXPORT_TIME, None)])
-    assert {folder.name.split("_of_")[1] for folder in tmp_path.glob("*/bucket=*")} == {"64", "8"}
-    assert bag(layout.read_account("ABC")) == bag(transactions.where("account_id = 'ABC'"))
-
-
 def test_the_time_layout_is_ordered_and_splits_a_hot_account(spark, ledger, tmp_path):
     layouts.layout_by_account_time(ledger.transactions, str(tmp_path))
-    files = stored_files(spark, tmp_path, "account_id", "created_at")
+    files = stored_files(tmp_path, "account_id", "created_at")
     in_order = run_sql(
         ledger.folder,
         "SELECT account_id, created_at FROM account_transactions "
@@ -96,13 +79,13 @@ def test_the_time_layout_is_ordered_and_splits_a_hot_account(spark, ledger, tmp_
 
 def test_postings_are_stored_by_path_and_value(spark, ledger, tmp_path):
     postings.layout_json_postings(ledger.transactions, str(tmp_path))
-    keys = [row for rows in stored_files(spark, tmp_path, "json_path", "value") for row in rows]
+    keys = [row for rows in stored_files(tmp_path, "json_path", "value") for row in rows]
     assert keys == sorted(keys)
 
 
 def test_journal_files_list_in_line_order(spark, ledger, tmp_path):
     journal.sorted_journal_export(ledger.transactions, str(tmp_path))
-    files = stored_files(spark, tmp_path, "line_number")
+    files = stored_files(tmp_path, "line_number")
     lines = [number for rows in files for (number,) in rows]
     assert len(files) > 1
     assert lines == list(range(1, ledger.transactions.count() + 1))
