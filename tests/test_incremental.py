@@ -1,15 +1,30 @@
 """However a ledger is delivered, and wherever a job stops, it must end with the one-shot result."""
 
+import os
+
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tallyfold.catalog import named_queries
-from tallyfold.jobs.changes import MutableLedger
-from tallyfold.jobs.layouts import stored_history_lookups
+from tallyfold.functions.dates import instant
+from tallyfold.jobs import progress
+from tallyfold.jobs.layouts import refresh_history_layout, stored_history_lookups
+from tallyfold.jobs.progress import SeenIds, SourceChange, covers_all_time, source_change
+from tallyfold.plans.activity import account_history
 from tallyfold.sources.ledger import Ledger
 from tallyfold.sources.schemas import SCHEMAS
+from tallyfold.sources.store import StoredTable
 from tests.ledgers import at, awkward_tables, deliver, records, write_ledger
-from tests.support import bag, expected, frame, plan, settings, stopping_after
+from tests.support import (
+    bag,
+    data_files,
+    expected,
+    frame,
+    plan,
+    rows_scanned,
+    settings,
+    stopping_after,
+)
 
 INCREMENTAL = [
     "refresh_account_layout",
@@ -28,11 +43,21 @@ def data_dir(tmp_path):
 
 @pytest.fixture
 def run(spark, data_dir, tmp_path):
-    return lambda name: named_queries()[name].run(spark, str(data_dir), str(tmp_path / "output"))
+    folders = str(data_dir), str(tmp_path / "the output")
+    return lambda name, **options: named_queries()[name].run(spark, *folders, **options)
 
 
 def stored_files(tmp_path):
-    return set((tmp_path / "output").glob("*/write=*/**/*.parquet"))
+    return set(data_files(tmp_path / "the output"))
+
+
+def log_files(tmp_path):
+    return set(tmp_path.glob("the output/*/_seen/ids/batch=*/*.parquet"))
+
+
+def kept_files(tmp_path, name):
+    """What a later run must only add to. Balances change in place, but their log only grows."""
+    return (log_files if name == "upsert_account_balances" else stored_files)(tmp_path)
 
 
 @pytest.mark.parametrize("name", INCREMENTAL)
@@ -41,24 +66,25 @@ def test_new_files_are_added_without_a_rebuild(run, data_dir, tmp_path, name):
         deliver(data_dir, table, [])
     for start in range(3):
         deliver(data_dir, "account_transactions", TRANSACTIONS[start::3])
-        before = stored_files(tmp_path)
+        before = kept_files(tmp_path, name)
         if start == 2:
             with stopping_after(writes=1):
                 run(name)
         assert bag(run(name)) == bag(expected(str(data_dir), name))
-        assert start == 2 or before < stored_files(tmp_path)
+        assert before < kept_files(tmp_path, name)
 
 
 @pytest.mark.parametrize("name", ["refresh_account_layout", "upsert_account_balances"])
 def test_a_rewritten_file_adds_only_its_new_rows(run, data_dir, tmp_path, name):
     write_ledger(data_dir, account_transactions=TRANSACTIONS[:900])
-    with stopping_after(writes=1):
+    # The stop comes once the first batch is stored, which for the balances takes two writes.
+    with stopping_after(writes=2 if name == "upsert_account_balances" else 1):
         run(name)
     for size in (1000, len(TRANSACTIONS)):
         write_ledger(data_dir, account_transactions=TRANSACTIONS[:size])
-        before = stored_files(tmp_path)
+        before = kept_files(tmp_path, name)
         assert bag(run(name)) == bag(expected(str(data_dir), name))
-        assert before < stored_files(tmp_path)
+        assert before < kept_files(tmp_path, name)
 
 
 @pytest.mark.parametrize(
@@ -66,7 +92,9 @@ def test_a_rewritten_file_adds_only_its_new_rows(run, data_dir, tmp_path, name):
     [
         ("layout_by_account", "stored_account_lookup"),
         ("layout_by_account_time", "refresh_history_layout"),
-        ("layout_json_postings", "json_postings_search"),
+        ("layout_json_postings", "refresh_json_postings"),
+        ("json_postings_search", "json_postings_search"),
+        ("stored_account_overview", "stored_account_overview"),
     ],
 )
 def test_a_table_is_only_read_until_its_source_changes(run, data_dir, tmp_path, build, name):
@@ -76,7 +104,8 @@ def test_a_table_is_only_read_until_its_source_changes(run, data_dir, tmp_path,
     assert bag(run(name)) == bag(expected(str(data_dir), name))
     assert set(tmp_path.rglob("*")) == before
 
-    write_ledger(data_dir, account_transactions=TRANSACTIONS[300:])
+    altered = [row | {"metadata": "{}"} if row["id"] < "t3" else row for row in TRANSACTIONS[300:]]
+    write_ledger(data_dir, account_transactions=altered, accounts=[{"id": "ABC"}])
     assert bag(run(name)) == bag(expected(str(data_dir), name))
 
 
@@ -95,26 +124,62 @@ def test_each_distinct_request_gets_an_answer(spark, data_dir, tmp_path):
     assert bag(found) == bag([("a", second, "t2")] * 2 + [(*request, None) for request in in_vain])
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         planned = plan(answers([("a", second)]))
-    assert "GreaterThanOrEqual(created_on,2026-01-02), EqualTo(account_id,a)" in planned
-
-
-def test_changes_reach_both_tables_even_after_a_stop(spark, tmp_path):
-    columns = "id string, account_id string, status string"
-    rows = [("t1", "a", "active"), ("t2", None, "active"), ("t3", "a", None), ("t4", "b", "active")]
-    export = frame(spark, columns, rows * 2)
-    ledger = MutableLedger(spark, str(tmp_path), export.schema)
-    ledger.load(export)
-
-    def changes(*batch):
-        return frame(spark, "id string, deleted boolean, new_status string", batch)
-
-    updates = [("t1", False, None), ("t2", False, "x"), ("t3", None, "active"), ("t9", False, "x")]
-    batch = changes(*updates, *updates, ("t2", True, None))
-    with stopping_after(writes=1):
-        ledger.apply(batch)
-    ledger.apply(batch)
-    active = [("t3", "a", "active"), ("t4", "b", "active")]
-    assert bag(ledger.active.read()) == bag(active)
-    assert bag(ledger.transactions.read()) == bag([("t1", "a", None), *active])
-    with pytest.raises(PySparkException, match="conflicting statuses for transaction t4"):
-        ledger.apply(changes(("t4", False, "x"), ("t4", False, None)))
+    assert "GreaterThanOrEqual(created_on,2026-01-02)" in planned
+    assert "EqualTo(account_id,a)" in planned
+
+
+@pytest.mark.parametrize(
+    ("name", "reader"),
+    [("refresh_history_layout", None), ("refresh_json_postings", "json_postings_search")],
+)
+def test_deliveries_in_separate_calls_equal_one_call(run, data_dir, name, reader):
+    write_ledger(data_dir, account_transactions=TRANSACTIONS)
+    for period in [(at("2026-03-01"), None), (None, at("2026-01-15")), (at("2026-02-20"), None)]:
+        run(name, deliveries=[period])
+    for query in filter(None, [reader, name]):
+        assert bag(run(query)) == bag(expected(str(data_dir), query))
+
+
+def test_lookups_do_not_trust_a_copy_of_only_some_deliveries(spark, awkward_dir, tmp_path):
+    transactions, start = Ledger(spark, awkward_dir).transactions, at("2025-01-01")
+    refresh_history_layout(transactions, str(tmp_path), [(None, at("2026-02-01"))])
+    asked = frame(spark, "account_id string, after_at timestamp_ntz", [("ABC", start)])
+    found = stored_history_lookups(transactions, asked, str(tmp_path))
+    assert bag(found.select("id")) == bag(account_history(transactions, "ABC", start).select("id"))
+
+
+def test_periods_cover_all_time_only_without_a_gap():
+    one, two = at("2026-01-01"), at("2026-02-01")
+    assert covers_all_time([(two, None), (None, one), (one, two)])
+    assert covers_all_time([(one, None), (None, two)])
+    for periods in ([], [(None, one), (two, None)], [(None, two)], [(one, None)]):
+        assert not covers_all_time(periods)
+
+
+def test_only_plain_files_that_came_later_count_as_new(spark, data_dir):
+    def change_since(mark, view=lambda rows: rows):
+        return source_change(view(Ledger(spark, str(data_dir)).transactions), mark)
+
+    deliver(data_dir, "account_transactions", TRANSACTIONS[:5])
+    mark = change_since(None).mark
+    assert change_since(mark).is_none
+    assert change_since(mark, lambda rows: rows.where("amount > 0")) == SourceChange()
+    assert change_since(mark, lambda rows: rows.withColumn("memo", rows.code)) == SourceChange()
+
+    deliver(data_dir, "account_transactions", TRANSACTIONS[5:8])
+    assert change_since(mark).new_rows.count() == 3
+    os.utime(data_files(data_dir)[-1], (1, 1))
+    assert change_since(mark).new_rows is None
+
+
+def test_a_batch_is_checked_against_the_ids_of_its_own_days_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(progress, "IDS_PER_GROUP", 200)
+    day = F.timestamp_add("DAY", F.col("id") % 100, instant(at("2026-01-01")))
+    rows = spark.range(20_100).withColumn("recorded_at", day)
+    seen = SeenIds(StoredTable(spark, str(tmp_path)))
+    seen.claim(rows.where("id < 20000"), 0)
+    delivery = rows.where("id % 100 IN (3, 97)").withColumn("id", F.col("id").cast("string"))
+    assert rows_scanned(spark, lambda: seen.claim(delivery, 1)) < 1000
+    # After a stop, the same batch number claims the same ids again.
+    assert bag(seen.claim(delivery, 1).select("id")) == bag([("20003",), ("20097",)])
+    assert seen.claim(delivery, 2) is None
