@@ -17,6 +17,7 @@ _BLOCKS = _PROSE | frozenset(
     "article aside body br center dialog div fieldset footer form header hr html main menu nav "
     "section".split()
 )
+_SECTIONS = frozenset(["article", "main", "section"])
 # The open elements that a start tag ends without their end tag. Any block ends a paragraph.
 _ENDED_BY = {
     "li": ("li",),
@@ -37,16 +38,27 @@ _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert alertdialog aside banner "
     "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "copyright dialog disclaimer discussion foot footer gdpr header login masthead menu modal nav "
-    "navbar navigation newsletter notice notices pager pagination popup promo recommended related "
-    "replies reply search share sharing side sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
+    "copyright dialog disclaimer foot footer gdpr header login masthead menu modal nav navbar "
+    "navigation newsletter notice notices pager pagination popup promo recommended related replies "
+    "reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
+    "topbar widget".split()
 )
+# Words that name furniture on some pages, and a part of the article on others.
+_AMBIGUOUS_WORDS = frozenset(["discussion", "feedback", "responses"])
+# Words that say only where a box stands or what shape it has, and leave its name's meaning alone.
+_BOX_WORDS = frozenset(
+    "area articles bar block body bottom box buttons container form global inline inner item left "
+    "links list main page panel posts primary reader right section site slot stories text thread "
+    "top unit user wrap wrapper".split()
+)
+# The weight of text under a name that only mentions furniture, such as "layout-sidebar-right".
+_DOUBTFUL = 0.2
 # Class names such as "has-sidebar" or "tag-cookies" describe an article rather than furniture.
-_DESCRIPTION = re.compile(r"(?<!\S)(?:\w+-)?(?:has|with|without|no|tag|category)[-_]\S*")
+_DESCRIPTION = re.compile(r"(?:\w+-)?(?:has|with|without|no|tag|category)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _FEED_CHARACTERS = 1 << 20
 
 
@@ -54,15 +66,15 @@ _FEED_CHARACTERS = 1 << 20
 class Element:
     """An element, and the ``region`` of running text that it belongs to.
 
-    ``furniture`` is certain. ``suspect`` is a guess from names, and is withdrawn if the element
-    turns out to wrap the article.
+    ``furniture`` is certain, from the tags. ``weight`` runs from 0 to 1 and is a guess from the
+    names, which do not count on an element that turns out to wrap the article.
     """
 
     tag: str
     parent: Element | None = None
     unseen: bool = False
     furniture: bool = False
-    suspect: bool = False
+    weight: float = 1.0
     wraps_article: bool = False
     block: Element | None = None
     region: Element | None = None
@@ -83,15 +95,23 @@ def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The lines that hold text, and all elements, both in page order. Any string parses."""
     # Python refuses to convert thousands of digits; eight already exceed every code point.
     html = _LONG_REFERENCE.sub(lambda found: "&#0" + found[1].lstrip("0")[:8], html)
-    reader = _LineReader()
-    for start in range(0, len(html), _FEED_CHARACTERS):
-        reader.feed(html[start : start + _FEED_CHARACTERS])
-    reader.close()
+    reader, start = _LineReader(), 0
+    while start < len(html):
+        # The parser reads an unfinished tag again with each piece, so the pieces outgrow it.
+        end = start + max(_FEED_CHARACTERS, len(reader.rawdata))
+        reader.feed(html[start:end])
+        start = end
+    # As in a browser, a tag or comment that never ends holds the rest of the page. Closing the
+    # parser would instead search that rest anew from each "<" in it.
+    if not _MARKUP_START.match(reader.rawdata):
+        reader.close()
     reader.end_line()
     for element in reader.elements[1:]:
-        is_headline = element.tag == "h1" and element.parent.tag == "header"
-        above = element.region if is_headline and element.wraps_article else element.parent
-        element.furniture |= above.furniture or (element.suspect and not element.wraps_article)
+        is_headline = element.tag in HEADINGS and element.parent.tag == "header"
+        heads_text = is_headline and {element.region.tag, element.parent.parent.tag} & _SECTIONS
+        above = element.parent.parent if heads_text else element.parent
+        element.furniture |= above.furniture
+        element.weight = above.weight * (1 if element.wraps_article else element.weight)
     return reader.lines, reader.elements
 
 
@@ -140,9 +160,10 @@ class _LineReader(HTMLParser):
         parent, in_article = self.current, self.open_tags["article"]
         element = Element(tag, parent, parent.unseen or tag in _UNSEEN, tag in _FURNITURE_TAGS)
         if attributes and tag not in ("html", "body"):
-            element.suspect = _is_named_as_furniture(tag, attributes)
-            element.unseen |= _is_hidden(attributes) or (element.suspect and tag not in _BLOCKS)
-        element.suspect |= tag == "form"
+            in_code = self.open_tags["pre"] or self.open_tags["code"]
+            element.weight = 1 if in_code else _weight_of_names(tag, attributes)
+            element.unseen |= _is_hidden(attributes) or not (element.weight or tag in _BLOCKS)
+        element.weight *= tag != "form"
         element.block = element if tag in _BLOCKS else parent.block
         # An article is one region, and so is the rest of the main part. Elsewhere a block belongs
         # with its siblings.
@@ -171,12 +192,18 @@ class _LineReader(HTMLParser):
                 return
 
 
-def _is_named_as_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
-    # The id of a heading is usually made from its words.
+def _weight_of_names(tag: str, attributes: dict[str, str | None]) -> float:
+    """0 if a name says furniture and nothing else, little if one mentions it, and otherwise 1."""
+    # The id of a heading is usually made from its words, and so is that of a section.
     keys = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
-    names = " ".join(filter(None, map(attributes.get, keys)))
-    words = _NAME_WORD.findall(_DESCRIPTION.sub("", names)) if names else ()
-    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+    weight = 1.0
+    for name in " ".join(filter(None, map(attributes.get, keys))).split():
+        words = set() if _DESCRIPTION.match(name) else set(map(str.lower, _NAME_WORD.findall(name)))
+        if words & _FURNITURE_WORDS and not words - _FURNITURE_WORDS - _BOX_WORDS:
+            return 0.0
+        if tag != "section" and (words & _FURNITURE_WORDS or words & _AMBIGUOUS_WORDS):
+            weight = _DOUBTFUL
+    return weight
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

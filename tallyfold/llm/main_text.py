@@ -3,13 +3,13 @@
 Running text has many characters per tag, and menus and link lists have few. The ratios of a page's
 lines are smoothed with a Gaussian, so that a short line takes after its neighbours, and split into
 a dense and a sparse cluster. The regions of the page that hold the dense lines are its content.
+Tags and class names take part only by lessening the characters that a line is credited with.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import compress
 
 import numpy as np
@@ -22,26 +22,28 @@ from tallyfold.llm.corpus import read_table
 from tallyfold.llm.html_lines import HEADINGS, Element, Line, read_lines
 
 _PAGE_TAGS = ("", "html", "body")
+# Ratios are put on a scale from 0 to 1, so that one huge paragraph does not make the ordinary ones
+# look sparse. This many characters per tag are its middle.
+_HALF_DENSE = 20
 
 
-def extract_main_text(pages: DataFrame, sigma: float = 1.0, min_share: float = 0.25) -> DataFrame:
+def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     """``pages`` with the article's ``text`` and its ``n_chars`` in place of ``html``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left
     out. Character references are decoded, and each run of white space and each break between blocks
     becomes one space. ``sigma`` is the width of the smoothing in lines. A region is content if it
-    holds a dense line, however small it is beside the others. Only on a page that does not mark its
-    main part, a region whose lines are dense merely through their neighbours needs ``min_share`` of
-    the dense text of the best one.
+    holds a dense line, however small it is beside the others, and equal ratios share a cluster.
 
     A null or empty page, or one without an article, gives an empty text. Broken markup is read as
-    far as it goes. Each row is handled alone, and existing columns of those two names are replaced.
+    far as it goes, and any page takes time in proportion to its length. Each row is handled alone,
+    an empty table gives an empty one, and existing columns of those two names are replaced.
     """
     if sigma <= 0:
         raise ValueError("the smoothing needs a positive width")
 
     def extract(batch: pa.Array) -> pa.Array:
-        texts = [_main_text(html or "", sigma, min_share) for html in batch.to_pylist()]
+        texts = [_main_text(html or "", sigma) for html in batch.to_pylist()]
         return pa.array(texts, pa.string())
 
     extracted = pages.withColumn("text", piecewise(extract, F.make_valid_utf8("html"), "string"))
@@ -53,29 +55,44 @@ def html_extraction_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, sf_dir, "pages").select("page_id", "url", "html"))
 
 
-def _main_text(html: str, sigma: float, min_share: float) -> str:
+def _main_text(html: str, sigma: float) -> str:
     lines, elements = read_lines(html)
-    # Where a page marks its main part, what lies outside it is furniture too.
-    marked = any(line.in_main and not line.block.furniture for line in lines)
-    eligible = [not line.block.furniture and line.in_main >= marked for line in lines]
-    characters = np.array([len(line.text) - line.linked_characters for line in lines]) * eligible
+    characters = _weighted_characters(lines, elements)
     if not characters.any():
         return ""
     ratios = characters / np.array([max(line.tags, 1) for line in lines])
-    # On a log scale, one huge paragraph does not make the ordinary ones look sparse.
-    dense = _upper_cluster(_smooth(np.log1p(ratios), sigma))
-    dense[ratios.argmax()] = True
-    certain = dense & (characters > 0) & (marked or _upper_cluster(np.log1p(ratios)))
-    content = _content_elements(lines, elements, characters * dense, certain, min_share)
+    density = ratios / (ratios + _HALF_DENSE)
+    dense, dense_alone = _upper_cluster(_smooth(density, sigma)), _upper_cluster(density)
+    # A line that is dense only through its neighbours does not make its region content.
+    cores = dense & dense_alone if (dense & dense_alone).any() else dense_alone
+    content = _content_elements(elements, compress(lines, cores))
 
     kept = [
-        is_eligible and line.block in content and (is_dense or _reads_as_prose(line))
-        for line, is_eligible, is_dense in zip(lines, eligible, dense & (characters > 0))
+        line.block in content and (is_dense or _reads_as_prose(line))
+        for line, is_dense in zip(lines, dense & (characters > 0))
     ]
     # A headline often stands just outside the element that holds the body of its article.
     for index in reversed(range(len(lines) - 1)):
-        kept[index] |= kept[index + 1] and eligible[index] and lines[index].block.tag in HEADINGS
-    return " ".join(line.text for line, keep in zip(lines, kept) if keep)
+        block = lines[index].block
+        is_headline = block.tag in HEADINGS and block.weight > 0 and not block.furniture
+        kept[index] |= kept[index + 1] and is_headline
+    return " ".join(line.text for line in compress(lines, kept))
+
+
+def _weighted_characters(lines: Sequence[Line], elements: Sequence[Element]) -> np.ndarray:
+    """The unlinked characters of each line, lessened where tags or names speak against it."""
+    plain = np.array([len(line.text) - line.linked_characters for line in lines])
+    plain = plain * [not line.block.furniture for line in lines]
+    weights = np.array([line.block.weight for line in lines])
+    if (weighted := plain * weights).any():
+        # A name that the best line bears too says nothing against a line.
+        weighted = plain * np.minimum(weights / weights[weighted.argmax()], 1)
+    if not any(element.tag in ("article", "main") for element in elements):
+        # Names that would leave nothing of a page are mistaken.
+        return weighted if weighted.any() else plain
+    # The more of the text a page marks as its main part, the less the rest counts.
+    outside = np.array([not line.in_main for line in lines], bool)
+    return np.where(outside, weighted[outside].sum() / (weighted.sum() or 1), 1) * weighted
 
 
 def _smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -87,33 +104,32 @@ def _smooth(values: np.ndarray, sigma: float) -> np.ndarray:
 
 
 def _upper_cluster(values: np.ndarray) -> np.ndarray:
-    """Which values lie above the threshold that leaves two clusters of the least variance."""
-    ordered, count = np.sort(values), len(values)
-    below = np.arange(1, count)
-    between = np.cumsum(ordered - ordered.mean())[:-1] ** 2 / (below * (count - below))
-    return values >= ordered[between.argmax() + 1 if count > 1 else 0]
-
-
-def _content_elements(
-    lines: Sequence[Line],
-    elements: Sequence[Element],
-    weights: np.ndarray,
-    certain: np.ndarray,
-    min_share: float,
-) -> set[Element]:
-    """The regions with a ``certain`` line or much dense text, and every element inside them."""
-    # Boxes that stand directly on the page have nothing to do with each other.
-    regions = [line.block if _is_page_box(line.block) else line.block.region for line in lines]
-    totals = Counter()
-    for region, weight in zip(regions, weights.tolist()):
-        totals[region] += weight
-    enough = max(min_share * max(totals.values()), 1)
-    content = {region for region, total in totals.items() if total >= enough}
-    content.update(compress(regions, certain))
-    for element in elements:
-        if element.parent in content and not _is_page_box(element):
+    """Which values lie above the threshold that leaves two clusters of the least variance.
+
+    The lower cluster is centred on zero, so a page of nothing but text is not split in two.
+    """
+    ordered = np.sort(values)[::-1]
+    explained = np.cumsum(ordered) ** 2 / np.arange(1, len(values) + 1)
+    return values >= ordered[explained.argmax()]
+
+
+def _content_elements(elements: Sequence[Element], cores: Iterable[Line]) -> set[Element]:
+    """The regions of the ``cores``, and what lies inside them.
+
+    A part that is weighted below its surroundings belongs to them only if it has a core too.
+    """
+    content, with_core = set(), set()
+    for block in (line.block for line in cores):
+        # Boxes that stand directly on the page have nothing to do with each other.
+        content.add(block if _is_page_box(block) else block.region)
+        while block and block not in with_core:
+            with_core.add(block)
+            block = block.parent
+    for element in elements[1:]:
+        is_apart = _is_page_box(element) or element.weight < element.parent.weight
+        if element.parent in content and (element in with_core or not is_apart):
             content.add(element)
-    return content
+    return {element for element in content if not element.furniture}
 
 
 def _is_page_box(element: Element) -> bool:

@@ -1,13 +1,17 @@
 """Extraction of articles. The pages, their comments and their broken markup are made up."""
 
 import html
+import math
 import re
+import time
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyfold.llm import main_text
 from tallyfold.llm.main_text import _main_text, extract_main_text, html_extraction_query
 from tests.support import bag, frame, listed
 
@@ -66,6 +70,35 @@ PAGES = {
         f"<article>{STORY}<form><label>{REMARK}</label><button>Go</button></form></article>",
         TOLD,
     ),
+    "a story beside a teaser": (
+        f"<div>{STORY}</div><article><h2><a href=x>Drought</a></h2><p>Read on.</p></article>",
+        TOLD,
+    ),
+    "an article that allows comments": (
+        f"<nav>{LINKS}</nav><article class='post comments-open'>{STORY}</article>",
+        TOLD,
+    ),
+    "a wrapper named for its layout": (
+        f"<p>Skip</p><div class='layout-sidebar-right'><div>{STORY}</div>"
+        f"<div class='sidebar'>{REMARK}</div></div>",
+        TOLD,
+    ),
+    "a page that is all misnamed": (f"<div class='sidebar'>{STORY}</div>", TOLD),
+    "the sections of a paper": (
+        f"<article>{STORY}<section id='related-work'><p>Others.</p></section>"
+        f"<section id='discussion'><p>So.</p></section><div id='discussion'>{STORY}</div>"
+        "<div class='share-this-story'>Send it on</div></article>",
+        f"{TOLD} Others. So. {TOLD}",
+    ),
+    "subheadings in headers": (
+        f"<article><header><h1>Flood</h1><h2>Again</h2></header>{STORY}"
+        "<section><header><h3>Now</h3></header><p>Dry.</p></section></article>",
+        f"Flood Again {TOLD} Now Dry.",
+    ),
+    "a comment in code": (
+        f"<div>{STORY}<pre><code>x <span class='token comment'># why</span></code></pre></div>",
+        f"{TOLD} x # why",
+    ),
     "unseen text": (
         "<title>T</title><style>p{}</style><script>x='</p><p>no'</script><article><!-- no -->"
         "<p>a<span hidden>no</span><span style='display: none'>no</span>b</p></article>",
@@ -107,10 +140,41 @@ def test_each_copy_of_a_page_gives_its_article(extracted, name):
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from("< > </ <! <? [ - & # ; = ' x p td a h1 main article".split())))
 def test_any_markup_gives_tidy_text(fragments):
-    text = _main_text("".join(fragments), sigma=1.0, min_share=0.25)
+    text = _main_text("".join(fragments), sigma=1.0)
     assert text == " ".join(text.split())
 
 
+@pytest.mark.parametrize("broken", ["<a ", "</a ", "<!-- >", "<a x='>", "<![x", "<?", "<", "&#"])
+def test_long_broken_markup_is_read_quickly(broken):
+    started = time.process_time()
+    assert _main_text(STORY + broken * 100_000, sigma=1.0).startswith(TOLD)
+    assert time.process_time() - started < 10
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 9), min_size=1, max_size=12))
+def test_smoothing_and_clustering_equal_their_definitions(numbers):
+    def weights(centre):
+        gaps = (place - centre for place in range(len(numbers)))
+        return [math.exp(-gap * gap / 2) if abs(gap) <= 3 else 0 for gap in gaps]
+
+    def variance(upper):
+        return ((values - np.where(upper, values[upper].mean(), 0)) ** 2).sum()
+
+    values = np.array(numbers, float)
+    means = [np.average(values, weights=weights(centre)) for centre in range(len(numbers))]
+    assert main_text._smooth(values, 1.0) == pytest.approx(means)
+    least = min(variance(values >= threshold) for threshold in numbers)
+    assert variance(main_text._upper_cluster(values)) == pytest.approx(least)
+
+
+def test_the_clusters_decide_the_text_of_the_sample_pages(sample_dir, monkeypatch):
+    pages = pq.read_table(f"{sample_dir}/pages.parquet")["html"].to_pylist()
+    texts, upper_cluster = [_main_text(page, 1.0) for page in pages], main_text._upper_cluster
+    monkeypatch.setattr(main_text, "_upper_cluster", lambda values: ~upper_cluster(values))
+    assert all(_main_text(page, 1.0) != text for page, text in zip(pages, texts))
+
+
 def test_an_empty_table(spark):
     assert listed(extract_main_text(frame(spark, PAGE, []))) == []
 
