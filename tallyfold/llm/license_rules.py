@@ -13,7 +13,7 @@ PERMISSIVE = "permissive"
 PUBLIC_DOMAIN = "public_domain"
 KINDS = (PROPRIETARY, NON_COMMERCIAL, NO_DERIVATIVES, COPYLEFT, PERMISSIVE, PUBLIC_DOMAIN)
 
-# Every wording in GRANT and CLAUSES has one of these. Texts without any are not split.
+# Every grant, clause and title has one of these, or a match of NAME_CUE. Other texts are not split.
 CUES = (
     "licen",
     "reserved",
@@ -27,6 +27,7 @@ CUES = (
     "endorse",
     "misrepresented",
 )
+NAME_CUE = r"(?:apache|bs[dl]|cc|creative|epl|gfdl|gpl|mpl)(?![a-uw-z])"
 
 # Applied in order to a lower-cased sentence, to remove differences of spelling and punctuation.
 REWRITES = (
@@ -46,11 +47,27 @@ REWRITES = (
     (r" +", " "),
 )
 
-# A sentence that puts the work under a licence, as opposed to one that only talks about it.
+# Words that put the work under the licence named next, as opposed to only talking about it.
+_NOT_DENIED = r"(?<!\bnot |\bnever |\bno longer |n t )"
 GRANT = (
-    r"(?<!\bnot |\bnever |\bno longer |n t )\b(?:(?:licensed|released|distributed|published"
-    r"|available|provided|offered|modify it) under|subject to the terms of|governed by"
-    r"|spdx license identifier)\b|^license\b"
+    rf"{_NOT_DENIED}\b(?:(?:licensed|released|distributed|published|available|provided|offered"
+    r"|modify it) under|spdx license identifier)\b|^license\b"
+)
+# These do so only before a name that is a licence's beyond doubt, as MIT alone is not.
+GOVERNANCE = rf"{_NOT_DENIED}\b(?:subject to the terms of|governed by)\b"
+BEYOND_DOUBT = rf"licens|{NAME_CUE}"
+# Before a grant, these show that it is for something else which the work mentions or contains.
+ASIDE = r"\b(?:an?|uses?|using|includes?|contains?|which|that|third party|parts?|portions?)\b"
+
+# The words that can stand between a grant and its names, or among them.
+FILLER = (
+    r"an?|the|terms|conditions|of|and|or|either|both|gnu|open source|licenses?|only|any|later"
+    r"|international|unported|[0-9]+"
+)
+# What can follow the name in the title of a licence's own text: a date and an address.
+TITLE_END = (
+    r"(?: (?:january|february|march|april|may|june|july|august|september|october|november|december)"
+    r" [0-9]+)?(?: https? .*)?"
 )
 
 # The SPDX id, the kind and the normalised name of each licence that a grant can name.
@@ -61,13 +78,17 @@ NAMED = (
     ("BSD-2-Clause", PERMISSIVE, r"bsd 2 clause|(?:2 clause|simplified) bsd"),
     ("BSD-3-Clause", PERMISSIVE, r"bsd 3 clause|(?:3 clause|new|modified) bsd"),
     ("BSL-1.0", PERMISSIVE, r"boost software license|bsl 1 0"),
+    ("GPL-1.0", COPYLEFT, r"gpl(?: license)? 1"),
     ("GPL-2.0", COPYLEFT, r"gpl(?: license)? 2"),
     ("GPL-3.0", COPYLEFT, r"gpl(?: license)? 3"),
+    ("LGPL-2.0", COPYLEFT, r"lgpl(?: license)? 2(?! 1\b)"),
     ("LGPL-2.1", COPYLEFT, r"lgpl(?: license)? 2 1"),
     ("LGPL-3.0", COPYLEFT, r"lgpl(?: license)? 3"),
     ("AGPL-3.0", COPYLEFT, r"agpl(?: license)? 3"),
+    ("MPL-1.1", COPYLEFT, r"mpl 1 1"),
     ("MPL-2.0", COPYLEFT, r"mpl 2"),
     ("EPL-2.0", COPYLEFT, r"(?:eclipse public license|epl) 2"),
+    ("GFDL-1.2", COPYLEFT, r"(?:free documentation license|gfdl) 1 2"),
     ("GFDL-1.3", COPYLEFT, r"(?:free documentation license|gfdl) 1 3"),
     ("CC0-1.0", PUBLIC_DOMAIN, r"cc0|cc zero"),
     ("Unlicense", PUBLIC_DOMAIN, r"unlicense"),
@@ -130,5 +151,6 @@ RULES = (
     *(Rule(name, kind, (f"grants_{name}",)) for name, kind, _ in NAMED),
 )
 
-# Many open licences begin by reserving all rights, so this counts only where no rule matched.
-FALLBACK = Rule("All-Rights-Reserved", PROPRIETARY, ("rights_reserved",))
+# Many open licences begin by reserving all rights. So this counts neither right beside a matched
+# licence, nor anywhere in a licence's own text, which starts with its title.
+RESERVATION = Rule("All-Rights-Reserved", PROPRIETARY, ("rights_reserved",))

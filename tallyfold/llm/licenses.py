@@ -15,7 +15,8 @@ from tallyfold.llm import license_rules as known
 from tallyfold.llm.corpus import read_table
 
 NONE, UNKNOWN = "none", "unknown"
-_UNRELATED = "-"
+_UNRELATED, _USED_UP = "-", "+"
+_ASIDE, _TITLE = "<aside>", "<title>"
 
 # A sentence ends at a stop, unless that follows an abbreviation, or at a line without words. Other
 # line breaks do not end one, because licence headers are wrapped.
@@ -23,16 +24,19 @@ _SENTENCE_END = r"(?<=[.!?])(?<!\b(?i:v|ver|inc|ltd)\.)\s|\n[ \t\r#*/;-]*+\n"
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
-    """Per row of ``documents``: ``doc_id``, ``licenses``, ``kind`` and ``evidence``.
+    """Per row of ``documents``: ``doc_id``, ``licenses``, ``kind``, ``evidence``, ``conflict``.
 
     ``licenses`` holds sorted SPDX ids, and ``kind`` is the most restrictive of their kinds. It is
     ``unknown`` where a text speaks of a licence but fits no rule, and ``none`` where it does not,
     as for a null or empty text. ``evidence`` lists each such normalised ``sentence`` with its
-    ``identifiers``. Each row is judged alone, whatever its id, and other columns are ignored.
+    ``identifiers``. ``conflict`` says that a text grants a licence and elsewhere reserves all
+    rights, which makes it proprietary.
+
+    Each row is judged alone, whatever its id, in time that follows the length of its text. Other
+    columns are ignored, and an empty table gives an empty one.
     """
     lowered = documents.select("doc_id", F.lower("text").alias("text"))
-    has_cue = F.greatest(*(F.col("text").contains(cue) for cue in known.CUES))
-    split = F.when(has_cue, F.split("text", _SENTENCE_END)).otherwise(F.array())
+    split = F.when(_has_cue(F.col("text")), F.split("text", _SENTENCE_END)).otherwise(F.array())
     # What is left of a list number such as "2." is no sentence.
     sentences = F.filter(F.transform(split, _normalise), lambda each: each.rlike(r"\p{L}{2}"))
     identified = lowered.select("doc_id", F.transform(sentences, _identify).alias("sentences"))
@@ -50,6 +54,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
         F.sort_array(F.array_distinct("rules.license")).alias("licenses"),
         F.coalesce(F.get(kinds, 0), unmatched).alias("kind"),
         "evidence",
+        (F.array_contains(kinds, known.PROPRIETARY) & (F.size(kinds) > 1)).alias("conflict"),
     )
 
 
@@ -61,9 +66,14 @@ def license_scan_query(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("licenses").cast("long").alias("n_licenses"),
         "kind",
         F.array_join("evidence.identifiers", "").alias("sentence_ids"),
+        "conflict",
     )
 
 
+def _has_cue(text: Column) -> Column:
+    return F.greatest(*(text.contains(cue) for cue in known.CUES)) | text.rlike(known.NAME_CUE)
+
+
 def _normalise(sentence: Column) -> Column:
     for pattern, replacement in known.REWRITES:
         sentence = F.regexp_replace(sentence, pattern, replacement)
@@ -75,16 +85,45 @@ def _sequence(*identifiers: str) -> str:
 
 
 def _identify(sentence: Column) -> Column:
-    """The sentence with an identifier for each standard wording and each granted licence."""
+    """The sentence with an identifier for each standard wording and each granted licence.
 
-    def matches(pattern: str, identifier: str) -> Column:
-        return F.when(sentence.rlike(rf"\b(?:{pattern})\b"), _sequence(identifier))
+    A licence is granted if it is named right after the words of a grant, or if the sentence is
+    nothing but its name.
+    """
 
-    clauses = (matches(wording, identifier) for identifier, wording in known.CLAUSES.items())
-    named = F.concat_ws("", *(matches(name, f"grants_{spdx}") for spdx, _, name in known.NAMED))
-    recognised = F.concat_ws("", *clauses, F.when(sentence.rlike(known.GRANT), named))
-    other = F.coalesce(matches("licens(?:e|ed|es|ing)", UNKNOWN), F.lit(_UNRELATED))
+    def matches(text: Column, pattern: str, identifier: str) -> Column:
+        return F.when(text.rlike(rf"\b(?:{pattern})\b"), _sequence(identifier))
+
+    def names_after(opening: str, closing: str = "") -> Column:
+        names = "|".join(name for _, _, name in known.NAMED)
+        pattern = rf"(?:{opening})((?: ?(?:{names}|{known.FILLER})\b)++){closing}"
+        return F.regexp_extract_all(sentence, F.lit(pattern))
+
+    def grants(phrases: Column) -> Column:
+        def named(text: Column) -> Column:
+            each = (matches(text, name, f"grants_{spdx}") for spdx, _, name in known.NAMED)
+            return F.when(text != "", F.nullif(F.concat_ws("", *each), F.lit("")))
+
+        return evaluate_once(F.array_join(phrases, "|"), named)
+
+    def beyond_doubt(phrases: Column) -> Column:
+        return F.filter(phrases, lambda phrase: phrase.rlike(known.BEYOND_DOUBT))
+
+    governing = beyond_doubt(names_after(known.GOVERNANCE))
+    granted = grants(F.concat(names_after(known.GRANT), governing))
+    subject = F.split(sentence, f"{known.GRANT}|{known.GOVERNANCE}", 2)[0]
+    aside = F.when(subject.rlike(known.ASIDE), _ASIDE).otherwise("")
+    recognised = F.concat_ws(
+        "",
+        *(matches(sentence, wording, identifier) for identifier, wording in known.CLAUSES.items()),
+        F.coalesce(
+            evaluate_once(granted, lambda ids: F.when(ids != "", F.concat(aside, ids, aside))),
+            F.concat(F.lit(_TITLE), grants(beyond_doubt(names_after("^", f"{known.TITLE_END}$")))),
+        ),
+    )
+    other = F.coalesce(matches(sentence, "licens(?:e|ed|es|ing)", UNKNOWN), F.lit(_UNRELATED))
     identifiers = evaluate_once(recognised, lambda ids: F.when(ids != "", ids).otherwise(other))
+    identifiers = F.when(_has_cue(sentence), identifiers).otherwise(_UNRELATED)
     return F.struct(sentence.alias("sentence"), identifiers.alias("identifiers"))
 
 
@@ -99,13 +138,16 @@ def _apply_rules(sequence: Column) -> Column:
         return F.struct(rest.alias("rest"), found.alias("found"))
 
     def apply(before: Column, rule: Column) -> Column:
-        rest = F.replace(before["rest"], rule["wants"], F.lit(_UNRELATED))
+        rest = F.replace(before["rest"], rule["wants"], F.lit(_USED_UP))
         after = state(rest, F.array_append(before["found"], rule))
         return F.when(before["rest"].contains(rule["wants"]), after).otherwise(before)
 
     def finish(last: Column) -> Column:
-        return F.when(F.size(last["found"]) > 0, last).otherwise(apply(last, fallback))["found"]
+        reserved = _sequence(*known.RESERVATION.identifiers)
+        explained = f"^{_TITLE}.*|{reserved}(?=({_TITLE})?[{_USED_UP}])|(?<=[{_USED_UP}]){reserved}"
+        rest = F.regexp_replace(last["rest"], explained, "")
+        return apply(state(rest, last["found"]), reservation)["found"]
 
-    fallback = as_struct(known.FALLBACK)
-    start = state(sequence, F.array_repeat(fallback, 0))
+    reservation = as_struct(known.RESERVATION)
+    start = state(sequence, F.array_repeat(reservation, 0))
     return F.aggregate(F.array(*map(as_struct, known.RULES)), start, apply, finish)

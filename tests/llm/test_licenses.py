@@ -1,6 +1,8 @@
 """Licence recognition. The notices and their holders are made up for the test."""
 
+import random
 import re
+from itertools import product
 
 import pytest
 
@@ -20,6 +22,7 @@ BSD = """/* Copyright (c) 2020 Example Inc. All rights reserved.
 ENDORSEMENT = " * 3. No name may be used to endorse or promote products derived from this software."
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of it."
 MIT_NOTICE = "The above copyright notice and this permission notice shall be included."
+MENTION = "All rights reserved. This page uses a library released under MIT."
 
 CASES = {
     "some words\nReleased under the MIT License.": (["MIT"], "permissive"),
@@ -54,6 +57,23 @@ CASES = {
     "This is not released under the MIT License.": ([], "unknown"),
     "Licensed under terms of our own.": ([], "unknown"),
     "She studied at MIT under a famous teacher.": ([], "none"),
+    "The lab is governed by MIT and Harvard.": ([], "none"),
+    "Where? MIT. Prints are available under request at the MIT shop.": ([], "none"),
+    "Use is governed by the MIT license.": (["MIT"], "permissive"),
+    "Released under the MIT license, not the GPL v3.": (["MIT"], "permissive"),
+    "Licensed under the MIT or the Apache 2.0 license.": (["Apache-2.0", "MIT"], "permissive"),
+    MENTION: (["All-Rights-Reserved", "MIT"], "proprietary"),
+    "CC BY-NC-SA 4.0": (["CC-BY-NC-SA-4.0"], "non_commercial"),
+    "  GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nThis License applies.": (
+        ["LGPL-3.0"],
+        "copyleft",
+    ),
+    "GNU Free Documentation License\nVersion 1.3, 3 November 2008": (["GFDL-1.3"], "copyleft"),
+    "MOZILLA PUBLIC LICENSE\nVersion 1.1\n\nExhibit A. All Rights Reserved.": (
+        ["MPL-1.1"],
+        "copyleft",
+    ),
+    "Released under " + "the " * 50_000 + "MIT License": (["MIT"], "permissive"),
     "Filler under way. " * 5000 + "Released under the MIT License": (["MIT"], "permissive"),
 }
 
@@ -84,19 +104,47 @@ def test_the_evidence_is_the_normalised_sentence(scanned):
     assert scanned["Licensed under CC BY-NC 4.0."][2] == [wanted]
 
 
+def test_reserved_rights_beside_a_mention_are_a_conflict(scanned):
+    assert [text for text, (*_, conflict) in scanned.items() if conflict] == [MENTION]
+
+
+def test_rules_match_as_they_do_in_a_plain_list_of_sentences(spark):
+    sentences = {name: min(wordings(wording)) for name, wording in license_rules.CLAUSES.items()}
+    sentences |= {"grants_MIT": "Released under the MIT License", None: "Rain fell"}
+    rules = [rule for rule in license_rules.RULES if sentences.keys() >= set(rule.identifiers)]
+    rng, runs = random.Random(0), [*(rule.identifiers for rule in rules), *zip(sentences)]
+    texts = [[name for run in rng.choices(runs, k=5) for name in run] for _ in range(300)]
+
+    def licenses(names):
+        names, found = [None, *names, None], set()
+        for rule, at in product(rules, range(len(names))):
+            if tuple(names[at : at + len(rule.identifiers)]) == rule.identifiers:
+                names[at : at + len(rule.identifiers)] = ["used"] * len(rule.identifiers)
+                found.add(rule.license)
+        for before, name, after in zip(names, names[1:], names[2:]):
+            if name == "rights_reserved" and "used" not in (before, after):
+                found.add("All-Rights-Reserved")
+        return sorted(found)
+
+    written = documents(spark, enumerate(". ".join(map(sentences.get, names)) for names in texts))
+    found = sorted(listed(scan_licenses(written).select("doc_id", "licenses")))
+    assert found == list(enumerate(map(licenses, texts)))
+
+
 def test_no_wording_is_lost_by_skipping_texts_without_a_cue(spark, monkeypatch):
     grants = [f"{wording} MIT" for wording in wordings(license_rules.GRANT)]
+    grants += [f"{wording} MPL 2" for wording in wordings(license_rules.GOVERNANCE)]
     clauses = [each for pattern in license_rules.CLAUSES.values() for each in wordings(pattern)]
     texts = documents(spark, enumerate(grants + clauses))
     with_cues = sorted(listed(scan_licenses(texts)))
     monkeypatch.setattr(license_rules, "CUES", (*license_rules.CUES, ""))
     assert with_cues == sorted(listed(scan_licenses(texts)))
-    assert all(kind != "none" for _, _, kind, _ in with_cues)
+    assert all(kind != "none" for _, _, kind, *_ in with_cues)
 
 
 def test_odd_rows_and_an_empty_table(spark):
     result = scan_licenses(documents(spark, ODD_ROWS))
-    assert listed(result) == [(doc_id, [], "none", []) for doc_id, _ in ODD_ROWS]
+    assert listed(result) == [(doc_id, [], "none", [], False) for doc_id, _ in ODD_ROWS]
     assert listed(scan_licenses(documents(spark, []))) == []
 
 
