@@ -27,6 +27,7 @@ from tallyfold.llm.suffix_tree import next_level, root_level, tree_terms
 from tallyfold.llm.tally import pair_keys, tally, tally_pairs
 from tallyfold.llm.words import SPACED, split_words
 from tallyfold.operators.joins import lookup
+from tallyfold.operators.sizing import estimated_bytes, fits_broadcast, shuffle_width
 from tallyfold.sources.scratch import materialize, materialize_outcome, short_lived_shuffles
 
 # The key of the symbol that ends a text, and is the context of its first word.
@@ -36,8 +37,12 @@ _ADDED_COUNT = 0.5
 _UNIT = 2.0**-36
 # What each occurrence of an n-gram adds to ``n_known``, ``base_score`` and ``score``.
 _WEIGHTS = ("known", "base", "term")
-# The rare n-grams are joined in parts, so that only one part's shuffle is on disk at a time.
-_JOIN_PARTS = 3
+# Texts are scored in parts, so that only this fraction of their n-grams is on disk at a time.
+_SCORING_PARTS = 4
+# The share of the texts in which the join looks for hot keys, to balance its tasks.
+_SKEW_SAMPLE = 0.1
+# A task hashes its share of the rare n-grams if that is no larger. Otherwise the join sorts.
+_HASHED_BYTES_PER_TASK = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -71,7 +76,8 @@ def score_texts(
     alone, which adds half a count to every known token and to one unknown.
 
     A null or empty text is just the end mark. Repeated rows count each time, ids are only passed
-    on, and other columns are ignored. With nothing to learn from, all scores are 0.
+    on, and other columns are ignored. With nothing to learn from, all scores are 0. A text takes
+    time and memory in proportion to its words, and an empty table gives an empty one.
     """
     is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
     texts = documents.select("doc_id", is_held_out.alias("held_out"), "text")
@@ -86,9 +92,12 @@ def score_texts(
 
     is_common = F.col("count") >= settings.broadcast_share * train_tokens
     common, rare = weights.where(is_common), weights.where(~is_common)
-    started = materialize(_add_up_common(texts, common, rare, settings.max_depth + 1))
-    scored = started.join(_add_up_rare(started, rare), "row", "left")
-    known, base, term = (F.col(name) + null_default(f"rare_{name}", 0.0) for name in _WEIGHTS)
+    start = _common_sums(common, rare, settings.max_depth + 1)
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(_SCORING_PARTS))
+    with short_lived_shuffles(documents.sparkSession):
+        parts = (texts.where(part == number) for number in range(_SCORING_PARTS))
+        sums = [materialize_outcome(_add_up, each, start, rare) for each in parts]
+    scored, (known, base, term) = reduce(DataFrame.union, sums), map(F.col, _WEIGHTS)
     all_unknown = F.col("n_tokens") * math.log10(_ADDED_COUNT / root_total)
     return scored.select(
         "doc_id",
@@ -165,47 +174,63 @@ def _grow(training: DataFrame, shorter: DataFrame, depth: int, settings: TreeSet
     return next_level(grams.toDF("key", "context", "word", "count"), shorter, settings.discount)
 
 
-def _add_up_common(texts: DataFrame, common: DataFrame, rare: DataFrame, longest: int) -> DataFrame:
-    """Give each text a ``row`` number, its ``common`` weights, and keys that may be ``rare``."""
+def _common_sums(common: DataFrame, rare: DataFrame, longest: int) -> Column:
+    """A text's ``n_tokens``, its sums of ``common`` weights, and its keys that may be ``rare``."""
     table = common.select("key", *_WEIGHTS).toArrow()
     columns = [table[name].to_numpy().astype(np.float64) for name in _WEIGHTS]
-    head = texts.sparkSession.sparkContext.broadcast((pd.Index(table["key"].to_numpy()), columns))
+    head = common.sparkSession.sparkContext.broadcast((pd.Index(table["key"].to_numpy()), columns))
     sieve = build_sieve(rare.select("key"))
 
     def add_up(batch: pa.Array) -> pa.Array:
         index, weights = head.value
         symbols, places = _symbols(batch)
-        # The boundary counts once per text, and no n-gram reaches back into the text before.
-        whole = places[:, None] >= np.maximum(np.arange(longest), 1)
-        keys = np.column_stack(list(_gram_keys(symbols, longest)))[whole].view(np.int64)
-        text_of = np.cumsum(places == 0) - 1
-        owners = np.repeat(text_of, whole.sum(axis=1))
-        numbers = index.get_indexer(keys)
-        found, others = np.flatnonzero(numbers >= 0), np.flatnonzero(numbers < 0)
-        others = others[sieve.passes(keys[others])]
-        sums = (np.bincount(owners[found], each[numbers[found]], len(batch)) for each in weights)
+        text_of, sums = np.cumsum(places == 0) - 1, np.zeros((len(weights), len(batch)))
+        ends, rare_keys, owners = np.flatnonzero(places), [], []
+        for before, keys in enumerate(_gram_keys(symbols, longest)):
+            # No n-gram reaches back into the text before.
+            ends = ends[places[ends] >= before]
+            keys = keys[ends].view(np.int64)
+            numbers = index.get_indexer(keys)
+            is_known = numbers >= 0
+            found, found_in = numbers[is_known], text_of[ends[is_known]]
+            # Only words have other weights than the last.
+            for row in [-1] if before else range(len(weights)):
+                sums[row] += np.bincount(found_in, weights[row][found], len(batch))
+            others = np.flatnonzero(~is_known)
+            others = others[sieve.passes(keys[others])]
+            rare_keys.append(keys[others])
+            owners.append(text_of[ends[others]])
+            # The tree holds every suffix of its n-grams, so an unknown one is not extended.
+            is_known[others] = True
+            ends = ends[is_known]
+        rare_keys, owners = np.concatenate(rare_keys), np.concatenate(owners)
+        by_text = rare_keys[np.argsort(owners, kind="stable")]
         return structs(
             n_tokens=np.bincount(text_of, minlength=len(batch)) - 1,
-            **{name: each.astype(np.float64) for name, each in zip(_WEIGHTS, sums)},
-            rare=lists(keys[others], np.bincount(owners[others], minlength=len(batch))),
+            **dict(zip(_WEIGHTS, sums)),
+            rare=lists(by_text, np.bincount(owners, minlength=len(batch))),
         )
 
     result_type = "n_tokens long, known double, base double, term double, rare array<long>"
-    added = texts.withColumn("added", piecewise(add_up, F.col("text"), result_type))
+    return piecewise(add_up, F.col("text"), result_type)
+
+
+def _add_up(texts: DataFrame, common_sums: Column, rare: DataFrame) -> DataFrame:
+    """The sums of all weights of each text: its ``common_sums``, and those joined from ``rare``."""
     row = F.monotonically_increasing_id().alias("row")
-    return added.select(row, "doc_id", "held_out", "added.*")
-
-
-def _add_up_rare(started: DataFrame, rare: DataFrame) -> DataFrame:
-    keys = started.select("row", F.explode("rare").alias("key"))
-    sums, parts = [_wide_sum(name).alias(name) for name in _WEIGHTS], []
-    with short_lived_shuffles(started.sparkSession):
-        for part in range(_JOIN_PARTS):
-            in_part = F.pmod("key", F.lit(_JOIN_PARTS)) == part
-            found = lookup(keys.where(in_part), rare.where(in_part), "key")
-            parts.append(materialize(found.groupBy("row").agg(*sums)))
-    totals = (F.sum(name).alias(f"rare_{name}") for name in _WEIGHTS)
-    return reduce(DataFrame.unionByName, parts).groupBy("row").agg(*totals)
+    added = texts.withColumn("added", common_sums)
+    started = materialize(added.select(row, "doc_id", "held_out", "added.*"))
+    keys, some_keys = (
+        rows.select("row", F.explode("rare").alias("key"))
+        for rows in (started, started.sample(_SKEW_SAMPLE, seed=0))
+    )
+    fits_tasks = estimated_bytes(rare) <= _HASHED_BYTES_PER_TASK * shuffle_width(rare)
+    if fits_tasks and not fits_broadcast(rare):
+        rare = rare.hint("shuffle_hash")
+    found = lookup(keys, rare, "key", skewed_like=some_keys).groupBy("row")
+    more = found.agg(*(_wide_sum(name).alias(f"rare_{name}") for name in _WEIGHTS))
+    sums = ((F.col(name) + null_default(f"rare_{name}", 0.0)).alias(name) for name in _WEIGHTS)
+    return started.join(more, "row", "left").select("doc_id", "held_out", "n_tokens", *sums)
 
 
 def _wide_sum(name: str) -> Column:
