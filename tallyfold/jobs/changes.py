@@ -12,7 +12,7 @@ from tallyfold.jobs.progress import SeenIds, source_change
 from tallyfold.operators.copies import drop_copies
 from tallyfold.sources.bucketed import BucketedTable
 from tallyfold.sources.schemas import ACTIVE, SETTLED
-from tallyfold.sources.scratch import materialize
+from tallyfold.sources.scratch import materialize, temporary
 
 
 class MutableLedger:
@@ -42,9 +42,9 @@ class MutableLedger:
         unseen = self._seen.claim(export if change.new_rows is None else change.new_rows, batch)
         if unseen is None:
             return self.transactions.annotate(source=change.mark)
-        added = drop_copies(unseen)
-        self.transactions.append(added, step=step, source=change.mark, batches=batch + 1)
-        self.active.append(_active(added), step=step)
+        with temporary(drop_copies(unseen)) as added:
+            self.transactions.append(added, step=step, source=change.mark, batches=batch + 1)
+            self.active.append(_active(added), step=step)
 
     def apply(self, changes: DataFrame) -> None:
         """Delete each ``id`` that is marked ``deleted``, and give the others their ``new_status``.

@@ -45,9 +45,15 @@ class StoredTable:
         self.schema = schema
         self._partition_by = partition_by
         self._files = Folder(spark, folder)
-        self._own: set[str] = set()
+        # What this object has made, as of its latest write.
+        self._own: dict[str, set[str]] = {}
         self._resume()
 
+    @property
+    def note(self) -> dict[str, Any]:
+        """What the writes so far have noted."""
+        return self._latest_write()[1]
+
     def exists(self) -> bool:
         """Whether any write has been finished."""
         return self._files.has(_NOTE)
@@ -77,6 +83,9 @@ class StoredTable:
         if self.note | note != self.note:
             self._write(None, [], self.note | note)
 
+    def _latest_write(self) -> tuple[str | None, dict[str, Any]]:
+        return self._files.read_json(_NOTE) if self.exists() else (None, {})
+
     def _load(self, schema: StructType | None) -> DataFrame:
         if schema is None:
             if not self.exists():
@@ -94,26 +103,25 @@ class StoredTable:
         return [name for name in self._files.names() if not name.startswith(("_", "."))]
 
     def _write(self, rows: DataFrame | None, outgoing: list[str], note: dict[str, Any]) -> None:
-        write = uuid.uuid4().hex
+        write, own = uuid.uuid4().hex, self._own.get(self._latest_write()[0], set())
         staged = f"{_INCOMING}/{write}"
         if rows is not None:
             self._save(rows, f"{self._files.address()}/{staged}/new", note)
             outgoing = [*outgoing, "_SUCCESS"]
         outgoing = sorted({*outgoing, _NOTE} & set(self._files.names()))
-        self._files.write_json(f"{staged}/new/{_NOTE}", note)
+        self._files.write_json(f"{staged}/new/{_NOTE}", [write, note])
         # From here on, the write counts.
         self._files.write_json(f"{staged}/{_OUTGOING}", outgoing)
         made = self._exchange(staged, outgoing)
 
-        if self._own.issuperset(outgoing):
+        if own.issuperset(outgoing):
             self._files.remove(f"{staged}/{_OUTGOING}")
             self._files.remove(staged)
         else:
             self._files.move(staged, f"{_REPLACED}/{write}")
-            for name in self._own.intersection(outgoing):
+            for name in own.intersection(outgoing):
                 self._files.remove(f"{_REPLACED}/{write}/old/{name}")
-        self._own = self._own.difference(outgoing).union(made)
-        self.note = note
+        self._own = {write: own.difference(outgoing).union(made)}
 
     def _resume(self) -> None:
         """Complete the write that a stopped job had finished, and set aside any other."""
@@ -122,7 +130,6 @@ class StoredTable:
             if self._files.has(f"{staged}/{_OUTGOING}"):
                 self._exchange(staged, self._files.read_json(f"{staged}/{_OUTGOING}"))
             self._files.move(staged, f"{_REPLACED}/{write}")
-        self.note: dict[str, Any] = self._files.read_json(_NOTE) if self.exists() else {}
 
     def _exchange(self, staged: str, outgoing: list[str]) -> list[str]:
         """Move the ``outgoing`` names out and the staged files in. This can be repeated."""

@@ -50,6 +50,15 @@ def test_what_an_earlier_run_wrote_is_hidden_but_kept(spark, tmp_path):
     assert (tmp_path / "_notes.txt").exists()
 
 
+def test_a_table_sees_and_keeps_what_another_has_written_since(spark, tmp_path):
+    first, second = (StoredTable(spark, str(tmp_path), partition_by=["key"]) for _ in range(2))
+    for value, stored in enumerate([first, second, first]):
+        assert stored.note.get("value", -1) == value - 1
+        stored.replace(frame(spark, PAIR, [("a", value)]), value=value)
+    kept = [f"{folder}/old/key=a" for folder in replaced_folders(spark, first.folder)]
+    assert bag(spark.read.parquet(*kept)) == bag([(0,), (1,)])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path))
     stored.replace(spark.range(2))
