@@ -34,11 +34,21 @@ def jaccard_join(documents: DataFrame, words: int = 5, similarity: float = 0.8)
 
     A null, empty or blank text is linked with nothing. Neither is a row with a null id, whose
     component is null. Repeated rows are linked like any copies, and an id reused for another text
-    can tie the groups of both texts together. Other columns are ignored.
+    can tie the groups of both texts together. Other columns are ignored. A text takes time and
+    memory in proportion to its words, and an empty table gives an empty one.
     """
     return _join_by_key(documents, words, similarity, find_links).drop("key")
 
 
+def jaccard_groups(documents: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """The result of ``jaccard_join`` without ``n_links``.
+
+    Counting links means comparing every pair in a crowd of near copies. Without that, the work on
+    a crowd grows only with its members.
+    """
+    return _join_by_key(documents, words, similarity, find_spanning_links).drop("key", "n_links")
+
+
 def drop_near_duplicates(
     documents: DataFrame, words: int = 5, similarity: float = 0.8
 ) -> DataFrame:
@@ -57,7 +67,7 @@ def drop_near_duplicates(
 
 def jaccard_join_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups the documents that have nine tenths of their three-word shingles in common."""
-    return jaccard_join(read_table(spark, sf_dir, "documents"), words=3, similarity=0.9)
+    return jaccard_groups(read_table(spark, sf_dir, "documents"), words=3, similarity=0.9)
 
 
 def _join_by_key(documents: DataFrame, words: int, similarity: float, search: _Search) -> DataFrame:

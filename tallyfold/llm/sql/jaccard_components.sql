@@ -27,7 +27,6 @@ WITH RECURSIVE document_words AS (
     UNION
     SELECT doc_id, b FROM reached JOIN links ON a = other
 )
-SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id,
-    (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id
 FROM (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id)
 LEFT JOIN sizes USING (doc_id)
