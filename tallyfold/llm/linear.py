@@ -84,9 +84,15 @@ def count_features(texts: int, families: Iterable[tuple[np.ndarray, np.ndarray]]
     return SparseRows(lengths, (distinct % FEATURES).astype(np.int32), counts.astype(np.float32))
 
 
-def draw(labelled: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` distinct pairs of ``doc_id`` and ``label``, the same on every run."""
-    drawn = labelled.dropna().distinct().withColumn("lot", F.xxhash64("doc_id", "label"))
+def draw(labelled: DataFrame, max_rows: int, documents: DataFrame | None = None) -> DataFrame:
+    """At most ``max_rows`` distinct pairs of ``doc_id`` and ``label``, the same on every run.
+
+    Given ``documents``, only their ids are drawn, so that stray labels use up no place.
+    """
+    usable = labelled.dropna().distinct()
+    if documents is not None:
+        usable = usable.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
+    drawn = usable.withColumn("lot", F.xxhash64("doc_id", "label"))
     return drawn.orderBy("lot", "doc_id", "label").limit(max_rows)
 
 

@@ -84,8 +84,10 @@ def train_quality_classifier(
     It fits a repeatable sample of at most ``max_rows`` labelled rows, ``shard_rows`` to a task.
     Labels that are null or have no document are skipped, and repeated ones count once. Null texts
     count as empty, and other columns are ignored. With nothing to learn from, every score is 0.5.
+    A text takes time and memory in proportion to its words.
     """
-    sample = draw(labels.select("doc_id", F.col("quality").cast("int").alias("label")), max_rows)
+    labelled = labels.select("doc_id", F.col("quality").cast("int").alias("label"))
+    sample = draw(labelled, max_rows, documents)
     return fit_in_shards(documents, sample, _featurize, optimizer.fit, shard_rows)
 
 

@@ -104,11 +104,12 @@ def train_toxicity_classifier(
     ``prior`` is the toxic share of ``documents``. The fit uses repeatable samples of at most
     ``max_confirmed`` examples and ``max_unlabelled`` of all documents, ``shard_rows`` to a task.
     Ids that are null or have no document are skipped, and repeated ones count once. Null texts
-    count as empty, and other columns are ignored. Without examples, every score is the prior.
+    count as empty, and other columns are ignored. Without examples, every score is the prior. A
+    text takes time and memory in proportion to its words.
     """
     if not 0 < prior < 1:
         raise ValueError("the prior must lie strictly between 0 and 1")
-    examples = draw(confirmed.select("doc_id", F.lit(1).alias("label")), max_confirmed)
+    examples = draw(confirmed.select("doc_id", F.lit(1).alias("label")), max_confirmed, documents)
     unlabelled = draw(documents.select("doc_id", F.lit(0).alias("label")), max_unlabelled)
     fit = partial(optimizer.fit, prior)
     return fit_in_shards(documents, examples.union(unlabelled), _featurize, fit, shard_rows)
