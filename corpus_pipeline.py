@@ -2,7 +2,7 @@
 
 A stage takes the session, the documents that the stage before it kept, and the corpus folder,
 where it finds the labels and the benchmark. All stages but the last return the columns they are
-given. The operator that each one calls says what becomes of nulls, empty texts and repeated rows.
+given, whatever their names. Each reads whole texts, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -22,23 +22,32 @@ from tallyfold.sources.scratch import materialize_outcome
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the labelled part of the corpus, rejects."""
+    """Drop what a classifier, trained on the labelled part of the corpus, rejects.
+
+    A null text is judged as an empty one, and repeated rows go or stay together.
+    """
     corpus, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return drop_low_quality(docs, train_quality_classifier(corpus, labels))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share four fifths of their shingles."""
+    """Keep the first of each group of documents that share four fifths of their shingles.
+
+    One of a repeated row stays. Rows without words or without an id are in no group, and all stay.
+    """
     return drop_near_duplicates(docs, words=5, similarity=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item.
+
+    Null and empty texts stay, and repeated rows go or stay together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its credentials masked."""
+    """Keep every row, repeated or not, with its credentials masked. A null text stays null."""
     return redact_secrets(docs)
 
 
