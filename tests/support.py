@@ -5,8 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -57,10 +56,8 @@ def expected(data_dir: str, name: str) -> pa.Table:
 
 
 def plan(rows: DataFrame) -> str:
-    """The physical plan, as text."""
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    """The physical plan, as text. Capturing ``explain`` would mix up the plans of threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "simple")
 
 
 def data_files(folder) -> list[Path]:
