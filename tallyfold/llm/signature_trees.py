@@ -2,7 +2,8 @@
 
 A node holds the OR of the token bitmaps of the sets under it and the range of their sizes. These
 bound the overlap of any set under one node with any under another, and a pair of nodes that cannot
-reach the threshold is dropped with everything below it.
+reach the threshold is dropped with everything below it. A token gets a bit only if it can be part
+of a link that is still unknown, so the many tokens that are a set's own do not fill the bitmaps.
 
 A tree can hold any share of the corpus. It is cut into subtrees of bounded size; the levels above
 them are tables, traversed by joins, and each pair of subtrees that survives is one small piece of
@@ -16,11 +17,10 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.basics import whole_quotient
-from tallyfold.llm.batches import structs
 from tallyfold.llm.shingles import Shingler
 from tallyfold.llm.subtrees import can_link, link_members
 from tallyfold.operators.components import connected_components
@@ -60,9 +60,8 @@ def find_links(leaves: DataFrame, shingler: Shingler, threshold: Fraction) -> Da
     work = _subtrees(leaves.where(~F.col("is_tall"))).select("members", F.size("members"))
     tall = leaves.where("is_tall")
     if (last_node := tall.agg(F.max("node")).first()[0]) is not None:
-        subtrees = _subtrees(tall)
-        pairs = _traverse(_levels(subtrees, shingler, last_node), threshold)
-        work = work.union(_side_by_side(pairs, subtrees))
+        pairs = _traverse(_levels(tall, shingler, last_node), threshold)
+        work = work.union(_side_by_side(pairs, _subtrees(tall)))
     return _link(work, shingler, threshold)
 
 
@@ -128,23 +127,22 @@ def _link(work: DataFrame, shingler: Shingler, threshold: Fraction) -> DataFrame
     return work.mapInArrow(link, f"digest binary, doc_id {id_type}, root {id_type}, links long")
 
 
-def _levels(subtrees: DataFrame, shingler: Shingler, last_node: int) -> list[DataFrame]:
-    """The nodes from the roots of the subtrees up to the children of each tree's root."""
-    sign = F.arrow_udf(lambda texts: _sign(texts, shingler), "bitmap array<long>, collisions long")
-    signed = subtrees.withColumn("signature", sign("members.text")).select(
-        "tree",
-        "node",
-        "signature.*",
-        F.array_min("members.size").alias("smallest"),
-        F.array_max("members.size").alias("largest"),
-        _unanimous(F.col("members.group")).alias("group"),
+def _levels(tall: DataFrame, shingler: Shingler, last_node: int) -> list[DataFrame]:
+    """The nodes from the roots of the subtrees up to the children of each tree's root.
+
+    A node without any linking token is left out.
+    """
+    is_unanimous = F.every(F.isnotnull("group")) & (F.min("group") == F.max("group"))
+    group = F.when(is_unanimous, F.min("group")).alias("group")
+    sizes = tall.groupBy("tree", "node").agg(
+        F.min("size").alias("smallest"), F.max("size").alias("largest"), group
     )
     either = F.aggregate(
         F.collect_list("bitmap"),
         F.array_repeat(F.lit(0).cast("long"), _BITMAP_BITS // 64),
         lambda left, right: F.zip_with(left, right, lambda x, y: x.bitwiseOR(y)),
     )
-    levels = [materialize(signed)]
+    levels = [materialize(_sign(_linking_tokens(tall, shingler)).join(sizes, ["tree", "node"]))]
     while last_node := last_node // _FANOUT:
         parent = whole_quotient(F.col("node"), F.lit(_FANOUT)).alias("node")
         siblings = levels[-1].groupBy("tree", parent)
@@ -153,27 +151,59 @@ def _levels(subtrees: DataFrame, shingler: Shingler, last_node: int) -> list[Dat
             F.max("collisions").alias("collisions"),
             F.min("smallest").alias("smallest"),
             F.max("largest").alias("largest"),
-            _unanimous(F.collect_list(F.struct("group"))["group"]).alias("group"),
+            group,
         )
         levels.append(materialize(parents))
     return levels
 
 
-def _unanimous(values: Column) -> Column:
-    """The value that all elements of an array have, or null."""
-    return F.when(F.size(F.array_distinct(values)) == 1, values[0])
+def _linking_tokens(tall: DataFrame, shingler: Shingler) -> DataFrame:
+    """``tree``, ``node`` and each ``token`` there that has several owners in the tree.
+
+    An owner is a known group, or a set outside any. Each subtree reports a token once, with the
+    lowest and the highest hash of its owners.
+    """
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tree, node, texts, owners in zip(*batch.columns):
+                sets = shingler.sets(texts.values)
+                tokens = np.concatenate(sets).view(np.int64)
+                owner = np.repeat(owners.values.to_numpy(), [len(each) for each in sets])
+                pairs = pa.table({"token": tokens, "owner": owner})
+                by_token = pairs.group_by("token", use_threads=False)
+                held = by_token.aggregate([("owner", "min"), ("owner", "max")])
+                for name, value in (("tree", tree), ("node", node)):
+                    held = held.append_column(name, pa.repeat(value, len(held)))
+                yield from held.to_batches()
+
+    owners = F.transform(
+        "members", lambda m: F.xxhash64(m["group"], F.when(m["group"].isNull(), m["digest"]))
+    )
+    subtrees = _subtrees(tall).select("tree", "node", "members.text", owners.alias("owners"))
+    place = subtrees.select("tree", "node").schema.toNullable().toDDL()
+    columns = f"token long, owner_min long, owner_max long, {place}"
+    held = materialize(subtrees.mapInArrow(hold, columns))
+    is_shared = (F.min("owner_min") != F.max("owner_max")).alias("is_shared")
+    shared = held.groupBy("tree", "token").agg(is_shared).where("is_shared")
+    return lookup(held.select("tree", "node", "token"), shared, ["tree", "token"], "left_semi")
+
+
+def _sign(tokens: DataFrame) -> DataFrame:
+    """Each node's hashed ``bitmap``, and as ``collisions`` how many of its tokens that loses."""
 
+    def pack(nodes: pa.Array) -> pa.Array:
+        flags = (np.bincount(bits.values.to_numpy(), minlength=_BITMAP_BITS) for bits in nodes)
+        return pa.array([np.packbits(each).view(np.int64) for each in flags], pa.list_(pa.int64()))
 
-def _sign(subtrees: pa.Array, shingler: Shingler) -> pa.Array:
-    """The hashed bitmap of each list of texts, and the most tokens that one set loses in it."""
-    bitmaps, collisions = [], []
-    for subtree in subtrees:
-        sets = [tokens % _BITMAP_BITS for tokens in shingler.sets(subtree.values)]
-        is_set = np.zeros(_BITMAP_BITS, bool)
-        is_set[np.concatenate(sets)] = True
-        bitmaps.append(np.packbits(is_set).view(np.int64))
-        collisions.append(max(np.count_nonzero(np.diff(np.sort(bits)) == 0) for bits in sets))
-    return structs(bitmap=pa.array(bitmaps), collisions=pa.array(collisions, pa.int64()))
+    bits = F.collect_set(F.pmod("token", F.lit(_BITMAP_BITS)).cast("int")).alias("bits")
+    nodes = tokens.groupBy("tree", "node").agg(bits, F.count("*").alias("tokens"))
+    return nodes.select(
+        "tree",
+        "node",
+        F.arrow_udf(pack, "array<long>")("bits").alias("bitmap"),
+        (F.col("tokens") - F.size("bits")).alias("collisions"),
+    )
 
 
 def _traverse(levels: list[DataFrame], threshold: Fraction) -> DataFrame:

@@ -8,7 +8,12 @@ import numpy as np
 import pytest
 
 from tallyfold.llm import signature_trees, subtrees
-from tallyfold.llm.jaccard_join import drop_near_duplicates, jaccard_join, jaccard_join_query
+from tallyfold.llm.jaccard_join import (
+    drop_near_duplicates,
+    jaccard_groups,
+    jaccard_join,
+    jaccard_join_query,
+)
 from tests.llm.corpora import ODD_ROWS, documents, prose, stated, words_of
 from tests.support import bag, listed
 
@@ -79,14 +84,20 @@ def test_skipping_connected_nodes_keeps_the_groups_of_all_pairs(spark, monkeypat
     assert bag(kept) == bag(documents(spark, firsts))
 
 
-def test_work_on_a_crowd_of_near_copies_grows_with_its_members(spark, monkeypatch):
-    compared, pair_up = [], signature_trees._side_by_side
+@pytest.fixture
+def compared(monkeypatch):
+    """For each pass over the tall trees, how many pairs it opens and of how many subtrees."""
+    counts, pair_up = [], signature_trees._side_by_side
 
     def counting(pairs, subtrees):
-        compared.append((pairs.count(), subtrees.count()))
+        counts.append((pairs.count(), subtrees.count()))
         return pair_up(pairs, subtrees)
 
     monkeypatch.setattr(signature_trees, "_side_by_side", counting)
+    return counts
+
+
+def test_work_on_a_crowd_of_near_copies_grows_with_its_members(spark, monkeypatch, compared):
     monkeypatch.setattr(signature_trees, "SUBTREE_SETS", 10)
     original = prose(random.Random(2), 100)
     crowd = [(number, f"{original} visitor{number}") for number in range(2000)]
@@ -95,6 +106,17 @@ def test_work_on_a_crowd_of_near_copies_grows_with_its_members(spark, monkeypatc
     assert compared == [(2 * 200, 200), (0, 200)]
 
 
+def test_pages_that_share_only_a_template_are_pruned_above_the_subtrees(spark, compared):
+    template, pages = prose(random.Random(3), 94), 10 * signature_trees.SUBTREE_SETS
+    # Two pages share 92 of 108 shingles: enough to meet in one tree, but too few for a link.
+    rows = [(n, template + "".join(f" own{n}x{word}" for word in range(8))) for n in range(pages)]
+    rows[-1] = (pages - 1, f"{rows[0][1]} again")
+    linked = jaccard_groups(documents(spark, rows), 3, 0.9).where("doc_id != component_id")
+    assert listed(linked) == [(pages - 1, 101, 0)]
+    # Of 55 pairs, only those among the first subtree and the last are left.
+    assert compared == [(2 * 10, 10), (3, 10)]
+
+
 def test_the_traversal_prunes_unlike_families_near_the_root(monkeypatch):
     sets = [np.arange(50) + 1000 * (number // 4) for number in range(1024)]
     sizes, compared, count = np.full(len(sets), 50), [], subtrees._common_bits
