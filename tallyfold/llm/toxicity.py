@@ -43,6 +43,9 @@ class NonNegativeRisk:
     text hides an insult. A toxic text costs the negative logarithm of its score. A clean one costs
     twice that rise, which is bounded, so the toxic texts among the unlabelled have little pull.
 
+    An example is scored on only the share ``evidence`` of its words' weights. Otherwise the several
+    insults of each example would divide the work, and a text with fewer of them would pass.
+
     A word gets a weight if it occurs in ``min_support`` examples, and if the estimated toxic share
     of the texts with it lies ``min_lift`` of the way from the prior to 1. The penalties ``l1`` and
     ``l2`` and the ``damping`` of the first steps are measured in the loss of one example.
@@ -55,6 +58,7 @@ class NonNegativeRisk:
     l2: float = 0.1
     min_support: int = 2
     min_lift: float = 0.3
+    evidence: float = 0.35
 
     def fit(self, prior: float, rows: SparseRows, labels: np.ndarray) -> np.ndarray:
         """The weights for rows labelled 1 if confirmed and 0 if unlabelled."""
@@ -78,8 +82,9 @@ class NonNegativeRisk:
 
         fitted, squares = np.zeros(len(used)), np.full(len(used), (self.damping * unit) ** 2)
         for _ in range(self.steps):
-            scores = sigmoid(weights[BIAS] + np.bincount(owners, fitted[columns], len(labels)))
-            slopes = toxic_share * (scores - 1)
+            rises = np.bincount(owners, fitted[columns], len(labels))
+            scores, on_less = (sigmoid(weights[BIAS] + rises * part) for part in (1, self.evidence))
+            slopes = toxic_share * (on_less - 1) * self.evidence
             clean_risk = 2 * clean_share @ (scores - prior)
             if clean_risk > 0:
                 slopes += 2 * clean_share * scores * (1 - scores)
