@@ -1,12 +1,14 @@
-"""The whole pipeline on a corpus with planted cases. The junk and the token are made up."""
+"""The pipeline and each stage on planted cases. The junk and the token are made up."""
 
 import random
 
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import ODD_ROWS, documents, prose
-from tests.support import frame, listed
+from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
+from tests.support import bag, frame, listed
+
+ITEM = prose(random.Random(8), 30)
 
 
 def write_corpus(spark, folder, rows, labels, items):
@@ -44,3 +46,56 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert listed(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], []))) == []
+
+
+@pytest.fixture(scope="module")
+def side_tables(spark, tmp_path_factory):
+    """A corpus whose labels reject symbol noise and blank texts, with ``ITEM`` in its benchmark."""
+    rng = random.Random(9)
+    good = [prose(rng, 60) for _ in range(60)]
+    junk = [*(prose(rng, 60).replace(" ", "$$$ ") for _ in range(30)), *[""] * 10]
+    labels = [(number, int(number < len(good))) for number in range(len(good + junk))]
+    folder, items = tmp_path_factory.mktemp("corpus"), [(1, ITEM), (2, None), (3, "")]
+    return write_corpus(spark, folder, list(enumerate(good + junk)), labels, items)
+
+
+def test_the_quality_stage_judges_each_row_by_its_text(spark, side_tables):
+    rng = random.Random(10)
+    good = [*[(1, prose(rng, 60))] * 2, (None, prose(rng, 60)), ODD_ROWS[5]]
+    junk = [*[(1, prose(rng, 60).replace(" ", "$$$ "))] * 2, (2, None), (3, ""), (None, " \n")]
+    kept = corpus_pipeline.filter_quality(spark, documents(spark, good + junk), side_tables)
+    assert bag(kept) == bag(documents(spark, good))
+
+
+def test_the_join_stage_keeps_the_first_of_each_group(spark, side_tables):
+    text = prose(random.Random(11), 100)
+    firsts = [(1, f"{text} and more"), (4, text[: len(text) // 2]), (None, text)]
+    rows = [(2, text), (3, text.upper()), *firsts, *ODD_ROWS]
+    kept = corpus_pipeline.deduplicate(spark, documents(spark, rows), side_tables)
+    assert bag(kept) == bag(documents(spark, [*firsts, *set(ODD_ROWS)]))
+
+
+def test_the_benchmark_stage_drops_ten_shared_words_but_not_nine(spark, side_tables):
+    nine, ten = (" ".join(ITEM.split()[5 : 5 + count]) for count in (9, 10))
+    clean = [(1, f"before {nine} after"), *ODD_ROWS]
+    leaks = [(1, ten), (1, ten), (None, ten.upper()), (2, f"{ODD_ROWS[5][1]}, {ten}!")]
+    kept = corpus_pipeline.decontaminate(spark, documents(spark, clean + leaks), side_tables)
+    assert bag(kept) == bag(documents(spark, clean))
+
+
+def test_the_secrets_stage_changes_only_credentials(spark, side_tables):
+    def rows(secret):
+        setting = f"password = {secret}"
+        return [(1, setting), (1, setting), (None, f"{ODD_ROWS[5][1]} {setting}"), *ODD_ROWS]
+
+    masked = corpus_pipeline.mask_secrets(spark, documents(spark, rows("madeup12345")), side_tables)
+    assert bag(masked) == bag(documents(spark, rows("[REDACTED]")))
+
+
+def test_the_mixing_stage_reads_every_text_and_then_half_of_the_words_again(spark, side_tables):
+    stream = corpus_pipeline.mix_sources(spark, documents(spark, ODD_ROWS), side_tables)
+    readings = listed(stream.select("epoch", "doc_id", "text", "taken"))
+    sized = [(0, doc_id, text, len(words_of(text))) for doc_id, text in ODD_ROWS if words_of(text)]
+    assert bag(row for row in readings if row[0] == 0) == bag(sized)
+    words, taken = (sum(row[-1] for row in rows) for rows in (sized, readings))
+    assert taken == pytest.approx(1.5 * words, abs=0.5)

@@ -95,4 +95,6 @@ def test_odd_rows_and_an_empty_table(spark):
     assert bag(text for text, _ in prints) == bag(text for _, text in ODD_ROWS)
     assert len(set(prints)) == len(dict(prints))
     assert all(bool(value) == bool(text and text.strip()) for text, value in prints)
-    assert listed(fingerprint_documents(documents(spark, []))) == []
+    none = fingerprint_documents(documents(spark, []))
+    pairs = frame(spark, "left_id long, right_id long", [(1, 2), (None, 2)])
+    assert listed(none) == listed(align(pairs, none)) == listed(align(pairs.limit(0), none)) == []
