@@ -24,8 +24,8 @@ class MutableLedger:
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
         self.transactions, self.active = (
-            BucketedTable(spark, f"{folder}/{name}", schema, "account_id", then_by=["id"])
-            for name in ("transactions", "active")
+            BucketedTable(spark, f"{folder}/{name}", schema, "account_id", ["id"], also_found_by)
+            for name, also_found_by in (("transactions", ["id"]), ("active", []))
         )
         self._seen = SeenIds(self.transactions)
 
@@ -50,14 +50,15 @@ class MutableLedger:
         """Delete each ``id`` that is marked ``deleted``, and give the others their ``new_status``.
 
         Unknown ids are ignored, a deletion outweighs an update, and two different statuses for one
-        id are an error. Three columns are scanned to find the rows that really change, and in each
-        table only the partitions that hold such rows are rewritten.
+        id are an error. Three columns are scanned to find the rows that really change, for a small
+        batch only in the row groups of its ids. In each table, only the partitions that hold such
+        rows are rewritten.
         """
-        step = self._next_step()
+        step, batch = self._next_step(), materialize(_one_change_per_id(changes))
         changed = materialize(
-            self.transactions.read()
+            self.transactions.read_narrowed(batch, "id")
             .select("id", "account_id", "status")
-            .join(materialize(_one_change_per_id(changes)), "id")
+            .join(batch, "id")
             .where(F.col("deleted") | ~F.col("status").eqNullSafe(F.col("new_status")))
         )
         if changed.isEmpty():

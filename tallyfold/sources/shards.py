@@ -35,6 +35,7 @@ class ShardedTable(StoredTable):
     """A table in hash shards of ``key``.
 
     If a key can have many rows, ``then_by`` orders them, and lets a hot key fill several files.
+    The columns ``also_found_by`` get Bloom filters too, for ``read_narrowed``.
     """
 
     def __init__(
@@ -44,10 +45,12 @@ class ShardedTable(StoredTable):
         schema: StructType,
         key: str,
         then_by: Sequence[ColumnOrName] = (),
+        also_found_by: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, folder, schema, partition_by=[SHARD])
         self.key = key
         self._then_by = then_by
+        self._also_found_by = also_found_by
 
     def read(self) -> DataFrame:
         return self._scan().drop(SHARD)
@@ -66,13 +69,18 @@ class ShardedTable(StoredTable):
         """
         located = keys.select(self.key).where(F.isnotnull(self.key)).distinct()
         wanted = materialize(located.withColumn(SHARD, self._shard(self._layout())))
-        stored, named = self._scan(), wanted.select(self.key).limit(MAX_NAMED_KEYS + 1).collect()
-        if len(named) <= MAX_NAMED_KEYS:
-            stored = stored.where(is_among(self.key, [key for (key,) in named]))
+        stored = _narrowed(self._scan(), wanted, self.key)
         # Spark prunes only by a side that has a filter, even one that all its rows pass.
         matched = stored.join(wanted.where(F.col(SHARD) > ""), [SHARD, self.key], "left_semi")
         return matched.select(*self.schema.names)
 
+    def read_narrowed(self, wanted: DataFrame, column: str) -> DataFrame:
+        """At least the rows whose ``column`` occurs in ``wanted``, for a join to finish.
+
+        They can lie in any shard, but row groups without them are skipped. Null matches nothing.
+        """
+        return _narrowed(self.read(), wanted.where(F.isnotnull(column)), column)
+
     def read_shards(self, keys: DataFrame) -> DataFrame:
         """All rows of the shards that the ``keys``, null included, belong in."""
         return self._read_named(self._shards_of(keys))
@@ -156,13 +164,14 @@ class ShardedTable(StoredTable):
             arranged = cluster(sharded, *self._order(), files=files_for(count))
         else:
             arranged = sharded.repartitionById(layout["shards"], self._shard_number(layout))
-        skipping = {
-            "parquet.block.row.count.limit": ROWS_PER_GROUP,
-            f"parquet.bloom.filter.enabled#{self.key}": True,
-            f"parquet.bloom.filter.expected.ndv#{self.key}": min(count + 1, ROWS_PER_GROUP),
-            # A row group is tested for all the named keys at once.
-            f"parquet.bloom.filter.fpp#{self.key}": 0.1 / MAX_NAMED_KEYS,
-        }
+        skipping = {"parquet.block.row.count.limit": ROWS_PER_GROUP}
+        for column in (self.key, *self._also_found_by):
+            skipping |= {
+                f"parquet.bloom.filter.enabled#{column}": True,
+                f"parquet.bloom.filter.expected.ndv#{column}": min(count + 1, ROWS_PER_GROUP),
+                # A row group is tested for all the named keys at once.
+                f"parquet.bloom.filter.fpp#{column}": 0.1 / MAX_NAMED_KEYS,
+            }
         writer = arranged.sortWithinPartitions(*self._order()).write.partitionBy(SHARD)
         self._emit(writer.options(**skipping), location, layout)
 
@@ -198,3 +207,9 @@ class OrderedTable(ShardedTable):
 
     def _order(self) -> list[ColumnOrName]:
         return [SHARD, ascending(self.key), *self._then_by]
+
+
+def _narrowed(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``stored`` with the ``wanted`` values of ``column`` named to its scan, if they are few."""
+    named = [value for (value,) in wanted.select(column).limit(MAX_NAMED_KEYS + 1).collect()]
+    return stored.where(is_among(column, named)) if len(named) <= MAX_NAMED_KEYS else stored

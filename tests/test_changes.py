@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyfold.jobs.changes import MutableLedger, apply_transaction_changes
+from tallyfold.sources import shards
 from tallyfold.sources.ledger import Ledger
 from tallyfold.sources.schemas import SCHEMAS
 from tests.ledgers import deliver, records
-from tests.support import bag, data_files, frame, stopping_after
+from tests.support import bag, data_files, frame, rows_scanned, stopping_after
 
 COLUMNS = "id account_id status"
 
@@ -75,6 +76,18 @@ def test_a_batch_rewrites_only_the_partitions_that_it_changes(spark, reopen, tmp
     assert set(data_files(tmp_path / "stored")) == after
 
 
+@pytest.mark.parametrize(("named", "most_rows"), [(shards.MAX_NAMED_KEYS, 500), (1, 5_000)])
+def test_a_small_batch_is_located_without_a_scan(spark, reopen, monkeypatch, named, most_rows):
+    monkeypatch.setattr(shards, "ROWS_PER_GROUP", 100)
+    monkeypatch.setattr(shards, "MAX_NAMED_KEYS", named)
+    rows = [(f"t{n}", f"a{n % 400}", "settled") for n in range(4000)]
+    ledger = reopen(*rows)
+    idle = changes(spark, ("t2500", False, "settled"), ("t2500x", True, None), (None, True, None))
+    assert rows_scanned(spark, lambda: ledger.apply(idle)) < most_rows
+    ledger.apply(changes(spark, ("t0", True, None), ("t1", False, "active")))
+    assert_holds(ledger, [("t1", "a1", "active"), *rows[2:]])
+
+
 def test_any_batches_end_as_they_do_in_a_dictionary(spark, reopen, tmp_path):
     rng, statuses = random.Random(5), ["active", "active", "settled", None]
     rows = {f"t{n}": (rng.choice([None, *"abcdef"]), rng.choice(statuses)) for n in range(40)}
