@@ -76,6 +76,10 @@ class StoredTable:
         Naming them lets a partition end up empty. Rows that belong elsewhere are added there.
         """
         names = [f"{self._partition_by[0]}={value}" for value in values]
+        self.overwrite_files(rows, names, **note)
+
+    def overwrite_files(self, rows: DataFrame, names: list[str], **note: Any) -> None:
+        """Put ``rows`` in place of the files or folders that have these ``names`` in the table."""
         self._write(rows, names, self.note | note)
 
     def annotate(self, **note: Any) -> None:

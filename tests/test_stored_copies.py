@@ -1,5 +1,6 @@
 """Queries on the stored copies must read little, and a repair must make the copies true."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from tallyfold.jobs.cases import flagged_transaction_cases_query
 from tallyfold.jobs.layouts import ACCOUNT_FOLDER, ACTIVE_FOLDER, HISTORY_FOLDER
 from tallyfold.jobs.ledger_copies import HistoryLayout
 from tallyfold.jobs.overview import stored_account_overview_query
-from tallyfold.jobs.postings import json_postings_search_query, search_postings
+from tallyfold.jobs.postings import PostingsTable, json_postings_search_query, search_postings
 from tallyfold.jobs.reconciliation import REPORT_FOLDER, reconcile_stored_copies, stored_copies
 from tallyfold.operators import clustering
 from tallyfold.session import side_by_side
@@ -146,3 +147,23 @@ def test_drift_is_reported_and_then_repaired_even_after_a_stop(spark, tmp_path):
     before = bag(postings.read())
     postings.add(new)
     assert bag(postings.read()) == before
+
+
+def with_references(spark, folder, references):
+    """Transactions by number, each with a ``ref`` in its metadata."""
+    rows = ((f"t{n}", f"a{n}", "active", f'{{"ref": {ref}}}') for n, ref in references.items())
+    tables = {"account_transactions": records("id account_id status metadata", *rows)}
+    return Ledger(spark, write_ledger(folder, **tables)).transactions
+
+
+def test_a_repair_rewrites_only_the_files_with_stale_postings(spark, tmp_path):
+    before, folder = {n: n for n in range(400)}, tmp_path / "with space"
+    PostingsTable(spark, str(folder)).refresh(with_references(spark, tmp_path / "old", before))
+    built, now = set(data_files(folder)), before | {7: 9000, 400: 7}
+    postings, new = PostingsTable(spark, str(folder)), with_references(spark, tmp_path / "new", now)
+    postings.refresh(new)
+    assert (len(built), len(built - set(data_files(folder)))) == (8, 1)
+    postings.add(new)
+    plainly = pq.read_table(folder, columns=["id", "value"])
+    assert bag(plainly) == bag((f"t{n}", str(ref)) for n, ref in now.items())
+    assert bag(postings.candidates({"ref": 7})) == bag([("t400",)])
