@@ -27,13 +27,15 @@ _BALANCE = schema_of(
 class BalanceTable(ShardedTable):
     """Signed balances, one row per account.
 
-    A log of the ids that they count makes a copy count once, whenever it comes.
+    A log of the ids that they count makes a copy count once, whenever it comes. Opening the table
+    with another label for credits is refused.
     """
 
     def __init__(self, spark: SparkSession, folder: str, labels: Labels = Labels()) -> None:
         super().__init__(spark, folder, _BALANCE, "account_id")
         self._counted = SeenIds(self)
         self._labels = labels
+        self.hold_terms(credit=labels.credit)
 
     def apply(self, batch: DataFrame) -> None:
         """Count the rows of ``batch`` that are not counted yet, rewriting only their shards."""

@@ -43,12 +43,14 @@ def with_date_fields(schema: StructType) -> StructType:
 class LedgerCopy:
     """A table that holds exactly the ``columns`` of its source, repeated rows included.
 
-    Its note has a mark of the source's files only while it holds all of their rows.
+    Its note has a mark of the source's files only while it holds all of their rows. If it is
+    opened with other ``terms`` for deriving them, the next refresh compares and repairs it.
     """
 
-    def __init__(self, table: ShardedTable, columns: Sequence[str]) -> None:
+    def __init__(self, table: ShardedTable, columns: Sequence[str], **terms: Any) -> None:
         self.table = table
         self.columns = list(columns)
+        self._terms = terms
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -56,7 +58,7 @@ class LedgerCopy:
 
     def rebuild(self, source: DataFrame) -> None:
         """Replace the copy with one of ``source``."""
-        self._start(source, source_change(source, None).mark)
+        self._start(source, source_change(source, None, **self._terms).mark)
 
     def add(self, delivery: DataFrame) -> None:
         """Store each delivered row as often as the delivery has it, so a repeat adds nothing."""
@@ -73,7 +75,7 @@ class LedgerCopy:
         A current copy is left alone. If the periods cover all time, the copy becomes current: new
         files are appended, and after any other change it is compared with the source and repaired.
         """
-        change = source_change(source, self.table.note.get("source"))
+        change = source_change(source, self.table.note.get("source"), **self._terms)
         is_whole = covers_all_time(deliveries)
         if change.is_none:
             return
@@ -159,11 +161,16 @@ class AccountLayout(LedgerCopy):
     table: BucketedTable
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, key: str = "account_id"
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        key: str = "account_id",
+        **terms: Any,
     ) -> None:
         then_by = () if key == "id" else ("created_at", "id")
         table = BucketedTable(spark, folder, with_date_fields(schema), key, then_by)
-        super().__init__(table, schema.names)
+        super().__init__(table, schema.names, **terms)
 
     def read_account(self, account: str | None) -> DataFrame:
         """The stored rows of one account, from its bucket only."""
@@ -180,7 +187,7 @@ class StatusSubset(AccountLayout):
     def __init__(
         self, spark: SparkSession, folder: str, schema: StructType, status: str = ACTIVE
     ) -> None:
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, status=status)
         self._status = status
 
     def _rows_of(self, source: DataFrame) -> DataFrame:

@@ -65,12 +65,13 @@ class SourceChange:
     new_rows: DataFrame | None = None
 
 
-def source_change(source: DataFrame, taken: dict[str, Any] | None) -> SourceChange:
+def source_change(source: DataFrame, taken: dict[str, Any] | None, **terms: Any) -> SourceChange:
     """Compare the files of ``source`` with the mark ``taken``, without opening any.
 
     Nothing in a row proves that it is stored, since a later delivery can carry any ``recorded_at``.
     A file's name, size and time do. A mark is a checksum of those and the latest time, so it is
     small however many files there are: the files up to that time must still give the checksum.
+    The ``terms`` by which rows are chosen or derived are part of the mark, and must agree too.
     """
     if (index := _file_index(source)) is None:
         return SourceChange()
@@ -86,8 +87,8 @@ def source_change(source: DataFrame, taken: dict[str, Any] | None) -> SourceChan
     ).first()
     if size != index.sizeInBytes():
         return SourceChange()
-    mark = {"newest": newest, "checksum": checksum}
-    if not taken or checksum_then != taken["checksum"]:
+    mark = {"newest": newest, "checksum": checksum, **terms}
+    if taken != {"newest": since, "checksum": checksum_then, **terms}:
         return SourceChange(mark)
     is_new = F.col("_metadata.file_modification_time") > F.timestamp_millis(F.lit(since))
     return SourceChange(mark, is_none=mark == taken, new_rows=source.where(is_new))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from contextlib import closing
 from typing import Any
 
@@ -50,9 +51,10 @@ class Folder:
 
     def write_json(self, name: str, value: Any) -> None:
         """Make a small JSON file, which gets its name only once it is complete."""
-        with closing(self._file_system.create(self._path(f"{name}.part"), False)) as stream:
+        unfinished = f"{name}.{uuid.uuid4().hex}.part"
+        with closing(self._file_system.create(self._path(unfinished), False)) as stream:
             stream.write(json.dumps(value).encode())
-        self.move(f"{name}.part", name)
+        self.move(unfinished, name)
 
     def _path(self, name: str) -> JavaObject:
         return self._root.suffix(f"/{name}")

@@ -11,6 +11,7 @@ kept under ``_replaced``, which Parquet readers skip. A table has one job at a t
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Collection, Sequence
 from typing import Any
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 from tallyfold.sources.folders import Folder
 
 _NOTE = "_note.json"
+_TERMS = "_terms.json"
 _INCOMING = "_incoming"
 _REPLACED = "_replaced"
 _OUTGOING = "outgoing.json"
@@ -87,6 +89,17 @@ class StoredTable:
         if self.note | note != self.note:
             self._write(None, [], self.note | note)
 
+    def hold_terms(self, **terms: Any) -> None:
+        """Record the parameters that the rows depend on, or refuse any but the recorded ones.
+
+        A job that only takes in new input would otherwise mix results under two rules.
+        """
+        terms = json.loads(json.dumps(terms, default=str))
+        if not self._files.has(_TERMS):
+            self._files.write_json(_TERMS, terms)
+        elif (held := self._files.read_json(_TERMS)) != terms:
+            raise ValueError(f"{self.folder} was built with {held}; {terms} needs a new folder")
+
     def _latest_write(self) -> tuple[str | None, dict[str, Any]]:
         return self._files.read_json(_NOTE) if self.exists() else (None, {})
 

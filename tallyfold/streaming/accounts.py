@@ -41,10 +41,12 @@ def stream_account_activity_spells(
     """Keep each account's spells of use, which pauses of more than ``days`` separate.
 
     Spark's session windows would drop a late row, where it should merge two spells. So the spells
-    are keyed state, and those of each account in a batch replace its stored ones.
+    are keyed state, and those of each account in a batch replace its stored ones. Resuming with
+    other ``days`` is refused.
     """
     spells = track_spells(transactions, "account_id", "created_at", timedelta(days=days))
     table = _by_account(spells, folder)
+    table.hold_terms(days=days)
     return keep_current(with_state_on_disk(spells), table, ["account_id"], every)
 
 

@@ -45,7 +45,7 @@ def stream_company_debit_alerts(
 ) -> StreamJob:
     """Keep the list of companies whose recent debits exceed ``ratio`` times their recent credits.
 
-    Recent means from ``days`` before ``as_of`` on, so another ``as_of`` needs its own ``folder``.
+    Recent means from ``days`` before ``as_of`` on. Resuming with other parameters is refused.
     The stream is joined to the fixed accounts, and Spark's state holds two sums per company. If the
     accounts are too many to broadcast, each task sums its rows first, for the sake of hot ones.
     """
@@ -63,6 +63,7 @@ def stream_company_debit_alerts(
         .select("company_id", "name", *sides)
     )
     table = ShardedTable(totals.sparkSession, folder, totals.schema, "company_id")
+    table.hold_terms(as_of=as_of, days=days, ratio=ratio)
     high_debits = exceeds_ratio("total_debits", "total_credits", ratio)
     return keep_current(totals, table, ["company_id"], every, keep=high_debits)
 

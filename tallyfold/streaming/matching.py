@@ -11,11 +11,15 @@ from tallyfold.functions.basics import all_present
 from tallyfold.operators.presumming import thin_copies
 from tallyfold.sources.ledger import Ledger
 from tallyfold.sources.scratch import job_folder
+from tallyfold.sources.store import StoredTable
 from tallyfold.streaming.runner import StreamJob, keep_appending
 
+TERM_DAYS = 30
+LANES = 4
+
 
 def payments_within_term(
-    invoices: DataFrame, payments: DataFrame, days: int = 30, lanes: int = 4
+    invoices: DataFrame, payments: DataFrame, days: int = TERM_DAYS, lanes: int = LANES
 ) -> DataFrame:
     """Each payment dated from its invoice's time up to ``days`` later, both ends included, once.
 
@@ -43,14 +47,20 @@ def payments_within_term(
 
 
 def stream_invoice_payment_matches(
-    invoices: DataFrame, payments: DataFrame, folder: str, every: str | None = None, **terms: int
+    invoices: DataFrame,
+    payments: DataFrame,
+    folder: str,
+    every: str | None = None,
+    days: int = TERM_DAYS,
+    lanes: int = LANES,
 ) -> StreamJob:
     """Store each of the ``payments_within_term`` once both it and its invoice have arrived.
 
-    Either side may come first, by any margin, so the join keeps both in its state for good. The
-    ``terms`` must stay the same for one ``folder``.
+    Either side may come first, by any margin, so the join keeps both in its state for good.
+    Resuming with other ``days`` or ``lanes`` would lose matches, and is refused.
     """
-    return keep_appending(payments_within_term(invoices, payments, **terms), folder, every)
+    StoredTable(invoices.sparkSession, folder).hold_terms(days=days, lanes=lanes)
+    return keep_appending(payments_within_term(invoices, payments, days, lanes), folder, every)
 
 
 def stream_invoice_payment_matches_query(

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tallyfold.catalog import named_queries
 from tallyfold.functions.dates import instant
 from tallyfold.jobs import progress
+from tallyfold.jobs.balance_table import BalanceTable
 from tallyfold.jobs.layouts import refresh_history_layout, stored_history_lookups
+from tallyfold.jobs.ledger_copies import StatusSubset
+from tallyfold.jobs.postings import PostingsTable
 from tallyfold.jobs.progress import SeenIds, SourceChange, covers_all_time, source_change
 from tallyfold.plans.activity import account_history
 from tallyfold.sources.ledger import Ledger
-from tallyfold.sources.schemas import SCHEMAS
+from tallyfold.sources.schemas import PARTNER_LABELS, SCHEMAS
 from tallyfold.sources.store import StoredTable
 from tests.ledgers import at, awkward_tables, deliver, records, write_ledger
 from tests.support import (
@@ -183,3 +186,24 @@ def test_a_batch_is_checked_against_the_ids_of_its_own_days_only(spark, tmp_path
     # After a stop, the same batch number claims the same ids again.
     assert bag(seen.claim(delivery, 1).select("id")) == bag([("20003",), ("20097",)])
     assert seen.claim(delivery, 2) is None
+
+
+def test_balances_are_not_continued_with_another_label_for_credits(spark, tmp_path):
+    for _ in range(2):
+        assert BalanceTable(spark, str(tmp_path)).read().isEmpty()
+    with pytest.raises(ValueError, match="needs a new folder"):
+        BalanceTable(spark, str(tmp_path), PARTNER_LABELS)
+
+
+def test_a_copy_follows_new_terms_although_its_source_is_unchanged(spark, tmp_path):
+    rows = records("id status metadata", ("t1", "active", "[1e9]"), ("t2", "settled", None))
+    source = Ledger(spark, write_ledger(tmp_path, account_transactions=rows)).transactions
+    for status, wanted in (("active", "t1"), ("settled", "t2")):
+        subset = StatusSubset(spark, str(tmp_path / "subset"), source.schema, status)
+        subset.refresh(source)
+        assert bag(subset.read().select("id")) == bag([(wanted,)])
+    for max_zeros in (3, None):
+        postings = PostingsTable(spark, str(tmp_path / "postings"), max_zeros)
+        postings.refresh(source)
+        assert postings.table.note["source"]["max_zeros"] == max_zeros
+    assert bag(postings.candidates([10**9])) == bag([("t1",)])

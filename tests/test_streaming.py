@@ -153,6 +153,26 @@ def test_a_running_job_withdraws_an_account_that_recovers(spark, tmp_path):
         job.stop()
 
 
+@pytest.mark.parametrize(
+    ("name", "other"),
+    [
+        ("stream_account_activity_spells", {"days": 7}),
+        ("stream_company_debit_alerts", {"ratio": 3}),
+        ("stream_invoice_payment_matches", {"lanes": 8}),
+    ],
+)
+def test_state_is_resumed_only_under_the_terms_that_built_it(
+    spark, empty_dir, tmp_path, name, other
+):
+    def run(**terms):
+        return named_queries()[name].run(spark, empty_dir, output_dir=str(tmp_path), **terms)
+
+    run()
+    with pytest.raises(ValueError, match="needs a new folder"):
+        run(**other)
+    assert run().isEmpty()
+
+
 def test_a_table_ahead_of_its_checkpoint_stops_the_job(spark, awkward_dir, tmp_path):
     arrivals = Ledger(spark, awkward_dir).stream("account_transactions")
     StoredTable(spark, str(tmp_path)).append(spark.range(1), batch=5)
