@@ -11,6 +11,7 @@ from typing import Any
 
 from tallyfold.catalog import named_queries
 from tallyfold.functions.dates import read_clock
+from tallyfold.jobs.compaction import MAX_DISORDER, compact_stored_copies
 from tallyfold.jobs.reconciliation import reconcile_stored_copies
 from tallyfold.session import build_session
 from tallyfold.sources.ledger import SchemaError
@@ -58,6 +59,16 @@ def _parser() -> argparse.ArgumentParser:
     reconcile.add_argument("--output", required=True, help="the folder of the copies")
     reconcile.add_argument("--repair", action="store_true", help="also remove the differences")
 
+    compact = commands.add_parser("compact", help="rewrite the stored copies that are in disorder")
+    compact.set_defaults(command=_compact)
+    compact.add_argument("--output", required=True, help="the folder of the copies")
+    compact.add_argument(
+        "--max-disorder",
+        type=float,
+        default=MAX_DISORDER,
+        help="by what factor a copy may have too many files or too few shards",
+    )
+
     replaced = commands.add_parser("replaced", help="list what a stored table no longer needs")
     replaced.set_defaults(command=_replaced)
     replaced.add_argument("table", help="the folder of the table")
@@ -106,6 +117,11 @@ def _reconcile(arguments: argparse.Namespace) -> None:
     differences.groupBy("copy_name").sum("missing_rows", "surplus_rows").show(truncate=False)
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    for done in compact_stored_copies(build_session(), arguments.output, arguments.max_disorder):
+        print(f"{done.folder}: {done.files_before} files became {done.files_after}")
+
+
 def _replaced(arguments: argparse.Namespace) -> None:
     for folder in replaced_folders(build_session(), arguments.table):
         print(folder)

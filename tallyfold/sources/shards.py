@@ -120,6 +120,13 @@ class ShardedTable(StoredTable):
         else:
             self._lay_out_anew(kept, note)
 
+    def disorder(self) -> float:
+        """By what factor the table has too many files or too few shards. Up to 1 is in order."""
+        rows, shards = self.read(), self._layout()["shards"]
+        suitable = files_for(rows.count())
+        too_few_shards = min(suitable, MAX_SHARDS) / shards
+        return max(len(rows.inputFiles()) / (suitable + shards), too_few_shards)
+
     def compact(self) -> None:
         """Rewrite the table with the shards and files that suit its present size."""
         self._lay_out_anew(self.read(), {})
