@@ -22,6 +22,7 @@ def stream_hourly_volume(
 
     Lateness is read from the row rather than from a watermark, so it does not depend on the order
     of arrival. The late rows are appended whole to the Parquet table ``late`` in ``folder``.
+    Resuming with other ``lateness_days`` is refused.
     """
     dated = transactions.where(F.col("created_at").isNotNull())
     too_late = F.col("recorded_at") > F.col("created_at") + timedelta(days=lateness_days)
@@ -31,6 +32,7 @@ def stream_hourly_volume(
         F.count_if(too_late).alias("late_count"),
     )
     hours = ShardedTable(hourly.sparkSession, f"{folder}/hours", hourly.schema, "hour_start")
+    hours.hold_terms(lateness_days=lateness_days)
     figures = keep_current(hourly, hours, ["hour_start"], every)
     set_aside = keep_appending(dated.where(too_late), f"{folder}/late", every)
     return StreamJob([*figures.queries, *set_aside.queries], hours)

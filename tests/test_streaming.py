@@ -158,6 +158,7 @@ def test_a_running_job_withdraws_an_account_that_recovers(spark, tmp_path):
     [
         ("stream_account_activity_spells", {"days": 7}),
         ("stream_company_debit_alerts", {"ratio": 3}),
+        ("stream_hourly_volume", {"lateness_days": 1}),
         ("stream_invoice_payment_matches", {"lanes": 8}),
     ],
 )
