@@ -42,6 +42,21 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
         spark._jsparkSession.sessionState().catalog().dropTempView(view)
 
 
+def with_short_lived_shuffles(rows: DataFrame) -> DataFrame:
+    """``rows`` in a copy of their session that releases each action's shuffle when it ends."""
+    return with_settings(rows, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """``rows`` from a copy of the session ``spark``, back under that session's own settings."""
+    view = f"tallyfold_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Any], Any], items: Iterable, concurrency: int = 4
 ) -> list:

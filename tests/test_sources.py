@@ -1,6 +1,7 @@
 """Reading ledgers, and keeping intermediate rows."""
 
 import os
+import time
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.jobs.progress import source_change
 from tallyfold.jobs.report_run import standard_reports
-from tallyfold.session import side_by_side, with_settings
+from tallyfold.session import in_session, side_by_side, with_settings, with_short_lived_shuffles
 from tallyfold.sources.ledger import Ledger, SchemaError, conform
 from tallyfold.sources.schemas import EXPORT_TIME, MONEY, SCHEMAS, TEXT
 from tallyfold.sources.scratch import materialize, materialize_outcome, shared_folder
@@ -63,6 +64,24 @@ def test_settings_for_one_query_do_not_reach_the_session(spark):
     assert (rows.sparkSession.conf.get(name), spark.conf.get(name), rows.count()) == ("3", "8", 3)
 
 
+def test_short_lived_shuffles_leave_those_of_other_queries_alone(spark):
+    def shuffle_files():
+        files = spark._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "/shuffle_" in name}
+
+    rows, earlier = spark.range(100), shuffle_files()
+    other = rows.repartition(2)
+    other.collect()
+    kept = shuffle_files() - earlier
+    stored = materialize(with_short_lived_shuffles(rows).repartition(3))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - earlier != kept and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert kept and shuffle_files() - earlier == kept
+    returned = in_session(spark, stored)
+    assert returned.sparkSession is spark and bag(returned) == bag(other)
+
+
 def test_the_reports_agree_on_integer_keys_and_narrower_decimals(spark, awkward_dir, tmp_path):
     def stored_as(folder, key_type, money_type):
         for name, schema in SCHEMAS.items():
