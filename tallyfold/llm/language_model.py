@@ -28,7 +28,8 @@ from tallyfold.llm.tally import pair_keys, tally, tally_pairs
 from tallyfold.llm.words import SPACED, split_words
 from tallyfold.operators.joins import lookup
 from tallyfold.operators.sizing import estimated_bytes, fits_broadcast, shuffle_width
-from tallyfold.sources.scratch import materialize, materialize_outcome, short_lived_shuffles
+from tallyfold.session import in_session, with_short_lived_shuffles
+from tallyfold.sources.scratch import materialize, materialize_outcome
 
 # The key of the symbol that ends a text, and is the context of its first word.
 _BOUNDARY = 0
@@ -80,24 +81,24 @@ def score_texts(
     time and memory in proportion to its words, and an empty table gives an empty one.
     """
     is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
-    texts = documents.select("doc_id", is_held_out.alias("held_out"), "text")
+    columns = "doc_id", is_held_out.alias("held_out"), "text"
+    texts = with_short_lived_shuffles(documents.select(*columns))
     training = texts.where(~F.col("held_out")).select("text")
 
-    with short_lived_shuffles(documents.sparkSession):
-        vocabulary = materialize(tally(training, _token_keys))
-        totals = vocabulary.agg(F.sum("count"), F.count("*")).first()
-        train_tokens, distinct_tokens = (total or 0 for total in totals)
-        root_total = train_tokens + _ADDED_COUNT * (distinct_tokens + 1)
-        weights = materialize_outcome(_learn_weights, training, vocabulary, root_total, settings)
+    vocabulary = materialize(tally(training, _token_keys))
+    totals = vocabulary.agg(F.sum("count"), F.count("*")).first()
+    train_tokens, distinct_tokens = (total or 0 for total in totals)
+    root_total = train_tokens + _ADDED_COUNT * (distinct_tokens + 1)
+    weights = materialize_outcome(_learn_weights, training, vocabulary, root_total, settings)
 
     is_common = F.col("count") >= settings.broadcast_share * train_tokens
     common, rare = weights.where(is_common), weights.where(~is_common)
     start = _common_sums(common, rare, settings.max_depth + 1)
     part = F.pmod(F.xxhash64("doc_id"), F.lit(_SCORING_PARTS))
-    with short_lived_shuffles(documents.sparkSession):
-        parts = (texts.where(part == number) for number in range(_SCORING_PARTS))
-        sums = [materialize_outcome(_add_up, each, start, rare) for each in parts]
-    scored, (known, base, term) = reduce(DataFrame.union, sums), map(F.col, _WEIGHTS)
+    parts = (texts.where(part == number) for number in range(_SCORING_PARTS))
+    sums = [materialize_outcome(_add_up, each, start, rare) for each in parts]
+    scored = in_session(documents.sparkSession, reduce(DataFrame.union, sums))
+    known, base, term = map(F.col, _WEIGHTS)
     all_unknown = F.col("n_tokens") * math.log10(_ADDED_COUNT / root_total)
     return scored.select(
         "doc_id",

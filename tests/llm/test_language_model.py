@@ -8,6 +8,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
+from tallyfold.llm import language_model
 from tallyfold.llm.language_model import TreeSettings, score_texts, suffix_tree_scoring_query
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
 from tests.support import listed
@@ -115,6 +116,19 @@ def test_nothing_to_learn_from(spark):
     assert listed(unlearned) == [(1, True, 3, 0, 0, 0, 0)]
 
 
+def test_scoring_leaves_the_callers_session_as_it_is(spark, monkeypatch):
+    name, seen = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", set()
+    store = language_model.materialize
+
+    def noting_settings(rows):
+        seen.add((rows.sparkSession.conf.get(name), spark.conf.get(name)))
+        return store(rows)
+
+    monkeypatch.setattr(language_model, "materialize", noting_settings)
+    scored = score_texts(documents(spark, [(1, "two words")]), settings=TreeSettings(max_depth=1))
+    assert seen == {("true", "false")} and scored.sparkSession is spark
+
+
 def test_contexts_help_on_held_out_documents(spark, sample_dir):
     held_out = suffix_tree_scoring_query(spark, sample_dir).where("held_out")
     base, score = held_out.agg(F.sum("base_score"), F.sum("score")).first()
