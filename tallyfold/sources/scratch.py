@@ -13,7 +13,6 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The scratch folders made so far in this thread by the innermost step that cleans up after itself.
 _made_on_the_way: ContextVar[list[str]] = ContextVar("made_on_the_way")
@@ -88,17 +87,6 @@ def materialize_outcome(compute: Callable[..., DataFrame], *arguments: object) -
     return outcome
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark release each action's shuffle when it ends, not at some garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
-
-
 @contextmanager
 def temporary(rows: DataFrame) -> Iterator[DataFrame]:
     """Materialize ``rows`` for the length of a block, such as one batch of an endless stream."""
