@@ -9,13 +9,18 @@ from contextlib import suppress
 from datetime import datetime
 from typing import Any
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType, DataType
+
 from tallyfold.catalog import named_queries
 from tallyfold.functions.dates import read_clock
+from tallyfold.jobs.changes import MUTABLE_FOLDER, MutableLedger
 from tallyfold.jobs.compaction import MAX_DISORDER, compact_stored_copies
+from tallyfold.jobs.layouts import HISTORY_FOLDER, stored_history_lookups
 from tallyfold.jobs.reconciliation import reconcile_stored_copies
 from tallyfold.session import build_session
 from tallyfold.sources.ledger import Ledger, SchemaError
-from tallyfold.sources.schemas import Labels
+from tallyfold.sources.schemas import SCHEMAS, TEXT, TIME, Labels
 from tallyfold.sources.store import StoredTable, replaced_folders
 
 
@@ -53,6 +58,19 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.add_argument("--explain", action="store_true", help="also print the plan of the result")
 
+    change = commands.add_parser("change", help="update and delete stored transactions")
+    change.set_defaults(command=_change)
+    change.add_argument("batches", nargs="*", help="Parquet tables of id, deleted and new_status")
+    change.add_argument("--input", help="the folder of ledger tables to take new rows from first")
+    change.add_argument("--output", required=True, help="the folder of the copies")
+
+    history = commands.add_parser("history", help="answer a batch of account-history requests")
+    history.set_defaults(command=_history)
+    history.add_argument("requests", help="a Parquet table of account_id and after_at")
+    history.add_argument("answers", help="a folder that does not exist yet")
+    history.add_argument("--input", required=True, help="the folder of the ledger tables")
+    history.add_argument("--output", required=True, help="the folder of the copies")
+
     reconcile = commands.add_parser("reconcile", help="compare the stored copies with the ledger")
     reconcile.set_defaults(command=_reconcile)
     reconcile.add_argument("--input", required=True, help="the folder of the ledger tables")
@@ -111,6 +129,37 @@ def _run(arguments: argparse.Namespace) -> None:
     result.show(truncate=40)
 
 
+def _read_columns(location: str, **types: DataType) -> DataFrame:
+    rows = build_session().read.parquet(location)
+    for name, wanted in types.items():
+        if name not in rows.columns or rows.schema[name].dataType != wanted:
+            raise SchemaError(f"{location} needs a column {name} of type {wanted.simpleString()}")
+    return rows.select(*types)
+
+
+def _change(arguments: argparse.Namespace) -> None:
+    spark, folder = build_session(), f"{arguments.output}/{MUTABLE_FOLDER}"
+    # Every batch's columns are checked before the first one takes effect.
+    batches = [
+        _read_columns(location, id=TEXT, deleted=BooleanType(), new_status=TEXT)
+        for location in arguments.batches
+    ]
+    ledger = MutableLedger(spark, folder, SCHEMAS["account_transactions"])
+    if arguments.input:
+        ledger.load(Ledger(spark, arguments.input).transactions)
+    elif not ledger.transactions.exists():
+        raise SystemExit(f"{folder} holds no ledger yet; name one with --input")
+    for batch in batches:
+        ledger.apply(batch)
+
+
+def _history(arguments: argparse.Namespace) -> None:
+    requests = _read_columns(arguments.requests, account_id=TEXT, after_at=TIME)
+    ledger = Ledger(build_session(), arguments.input).transactions
+    answers = stored_history_lookups(ledger, requests, f"{arguments.output}/{HISTORY_FOLDER}")
+    answers.write.parquet(arguments.answers)
+
+
 def _reconcile(arguments: argparse.Namespace) -> None:
     ledger = Ledger(build_session(), arguments.input).transactions
     differences = reconcile_stored_copies(ledger, arguments.output, arguments.repair)

@@ -14,6 +14,8 @@ from tallyfold.sources.bucketed import BucketedTable
 from tallyfold.sources.schemas import ACTIVE, SETTLED
 from tallyfold.sources.scratch import materialize, temporary
 
+MUTABLE_FOLDER = "mutable_ledger"
+
 
 class MutableLedger:
     """``transactions``, one row per id, and the ``active`` ones among them, both by account.

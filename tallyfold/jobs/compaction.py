@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tallyfold.jobs.changes import MUTABLE_FOLDER, MutableLedger
 from tallyfold.jobs.postings import PostingsTable
 from tallyfold.jobs.reconciliation import stored_copies
 from tallyfold.session import side_by_side
@@ -31,7 +32,8 @@ def compact_stored_copies(
 
     Each delivery adds files that lookups must open, and never any shards. A copy is rewritten if it
     has over ``max_disorder`` times the files that suit it, or needs that many times its shards. The
-    others cost a look at their files' footers, so this can run after every refresh.
+    others cost a look at their files' footers, so this can run after every refresh. The two tables
+    of a ledger that takes changes count among the copies.
 
     No source is read and no row changes. Each copy remembers what it has taken, and is rewritten
     in one write, so a run after a stop does just the copies that were not reached.
@@ -39,6 +41,8 @@ def compact_stored_copies(
     schema = SCHEMAS["account_transactions"]
     copies = list(stored_copies(spark, folder, schema).values())
     copies += [copy.documents(schema) for copy in copies if isinstance(copy, PostingsTable)]
+    mutable = MutableLedger(spark, f"{folder}/{MUTABLE_FOLDER}", schema)
+    tables = [*(copy.table for copy in copies), mutable.transactions, mutable.active]
 
     def compact(table: ShardedTable) -> Compaction | None:
         if not table.exists() or table.disorder() <= max_disorder:
@@ -47,4 +51,4 @@ def compact_stored_copies(
         table.compact()
         return Compaction(table.folder, before, len(table.read().inputFiles()))
 
-    return list(filter(None, side_by_side(spark, compact, (copy.table for copy in copies))))
+    return list(filter(None, side_by_side(spark, compact, tables)))
