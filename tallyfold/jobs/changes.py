@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,13 +12,34 @@ from tallyfold.functions.basics import null_default
 from tallyfold.functions.money import or_zero, total_or_zero
 from tallyfold.jobs.progress import SeenIds, source_change
 from tallyfold.operators.copies import drop_copies
+from tallyfold.operators.joins import has_hot_key
 from tallyfold.sources.bucketed import BucketedTable
 from tallyfold.sources.schemas import ACTIVE, SETTLED
-from tallyfold.sources.scratch import materialize, temporary
+from tallyfold.sources.scratch import materialize, short_lived_scratch
+from tallyfold.sources.shards import SHARD
 
 MUTABLE_FOLDER = "mutable_ledger"
 
 
+class _Transactions(BucketedTable):
+    """Transactions by account and id. The one shuffle of a write also merges the rows of an id.
+
+    Copies are dropped. Or, if the rows have a column ``deleted``, those in which it is set are
+    changes: each removes the transaction with its account and id, or gives it its ``new_status``.
+    """
+
+    def _arrange(self, rows: DataFrame, layout: dict[str, Any], files: int) -> DataFrame:
+        sharded = rows.withColumn(SHARD, self._shard(layout))
+        together = sharded.repartitionByRange(files, *self._order())
+        if "deleted" not in rows.columns:
+            return drop_copies(together)
+        same_id = Window.partitionBy(*self._order())
+        deleted, new_status = (F.max(name).over(same_id) for name in ("deleted", "new_status"))
+        status = F.when(deleted.isNull(), F.col("status")).otherwise(new_status)
+        merged = together.withColumns({"status": status, "_gone": null_default(deleted, False)})
+        return merged.where(F.isnull("deleted") & ~F.col("_gone"))
+
+
 class MutableLedger:
     """``transactions``, one row per id, and the ``active`` ones among them, both by account.
 
@@ -26,7 +49,7 @@ class MutableLedger:
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
         self.transactions, self.active = (
-            BucketedTable(spark, f"{folder}/{name}", schema, "account_id", ["id"], also_found_by)
+            _Transactions(spark, f"{folder}/{name}", schema, "account_id", ["id"], also_found_by)
             for name, also_found_by in (("transactions", ["id"]), ("active", []))
         )
         self._seen = SeenIds(self.transactions)
@@ -44,7 +67,9 @@ class MutableLedger:
         unseen = self._seen.claim(export if change.new_rows is None else change.new_rows, batch)
         if unseen is None:
             return self.transactions.annotate(source=change.mark)
-        with temporary(drop_copies(unseen)) as added:
+        with short_lived_scratch(export.sparkSession):
+            # A write brings the copies of an id to one task, so a crowd of them is thinned first.
+            added = materialize(drop_copies(unseen)) if has_hot_key(unseen, ["id"]) else unseen
             self.transactions.append(added, step=step, source=change.mark, batches=batch + 1)
             self.active.append(_active(added), step=step)
 
@@ -67,19 +92,17 @@ class MutableLedger:
             return
 
         def with_changes(stored: DataFrame) -> DataFrame:
-            joined = stored.join(changed.select("id", "deleted", "new_status"), "id", "left")
-            status = F.when(F.isnull("deleted"), F.col("status")).otherwise(F.col("new_status"))
-            kept = joined.where(~null_default("deleted", False)).withColumn("status", status)
-            return kept.select(*stored.columns)
+            return stored.unionByName(changed, allowMissingColumns=True)
 
         self.transactions.rewrite(changed, with_changes, step=step)
 
-        leaving = _active(changed)
+        leaving = _active(changed).withColumn("deleted", F.lit(True))
         joining = changed.where(~F.col("deleted") & (F.col("new_status") == ACTIVE))
-        joiners = self.transactions.read_shards(joining).join(joining, "id", "left_semi")
+        now_active = _active(self.transactions.read_shards(joining))
+        joiners = materialize(now_active.join(joining, "id", "left_semi"))
 
         def in_step(stored: DataFrame) -> DataFrame:
-            return stored.join(leaving, "id", "left_anti").unionByName(joiners)
+            return stored.unionByName(joiners).unionByName(leaving, allowMissingColumns=True)
 
         self.active.rewrite(leaving, in_step, step=step)
 

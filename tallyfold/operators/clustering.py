@@ -21,7 +21,12 @@ def files_for(row_count: int) -> int:
 
 
 def cluster(rows: DataFrame, *order: ColumnOrName, files: int | None = None) -> DataFrame:
-    """Sort ``rows`` into consecutive partitions, one for each of the ``files`` to write.
+    """Sort ``rows`` into consecutive partitions, one for each of the ``files`` to write."""
+    return into_ranges(rows, *order, files=files).sortWithinPartitions(*order)
+
+
+def into_ranges(rows: DataFrame, *order: ColumnOrName, files: int | None = None) -> DataFrame:
+    """Deal ``rows`` into consecutive ranges, one for each of the ``files``, but do not sort them.
 
     The ranges are cut on the whole ``order``, so a hot leading key fills several neighbouring
     files. Even identical rows are divided, by the input partition that they came from.
@@ -30,5 +35,4 @@ def cluster(rows: DataFrame, *order: ColumnOrName, files: int | None = None) ->
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(files or files_for(rows.count()), *order, "_origin")
         .drop("_origin")
-        .sortWithinPartitions(*order)
     )

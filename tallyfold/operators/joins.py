@@ -73,6 +73,11 @@ def equi_join(
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a sample shows some value of ``keys`` to be too common for one task."""
+    return bool(_salts_per_hot_key(rows, keys))
+
+
 def _salts_per_hot_key(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Maps the hash of each key that would overload a task to the number of salts it needs."""
     commonest = (

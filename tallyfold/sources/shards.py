@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tallyfold.functions.basics import ColumnOrName, ascending, is_among
-from tallyfold.operators.clustering import cluster, files_for
+from tallyfold.operators.clustering import files_for, into_ranges
 from tallyfold.operators.joins import equi_join
 from tallyfold.sources.schemas import TEXT
 from tallyfold.sources.scratch import materialize
@@ -166,11 +166,7 @@ class ShardedTable(StoredTable):
     def _save(self, rows: DataFrame, location: str, note: dict[str, Any]) -> None:
         count = rows.count()
         layout = note[_LAYOUT] = note.get(_LAYOUT) or self._choose_layout(rows, count)
-        sharded = rows.select(*self.schema.names, self._shard(layout).alias(SHARD))
-        if self._then_by:
-            arranged = cluster(sharded, *self._order(), files=files_for(count))
-        else:
-            arranged = sharded.repartitionById(layout["shards"], self._shard_number(layout))
+        arranged = self._arrange(rows, layout, files_for(count)).select(*self.schema.names, SHARD)
         skipping = {"parquet.block.row.count.limit": ROWS_PER_GROUP}
         for column in (self.key, *self._also_found_by):
             skipping |= {
@@ -182,6 +178,13 @@ class ShardedTable(StoredTable):
         writer = arranged.sortWithinPartitions(*self._order()).write.partitionBy(SHARD)
         self._emit(writer.options(**skipping, **TIGHT_FILES), location, layout)
 
+    def _arrange(self, rows: DataFrame, layout: dict[str, Any], files: int) -> DataFrame:
+        """``rows`` with their shard, dealt to the tasks that write them."""
+        sharded = rows.withColumn(SHARD, self._shard(layout))
+        if self._then_by:
+            return into_ranges(sharded, *self._order(), files=files)
+        return sharded.repartitionById(layout["shards"], self._shard_number(layout))
+
     def _emit(self, writer: DataFrameWriter, location: str, layout: dict[str, Any]) -> None:
         writer.parquet(location)
 

@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from tallyfold.jobs import reconciliation
+from tallyfold.jobs.changes import MutableLedger
 from tallyfold.sources.ledger import Ledger
 from tests.ledgers import records, write_ledger
-from tests.support import bag
+from tests.support import bag, frame
 
 ROWS = 600
 
@@ -48,3 +49,24 @@ def test_reconciling_keeps_no_scratch_but_the_differences(spark, ledger, tmp_pat
     assert len(set(shared.iterdir()) - before) == 4
     assert found.sparkSession is spark
     assert bag(found.drop("copy_name", "id")) == {(2, 0, 2): 30, (1, 0, 1): 4 * ROWS - 30}
+
+
+def test_changes_move_whole_rows_only_to_write_them(spark, no_broadcast, ledger, tmp_path):
+    stored = MutableLedger(spark, str(tmp_path), ledger.transactions.schema)
+    batch = [(f"t{n}", n % 2 == 0, "settled") for n in range(100)]
+
+    def load_and_change():
+        stored.load(ledger.transactions)
+        stored.apply(frame(spark, "id string, deleted boolean, new_status string", batch))
+
+    of_whole_rows = r"Exchange\nInput .*\bmemo\b.*\nArguments: (\w+)"
+    shuffles = re.findall(of_whole_rows, "\n".join(plans_run(spark, load_and_change)))
+    assert set(shuffles) == {"rangepartitioning"}
+    assert (stored.transactions.read().count(), stored.active.read().count()) == (550, 500)
+
+
+def test_a_crowd_of_copies_is_loaded_once(spark, ledger, tmp_path):
+    crowd = ledger.transactions.where("id = 't20'").crossJoin(spark.range(5000).select())
+    stored = MutableLedger(spark, str(tmp_path), crowd.schema)
+    stored.load(ledger.transactions.union(crowd))
+    assert bag(stored.active.read()) == bag(ledger.transactions.distinct())
