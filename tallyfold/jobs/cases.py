@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tallyfold.functions.basics import all_present, null_default
 from tallyfold.functions.money import amount_of_type, or_zero
 from tallyfold.jobs.layouts import HISTORY_FOLDER
-from tallyfold.jobs.ledger_copies import HistoryLayout, refresh_together
+from tallyfold.jobs.ledger_copies import HistoryLayout
 from tallyfold.jobs.postings import POSTINGS_FOLDER, PostingsTable, search_postings
 from tallyfold.operators.as_of import with_totals_as_of
 from tallyfold.operators.copies import drop_copies
 from tallyfold.operators.windows import Measure
+from tallyfold.session import side_by_side
 from tallyfold.sources.ledger import Ledger
 from tallyfold.sources.schemas import CREDIT, DEBIT
 from tallyfold.sources.scratch import materialize, scratch_folder
@@ -76,9 +77,9 @@ def flagged_transaction_cases(
     """
     spark, schema = transactions.sparkSession, transactions.schema
     postings = PostingsTable(spark, f"{folder}/{POSTINGS_FOLDER}")
-    documents = postings.documents(schema)
     history = HistoryLayout(spark, f"{folder}/{HISTORY_FOLDER}", schema)
-    refresh_together(*((copy, transactions) for copy in (postings, documents, history)))
+    refreshes = postings.refresh_with_documents, history.refresh
+    documents, _ = side_by_side(spark, lambda refresh: refresh(transactions), refreshes)
     flagged = materialize(search_postings(postings, documents, pattern))
     return with_prior_activity(flagged, history, days)
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyfold.jobs import reconciliation
+from tallyfold.jobs.cases import flagged_transaction_cases
 from tallyfold.jobs.changes import MutableLedger
 from tallyfold.sources.ledger import Ledger
 from tests.ledgers import records, write_ledger
@@ -70,3 +71,11 @@ def test_a_crowd_of_copies_is_loaded_once(spark, ledger, tmp_path):
     stored = MutableLedger(spark, str(tmp_path), crowd.schema)
     stored.load(ledger.transactions.union(crowd))
     assert bag(stored.active.read()) == bag(ledger.transactions.distinct())
+
+
+def test_the_copies_for_cases_are_built_with_one_parse(spark, ledger, tmp_path):
+    def prepare():
+        cases = flagged_transaction_cases(ledger.transactions, str(tmp_path), {"ref": [7]})
+        assert bag(cases.select("id")) == bag([("t7",)])
+
+    assert sum("parseJson" in each for each in plans_run(spark, prepare)) == 1
