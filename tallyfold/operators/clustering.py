@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.basics import ColumnOrName
 
-ROWS_PER_FILE = 4_000_000
+# One task sorts a file, and one groups a bucket. So many transactions take it some 130 MB.
+ROWS_PER_FILE = 500_000
 _MIN_FILES = 8
 # Spark numbers its files with five digits, so more than this would not list in row order.
 _MAX_FILES = 100_000

@@ -8,6 +8,7 @@ import pytest
 from tallyfold.jobs import reconciliation
 from tallyfold.jobs.cases import flagged_transaction_cases
 from tallyfold.jobs.changes import MutableLedger
+from tallyfold.operators import clustering
 from tallyfold.sources.ledger import Ledger
 from tests.ledgers import records, write_ledger
 from tests.support import bag, frame
@@ -79,3 +80,8 @@ def test_the_copies_for_cases_are_built_with_one_parse(spark, ledger, tmp_path):
         assert bag(cases.select("id")) == bag([("t7",)])
 
     assert sum("parseJson" in each for each in plans_run(spark, prepare)) == 1
+
+
+@pytest.mark.parametrize("rows", [10**7, 10**8, 10**10])
+def test_a_larger_write_gets_more_tasks_and_not_larger_ones(rows):
+    assert rows / clustering.files_for(rows) <= 500_000
