@@ -8,7 +8,7 @@ import pytest
 from tallyfold.jobs import reconciliation
 from tallyfold.jobs.cases import flagged_transaction_cases
 from tallyfold.jobs.changes import MutableLedger
-from tallyfold.operators import clustering
+from tallyfold.operators import clustering, json_leaves
 from tallyfold.sources.ledger import Ledger
 from tests.ledgers import records, write_ledger
 from tests.support import bag, frame
@@ -85,3 +85,21 @@ def test_the_copies_for_cases_are_built_with_one_parse(spark, ledger, tmp_path):
 @pytest.mark.parametrize("rows", [10**7, 10**8, 10**10])
 def test_a_larger_write_gets_more_tasks_and_not_larger_ones(rows):
     assert rows / clustering.files_for(rows) <= 500_000
+
+
+def test_documents_are_opened_in_bounded_tasks_and_no_leaf_is_moved(spark, ledger, monkeypatch):
+    monkeypatch.setattr(json_leaves, "DOCUMENTS_PER_TASK", 50)
+
+    def flatten():
+        leaves = json_leaves.json_leaves(ledger.transactions.select("id", "metadata"), "metadata")
+        assert bag(leaves.select("id", "value")) == bag((f"t{n}", str(n)) for n in range(ROWS))
+
+    [opening] = [each for each in plans_run(spark, flatten) if "variant_explode" in each]
+    assert set(re.findall(r"Arguments: (\w+artitioning\(.*?\))", opening)) == {
+        "hashpartitioning(id, 13)"
+    }
+
+
+def test_a_crowd_of_equal_documents_gives_its_leaves_once(spark):
+    crowd = frame(spark, "id string, text string", [("t", "[1, 1]")] * 5000)
+    assert bag(json_leaves.json_leaves(crowd, "text")) == bag([("t", "$[]", "number", "1")])
