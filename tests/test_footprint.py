@@ -5,13 +5,14 @@ from pathlib import Path
 
 import pytest
 
+from tallyfold.catalog import named_queries
 from tallyfold.jobs import reconciliation
 from tallyfold.jobs.cases import flagged_transaction_cases
 from tallyfold.jobs.changes import MutableLedger
 from tallyfold.operators import clustering, json_leaves
 from tallyfold.sources.ledger import Ledger
 from tests.ledgers import records, write_ledger
-from tests.support import bag, frame
+from tests.support import bag, data_files, expected, frame
 
 ROWS = 600
 
@@ -103,3 +104,17 @@ def test_documents_are_opened_in_bounded_tasks_and_no_leaf_is_moved(spark, ledge
 def test_a_crowd_of_equal_documents_gives_its_leaves_once(spark):
     crowd = frame(spark, "id string, text string", [("t", "[1, 1]")] * 5000)
     assert bag(json_leaves.json_leaves(crowd, "text")) == bag([("t", "$[]", "number", "1")])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "layout_by_account_time",
+    ],
+)
+def test_copies_beyond_eight_files_get_more_tasks(spark, ledger, tmp_path, monkeypatch, name):
+    # Each row here stands for ten thousand.
+    monkeypatch.setattr(clustering, "ROWS_PER_FILE", clustering.ROWS_PER_FILE // 10_000)
+    found = named_queries()[name].run(spark, ledger.folder, str(tmp_path))
+    assert bag(found) == bag(expected(ledger.folder, name))
+    assert len({file.name.split("-")[1] for file in data_files(tmp_path)}) > 8
