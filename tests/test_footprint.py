@@ -113,6 +113,7 @@ def test_a_crowd_of_equal_documents_gives_its_leaves_once(spark):
         "layout_json_postings",
         "refresh_json_postings",
         "refresh_history_layout",
+        "stored_account_overview",
     ],
 )
 def test_copies_beyond_eight_files_get_more_tasks(spark, ledger, tmp_path, monkeypatch, name):
