@@ -115,6 +115,7 @@ def test_a_crowd_of_equal_documents_gives_its_leaves_once(spark):
         "refresh_history_layout",
         "stored_account_overview",
         "layout_by_account",
+        "stored_account_lookup",
     ],
 )
 def test_copies_beyond_eight_files_get_more_tasks(spark, ledger, tmp_path, monkeypatch, name):
