@@ -15,6 +15,7 @@ from pyspark.sql.types import DateType
 
 from tallyfold.functions.basics import is_among
 from tallyfold.functions.dates import date_of, instant
+from tallyfold.operators import clustering
 from tallyfold.operators.copies import not_yet_stored
 from tallyfold.sources.schemas import BIGINT, TEXT, schema_of
 from tallyfold.sources.scratch import materialize
@@ -123,8 +124,13 @@ class SeenIds(StoredTable):
         return unseen
 
     def _save(self, rows: DataFrame, location: str, note: dict[str, Any]) -> None:
-        # Rebalancing merges small days into one task and splits a large day over many.
-        by_day = rows.hint("rebalance", "recorded_on").sortWithinPartitions("batch", "recorded_on")
+        # Rebalancing keeps a small batch in few files, but would pack millions of ids into a task.
+        if (count := rows.count()) <= clustering.ROWS_PER_FILE:
+            dealt = rows.hint("rebalance", "recorded_on")
+        else:
+            files = clustering.files_for(count)
+            dealt = clustering.into_ranges(rows, "recorded_on", "id", files=files)
+        by_day = dealt.sortWithinPartitions("batch", "recorded_on")
         writer = by_day.write.option("parquet.block.row.count.limit", IDS_PER_GROUP)
         writer.partitionBy("batch").parquet(location)
 

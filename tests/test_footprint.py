@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyfold.catalog import named_queries
@@ -124,3 +125,12 @@ def test_copies_beyond_eight_files_get_more_tasks(spark, ledger, tmp_path, monke
     found = named_queries()[name].run(spark, ledger.folder, str(tmp_path))
     assert bag(found) == bag(expected(ledger.folder, name))
     assert len({file.name.split("-")[1] for file in data_files(tmp_path)}) > 8
+
+
+def test_the_ids_of_one_busy_day_are_logged_by_many_tasks(spark, ledger, tmp_path, monkeypatch):
+    monkeypatch.setattr(clustering, "ROWS_PER_FILE", 50)
+    named_queries()["layout_json_postings"].run(spark, ledger.folder, str(tmp_path))
+    [log] = tmp_path.glob("*/_seen/ids")
+    logged = [pq.ParquetFile(file).read()["id"].to_pylist() for file in data_files(log)]
+    assert max(map(len, logged)) <= 2 * 50
+    assert bag((each,) for ids in logged for each in ids) == bag(ledger.transactions.select("id"))
