@@ -30,6 +30,22 @@ def ledger(spark, tmp_path_factory):
     return Ledger(spark, write_ledger(tmp_path_factory.mktemp("busy"), account_transactions=table))
 
 
+@pytest.fixture
+def packed_scans(spark, monkeypatch):
+    """Files of 50 rows, of which Spark packs as many into a task as it would of full ones."""
+    monkeypatch.setattr(clustering, "ROWS_PER_FILE", 50)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    return session
+
+
+def scan_tasks(rows):
+    """How many tasks each scan of ``rows`` has, other than a scan by buckets."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    return [scan.inputRDD().getNumPartitions() for scan in scans if not scan.bucketedScan()]
+
+
 def plans_run(spark, action):
     """The plans of all queries that ``action`` runs."""
     store = spark._jsparkSession.sharedState().statusStore()
@@ -134,3 +150,12 @@ def test_the_ids_of_one_busy_day_are_logged_by_many_tasks(spark, ledger, tmp_pat
     logged = [pq.ParquetFile(file).read()["id"].to_pylist() for file in data_files(log)]
     assert max(map(len, logged)) <= 2 * 50
     assert bag((each,) for ids in logged for each in ids) == bag(ledger.transactions.select("id"))
+
+
+def test_stored_postings_are_counted_in_small_tasks(packed_scans, ledger, tmp_path):
+    before = packed_scans.conf.get("spark.sql.files.maxPartitionBytes")
+    found = named_queries()["refresh_json_postings"].run(packed_scans, ledger.folder, str(tmp_path))
+    assert min(scan_tasks(found)) >= ROWS / 50
+    assert bag(found) == bag(expected(ledger.folder, "refresh_json_postings"))
+    assert found.sparkSession is packed_scans
+    assert packed_scans.conf.get("spark.sql.files.maxPartitionBytes") == before
