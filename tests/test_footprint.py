@@ -159,3 +159,10 @@ def test_stored_postings_are_counted_in_small_tasks(packed_scans, ledger, tmp_pa
     assert bag(found) == bag(expected(ledger.folder, "refresh_json_postings"))
     assert found.sparkSession is packed_scans
     assert packed_scans.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_a_refreshed_history_is_summarised_in_small_tasks(packed_scans, ledger, tmp_path):
+    name = "refresh_history_layout"
+    found = named_queries()[name].run(packed_scans, ledger.folder, str(tmp_path))
+    assert min(scan_tasks(found)) >= ROWS / 50
+    assert bag(found) == bag(expected(ledger.folder, name))
