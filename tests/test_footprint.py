@@ -166,3 +166,10 @@ def test_a_refreshed_history_is_summarised_in_small_tasks(packed_scans, ledger,
     found = named_queries()[name].run(packed_scans, ledger.folder, str(tmp_path))
     assert min(scan_tasks(found)) >= ROWS / 50
     assert bag(found) == bag(expected(ledger.folder, name))
+
+
+def test_a_crowded_account_is_summarised_in_small_tasks(packed_scans, ledger, tmp_path):
+    name = "stored_account_overview"
+    found = named_queries()[name].run(packed_scans, ledger.folder, str(tmp_path))
+    assert min(scan_tasks(found)) >= ROWS / 3 / 50
+    assert bag(found) == bag(expected(ledger.folder, name))
